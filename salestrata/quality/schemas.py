@@ -1,0 +1,40 @@
+"""Schema comparison, which keeps rows of the wrong shape out of a table."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql.types import StructType
+
+
+class SchemaDrift(NamedTuple):
+    """How a schema departs from the expected one. Order and nullability do not count."""
+
+    missing: list[str]
+    extra: list[str]
+    retyped: list[str]
+
+
+class SchemaMismatch(ValueError):
+    """Rows were offered to a table of another schema."""
+
+    def __init__(self, drift: SchemaDrift) -> None:
+        faults = [f"{kind} {', '.join(names)}" for kind, names in drift._asdict().items() if names]
+        super().__init__(f"columns do not match the table: {'; '.join(faults)}")
+        self.drift = drift
+
+
+def schema_drift(actual: StructType, expected: StructType) -> SchemaDrift:
+    have = {field.name: field.dataType.simpleString() for field in actual}
+    want = {field.name: field.dataType.simpleString() for field in expected}
+    return SchemaDrift(
+        missing=sorted(want.keys() - have.keys()),
+        extra=sorted(have.keys() - want.keys()),
+        retyped=sorted(name for name in have.keys() & want.keys() if have[name] != want[name]),
+    )
+
+
+def require_same_schema(actual: StructType, expected: StructType) -> None:
+    drift = schema_drift(actual, expected)
+    if any(drift):
+        raise SchemaMismatch(drift)

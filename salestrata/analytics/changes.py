@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrata.datasets import INGESTED_AT, ORDERS
+from salestrata.datasets import INGESTED_AT, ORDERS, SOURCE_FILE
 from salestrata.functions.clock import instant
 from salestrata.functions.money import from_cents, sum_or_zero, to_cents
-from salestrata.functions.orders import revenue_cents
+from salestrata.functions.orders import order_date, revenue_cents
 from salestrata.functions.tiers import value_tier
 from salestrata.operators.frames import union_all
-from salestrata.operators.versions import loaded_by, one_per_load, superseded_at
+from salestrata.operators.versions import (
+    change_points,
+    in_load_order,
+    loaded_by,
+    one_per_load,
+    superseded_at,
+)
 from salestrata.plans.silver import current, silver_rows
 from salestrata.quality.checks import names_where
 
@@ -87,7 +93,10 @@ def daily_sales_restatement(
 def tier_migration(
     order_history: DataFrame, customer_history: DataFrame, earlier: datetime
 ) -> DataFrame:
-    """How many customers went from each value tier to each other since an earlier load."""
+    """How many customers went from each value tier to each other since an earlier load.
+
+    A customer who was not loaded yet starts from ``New`` and 0, even if their orders were.
+    """
     old, latest = F.col("old"), F.coalesce("new", "old")
     nothing = F.lit(None).cast("long")
     credits = F.array(
@@ -106,8 +115,58 @@ def tier_migration(
         .dropna(subset=["customer_id", "known_since"])
     )
     old_tier, new_tier = (value_tier(from_cents(F.col(c))) for c in ("old_cents", "new_cents"))
-    from_tier = F.when(F.col("known_since") <= instant(earlier), old_tier).otherwise(NEW_CUSTOMER)
+    existed = F.col("known_since") <= instant(earlier)
+    from_tier = F.when(existed, old_tier).otherwise(NEW_CUSTOMER)
+    change = F.col("new_cents") - F.when(existed, F.col("old_cents")).otherwise(0)
     return customers.groupBy(from_tier.alias("from_tier"), new_tier.alias("to_tier")).agg(
-        F.count("*").alias("customers"),
-        from_cents(F.sum(F.col("new_cents") - F.col("old_cents"))).alias("value_change"),
+        F.count("*").alias("customers"), from_cents(F.sum(change)).alias("value_change")
+    )
+
+
+def reverted_orders(order_history: DataFrame) -> DataFrame:
+    """The orders whose last change took them back to values that they had had before.
+
+    The newest load wins, so re-sending an old file silently undoes the corrections made since.
+    These are the orders to look at after that has happened.
+    """
+    in_order = in_load_order(ORDERS.key)
+    same_values = Window.partitionBy(ORDERS.key, F.struct(*ORDERS.attributes))
+    versions = silver_rows(change_points(order_history, ORDERS.key, ORDERS.attributes), ORDERS)
+    return (
+        versions.select(
+            ORDERS.key,
+            F.min(INGESTED_AT).over(same_values).alias("first_loaded_at"),
+            F.lag(INGESTED_AT).over(in_order).alias("corrected_at"),
+            F.col(INGESTED_AT).alias("reverted_at"),
+            SOURCE_FILE,
+            F.lag("revenue").over(in_order).alias("corrected_revenue"),
+            "revenue",
+            superseded_at(ORDERS.key).alias("until"),
+        )
+        .where("until IS NULL AND first_loaded_at < reverted_at")
+        .drop("until")
+    )
+
+
+def settling_times(order_history: DataFrame) -> DataFrame:
+    """How many dated orders arrived, and how many got their last change, so many days after sale.
+
+    ``settled_share`` is the share of orders that no load changed after that many days. It tells
+    how far back a nightly backfill has to reach.
+    """
+    versions = change_points(order_history.drop(SOURCE_FILE), ORDERS.key, ORDERS.attributes)
+    loads = F.array(F.min(INGESTED_AT), F.max(INGESTED_AT)).cast("array<date>")
+    in_order = Window.orderBy("days_after_sale")
+    settled = F.sum("settled_orders")
+    return (
+        versions.groupBy(ORDERS.key)
+        .agg(F.max_by(order_date(), INGESTED_AT).alias("sold"), loads.alias("loads"))
+        .where(F.col("sold").isNotNull())
+        .select("sold", F.posexplode("loads").alias("is_last", "loaded"))
+        .groupBy(F.datediff("loaded", "sold").alias("days_after_sale"))
+        .agg(
+            F.sum(1 - F.col("is_last")).alias("arrived_orders"),
+            F.sum("is_last").alias("settled_orders"),
+        )
+        .withColumn("settled_share", settled.over(in_order) / settled.over(Window.partitionBy()))
     )

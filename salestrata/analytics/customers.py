@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.clock import months_apart
 from salestrata.functions.money import from_cents, sum_or_zero
-from salestrata.functions.orders import order_month, revenue_cents
+from salestrata.functions.orders import order_month
 from salestrata.functions.tiers import value_tier
 from salestrata.operators.components import connected_components
 from salestrata.operators.skew import Skew

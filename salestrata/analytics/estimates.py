@@ -33,7 +33,10 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
         "month": F.trunc(day, "month"),
         "all": F.lit(None).cast("date"),
     }
-    periods = (F.struct(F.lit(g).alias("grain"), s.alias("period_start")) for g, s in starts.items())
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    )
     return (
         sketches.select(F.inline(F.array(*periods)), "orders", "buyers")
         .groupBy("grain", "period_start")

@@ -1,17 +1,20 @@
-"""Sales by region, category and product."""
+"""Sales by day, region, category and product."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS, INGESTED_AT
-from salestrata.functions.money import from_cents
+from salestrata.datasets import CUSTOMERS, INGESTED_AT, PRODUCTS
+from salestrata.functions.money import from_cents, to_cents
 from salestrata.functions.orders import order_month, revenue_cents
 from salestrata.operators.cooccurrence import top_partners
 from salestrata.operators.skew import Skew
 from salestrata.operators.versions import one_per_load, top_per_group
 from salestrata.plans.gold import sales_figures, sales_per_customer
+from salestrata.plans.marts import moving_average
 from salestrata.sources.folders import materialize
 
 
@@ -92,6 +95,56 @@ def top_products(orders: DataFrame, products: DataFrame, count: int = 10) -> Dat
     )
 
 
+def discounts_by_category(orders: DataFrame, product_history: DataFrame, skew: Skew) -> DataFrame:
+    """Monthly revenue against what the same orders would have brought at their list prices.
+
+    Category and list price are those that the product had at the time of sale. An order counts
+    only if its quantity and both prices are positive and finite.
+    """
+    listings = one_per_load(product_history, PRODUCTS.key).select(
+        PRODUCTS.key, INGESTED_AT, "category", "base_price"
+    )
+    paid, listed = F.sum("paid"), F.sum("listed")
+    return (
+        skew.join_as_of(orders, listings, PRODUCTS.key, at="order_ts", valid_from=INGESTED_AT)
+        .withColumn("paid", revenue_cents())
+        .withColumn("listed", to_cents(F.col("quantity") * F.col("base_price")))
+        .where("quantity > 0 AND paid > 0 AND listed > 0")
+        .groupBy(order_month().alias("order_month"), "category")
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.count_if(F.col("paid") < F.col("listed")).alias("discounted_orders"),
+            from_cents(listed).alias("list_revenue"),
+            from_cents(paid).alias("total_revenue"),
+            ((listed - paid) / listed).alias("discount_rate"),
+        )
+    )
+
+
+def calendar_daily_sales(daily_sales: DataFrame, first: date, last: date) -> DataFrame:
+    """Gold daily sales on every date of a period, with figures that go by the calendar.
+
+    A closed day counts as 0 here, whereas the daily fact skips it. So the seven-day average spans
+    exactly one week, and each day can be set against the same weekday a week before.
+    """
+    start = first - timedelta(days=7)
+    days = daily_sales.sparkSession.range((last - start).days + 1)
+    calendar = days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("order_date"))
+    cents, by_date = F.zeroifnull(to_cents(F.col("total_revenue"))), Window.orderBy("order_date")
+    sales = daily_sales.where(F.col("order_date").between(start, last))
+    return (
+        calendar.join(sales, "order_date", "left")
+        .select(
+            F.col("order_date").alias("sales_date"),
+            F.zeroifnull("total_orders").alias("total_orders"),
+            from_cents(cents).alias("total_revenue"),
+            moving_average(cents, by_date).alias("revenue_7d_avg"),
+            from_cents(cents - F.lag(cents, 7).over(by_date)).alias("change_on_week"),
+        )
+        .where(F.col("sales_date") >= first)
+    )
+
+
 def purchases(orders: DataFrame) -> DataFrame:
     """Who has bought what, once each."""
     return orders.select("customer_id", "product_id").dropna().distinct()

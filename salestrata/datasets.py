@@ -28,6 +28,11 @@ class Dataset:
     name: str
     fields: tuple[tuple[str, str], ...]
 
+    @property
+    def json_name(self) -> str:
+        """The name of the landing folder and Bronze table of its JSON Lines feed."""
+        return f"{self.name}_json"
+
     @property
     def types(self) -> dict[str, str]:
         return dict(self.fields)

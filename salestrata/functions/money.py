@@ -20,7 +20,8 @@ def to_cents(amount: Column) -> Column:
     scaled = amount * 100
     nearest = F.rint(scaled)
     near_a_half = F.abs(scaled - nearest) > 0.49
-    return F.when(near_a_half, F.rint(F.round(amount, 2) * 100)).otherwise(nearest).try_cast("long")
+    cents = F.when(near_a_half, F.rint(F.round(amount, 2) * 100)).otherwise(nearest)
+    return F.when(F.abs(scaled) < 2.0**63, cents.cast("long"))
 
 
 def from_cents(cents: Column) -> Column:

@@ -14,22 +14,25 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.clock import in_utc
 
-_INTEGER = r"([+-]?[0-9]++)(?:\.[0-9]++)?"
-_NUMBER = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:nan))"
-DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_INTEGER = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:nan)"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"[ T]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?"
-_OFFSET = rf"[+-]{_HOUR_MINUTE}"
+_TIME = rf"[ T]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?"
+_MOMENT = rf"(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{_TIME})?"
 
 
-def _spelt(text: Column, pattern: str, group: int = 1) -> Column:
-    """The captured part of a text that matches as a whole, else the empty string."""
-    return F.regexp_extract(text, rf"\A *+{pattern} *+\z", group)
+def _spelt(text: Column, pattern: str) -> Column:
+    """The trimmed text if it matches as a whole, else null.
+
+    A failing ``try_cast`` costs a Java exception, so bad text is stopped here before it gets there.
+    """
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(rf"\A(?:{pattern})\z"), trimmed)
 
 
 def read_integer(text: Column, kind: str = "bigint") -> Column:
     """Optionally signed digits; a decimal fraction is cut off. Exact beyond 2**53."""
-    return _spelt(text, _INTEGER).try_cast(kind)
+    return F.substring_index(_spelt(text, _INTEGER), ".", 1).try_cast(kind)
 
 
 def read_double(text: Column) -> Column:
@@ -40,16 +43,15 @@ def read_double(text: Column) -> Column:
 
 def read_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd``, optionally with a time, a fraction and a zone; the result is in UTC."""
-    already_utc = _spelt(text, rf"({DATE_PATTERN}(?:{_TIME}Z?)?)").try_cast("timestamp_ntz")
-    with_offset = rf"({DATE_PATTERN}{_TIME})({_OFFSET})"
-    local = _spelt(text, with_offset).try_cast("timestamp_ntz")
-    offset = _spelt(text, with_offset, 2).try_cast("interval hour to minute")
-    return F.coalesce(already_utc, local - offset)
+    as_written = _spelt(text, _MOMENT).try_cast("timestamp_ntz")
+    ending = F.right(F.rtrim(text), F.lit(len("+00:00")))
+    offset = _spelt(ending, rf"[+-]{_HOUR_MINUTE}").try_cast("interval hour to minute")
+    return as_written - F.coalesce(offset, F.make_dt_interval())
 
 
 def read_date(text: Column) -> Column:
     """Spelt like a timestamp; the value is the date as written, whatever the zone."""
-    return _spelt(text, rf"({DATE_PATTERN})(?:{_TIME}(?:Z|{_OFFSET})?)?").try_cast("date")
+    return _spelt(text, _MOMENT).try_cast("date")
 
 
 def as_time(value: Column) -> Column:

@@ -73,7 +73,7 @@ def _activity_features() -> list[Column]:
         for since in ("first_order_date", "last_order_date")
     )
     visits, observed = F.col("visits") + _PRIOR_VISITS, age + _PRIOR_DAYS
-    # Minus the log of the chance that someone who still comes at their usual rate stays away so long.
+    # Minus the log of the chance that someone who keeps their usual rate stays away this long.
     surprise = F.least(visits * F.log(observed / (observed - idle)), F.lit(10))
     return [F.log(visits / observed), F.log1p("recent_orders"), F.log1p(idle), surprise]
 
@@ -120,7 +120,8 @@ def future_value(orders: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
     )
     activity, spends = _activity_features(), F.col("actual_revenue") > 0
     chance = _fit(training, activity, spends, "binomial")
-    log_spend = _fit(training.where(spends), [*activity, basket], F.log("actual_revenue"), "gaussian")
+    spenders = training.where(spends)
+    log_spend = _fit(spenders, [*activity, basket], F.log("actual_revenue"), "gaussian")
     spend = F.least(F.exp(log_spend), F.lit(max(highest or 0.0, 0.0)))
     return scoring.select(
         "customer_id", "past_revenue", "actual_revenue", (chance * spend).alias("predicted_revenue")

@@ -1,83 +1,80 @@
-"""Item-to-item product recommendations (Deshpande and Karypis, "Item-Based Top-N", 2004)."""
+"""Item-to-item product recommendations (Deshpande and Karypis, "Item-Based Top-N", 2004).
+
+Each purchase votes for its product's closest companions, by the share of buyers who took both.
+Best sellers get a small vote of their own. That completes the list of anyone whose purchases
+suggest too few products, so a list is short only when the customer owns nearly everything.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.analytics.sales import buyer_counts, companion_products, purchases
-from salestrata.operators.frames import union_all
+from salestrata.operators.frames import shuffle_width
 from salestrata.operators.ranks import rank_by_count
 from salestrata.operators.skew import Skew
 from salestrata.operators.versions import top_per_group
 from salestrata.sources.folders import materialize
 
-# The weight of general popularity: enough to order products that have no votes or equal ones.
-_POPULARITY_WEIGHT = 1e-3
+# Votes are whole numbers of this unit, so that their sum does not depend on their order.
+_VOTE_UNIT = 1e-12
+_BEST_SELLER_VOTE = 1e-3
 # The popularity ranks that nearly every customer looks up.
 _CROWDED_RANKS = range(1, 201)
 
 
-def _votes(bought: DataFrame, skew: Skew, neighbours: int) -> DataFrame:
-    """Each purchase votes for its product's companions, by the share of buyers who took both."""
-    ballot = F.struct(
-        F.col("other_product_id").alias("product_id"), F.col("confidence").alias("score")
-    )
+def _vote(product: Column | str, weight: Column) -> Column:
+    return F.struct(product, weight / _VOTE_UNIT).cast("struct<product_id long, votes long>")
+
+
+def train(bought: DataFrame, neighbours: int = 10) -> DataFrame:
+    """The model of stored ``purchases``: each product's popularity ``rank`` and its ``ballot``."""
     ballots = (
         companion_products(bought, neighbours)
         .groupBy("product_id")
-        .agg(F.collect_list(ballot).alias("ballot"))
+        .agg(F.collect_list(_vote("other_product_id", F.col("confidence"))).alias("ballot"))
     )
-    cast = skew.join(bought, ballots, "product_id", "inner")
-    return cast.select("customer_id", F.inline("ballot"))
+    ranks = rank_by_count(buyer_counts(bought), "product_id", "buyers", "rank")
+    return ranks.join(ballots, "product_id", "left").select("product_id", "rank", "ballot")
 
 
-def _best_sellers(bought: DataFrame, skew: Skew, count: int) -> DataFrame:
-    """Enough popular products for each customer to have ``count`` that they do not own."""
-    ranked = rank_by_count(buyer_counts(bought), "product_id", "buyers", "rank")
-    wanted = (
-        bought.groupBy("customer_id")
-        .agg(F.sequence(F.lit(1), F.count("*") + count).alias("ranks"))
-        .select("customer_id", F.explode("ranks").alias("rank"))
+def recommend(bought: DataFrame, model: DataFrame, count: int = 10) -> DataFrame:
+    """For every buyer the ``count`` products with the most votes that they do not own.
+
+    Purchases are shuffled by customer before they multiply into votes. While the stored model is
+    small enough for Spark to broadcast, that is the only shuffle.
+    """
+    by_product = Skew.measure(bought, ["product_id"], spread_by="customer_id")
+    by_rank = Skew({"rank": _CROWDED_RANKS}, "customer_id", by_product.salts)
+    bought = bought.repartition(shuffle_width(bought), "customer_id")
+
+    ballots = by_product.join(bought, model, "product_id")
+    enough = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
+    ranks = bought.groupBy("customer_id").count().select("customer_id", enough)
+    best_sellers = by_rank.join(ranks, model, "rank", "inner")
+    small_vote = F.array(_vote("product_id", _BEST_SELLER_VOTE / F.col("rank")))
+    candidates = (
+        ballots.select("customer_id", F.inline("ballot"))
+        .union(best_sellers.select("customer_id", F.inline(small_vote)))
+        .union(bought.select("customer_id", "product_id", F.lit(None)))
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("votes").alias("votes"), F.bool_or(F.col("votes").isNull()).alias("owned"))
+        .where(~F.col("owned"))
     )
-    by_rank = Skew({"rank": _CROWDED_RANKS}, "customer_id", skew.salts)
-    return by_rank.join(wanted, ranked, "rank", "inner").select(
-        "customer_id", "product_id", (_POPULARITY_WEIGHT / F.col("rank")).alias("score")
+    best_first = [F.desc("votes"), F.asc("product_id")]
+    return top_per_group(candidates, ["customer_id"], best_first, count, "rec_rank").select(
+        "customer_id", "rec_rank", "product_id", (F.col("votes") * _VOTE_UNIT).alias("score")
     )
 
 
 def product_recommendations(
-    orders: DataFrame,
-    products: DataFrame,
-    skew: Skew,
-    cutoff: date,
-    count: int = 10,
-    neighbours: int = 10,
+    orders: DataFrame, products: DataFrame, skew: Skew, cutoff: date
 ) -> DataFrame:
-    """For every buyer the ``count`` best products they have not bought, from orders before a date.
-
-    The model is each product's ``neighbours`` closest companions, found exactly over all
-    purchases. Best sellers complete the list of anyone whose purchases suggest too few, so a list
-    is short only when the customer owns nearly everything.
-    """
-    by_customer = replace(skew, spread_by="customer_id")
-    past = purchases(orders.where(F.col("order_date") < cutoff))
+    """Train on the orders of known products before a date, and recommend to their buyers."""
+    past = orders.where(F.col("order_date") < cutoff)
     known = products.select("product_id").distinct()
-    bought = materialize(by_customer.join(past, known, "product_id", "left_semi"))
-    evidence = [
-        _votes(bought, by_customer, neighbours),
-        _best_sellers(bought, by_customer, count),
-        bought.withColumn("owned", F.lit(True)),
-    ]
-    candidates = (
-        union_all(evidence)
-        .groupBy("customer_id", "product_id")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.count("owned").alias("owned"))
-        .where("owned = 0")
-    )
-    best_first = [F.desc("score"), F.asc("product_id")]
-    ranked = top_per_group(candidates, ["customer_id"], best_first, count, "rec_rank")
-    return ranked.select("customer_id", "rec_rank", "product_id", "score")
+    bought = materialize(purchases(skew.join(past, known, "product_id", "left_semi")))
+    return recommend(bought, materialize(train(bought)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from salestrata.sources.folders import materialize
 MAX_RECENCY_DAYS = 180
 _CELLS_PER_DEVIATION = 10
 _SEEDS = (1, 2, 3, 4)
+_CONVERGENCE = {"maxIter": 100, "tol": 2e-3}
 
 
 def _standardised(customers: DataFrame, features: Sequence[Column]) -> list[Column]:
@@ -43,10 +44,15 @@ def _fit_centres(customers: DataFrame, features: Sequence[Column], count: int) -
         .select(array_to_vector("mean").alias("features"), "members")
     )
     with cached(materialize(cells)) as points:
-        if points.isEmpty():
-            return [[0.0] * len(features)]
-        estimators = [KMeans(k=count, seed=s, weightCol="members", maxIter=100, tol=2e-3) for s in _SEEDS]
-        models = side_by_side(points.sparkSession, lambda kmeans: kmeans.fit(points), estimators)
+        few = [cell.features.tolist() for cell in points.take(count + 1)]
+        if len(few) <= count:
+            return sorted(few) or [[0.0] * len(features)]
+
+        def fit(seed: int) -> KMeansModel:
+            kmeans = KMeans(k=count, seed=seed, weightCol="members", solver="row", **_CONVERGENCE)
+            return kmeans.fit(points)
+
+        models = side_by_side(points.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.skew import shuffle_width
+from salestrata.operators.frames import shuffle_width
 from salestrata.operators.versions import top_per_group
 
 # Tasks receive this module's functions with the job, so executors need not have the package.

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salestrata.operators.frames import union_all
 from salestrata.operators.versions import newest_rows
-from salestrata.quality.schemas import require_same_schema
-from salestrata.sources.tables import Snapshot, Table
+from salestrata.sources.schemas import require_same_schema
+from salestrata.sources.tables import Snapshot, Table, clustered
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,14 @@ def _stage_merge(table: Table, batch: DataFrame, key: str, batch_always_wins: bo
     keys = batch.select(key).distinct()
     partitions = before.partitions_of(batch.unionByName(before.read().join(keys, key, "left_semi")))
 
+    # A small batch is broadcast and the stored rows pass through unshuffled. For a large one, both
+    # joins read the same filtered rows and so share one shuffle.
     stored = before.read(partitions)
-    touched = batch.unionByName(stored.join(keys, key, "left_semi"))
+    keyed, unkeyed = stored.where(F.col(key).isNotNull()), stored.where(F.col(key).isNull())
+    touched = batch.unionByName(keyed.join(keys, key, "left_semi"))
     winners = newest_rows(batch if batch_always_wins else touched, [key])
-    merged = winners.unionByName(stored.join(keys, key, "left_anti"))
+    untouched = keyed.join(keys, key, "left_anti")
+    merged = union_all([clustered(winners, before.partition_by), untouched, unkeyed])
     return Merge(before.rewrite(partitions, merged), touched, partitions)
 
 

@@ -5,10 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = Lock()
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -28,8 +37,19 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Their lineage stays, so a lost executor loses nothing."""
-    rows.persist()
+    """Keep rows for several actions. Their lineage stays, so a lost executor loses nothing.
+
+    Left to itself Spark caches one partition per shuffle task, however few the rows, and they
+    would then be written as that many files. It is asked here to size the partitions by the data.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        usual = settings.get(_RESIZE_CACHED_PARTITIONS)
+        settings.set(_RESIZE_CACHED_PARTITIONS, True)
+        try:
+            rows.persist()
+        finally:
+            settings.set(_RESIZE_CACHED_PARTITIONS, usual)
     try:
         yield rows
     finally:

@@ -14,18 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrata.operators.frames import union_all
+from salestrata.operators.frames import shuffle_width, union_all
 
 _SALT = "_salt"
 _PROBE_FRACTION = 0.01
 _MAX_HOT_VALUES = 200
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Skew:
     """The hot values of a fact table's keys, and how to spread their rows over tasks.

@@ -13,17 +13,19 @@ from salestrata.functions.values import conform
 from salestrata.operators.skew import Skew
 from salestrata.quality.files import schema_verdicts
 from salestrata.quality.gate import require_rows
+from salestrata.sources import deliveries
 from salestrata.sources.archive import is_record
-from salestrata.sources.deliveries import read_csv, read_json_lines
 from salestrata.sources.folders import Folder, materialize
 from salestrata.sources.tables import Receipt, Table
 from salestrata.sources.warehouse import Warehouse
 
 
 def append_records(table: Table, records: DataFrame, receipt: Receipt | None = None) -> None:
-    """Append text records: untouched to a new or all-text table, typed to a typed one."""
+    """Append records, reading their text as typed values only where the table is typed."""
     if table.exists():
-        records = conform(records, dict(table.read().dtypes))
+        text = {column for column, kind in records.dtypes if kind == "string"}
+        stored = (field for field in table.snapshot().schema if field.name in text)
+        records = conform(records, {field.name: field.dataType.simpleString() for field in stored})
     table.append(records, receipt)
 
 
@@ -33,30 +35,30 @@ def ingest_csv(
     landing: Folder,
     loaded_at: Column | None = None,
     receipt: Receipt | None = None,
+    infer_schema: bool = False,
 ) -> Table:
-    """Append all CSV files in the dataset's landing subfolder, unless they have no record.
+    """Append all of the dataset's CSV files in a landing folder, unless they have no record.
 
-    Every call appends again, except one that repeats the ``receipt`` of the call before.
+    Fields go by position and stay text or, with ``infer_schema``, go by header and get inferred
+    types. Every call appends again, except one that repeats the ``receipt`` of the call before.
     """
-    table = warehouse.bronze(dataset.name)
-    records = read_csv(landing / dataset.name, dataset, loaded_at)
-    require_rows(records, table.name)
+    table, files = warehouse.bronze(dataset.name), deliveries.csv_feed(landing, dataset)
+    if infer_schema:
+        records = deliveries.read_csv_inferred(files, loaded_at)
+    else:
+        records = deliveries.read_csv(files, dataset, loaded_at)
+    require_rows(records, table)
     append_records(table, records, receipt)
     return table
 
 
-def json_feed(dataset: Dataset) -> str:
-    """The name of the landing subfolder and Bronze table of a dataset's JSON Lines files."""
-    return f"{dataset.name}_json"
-
-
 def ingest_json(
     warehouse: Warehouse, dataset: Dataset, landing: Folder, loaded_at: Column | None = None
 ) -> Table:
     """Append the dataset's JSON Lines files, corrupt lines included, unless they are blank."""
-    table = warehouse.bronze(json_feed(dataset))
-    records = read_json_lines(landing / json_feed(dataset), dataset, loaded_at)
-    require_rows(records, table.name)
+    table = warehouse.bronze(dataset.json_name)
+    records = deliveries.read_json_lines(deliveries.json_feed(landing, dataset), dataset, loaded_at)
+    require_rows(records, table)
     table.append(records)
     return table
 
@@ -88,7 +90,8 @@ def run(
     landing: Folder,
     loaded_at: Column | None = None,
     datasets: Sequence[Dataset] = DATASETS,
+    infer_schema: bool = False,
 ) -> None:
     """Load each dataset in turn. The first empty one stops the stage; earlier appends stay."""
     for dataset in datasets:
-        ingest_csv(warehouse, dataset, landing, loaded_at)
+        ingest_csv(warehouse, dataset, landing, loaded_at, infer_schema=infer_schema)

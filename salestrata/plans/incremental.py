@@ -7,6 +7,7 @@ apply a batch twice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from contextlib import ExitStack
 from datetime import date
@@ -14,11 +15,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS, ORDERS, Dataset
+from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, ORDERS, Dataset
 from salestrata.operators.edits import Merge, merging_newest
 from salestrata.plans import gold
-from salestrata.plans.silver import order_skew, silver_rows
+from salestrata.plans.silver import gate_checks, order_skew, silver_rows
+from salestrata.quality.gate import enforce, inspect
 from salestrata.sources.folders import materialize
+from salestrata.sources.histories import bronze_feeds, combined
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
 
@@ -56,11 +59,13 @@ def apply_batch(
     order_rows: DataFrame,
     customer_rows: DataFrame | None = None,
     create: Collection[str] = (),
+    max_null_pct: float | None = None,
 ) -> None:
     """Merge Bronze rows into Silver and refresh the affected part of every stored Gold table.
 
     The outcome equals a full rebuild, whatever the order of the batches. Gold tables named in
-    ``create`` are built if they do not exist yet. After a failure, apply the same batch again.
+    ``create`` are built if they do not exist yet. With ``max_null_pct``, nothing changes unless
+    the merged tables pass the Silver gate. After a failure, apply the same rows again.
     """
 
     def is_kept(name: str) -> bool:
@@ -70,7 +75,10 @@ def apply_batch(
 
         def merge(dataset: Dataset, rows: DataFrame) -> Merge:
             table, batch = warehouse.silver(dataset.name), silver_rows(rows, dataset)
-            return unpublished.enter_context(merging_newest(table, batch, dataset.key))
+            merged = unpublished.enter_context(merging_newest(table, batch, dataset.key))
+            if max_null_pct is not None:
+                enforce(inspect(merged.result.read(), table, gate_checks(dataset, max_null_pct)))
+            return merged
 
         orders = merge(ORDERS, order_rows)
         customers = None if customer_rows is None else merge(CUSTOMERS, customer_rows)
@@ -85,6 +93,25 @@ def apply_batch(
             _refresh_customer_ltv(table, everyone.read(), orders.result.read(), touched_ids)
 
 
+def catch_up(warehouse: Warehouse, max_null_pct: float = MAX_NULL_PCT) -> None:
+    """Bring Silver and Gold up to date from only the Bronze loads added since the last call."""
+    progress = warehouse.root / "refreshes"
+    last = progress.last_name("*.json")
+    reached = json.loads(progress.read_text(last)) if last else {}
+    feeds = {dataset: bronze_feeds(warehouse, dataset) for dataset in (ORDERS, CUSTOMERS)}
+    latest = {table.name: table.version() for tables in feeds.values() for table in tables}
+    if latest == reached:
+        return
+
+    def new_rows(table: Table) -> DataFrame:
+        return table.added_between(reached.get(table.name, 0), latest[table.name])
+
+    orders, customers = (combined(map(new_rows, feeds[dataset]), dataset) for dataset in feeds)
+    apply_batch(warehouse, orders, customers, (gold.DAILY_SALES, gold.CUSTOMER_LTV), max_null_pct)
+    # Versions only grow, so their sum puts these notes in order.
+    progress.create_text(f"{sum(latest.values()):010d}.json", json.dumps(latest))
+
+
 def backfill_daily_sales(warehouse: Warehouse, orders: DataFrame, first: date, last: date) -> None:
     """Replace the stored days from ``first`` to ``last`` and leave all others as they are."""
     table = warehouse.gold(gold.DAILY_SALES)

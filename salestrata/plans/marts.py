@@ -9,19 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS
+from salestrata.datasets import CUSTOMERS, PRODUCTS
 from salestrata.functions.money import from_cents, mean_cents, to_cents
+from salestrata.functions.orders import revenue_cents
 from salestrata.functions.tiers import TIERS, value_tier
 from salestrata.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from salestrata.quality.checks import Check, not_null
 from salestrata.quality.failures import no_repeated_values, no_unaccepted_values
-from salestrata.quality.gate import Verdict, inspect
+from salestrata.quality.gate import Verdict, inspect, skip
+from salestrata.session import side_by_side
 from salestrata.sources.tables import define_view
 from salestrata.sources.warehouse import Warehouse
 
 STAGING = "stg_daily_sales"
 FACT = "fct_daily_sales"
 DIMENSION = "dim_customers"
+PRODUCT_DIMENSION = "dim_products"
 MOVING_AVERAGE_ROWS = 7
 
 FACT_SCHEMA = (
@@ -68,6 +71,19 @@ def dim_customers(customer_ltv: DataFrame) -> DataFrame:
     )
 
 
+def dim_products(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Products with what they have sold. Orders of unknown products count nowhere."""
+    sales = orders.groupBy(PRODUCTS.key).agg(
+        F.count("*").alias("total_orders"),
+        F.sum("quantity").alias("units"),
+        from_cents(F.sum(revenue_cents())).alias("total_revenue"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    figures = ["total_orders", "units", "total_revenue", "unique_customers"]
+    return products.select(*PRODUCTS.columns).join(sales, PRODUCTS.key, "left").fillna(0, figures)
+
+
 def _daily_tests() -> list[Check]:
     return [not_null("sales_date"), no_repeated_values("sales_date"), not_null("total_revenue")]
 
@@ -82,28 +98,45 @@ def build_staging(warehouse: Warehouse) -> list[Verdict]:
     gold, name = warehouse.gold(DAILY_SALES), warehouse.sql_name(STAGING)
     gold.register()
     define_view(warehouse.spark, name, f"SELECT {', '.join(_STAGING_COLUMNS)} FROM {gold.sql_name}")
-    return inspect(warehouse.spark.table(name), STAGING, _daily_tests())
+    return inspect(warehouse.spark.table(name), warehouse.mart(STAGING), _daily_tests())
 
 
 def build_fact(warehouse: Warehouse, staged: DataFrame) -> list[Verdict]:
     """Replace and test the daily fact."""
     table = warehouse.mart(FACT)
     table.replace(fct_daily_sales(staged))
-    return inspect(table.read(), FACT, _daily_tests())
+    return inspect(table.read(), table, _daily_tests())
 
 
 def build_dimension(warehouse: Warehouse, customer_ltv: DataFrame) -> list[Verdict]:
     """Replace and test the customer dimension."""
     table = warehouse.mart(DIMENSION)
     table.replace(dim_customers(customer_ltv))
-    return inspect(table.read(), DIMENSION, _dimension_tests())
+    return inspect(table.read(), table, _dimension_tests())
+
+
+def build_product_dimension(
+    warehouse: Warehouse, products: DataFrame, orders: DataFrame
+) -> list[Verdict]:
+    """Replace and test the product dimension, which is not part of the nightly run."""
+    table = warehouse.mart(PRODUCT_DIMENSION)
+    table.replace(dim_products(products, orders))
+    return inspect(table.read(), table, [not_null(PRODUCTS.key), no_repeated_values(PRODUCTS.key)])
+
+
+def _daily_models(warehouse: Warehouse) -> list[Verdict]:
+    verdicts = build_staging(warehouse)
+    if not all(verdict.passed for verdict in verdicts):
+        return verdicts + skip(warehouse.mart(FACT), _daily_tests())
+    return verdicts + build_fact(warehouse, warehouse.spark.table(warehouse.sql_name(STAGING)))
+
+
+def _customer_model(warehouse: Warehouse) -> list[Verdict]:
+    return build_dimension(warehouse, warehouse.gold(CUSTOMER_LTV).read())
 
 
 def run(warehouse: Warehouse) -> list[Verdict]:
     """Build all models from stored Gold and return the outcome of all nine tests."""
-    verdicts = build_staging(warehouse)
-    if all(verdict.passed for verdict in verdicts):
-        verdicts += build_fact(warehouse, warehouse.spark.table(warehouse.sql_name(STAGING)))
-    else:
-        verdicts += [Verdict(FACT, test.name, test.column, None, None) for test in _daily_tests()]
-    return verdicts + build_dimension(warehouse, warehouse.gold(CUSTOMER_LTV).read())
+    branches = (_daily_models, _customer_model)
+    daily, customer = side_by_side(warehouse.spark, lambda build: build(warehouse), branches)
+    return daily + customer

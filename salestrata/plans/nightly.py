@@ -12,7 +12,7 @@ from pyspark.sql import Column
 
 from salestrata.datasets import DATASETS, MAX_NULL_PCT
 from salestrata.functions.clock import utc_now
-from salestrata.plans import bronze, gold, marts, silver
+from salestrata.plans import bronze, gold, incremental, marts, silver
 from salestrata.quality.gate import GateFailure, enforce
 from salestrata.sources.folders import Folder
 from salestrata.sources.tables import Receipt
@@ -20,8 +20,6 @@ from salestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STEPS = (*(f"bronze.{dataset.name}" for dataset in DATASETS), "silver", "gold", "marts")
-
 
 class RetriesExhausted(RuntimeError):
     """A step of this run has failed too often to be started again."""
@@ -33,6 +31,10 @@ class NightlyRun:
 
     Progress is kept under ``<warehouse>/runs/<run_id>``. Running the same id again skips the
     finished steps; a new id loads the landing folder again, which only grows Bronze.
+
+    The steps are ``bronze.orders``, ``bronze.customers``, ``bronze.products``, ``silver``, ``gold``
+    and ``marts``. With ``only_new_loads``, one step called ``refresh`` merges the new loads into
+    Silver and Gold instead of rebuilding them from the whole history.
     """
 
     warehouse: Warehouse
@@ -40,18 +42,22 @@ class NightlyRun:
     run_id: str
     loaded_at: Column | None = None
     max_null_pct: float = MAX_NULL_PCT
+    infer_schema: bool = False
+    only_new_loads: bool = False
     retries: int = 2
     retry_delay_seconds: float = 0
 
-    def run(self, until: str = STEPS[-1]) -> list[str]:
+    def run(self, until: str = "marts") -> list[str]:
         """Run the unfinished steps up to and including ``until``, and return their names.
 
         A failed gate or test raises ``GateFailure`` at once, since the same data would fail
         again. Any other error is retried.
         """
-        wanted = STEPS[: STEPS.index(until) + 1]
-        pending = [step for step in wanted if not self._journal.contains(f"{step}.done")]
         actions = self._actions()
+        if until not in actions:
+            raise ValueError(f"{until} is not one of the steps {', '.join(actions)}")
+        steps = list(actions)[: list(actions).index(until) + 1]
+        pending = [step for step in steps if not self._journal.contains(f"{step}.done")]
         for step in pending:
             self._complete(step, actions[step])
         return pending
@@ -67,13 +73,15 @@ class NightlyRun:
             landing=self.landing,
             loaded_at=self.loaded_at,
             receipt=Receipt("nightly", self.run_id),
+            infer_schema=self.infer_schema,
         )
-        return {
-            **{f"bronze.{dataset.name}": partial(load, dataset) for dataset in DATASETS},
-            "silver": lambda: silver.run(self.warehouse, self.max_null_pct),
-            "gold": lambda: gold.run(self.warehouse),
-            "marts": lambda: enforce(marts.run(self.warehouse)),
-        }
+        actions = {f"bronze.{dataset.name}": partial(load, dataset) for dataset in DATASETS}
+        if self.only_new_loads:
+            actions["refresh"] = partial(incremental.catch_up, self.warehouse, self.max_null_pct)
+        else:
+            actions["silver"] = partial(silver.run, self.warehouse, self.max_null_pct)
+            actions["gold"] = partial(gold.run, self.warehouse)
+        return actions | {"marts": lambda: enforce(marts.run(self.warehouse))}
 
     def _complete(self, step: str, action: Callable[[], object]) -> None:
         """Attempts are noted before they start, so one that killed its process counts too."""

@@ -15,6 +15,7 @@ from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
 
 REJECTED_LOADS = "rejected_loads"
+_MAX_BROADCAST_LOADS = 1_000_000
 
 
 def convert_cent_prices(orders: Table, from_price: float = 1000) -> None:
@@ -39,7 +40,10 @@ def roll_back_bad_loads(
     """
     rejected = warehouse.audit(REJECTED_LOADS)
     rejected.replace(bad_loads(order_history, max_null_pct))
-    trusted = order_history.join(rejected.read(), INGESTED_AT, "left_anti")
+    load_times = rejected.read().select(INGESTED_AT)
+    if load_times.count() <= _MAX_BROADCAST_LOADS:
+        load_times = F.broadcast(load_times)
+    trusted = order_history.join(load_times, INGESTED_AT, "left_anti")
     orders = warehouse.silver(ORDERS.name)
     orders.replace(current(trusted.select(*order_history.columns), ORDERS))
     return orders

@@ -23,7 +23,6 @@ from salestrata.datasets import (
     REGIONS,
     Dataset,
 )
-from salestrata.functions.values import conform
 from salestrata.operators.frames import cached
 from salestrata.operators.skew import Skew
 from salestrata.plans.silver import current
@@ -68,17 +67,16 @@ def promote_under_suite(
     warehouse: Warehouse, histories: Mapping[Dataset, DataFrame], now: datetime | None = None
 ) -> list[Verdict]:
     """Rebuild the Silver table of each dataset that passes its suite; return all verdicts."""
-    typed = {dataset: conform(rows, dataset.types) for dataset, rows in histories.items()}
 
     def attempt(dataset: Dataset) -> list[Verdict]:
-        rows, table = current(typed[dataset], dataset), warehouse.silver(dataset.name)
+        rows, table = current(histories[dataset], dataset), warehouse.silver(dataset.name)
         try:
-            return promote(rows, table, suite(dataset, typed, now))
+            return promote(rows, table, suite(dataset, histories, now))
         except GateFailure as failure:
             log.error("%s was not replaced: %s", table.name, failure)
             return failure.verdicts
 
-    reports = side_by_side(warehouse.spark, attempt, typed)
+    reports = side_by_side(warehouse.spark, attempt, histories)
     return [verdict for report in reports for verdict in report]
 
 

@@ -13,6 +13,7 @@ from salestrata.operators.skew import Skew
 from salestrata.operators.versions import newest_rows
 from salestrata.quality import checks
 from salestrata.quality.gate import promote
+from salestrata.sources.histories import stored_history
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
 
@@ -59,4 +60,4 @@ def run(
 ) -> None:
     """Rebuild each table from Bronze. A failed gate stops the stage and keeps what was stored."""
     for dataset in datasets:
-        build(warehouse, dataset, warehouse.bronze(dataset.name).read(), max_null_pct)
+        build(warehouse, dataset, stored_history(warehouse, dataset), max_null_pct)

@@ -19,7 +19,7 @@ from salestrata.functions.clock import hours_between, instant, utc_now
 from salestrata.functions.money import sum_or_zero
 from salestrata.functions.values import as_time
 from salestrata.operators.frames import union_all
-from salestrata.quality.schemas import schema_drift
+from salestrata.sources.schemas import schema_drift
 
 WHOLE_TABLE = "*"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.quality.checks import Check, no_failures, unaccepted
@@ -30,6 +30,16 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataF
     return _frequencies(rows.where(unaccepted(column, accepted)), column)
 
 
+def likely_meant(column: str, accepted: Sequence[str]) -> Column:
+    """The one accepted value that a text spells or starts to spell, ignoring case and padding.
+
+    Null when it could be none of them or more than one.
+    """
+    bare = F.lower(F.btrim(column, F.lit(" \t\N{NO-BREAK SPACE}")))
+    matches = F.filter(F.lit(list(accepted)), lambda value: F.lower(value).startswith(bare))
+    return F.when((bare != "") & (F.size(matches) == 1), matches[0])
+
+
 def no_repeated_values(column: str) -> Check:
     """Uniqueness that ignores nulls and observes values rather than surplus rows."""
     return no_failures("unique", column, lambda rows: repeated_values(rows, column))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.datasets import Dataset
-from salestrata.functions.records import csv_fields, field_at, has_content
+from salestrata.functions.records import csv_fields, has_content
 from salestrata.functions.values import read_as, read_double, read_timestamp
 from salestrata.sources.archive import is_header, is_record
 
@@ -23,12 +23,12 @@ def _bits(*kinds: str) -> int:
 
 def _fitting_types(value: Column) -> Column:
     """The bits of all types that hold a value without loss. Integers and dates must be bare."""
-    digits = value.rlike(r"\A[+-]?[0-9]++\z")
+    whole = F.when(value.rlike(r"\A[+-]?[0-9]++\z"), value).try_cast("bigint")
     number, time = _bits("double", "string"), _bits("timestamp", "string")
     bare_date = F.length(value) == len("yyyy-MM-dd")
     return (
-        F.when(digits & value.try_cast("int").isNotNull(), _bits("int", "bigint") + number)
-        .when(digits & value.try_cast("bigint").isNotNull(), _bits("bigint") + number)
+        F.when(whole.between(-(2**31), 2**31 - 1), _bits("int", "bigint") + number)
+        .when(whole.isNotNull(), _bits("bigint") + number)
         .when(read_double(value).isNotNull(), number)
         .when(read_timestamp(value).isNull(), _bits("string"))
         .when(bare_date, _bits("date") + time)
@@ -126,17 +126,21 @@ def unreadable_values(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
     ``row_dropped`` tells that the record has no usable key either, so Silver loses all of it.
     """
-    raw = {column: field_at(F.col("fields"), i) for i, column in enumerate(dataset.columns)}
-    lost = {c: read_as(raw[c], kind).isNull() for c, kind in dataset.fields if kind != "string"}
-    findings = (
-        F.struct(F.lit(c).alias("column_name"), F.when(lost[c], raw[c]).alias("raw_value"))
-        for c in lost
-    )
+    position, value = F.col("position"), F.col("raw_value")
+    kinds = list(dataset.types.values())
+    kind_here = F.get(F.lit(kinds), position)
+    lost = (F.when(kind_here == k, read_as(value, k).isNull()) for k in dict.fromkeys(kinds))
     return (
         lines.where(is_record())
         .withColumn("fields", csv_fields(F.col("line_text")))
-        .select("file_name", "line_no", "fields", F.inline(F.array(*findings)))
-        .where(F.col("raw_value").isNotNull())
-        .withColumn("row_dropped", lost[dataset.key])
-        .drop("fields")
+        .withColumn("key", F.get("fields", 0))
+        .select("*", F.posexplode("fields").alias("position", "raw_value"))
+        .where((value != "") & F.coalesce(*lost))
+        .select(
+            "file_name",
+            "line_no",
+            F.get(F.lit(dataset.columns), position).alias("column_name"),
+            value,
+            read_as(F.col("key"), kinds[0]).isNull().alias("row_dropped"),
+        )
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from salestrata.functions.clock import utc_now
 from salestrata.operators.frames import cached
 from salestrata.quality.checks import WHOLE_TABLE, Check, evaluate
 from salestrata.sources.tables import Table
+from salestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,25 +49,46 @@ class GateFailure(Exception):
         super().__init__("; ".join(map(str, self.failures)))
 
 
-def inspect(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> list[Verdict]:
-    """Run the checks now, log their outcomes and return them in the order given."""
-    report = sorted(evaluate(rows, checks).select("check_no", *Verdict._fields[1:]).collect())
-    verdicts = [Verdict(table_name, *row[1:]) for row in report]
+def _reported(table: Table, outcomes: Iterable[Sequence]) -> list[Verdict]:
+    """Log outcomes and keep them in the table's ``checks`` folder."""
+    verdicts = [Verdict(table.name, *outcome) for outcome in outcomes]
     for verdict in verdicts:
         level = logging.INFO if verdict.passed else logging.WARNING
         log.log(level, "%s %s", verdict.status, verdict)
+    stamp = {"checked_at": utc_now().isoformat()}
+    lines = "".join(json.dumps(stamp | verdict._asdict()) + "\n" for verdict in verdicts)
+    (table.home / "checks").create_text(f"{uuid.uuid4().hex}.jsonl", lines)
     return verdicts
 
 
+def verdict_history(warehouse: Warehouse) -> DataFrame:
+    """Every verdict ever reached on the warehouse's tables, with its time."""
+    reports = warehouse.root / "*/*/checks"
+    paths = [f"{reports.path}/*.jsonl"] if reports.last_name("*.jsonl") else []
+    return warehouse.spark.read.schema(f"checked_at timestamp_ntz, {VERDICT_SCHEMA}").json(paths)
+
+
+def inspect(rows: DataFrame, table: Table, checks: Sequence[Check]) -> list[Verdict]:
+    """Check the present or future rows of a table now, and report in the order given."""
+    report = sorted(evaluate(rows, checks).select("check_no", *Verdict._fields[1:]).collect())
+    return _reported(table, (row[1:] for row in report))
+
+
+def skip(table: Table, checks: Sequence[Check]) -> list[Verdict]:
+    """Report the checks of a table that was not built."""
+    return _reported(table, ((check.name, check.column, None, None) for check in checks))
+
+
 def enforce(verdicts: Sequence[Verdict]) -> None:
+    """Raise if any check has failed."""
     if any(verdict.passed is False for verdict in verdicts):
         raise GateFailure(verdicts)
 
 
-def require_rows(rows: DataFrame, table_name: str) -> None:
+def require_rows(rows: DataFrame, table: Table) -> None:
     """Refuse an empty input. Unlike a count, this stops reading at the first row."""
     if rows.isEmpty():
-        raise GateFailure([Verdict(table_name, "not_empty", WHOLE_TABLE, 0.0, False)])
+        raise GateFailure(_reported(table, [("not_empty", WHOLE_TABLE, 0.0, False)]))
 
 
 def promote(rows: DataFrame, table: Table, checks: Sequence[Check]) -> list[Verdict]:
@@ -72,7 +97,7 @@ def promote(rows: DataFrame, table: Table, checks: Sequence[Check]) -> list[Verd
     The rows are computed once for both the checks and the write.
     """
     with cached(rows):
-        verdicts = inspect(rows, table.name, checks)
+        verdicts = inspect(rows, table, checks)
         enforce(verdicts)
         table.replace(rows)
     return verdicts

@@ -16,6 +16,9 @@ from salestrata.datasets import (
 )
 from salestrata.functions.orders import order_date, order_revenue
 from salestrata.functions.sketches import distinct_sketch
+from salestrata.operators.frames import labelled_union
+from salestrata.operators.skew import Skew
+from salestrata.operators.versions import one_per_load
 from salestrata.quality.checks import names_where, outside, percentage, within_pct
 
 # The columns that a load must fill, and the counters of their nulls.
@@ -60,6 +63,73 @@ def load_variance(history: DataFrame, max_variance_pct: float = MAX_VARIANCE_PCT
     )
 
 
+def missing_loads(history: DataFrame, every_days: int = 1) -> DataFrame:
+    """The gaps in a feed that is due every so many days, and how many loads each one swallowed."""
+    following = F.lead("last_load_date").over(Window.orderBy("last_load_date"))
+    gap = F.datediff("next_load_date", "last_load_date")
+    return (
+        history.select(F.col(INGESTED_AT).cast("date").alias("last_load_date"))
+        .distinct()
+        .withColumn("next_load_date", following)
+        .where(gap > every_days)
+        .withColumn("missed_loads", F.ceil(gap / every_days) - 1)
+    )
+
+
+def repeated_loads(
+    history: DataFrame, columns: Sequence[str], max_repeated_pct: float = 50
+) -> DataFrame:
+    """Per load, how many of its rows had already come, in it or before it.
+
+    A load that is mostly repeats is a retried job or an old file sent again.
+    """
+    first_sightings = history.groupBy(*columns).agg(F.min(INGESTED_AT).alias(INGESTED_AT))
+    counted = {False: history.select(INGESTED_AT), True: first_sightings.select(INGESTED_AT)}
+    rows = F.count_if(~F.col("is_first"))
+    repeats = rows - F.count_if("is_first")
+    return (
+        labelled_union("is_first", counted)
+        .groupBy(INGESTED_AT)
+        .agg(
+            rows.alias("row_count"),
+            repeats.alias("repeated_rows"),
+            percentage(repeats, rows).alias("repeated_pct"),
+            within_pct(repeats, rows, max_repeated_pct).alias("passed"),
+        )
+    )
+
+
+def price_drift(
+    order_history: DataFrame,
+    product_history: DataFrame,
+    skew: Skew,
+    factor: float = 2,
+    max_mispriced_pct: float = 5,
+) -> DataFrame:
+    """Per order load, the share of prices more than ``factor`` times off the list price back then.
+
+    This catches a load in the wrong unit or currency, which has no nulls and so passes the gate.
+    Only finite, positive prices are compared.
+    """
+    price, listed = F.col("unit_price"), F.col("base_price")
+    list_prices = one_per_load(product_history, "product_id").select(
+        "product_id", F.col(INGESTED_AT).alias("listed_at"), listed
+    )
+    comparable = (F.least(price, listed) > 0) & (price + listed < float("inf"))
+    mispriced = comparable & ((price > listed * factor) | (price < listed / factor))
+    compared, off = F.col("compared_rows"), F.col("mispriced_rows")
+    return (
+        skew.join_as_of(order_history, list_prices, "product_id", INGESTED_AT, "listed_at")
+        .groupBy(INGESTED_AT)
+        .agg(
+            F.count_if(comparable).alias("compared_rows"),
+            F.count_if(mispriced).alias("mispriced_rows"),
+        )
+        .withColumn("mispriced_pct", percentage(off, compared))
+        .withColumn("passed", within_pct(off, compared, max_mispriced_pct))
+    )
+
+
 def bad_loads(order_history: DataFrame, max_null_pct: float = MAX_NULL_PCT) -> DataFrame:
     """The order loads with too many nulls, their counts, and the columns to blame."""
     return (

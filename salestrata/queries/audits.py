@@ -36,18 +36,26 @@ def unique_failures(spark: SparkSession, folder: str) -> DataFrame:
     return failures.repeated_values(current_values(spark, folder, CUSTOMERS), "email")
 
 
-def accepted_value_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Each unexpected region and category, with the number of current rows that hold it."""
+def value_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unexpected region and category, with the accepted value that was probably meant."""
     rules = ((CUSTOMERS, "region", REGIONS), (PRODUCTS, "category", CATEGORIES))
     reports = {}
     for dataset, column, accepted in rules:
-        values = failures.unaccepted_values(current_values(spark, folder, dataset), column, accepted)
-        reports[dataset.name] = values.select(
-            F.lit(column).alias("column_name"), F.col(column).alias("bad_value"), "n_records"
+        rows = current_values(spark, folder, dataset)
+        reports[dataset.name] = failures.unaccepted_values(rows, column, accepted).select(
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("bad_value"),
+            "n_records",
+            failures.likely_meant(column, accepted).alias("suggestion"),
         )
     return labelled_union("dataset", reports)
 
 
+def accepted_value_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unexpected region and category, with the number of current rows that hold it."""
+    return value_corrections(spark, folder).drop("suggestion")
+
+
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders whose customer or product does not exist."""
     customers, products = (history(spark, folder, dataset) for dataset in (CUSTOMERS, PRODUCTS))

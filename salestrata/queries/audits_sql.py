@@ -58,6 +58,14 @@ UNACCEPTED_VALUES = f"""
     FROM current_products WHERE category NOT IN {CATEGORIES} GROUP BY category
 """
 
+SUGGESTED_VALUES = f"""
+    SELECT * EXCLUDE (bare, matches), if(len(matches) = 1, matches[1], NULL) AS suggestion
+    FROM (SELECT *, lower(trim(bad_value, ' ' || chr(9) || chr(160))) AS bare,
+                 [v FOR v IN if(column_name = 'region', {list(REGIONS)}, {list(CATEGORIES)})
+                  IF starts_with(lower(v), bare)] AS matches
+          FROM ({UNACCEPTED_VALUES}))
+"""
+
 _WITH_PARENTS = f"""
     {LAYERS},
     flagged AS (

@@ -26,7 +26,8 @@ from salestrata.operators.frames import labelled_union, literal_rows
 from salestrata.plans.screening import promote_under_suite
 from salestrata.quality import checks, files, loads
 from salestrata.quality.checks import Check, evaluate
-from salestrata.queries.common import HALF_YEAR_CLOSE, current_values, history
+from salestrata.quality.gate import VERDICT_SCHEMA
+from salestrata.queries.common import HALF_YEAR_CLOSE, current_values, history, order_skew
 from salestrata.sources.extracts import Extract
 from salestrata.sources.warehouse import Warehouse
 
@@ -58,9 +59,9 @@ def dq_null_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The null rate of every business column of the orders, against limits of 0% and 5%."""
     columns = [*ORDERS.columns, "revenue"]
     rules = [checks.null_rate(column, limit) for column in columns for limit in (0, MAX_NULL_PCT)]
-    null_pct = F.col("observed").alias("null_pct")
+    figures = ("total_rows", "null_rows", F.col("observed").alias("null_pct"), "passed")
     report = evaluate(current_values(spark, folder, ORDERS), rules)
-    return report.select("column_name", "max_null_pct", "total_rows", "null_rows", null_pct, "passed")
+    return report.select("column_name", "max_null_pct", *figures)
 
 
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,14 +142,30 @@ def dq_load_variance(spark: SparkSession, folder: str) -> DataFrame:
     return _per_dataset(lambda dataset: loads.load_variance(history(spark, folder, dataset)))
 
 
+def dq_missing_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The nights on which orders or customers, and the weeks in which products, were not loaded."""
+    due_every = {ORDERS: 1, CUSTOMERS: 1, PRODUCTS: 7}
+    return _per_dataset(lambda d: loads.missing_loads(history(spark, folder, d), due_every[d]))
+
+
+def dq_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of every load that had been loaded before; a retry or a re-sent file fails."""
+    return _per_dataset(lambda d: loads.repeated_loads(history(spark, folder, d), d.columns))
+
+
+def dq_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order load's prices against the list prices of its time; a load in cents fails."""
+    orders, products = (history(spark, folder, dataset) for dataset in (ORDERS, PRODUCTS))
+    return loads.price_drift(orders, products, order_skew(spark, folder, "product_id"))
+
+
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All twenty checks as one report. Only a dataset that passes its own reaches Silver."""
     warehouse = Warehouse.scratch(spark)
     histories = {dataset: history(spark, folder, dataset) for dataset in DATASETS}
     verdicts = promote_under_suite(warehouse, histories, HALF_YEAR_CLOSE)
     rows = [(table.removeprefix("silver."), *outcome) for table, *outcome in verdicts]
-    schema = "dataset string, check_name string, column_name string, observed double, passed boolean"
-    return literal_rows(spark, rows, schema)
+    return literal_rows(spark, rows, VERDICT_SCHEMA).withColumnRenamed("table_name", "dataset")
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the data-quality reports say, in DuckDB SQL."""
 
-from salestrata.datasets import CATEGORIES, DATASETS, ORDERS, REGIONS
-from salestrata.queries.common_sql import IS_RECORD, LAYERS, for_each_dataset, split_lines
+from salestrata.datasets import CATEGORIES, DATASETS, ORDERS, PRODUCTS, REGIONS
+from salestrata.queries.common_sql import IS_RECORD, LAYERS, for_each_dataset, newest, split_lines
 
 
 def _violations(*rules: tuple[str, str, str, str]) -> str:
@@ -29,8 +29,9 @@ RECORD_COUNTS = for_each_dataset(f"""
 MISSING_HEADERS = " UNION ALL ".join(
     f"""
     SELECT '{dataset.name}' AS dataset, file_name,
-           array_to_string([n FOR n IN {sorted(dataset.columns)} IF NOT list_contains(names, n)], ',')
-               AS missing_columns,
+           array_to_string(
+               [n FOR n IN {sorted(dataset.columns)} IF NOT list_contains(names, n)], ','
+           ) AS missing_columns,
            missing_columns = '' AS passed
     FROM (SELECT file_name, coalesce(any_value(fields) FILTER (line_no = 1), []) AS names
           FROM ({split_lines(dataset)}) GROUP BY 1)
@@ -121,6 +122,37 @@ LOAD_VARIANCE = for_each_dataset("""
     FROM {noun}_loads GROUP BY _ingested_at
 """)
 
+MISSING_LOADS = for_each_dataset("""
+    SELECT '{name}' AS dataset, day AS last_load_date,
+           lead(day) OVER (ORDER BY day) AS next_load_date,
+           (next_load_date - day - 1) // if(dataset = 'products', 7, 1) AS missed_loads
+    FROM (SELECT DISTINCT _ingested_at::DATE AS day FROM {noun}_loads) QUALIFY missed_loads > 0
+""")
+
+REPEATED_LOADS = for_each_dataset("""
+    SELECT '{name}' AS dataset, _ingested_at, count(*) AS row_count,
+           count(*) FILTER (sighting > 1) AS repeated_rows,
+           100 * repeated_rows / row_count AS repeated_pct, 2 * repeated_rows <= row_count AS passed
+    FROM (SELECT *, row_number() OVER (PARTITION BY {columns} ORDER BY _ingested_at) AS sighting
+          FROM {noun}_loads)
+    GROUP BY _ingested_at
+""")
+
+PRICE_DRIFT = f"""
+    WITH prices AS (
+        SELECT o._ingested_at, unit_price, base_price,
+               isfinite(unit_price * base_price) AND unit_price > 0 AND base_price > 0 AS usable
+        FROM order_loads o ASOF LEFT JOIN ({newest("product_loads", PRODUCTS, per_load=True)}) p
+            ON o.product_id = p.product_id AND o._ingested_at >= p._ingested_at
+    )
+    SELECT _ingested_at, count(*) FILTER (usable) AS compared_rows,
+           count(*) FILTER (usable AND unit_price NOT BETWEEN base_price / 2 AND base_price * 2)
+               AS mispriced_rows,
+           100 * mispriced_rows / nullif(compared_rows, 0) AS mispriced_pct,
+           20 * mispriced_rows <= compared_rows AS passed
+    FROM prices GROUP BY 1
+"""
+
 _CURRENT_SIZES = for_each_dataset("""
     SELECT '{name}' AS dataset, count(*) AS size, max(_ingested_at) AS latest_at FROM current_{name}
 """)

@@ -25,6 +25,8 @@ LAST_SALES_DAY = date(2026, 6, 29)
 FIRST_QUARTER_CLOSE = datetime(2026, 4, 1, 2)
 MAY_CLOSE = datetime(2026, 6, 1, 2)
 HALF_YEAR_CLOSE = datetime(2026, 7, 1, 2)
+# Where the following month's deliveries are divided when they are loaded in two instalments.
+MID_JULY = datetime(2026, 7, 16)
 
 
 def history(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:

@@ -21,7 +21,8 @@ def noun(dataset: Dataset) -> str:
 def for_each_dataset(template: str) -> str:
     """The union of a statement over all datasets, filling in name, noun, key and columns."""
     statements = (
-        template.format(name=d.name, noun=noun(d), key=d.key, columns=d.columns) for d in DATASETS
+        template.format(name=d.name, noun=noun(d), key=d.key, columns=", ".join(d.columns))
+        for d in DATASETS
     )
     return " UNION ALL ".join(f"({statement})" for statement in statements)
 

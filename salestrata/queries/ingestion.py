@@ -19,7 +19,7 @@ from salestrata.operators.frames import labelled_union
 from salestrata.plans import bronze
 from salestrata.queries.common import history, land_csv, refusal, statuses
 from salestrata.sources.archive import unpack_lines
-from salestrata.sources.deliveries import CORRUPT_LINE
+from salestrata.sources.deliveries import CORRUPT_LINE, json_feed
 from salestrata.sources.extracts import Extract
 from salestrata.sources.folders import Folder
 from salestrata.sources.warehouse import Warehouse
@@ -71,11 +71,10 @@ def bronze_stage(spark: SparkSession, folder: str) -> DataFrame:
 def json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after loading the apps' JSON Lines orders, typed, with corrupt lines kept whole."""
     warehouse, landing = Warehouse.scratch(spark), Folder.scratch(spark)
-    feed = bronze.json_feed(ORDERS)
-    unpack_lines(Extract(spark, folder).json_lines(ORDERS), landing / feed)
+    unpack_lines(Extract(spark, folder).json_lines(ORDERS), json_feed(landing, ORDERS))
     refusal(bronze.ingest_json, warehouse, ORDERS, landing)
     schema = f"{ORDERS.typed_schema}, {CORRUPT_LINE} string, {AUDIT_SCHEMA}"
-    return warehouse.bronze(feed).read_or_empty(schema)
+    return warehouse.bronze(ORDERS.json_name).read_or_empty(schema)
 
 
 def schema_enforced_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,14 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.mart(marts.DIMENSION).read()
 
 
+def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored and tested product dimension, with orders, units, revenue and buyers."""
+    warehouse = Warehouse.scratch(spark)
+    products, orders = (current_values(spark, folder, d) for d in (PRODUCTS, ORDERS))
+    marts.build_product_dimension(warehouse, products, orders)
+    return warehouse.mart(marts.PRODUCT_DIMENSION).read()
+
+
 def marts_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store Gold, build all three models in dependency order and report their nine tests."""
     warehouse = Warehouse.scratch(spark)
@@ -87,8 +95,8 @@ def marts_build(spark: SparkSession, folder: str) -> DataFrame:
     _store_daily_sales(warehouse, orders)
     gold.build_customer_ltv(warehouse, current_rows(spark, folder, CUSTOMERS), orders)
     results = [
-        (test.table_name, test.column_name, test.check_name, test.status, test.observed)
-        for test in marts.run(warehouse)
+        (v.table_name.removeprefix("marts."), v.column_name, v.check_name, v.status, v.observed)
+        for v in marts.run(warehouse)
     ]
     schema = "model_name string, column_name string, test_name string, status string, failures long"
     return literal_rows(spark, results, schema)

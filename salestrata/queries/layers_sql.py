@@ -18,6 +18,15 @@ DAILY_FACT = f"{LAYERS} SELECT * FROM fact"
 
 CUSTOMER_DIMENSION = f"{LAYERS} SELECT * FROM dimension"
 
+PRODUCT_DIMENSION = f"""
+    {LAYERS}
+    SELECT product_id, product_name, category, base_price, count(order_id) AS total_orders,
+           coalesce(sum(quantity), 0)::BIGINT AS units,
+           coalesce(sum(amount), 0)::DOUBLE AS total_revenue,
+           count(DISTINCT customer_id) AS unique_customers, max(order_date) AS last_order_date
+    FROM current_products LEFT JOIN current_orders USING (product_id) GROUP BY ALL
+"""
+
 MODEL_TESTS = f"""
     {LAYERS},
     daily_tests(column_name, test_name, failures) AS (

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salestrata.analytics import customers, estimates, sales
 from salestrata.datasets import CUSTOMERS, DATASETS, ORDERS, PRODUCTS
-from salestrata.queries.common import current_values, history, order_skew
+from salestrata.plans.gold import daily_sales
+from salestrata.queries.common import (
+    FIRST_SALES_DAY,
+    LAST_SALES_DAY,
+    current_values,
+    history,
+    order_skew,
+)
 from salestrata.sources.warehouse import Warehouse
 
 
@@ -27,6 +34,18 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
     return sales.top_products(*(current_values(spark, folder, d) for d in (ORDERS, PRODUCTS)))
 
 
+def discounts_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per category against the list prices in force at each sale."""
+    orders, skew = current_values(spark, folder, ORDERS), order_skew(spark, folder, "product_id")
+    return sales.discounts_by_category(orders, history(spark, folder, PRODUCTS), skew)
+
+
+def calendar_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of the half-year, closed or not, with a true weekly average and weekly change."""
+    daily = daily_sales(current_values(spark, folder, ORDERS))
+    return sales.calendar_daily_sales(daily, FIRST_SALES_DAY, LAST_SALES_DAY)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product the five products most often bought by the same customers."""
     return sales.products_bought_together(current_values(spark, folder, ORDERS))

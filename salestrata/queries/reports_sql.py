@@ -2,7 +2,7 @@
 
 import string
 
-from salestrata.datasets import CUSTOMERS
+from salestrata.datasets import CUSTOMERS, PRODUCTS
 from salestrata.queries.common_sql import LAYERS, mean, newest, sales_figures, tier
 
 SALES_BY_PAST_REGION = f"""
@@ -39,6 +39,34 @@ TOP_PRODUCTS = f"""
     QUALIFY sales_rank <= 10
 """
 
+CATEGORY_DISCOUNTS = f"""
+    {LAYERS},
+    sales AS (
+        SELECT order_ts, quantity, category, amount,
+               try_cast((quantity * base_price)::VARCHAR AS DECIMAL(30, 2)) AS listed
+        FROM current_orders o ASOF JOIN ({newest("product_loads", PRODUCTS, per_load=True)}) p
+            ON o.product_id = p.product_id AND o.order_ts >= p._ingested_at
+    )
+    SELECT date_trunc('month', order_ts)::DATE AS order_month, category, count(*) AS total_orders,
+           count(*) FILTER (amount < listed) AS discounted_orders,
+           sum(listed)::DOUBLE AS list_revenue, sum(amount)::DOUBLE AS total_revenue,
+           (sum(listed - amount) * 100)::BIGINT / (sum(listed) * 100)::BIGINT AS discount_rate
+    FROM sales WHERE quantity > 0 AND amount > 0 AND listed > 0 GROUP BY 1, 2
+"""
+
+CALENDAR_DAILY_SALES = f"""
+    {LAYERS},
+    calendar AS (SELECT DATE '2026-01-01' + n::INT AS sales_date FROM range(180) AS days(n))
+    SELECT sales_date, count(*) FILTER (order_date = sales_date) AS total_orders,
+           sum(if(order_date = sales_date, spent, 0))::DOUBLE AS total_revenue,
+           {mean("sum(if(order_date > sales_date - 7, spent, 0))", "7")} AS revenue_7d_avg,
+           sum(CASE sales_date - order_date WHEN 0 THEN spent WHEN 7 THEN -spent ELSE 0 END)::DOUBLE
+               AS change_on_week
+    FROM calendar LEFT JOIN (SELECT order_date, coalesce(amount, 0) AS spent FROM current_orders)
+        ON order_date BETWEEN sales_date - 7 AND sales_date
+    GROUP BY 1
+"""
+
 COMPANION_PRODUCTS = f"""
     {LAYERS},
     bought AS (

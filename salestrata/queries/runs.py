@@ -7,16 +7,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestrata.datasets import AUDIT_SCHEMA, CUSTOMERS, DATASETS, INGESTED_AT, MAX_NULL_PCT, ORDERS
+from salestrata.datasets import (
+    AUDIT_SCHEMA,
+    CUSTOMERS,
+    DATASETS,
+    INGESTED_AT,
+    MAX_NULL_PCT,
+    ORDERS,
+    PRODUCTS,
+    Dataset,
+)
 from salestrata.functions.clock import instant
 from salestrata.operators.frames import union_all
-from salestrata.plans import bronze, gold, marts, silver
+from salestrata.plans import bronze, gold, incremental, marts, silver
 from salestrata.plans.nightly import NightlyRun
 from salestrata.quality.gate import GateFailure
-from salestrata.queries.common import FIRST_QUARTER_CLOSE, history, land_csv, refusal, statuses
+from salestrata.queries.common import (
+    FIRST_QUARTER_CLOSE,
+    MID_JULY,
+    history,
+    land_csv,
+    refusal,
+    statuses,
+)
 from salestrata.queries.layers import silver_table
+from salestrata.sources.archive import unpack_csv, unpack_lines
+from salestrata.sources.deliveries import json_feed, read_csv
+from salestrata.sources.extracts import Extract
+from salestrata.sources.folders import Folder
+from salestrata.sources.histories import bronze_feeds, combined
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
+from salestrata.streaming.replay import split_at
 
 
 def _first_run(spark: SparkSession, folder: str) -> NightlyRun:
@@ -30,12 +52,36 @@ def _stored_rows(table: Table, column: str, **labels: object) -> DataFrame:
     return table.read_or_empty(AUDIT_SCHEMA).agg(*described, count)
 
 
+def _files_to_silver(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    refusal(bronze.ingest_csv, warehouse, dataset, land_csv(spark, folder, [dataset]))
+    loaded = warehouse.bronze(dataset.name).read_or_empty(f"{dataset.text_schema}, {AUDIT_SCHEMA}")
+    return silver_table(warehouse, dataset, loaded)
+
+
 def files_to_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order files to Bronze as text, then to typed Silver; unreadable values become null."""
-    warehouse = Warehouse.scratch(spark)
-    refusal(bronze.ingest_csv, warehouse, ORDERS, land_csv(spark, folder, [ORDERS]))
-    loaded = warehouse.bronze(ORDERS.name).read_or_empty(f"{ORDERS.text_schema}, {AUDIT_SCHEMA}")
-    return silver_table(warehouse, ORDERS, loaded)
+    return _files_to_silver(spark, folder, ORDERS)
+
+
+def files_to_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer exports to typed Silver: ids and dates are read, all other text stays as it is."""
+    return _files_to_silver(spark, folder, CUSTOMERS)
+
+
+def files_to_silver_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product files to typed Silver, the latest delivery of each product winning."""
+    return _files_to_silver(spark, folder, PRODUCTS)
+
+
+def all_channels_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales over the CSV orders of shops and tills and the JSON orders of the apps."""
+    warehouse, landing = Warehouse.scratch(spark), land_csv(spark, folder, [ORDERS])
+    unpack_lines(Extract(spark, folder).json_lines(ORDERS), json_feed(landing, ORDERS))
+    refusal(bronze.ingest_csv, warehouse, ORDERS, landing)
+    refusal(bronze.ingest_json, warehouse, ORDERS, landing)
+    feeds = (t.read_or_empty(ORDERS.history_schema) for t in bronze_feeds(warehouse, ORDERS))
+    return gold.daily_sales(silver_table(warehouse, ORDERS, combined(feeds, ORDERS)))
 
 
 def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +128,25 @@ def nightly_run_repeat(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(counts)
 
 
+def nightly_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after two runs that each merge only the files new to them.
+
+    It equals that of one full rebuild, without reading any Bronze load twice.
+    """
+    warehouse, extract = Warehouse.scratch(spark), Extract(spark, folder)
+    datasets = (ORDERS, CUSTOMERS)
+    instalments = [split_at(extract.csv_lines(d), "delivered_at", MID_JULY) for d in datasets]
+    for arrivals in zip(*instalments):
+        landing = Folder.scratch(spark)
+        for dataset, lines in zip(datasets, arrivals):
+            unpack_csv(lines, dataset, landing / dataset.name)
+            warehouse.bronze(dataset.name).append(read_csv(landing / dataset.name, dataset))
+        refused = refusal(incremental.catch_up, warehouse)
+    if not refused:
+        marts.run(warehouse)
+    return warehouse.mart(marts.DIMENSION).read_or_empty(marts.DIMENSION_SCHEMA)
+
+
 def _first_failed_rule(failure: GateFailure) -> str:
     verdict = failure.failures[0]
     return "empty" if verdict.check_name == "not_empty" else verdict.column_name

@@ -1,15 +1,16 @@
 """What the whole runs return, in DuckDB SQL."""
 
-from salestrata.datasets import CUSTOMERS, ORDERS
+from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS
 from salestrata.queries.common_sql import layers, newest, priced, typed_records
-from salestrata.queries.ingestion_sql import BRONZE_STAGE_REPORT
+from salestrata.queries.ingestion_sql import BRONZE_STAGE_REPORT, JSON_ORDERS
 
 _RUN = f"""
     {layers(f"({typed_records(ORDERS)})", f"({typed_records(CUSTOMERS)})")},
     bronze AS ({BRONZE_STAGE_REPORT}),
     silver_gate AS (
-        SELECT (SELECT min(row_count) > 0 FROM bronze) AND count(*) > 0
-               AND least(count(customer_id), count(revenue)) * 100 >= count(*) * 95 AS reaches_gold
+        SELECT count(*) > 0 AND least(count(customer_id), count(revenue)) * 100 >= count(*) * 95
+                   AS orders_pass,
+               orders_pass AND (SELECT min(row_count) > 0 FROM bronze) AS reaches_gold
         FROM current_orders
     ),
     gates AS (
@@ -22,6 +23,18 @@ _RUN = f"""
 
 DELIVERED_ORDERS = f"{_RUN} SELECT * EXCLUDE (amount) FROM current_orders"
 
+DELIVERED_CUSTOMERS = newest(f"({typed_records(CUSTOMERS)})", CUSTOMERS)
+
+DELIVERED_PRODUCTS = newest(f"({typed_records(PRODUCTS)})", PRODUCTS)
+
+_ALL_CHANNELS = f"""
+    {typed_records(ORDERS)} UNION ALL SELECT * EXCLUDE (corrupt_line) FROM ({JSON_ORDERS})
+"""
+
+ALL_CHANNELS_DAILY_SALES = layers(f"({_ALL_CHANNELS})") + "SELECT * FROM daily_sales"
+
+REFRESHED_DIMENSION = f"{_RUN} SELECT * FROM dimension WHERE (SELECT orders_pass FROM gates)"
+
 DELIVERED_CUSTOMER_LTV = f"{_RUN} SELECT * FROM customer_ltv WHERE (SELECT reaches_gold FROM gates)"
 
 DELIVERED_DIMENSION = f"{_RUN} SELECT * FROM dimension WHERE (SELECT reaches_gold FROM gates)"

@@ -7,7 +7,6 @@ second, resuming from the progress that it saved.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from salestrata.datasets import AUDIT_SCHEMA, CUSTOMERS, INGESTED_AT, ORDERS, PRODUCTS, Dataset
 from salestrata.functions.tiers import value_tier
 from salestrata.plans.gold import CUSTOMER_LTV, DAILY_SALES
-from salestrata.queries.common import MAY_CLOSE, history
+from salestrata.queries.common import MAY_CLOSE, MID_JULY, history
 from salestrata.sources.archive import unpack_csv
 from salestrata.sources.deliveries import stream_csv
 from salestrata.sources.extracts import Extract
@@ -26,8 +25,6 @@ from salestrata.streaming import jobs
 from salestrata.streaming.replay import land_rows, split_at
 from salestrata.streaming.runner import StreamJob, stream_history
 
-MID_JULY = datetime(2026, 7, 16)
-
 
 def _replayed(
     spark: SparkSession, folder: str, job: Callable[..., StreamJob], *datasets: Dataset

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salestrata.analytics import changes
-from salestrata.datasets import CUSTOMERS, ORDERS
+from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS, Dataset
 from salestrata.operators.versions import loaded_by, version_periods
 from salestrata.plans import silver
 from salestrata.queries.common import FIRST_QUARTER_CLOSE, MAY_CLOSE, history
@@ -22,12 +22,30 @@ def order_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.order_changes(history(spark, folder, ORDERS), FIRST_QUARTER_CLOSE, MAY_CLOSE)
 
 
+def reverted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders whose correction was undone by a later load of their old values."""
+    return changes.reverted_orders(history(spark, folder, ORDERS))
+
+
+def order_settling_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after a sale orders arrive and stop changing; sizes the backfill window."""
+    return changes.settling_times(history(spark, folder, ORDERS))
+
+
+def _stored_versions(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    table = Warehouse.scratch(spark).mart(f"dim_{dataset.name}_history")
+    table.replace(version_periods(history(spark, folder, dataset), dataset.key, dataset.attributes))
+    return table.read()
+
+
 def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
     """A stored dimension with every version of every customer and the period it was valid."""
-    table = Warehouse.scratch(spark).mart("dim_customer_versions")
-    loaded = history(spark, folder, CUSTOMERS)
-    table.replace(version_periods(loaded, CUSTOMERS.key, CUSTOMERS.attributes))
-    return table.read()
+    return _stored_versions(spark, folder, CUSTOMERS)
+
+
+def product_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored dimension with every product's names, categories and list prices over time."""
+    return _stored_versions(spark, folder, PRODUCTS)
 
 
 def daily_sales_restatement(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,13 +12,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A run is dozens of short jobs that reuse each other's generated code.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "salestrata") -> SparkSession:
     """A session that takes its master, memory and shuffle width from ``spark-submit``.
 
     The library works in any session: it needs no extension, time zone or ANSI setting.
     """
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def side_by_side(

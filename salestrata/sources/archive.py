@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrata.datasets import Dataset
+from salestrata.datasets import INGESTED_AT, SOURCE_FILE, Dataset
 from salestrata.functions.records import has_content
-from salestrata.sources.deliveries import LABELS
-from salestrata.sources.folders import Folder
+from salestrata.sources.deliveries import LABELS, read_lines
+from salestrata.sources.folders import Folder, materialize
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, delivered_at timestamp_ntz, line_text string"
 LINES_PER_PART = 250_000
@@ -27,6 +27,34 @@ def is_record() -> Column:
     return (F.col("line_no") > 1) & has_content(F.col("line_text"))
 
 
+def archive_files(landing: Folder) -> DataFrame:
+    """The archive of a landing folder's plain files.
+
+    Lines are numbered within each piece that Spark reads, and the pieces' sizes then give their
+    offsets. So even the longest file is numbered by many tasks.
+    """
+    lines = read_lines(landing)
+    source = lines.metadataColumn("_metadata")
+    piece = F.struct(source["file_path"].alias("path"), source["file_block_start"].alias("start"))
+    # Ids are consecutive within a piece, but only writing them down makes them repeatable.
+    numbered = materialize(
+        lines.withColumns({"piece": piece, "id": F.monotonically_increasing_id()})
+    )
+    in_file = Window.partitionBy("piece.path").orderBy("piece.start")
+    lines_before = F.sum("lines").over(in_file) - F.col("lines")
+    shifts = (
+        numbered.groupBy("piece")
+        .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
+        .select("piece", (lines_before + 1 - F.col("first_id")).alias("shift"))
+    )
+    return numbered.join(shifts, "piece").select(
+        F.col(SOURCE_FILE).alias("file_name"),
+        (F.col("id") + F.col("shift")).alias("line_no"),
+        F.col(INGESTED_AT).alias("delivered_at"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
     return lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
 

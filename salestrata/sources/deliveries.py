@@ -26,6 +26,21 @@ CORRUPT_LINE = "corrupt_line"
 
 # Fields go by position whatever the header says, and a doubled quote is one quote.
 CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "mode": "PERMISSIVE"}
+# By default a file stream silently skips a file that is a week older than the newest one seen.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
+
+def csv_feed(landing: Folder, dataset: Dataset) -> Folder:
+    """Where a dataset's CSV arrives: in a folder such as ``orders``, or as one ``orders.csv``."""
+    single_file = f"{dataset.name}.csv"
+    if landing.contains(single_file) and landing.contains(dataset.name):
+        raise ValueError(f"{landing.path} has both {single_file} and a folder {dataset.name}")
+    return landing / (single_file if landing.contains(single_file) else dataset.name)
+
+
+def json_feed(landing: Folder, dataset: Dataset) -> Folder:
+    """Where a dataset's JSON Lines files arrive: in a folder such as ``orders_json``."""
+    return landing / dataset.json_name
 
 
 def _stamped(
@@ -53,9 +68,26 @@ def read_csv(landing: Folder, dataset: Dataset, loaded_at: Column | None = None)
     return _stamped(reader, landing, dataset.text_schema, loaded_at)
 
 
+def read_csv_inferred(landing: Folder, loaded_at: Column | None = None) -> DataFrame:
+    """All columns that the header names, with types inferred from all values in an extra pass.
+
+    This suits a feed whose layout is not declared. Its files must agree on the header.
+    """
+    options = {**CSV_OPTIONS, "enforceSchema": "false", "timeZone": "UTC"}
+    probe = landing.spark.read.options(**options, inferSchema=True, recursiveFileLookup=True)
+    reader = landing.spark.read.format("csv").options(**options)
+    return _stamped(reader, landing, probe.csv(landing.path).schema.toDDL(), loaded_at)
+
+
+def read_lines(landing: Folder, loaded_at: Column | None = None) -> DataFrame:
+    """Every line of every file as ``value``, blank ones included."""
+    return _stamped(landing.spark.read.format("text"), landing, "value string", loaded_at)
+
+
 def stream_csv(landing: Folder, dataset: Dataset, **source_options: str) -> DataFrame:
     """The rows of ``read_csv`` as a stream that picks up each new file once."""
-    reader = landing.spark.readStream.format("csv").options(**CSV_OPTIONS, **source_options)
+    options = CSV_OPTIONS | STREAM_OPTIONS | source_options
+    reader = landing.spark.readStream.format("csv").options(**options)
     return _stamped(reader, landing, dataset.text_schema, None)
 
 
@@ -67,10 +99,8 @@ def read_json_lines(
     A value of the wrong type is null for that field alone. A line that is not one JSON object
     has only nulls and is kept whole in ``corrupt_line``.
     """
-    lines = _stamped(landing.spark.read.format("text"), landing, "value string", loaded_at)
     line = F.col("value")
-    parsed = lines.where(has_content(line)).withColumn(
-        "record", json_object(line, dataset.text_schema)
-    )
+    lines = read_lines(landing, loaded_at).where(has_content(line))
+    parsed = lines.withColumn("record", json_object(line, dataset.text_schema))
     corrupt = F.when(F.col("record").isNull(), line).alias(CORRUPT_LINE)
     return conform(parsed.select("record.*", corrupt, *AUDIT_COLUMNS), dataset.types)

@@ -1,36 +1,52 @@
-"""An extract: a folder of Parquet tables with a shop's load histories and archived deliveries."""
+"""The input of the ready-made jobs: a shop's load histories and archived deliveries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestrata.datasets import ORDERS, Dataset
-from salestrata.sources.archive import ARCHIVE_SCHEMA
+from salestrata.datasets import AUDIT_COLUMNS, ORDERS, Dataset
+from salestrata.sources.archive import ARCHIVE_SCHEMA, archive_files
+from salestrata.sources.deliveries import csv_feed, json_feed
+from salestrata.sources.folders import Folder
+from salestrata.sources.histories import stored_history
+from salestrata.sources.warehouse import Warehouse
 
 
 class Extract:
-    """Reads ``order_loads.parquet``, ``customer_csv_lines.parquet`` and their siblings."""
+    """A folder with ``order_loads.parquet``, ``customer_csv_lines.parquet`` and their siblings.
+
+    A live warehouse can stand in for the histories, and a landing folder for the archives.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.folder = Folder(spark, folder)
 
-    def _read(self, dataset: Dataset, kind: str, schema: str) -> DataFrame:
-        noun = dataset.key.removesuffix("_id")
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{noun}_{kind}.parquet")
+    def _table(self, dataset: Dataset, kind: str, schema: str) -> DataFrame | None:
+        name = f"{dataset.key.removesuffix('_id')}_{kind}.parquet"
+        if not self.folder.contains(name):
+            return None
+        return self.spark.read.schema(schema).parquet((self.folder / name).path)
 
     def history(self, dataset: Dataset) -> DataFrame:
         """Every row loaded so far, typed and with audit columns."""
-        return self._read(dataset, "loads", dataset.history_schema)
+        if (rows := self._table(dataset, "loads", dataset.history_schema)) is not None:
+            return rows
+        loaded = stored_history(Warehouse(self.spark, self.folder.path), dataset)
+        return loaded.select(*dataset.columns, *AUDIT_COLUMNS)
 
     def order_batch(self) -> DataFrame:
         """The next order loads, which are not in the history yet."""
-        return self._read(ORDERS, "batch", ORDERS.history_schema)
+        if (rows := self._table(ORDERS, "batch", ORDERS.history_schema)) is None:
+            raise FileNotFoundError(f"{self.folder.path} has no order_batch.parquet")
+        return rows
 
     def csv_lines(self, dataset: Dataset) -> DataFrame:
         """The archive of the dataset's delivered CSV files."""
-        return self._read(dataset, "csv_lines", ARCHIVE_SCHEMA)
+        lines = self._table(dataset, "csv_lines", ARCHIVE_SCHEMA)
+        return archive_files(csv_feed(self.folder, dataset)) if lines is None else lines
 
     def json_lines(self, dataset: Dataset) -> DataFrame:
         """The archive of the dataset's delivered JSON Lines files."""
-        return self._read(dataset, "json_lines", ARCHIVE_SCHEMA)
+        lines = self._table(dataset, "json_lines", ARCHIVE_SCHEMA)
+        return archive_files(json_feed(self.folder, dataset)) if lines is None else lines

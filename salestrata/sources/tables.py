@@ -22,21 +22,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salestrata.quality.schemas import require_same_schema
+from salestrata.operators.frames import shuffle_width
 from salestrata.sources.folders import Folder
+from salestrata.sources.schemas import require_same_schema
 
 _PARTITION = "_partition"
 _NO_LABEL = "none"
+_MAX_FILES_PER_PARTITION = 200
 
 
 def _partition_label(expression: str) -> Column:
-    return F.coalesce(F.expr(expression).cast("string"), F.lit(_NO_LABEL))
+    text = F.expr(expression).cast("string")
+    return F.when(text != "", text).otherwise(_NO_LABEL)
 
 
 def _label_of(folder: str) -> str:
     return unquote(folder.partition(f"/{_PARTITION}=")[2]) or _NO_LABEL
 
 
+def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring the rows of each partition together if writing them as they are would scatter them.
+
+    Every task writes one file to every partition, which on a wide cluster is millions of tiny
+    files. Rebalancing costs a shuffle, and it splits a large partition over many tasks.
+    """
+    if partition_by is None or shuffle_width(rows) <= _MAX_FILES_PER_PARTITION:
+        return rows
+    labelled = rows.withColumn(_PARTITION, _partition_label(partition_by))
+    return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 def _write_folders(home: Folder, rows: DataFrame, partition_by: str | None) -> list[str]:
     """Write rows to a place of their own and name the folders that hold them."""
     name = f"data/{uuid.uuid4().hex}"
@@ -130,6 +145,19 @@ class Table:
         """The content, or no rows of the given schema if the table was never written."""
         return self.read() if self.exists() else self.home.spark.read.schema(schema).parquet()
 
+    def added_between(self, earlier: int, later: int) -> DataFrame:
+        """The rows written after one version (0 for the beginning) up to another."""
+        seen = set(self.snapshot(earlier).folders) if earlier else set()
+        snapshot = self.snapshot(later)
+        return replace(snapshot, folders=[f for f in snapshot.folders if f not in seen]).read()
+
+    def expired_paths(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only older versions use, for a retention policy to remove."""
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        used = [set(self.snapshot(v).paths()) for v in range(self.version(), 0, -1)]
+        return sorted(set().union(*used[keep_versions:]).difference(*used[:keep_versions]))
+
     def has_applied(self, receipt: Receipt | None) -> bool:
         """Whether the receipt is that of its writer's last write to this table."""
         if receipt is None or not self.exists():
@@ -140,7 +168,7 @@ class Table:
         """Write a whole new content that stays invisible until it is published."""
         version = self.version()
         receipts = self.snapshot(version).receipts if version else {}
-        folders = _write_folders(self.home, rows, self.partition_by)
+        folders = _write_folders(self.home, clustered(rows, self.partition_by), self.partition_by)
         return Snapshot(self.home, version + 1, rows.schema, self.partition_by, folders, receipts)
 
     def publish(self, staged: Snapshot, receipt: Receipt | None = None) -> None:
@@ -173,8 +201,11 @@ class Table:
 
     def register(self) -> None:
         """Point the table's SQL name at its newest content."""
-        scans = [f"SELECT * FROM parquet.`{path}`" for path in self.snapshot().paths()]
-        define_view(self.home.spark, self.sql_name, " UNION ALL ".join(scans))
+        if "." in self.sql_name:
+            scans = [f"SELECT * FROM parquet.`{path}`" for path in self.snapshot().paths()]
+            define_view(self.home.spark, self.sql_name, " UNION ALL ".join(scans))
+        else:
+            self.read().createOrReplaceTempView(self.sql_name)
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:

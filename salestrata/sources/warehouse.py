@@ -42,26 +42,33 @@ class Warehouse:
     def sql_name(self, name: str) -> str:
         return f"{self.database}.{name}" if self.database else name
 
-    def _table(self, layer: str, name: str, **options: str | None) -> Table:
-        return Table(self.root / layer / name, f"{layer}.{name}", **options)
+    def table(self, full_name: str) -> Table:
+        """A table by layer and name, such as ``silver.orders``. It need not exist yet."""
+        layer, _, name = full_name.partition(".")
+        in_sql = {"gold": f"gold_{name}", "marts": name}.get(layer)
+        return Table(
+            self.root / layer / name,
+            full_name,
+            partition_by=self.order_partitions if full_name == f"silver.{ORDERS.name}" else None,
+            sql_name=in_sql and self.sql_name(in_sql),
+        )
 
     def bronze(self, name: str) -> Table:
         """An append-only history of everything that was loaded."""
-        return self._table("bronze", name)
+        return self.table(f"bronze.{name}")
 
     def silver(self, name: str) -> Table:
         """Typed current state."""
-        partition_by = self.order_partitions if name == ORDERS.name else None
-        return self._table("silver", name, partition_by=partition_by)
+        return self.table(f"silver.{name}")
 
     def gold(self, name: str) -> Table:
         """Business aggregates."""
-        return self._table("gold", name, sql_name=self.sql_name(f"gold_{name}"))
+        return self.table(f"gold.{name}")
 
     def mart(self, name: str) -> Table:
         """Facts and dimensions for analysts."""
-        return self._table("marts", name, sql_name=self.sql_name(name))
+        return self.table(f"marts.{name}")
 
     def audit(self, name: str) -> Table:
         """Findings about the other layers."""
-        return self._table("audit", name)
+        return self.table(f"audit.{name}")

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salestrata.datasets import Dataset
+from salestrata.sources.deliveries import STREAM_OPTIONS
 from salestrata.sources.folders import Folder
 from salestrata.sources.tables import Receipt
 
 
 def stream_history(landing: Folder, dataset: Dataset, **source_options: str) -> DataFrame:
     """Typed Bronze rows, from the Parquet files that land in a folder."""
-    reader = landing.spark.readStream.schema(dataset.history_schema).options(**source_options)
-    return reader.parquet(landing.path)
+    reader = landing.spark.readStream.options(**(STREAM_OPTIONS | source_options))
+    return reader.schema(dataset.history_schema).parquet(landing.path)
 
 
 @dataclass(frozen=True, eq=False)

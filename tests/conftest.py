@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from salestrata.session import SESSION_SETTINGS
 from salestrata.sources.folders import Folder
 from salestrata.sources.warehouse import Warehouse
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("salestrata-tests")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
@@ -38,6 +41,22 @@ def medium_extract():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_extract(tmp_path_factory):
+    return awkward.awkward_extract(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_extract(tmp_path_factory):
+    return awkward.write_extract(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["small", "awkward", "empty"])
+def extract(request):
+    """In turn a realistic extract, one made of odd rows and one without any."""
+    return request.getfixturevalue(f"{request.param}_extract")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -46,3 +65,20 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def landing(spark, tmp_path):
     return Folder(spark, str(tmp_path / "landing"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change Spark SQL settings for one test."""
+    usual = {}
+
+    def change(setting, value):
+        usual.setdefault(setting, spark.conf.get(setting, None))
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in usual.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)

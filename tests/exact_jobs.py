@@ -37,12 +37,17 @@ EXACT_JOBS = {
     layers.fct_daily_sales: layers_sql.DAILY_FACT,
     layers.dim_customers: layers_sql.CUSTOMER_DIMENSION,
     layers.marts_build: layers_sql.MODEL_TESTS,
+    layers.dim_products: layers_sql.PRODUCT_DIMENSION,
     runs.files_to_silver_orders: runs_sql.DELIVERED_ORDERS,
     runs.files_to_gold: runs_sql.DELIVERED_CUSTOMER_LTV,
     runs.files_to_marts: runs_sql.DELIVERED_FACT,
     runs.nightly_run_restart: runs_sql.DELIVERED_DIMENSION,
     runs.nightly_run_repeat: runs_sql.REPEATED_RUN_COUNTS,
     runs.silver_stage_gate: runs_sql.SILVER_GATE_OUTCOMES,
+    runs.files_to_silver_customers: runs_sql.DELIVERED_CUSTOMERS,
+    runs.files_to_silver_products: runs_sql.DELIVERED_PRODUCTS,
+    runs.all_channels_daily_sales: runs_sql.ALL_CHANNELS_DAILY_SALES,
+    runs.nightly_run_incremental: runs_sql.REFRESHED_DIMENSION,
     maintenance.merge_upsert: maintenance_sql.UPSERTED_ORDERS,
     maintenance.update_where: maintenance_sql.REPRICED_ORDERS,
     maintenance.delete_where: maintenance_sql.REMAINING_ORDERS,
@@ -56,6 +61,9 @@ EXACT_JOBS = {
     timeline.customer_versions: timeline_sql.CUSTOMER_VERSIONS,
     timeline.daily_sales_restatement: timeline_sql.RESTATED_DAILY_SALES,
     timeline.tier_migration: timeline_sql.TIER_MIGRATION,
+    timeline.product_versions: timeline_sql.PRODUCT_VERSIONS,
+    timeline.reverted_orders: timeline_sql.REVERTED_ORDERS,
+    timeline.order_settling_times: timeline_sql.SETTLING_TIMES,
     checks.dq_not_empty: checks_sql.RECORD_COUNTS,
     checks.dq_schema: checks_sql.MISSING_HEADERS,
     checks.dq_null_rate: checks_sql.NULL_RATES,
@@ -68,6 +76,9 @@ EXACT_JOBS = {
     checks.dq_freshness: checks_sql.FRESHNESS,
     checks.dq_load_variance: checks_sql.LOAD_VARIANCE,
     checks.dq_suite: checks_sql.SUITE_REPORT,
+    checks.dq_missing_loads: checks_sql.MISSING_LOADS,
+    checks.dq_repeated_loads: checks_sql.REPEATED_LOADS,
+    checks.dq_price_drift: checks_sql.PRICE_DRIFT,
     audits.csv_infer_types: audits_sql.INFERRED_TYPES,
     audits.unreadable_values: audits_sql.UNREADABLE_VALUES,
     audits.not_null_failures: audits_sql.NULL_VALUES,
@@ -77,6 +88,7 @@ EXACT_JOBS = {
     audits.quarantine_orders: audits_sql.QUARANTINED_ORDERS,
     audits.revenue_reconciliation: audits_sql.REVENUE_SHARES,
     audits.price_outliers: audits_sql.PRICE_OUTLIERS,
+    audits.value_corrections: audits_sql.SUGGESTED_VALUES,
     reports.sales_by_region_at_order_time: reports_sql.SALES_BY_PAST_REGION,
     reports.sales_by_region_category: reports_sql.SALES_CUBE,
     reports.top_products: reports_sql.TOP_PRODUCTS,
@@ -85,6 +97,8 @@ EXACT_JOBS = {
     reports.rolling_unique_customers: reports_sql.ROLLING_BUYERS,
     reports.signup_cohorts: reports_sql.SIGNUP_COHORTS,
     reports.linked_accounts: reports_sql.LINKED_ACCOUNTS,
+    reports.discounts_by_category: reports_sql.CATEGORY_DISCOUNTS,
+    reports.calendar_daily_sales: reports_sql.CALENDAR_DAILY_SALES,
     streams.stream_bronze_ingest: streams_sql.BRONZE_ORDERS,
     streams.stream_silver_upsert: streams_sql.CURRENT_ORDERS,
     streams.stream_daily_sales: streams_sql.DAILY_SALES,

@@ -5,9 +5,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.exact_jobs import EXACT_JOBS
 
-every_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 
-
-@every_job
-def test_on_the_sample_extract(spark, small_extract, job):
-    assert_matches_sql(job(spark, small_extract), small_extract, EXACT_JOBS[job])
+@pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(spark, extract, job):
+    assert_matches_sql(job(spark, extract), extract, EXACT_JOBS[job])

@@ -22,8 +22,8 @@ from salestrata.sources.folders import materialize
 # Votes are whole numbers of this unit, so that their sum does not depend on their order.
 _VOTE_UNIT = 1e-12
 _BEST_SELLER_VOTE = 1e-3
-# The popularity ranks that nearly every customer looks up.
-_CROWDED_RANKS = range(1, 201)
+# Whoever looks up a popularity rank also looks up all better ones, which bounds its share.
+_RANK_SHARES = {rank: 1 / max(rank, 10) for rank in range(1, 201)}
 
 
 def _vote(product: Column | str, weight: Column) -> Column:
@@ -48,7 +48,7 @@ def recommend(bought: DataFrame, model: DataFrame, count: int = 10) -> DataFrame
     small enough for Spark to broadcast, that is the only shuffle.
     """
     by_product = Skew.measure(bought, ["product_id"], spread_by="customer_id")
-    by_rank = Skew({"rank": _CROWDED_RANKS}, "customer_id", by_product.salts)
+    by_rank = Skew({"rank": _RANK_SHARES}, spread_by="customer_id")
     bought = bought.repartition(shuffle_width(bought), "customer_id")
 
     ballots = by_product.join(bought, model, "product_id")

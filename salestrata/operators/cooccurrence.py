@@ -27,7 +27,7 @@ from salestrata.operators.versions import top_per_group
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ITEMS_PER_BLOCK = 4_096
-ROWS_PER_SHARD = 2_000_000
+ROWS_PER_SHARD = 5_000_000
 
 
 def _count_tile(baskets: pa.Table) -> pa.Table:
@@ -96,10 +96,13 @@ def top_partners(
 
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
     slices = holdings.groupBy("owner", block).agg(F.collect_list("item").alias("items"))
+    if blocks == 1:
+        operands = slices.withColumns({"partner_block": F.col("block"), "partners": F.col("items")})
+    else:
+        operands = slices.join(slices.toDF("owner", "partner_block", "partners"), "owner")
     tile = ["block", "partner_block", "shard"]
     partial = (
-        slices.join(slices.toDF("owner", "partner_block", "partners"), "owner")
-        .withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
+        operands.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
         .drop("owner")
         .repartition(tasks, *tile)
         .groupBy(*tile)

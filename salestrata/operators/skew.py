@@ -8,6 +8,8 @@ when the other side of the join has just been aggregated or deduplicated.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,52 +19,63 @@ from pyspark.sql import functions as F
 from salestrata.operators.frames import shuffle_width, union_all
 
 _SALT = "_salt"
+_SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
-_MAX_HOT_VALUES = 200
+_MAX_HOT_VALUES = 2_000
 
 
 @dataclass(frozen=True)
 class Skew:
-    """The hot values of a fact table's keys, and how to spread their rows over tasks.
+    """The hot values of a fact table's keys, each with its share of the rows.
 
-    Rows with a hot or null key are dealt over ``salts`` tasks by a hash of ``spread_by``, and the
-    matching rows of the other side are copied to each. Which values count as hot affects the
-    balance only, never the result.
+    Rows with a hot or null key are dealt over several salts by a hash of ``spread_by``, and the
+    matching rows of the other side are copied to each. A value gets salts in proportion to its
+    share, so the copies of all values together number at most eight per shuffle task. Wrong shares
+    can spoil the balance, but never the result.
     """
 
-    hot: Mapping[str, Sequence]
+    shares: Mapping[str, Mapping[object, float]]
     spread_by: str
-    salts: int
 
     @classmethod
     def measure(
         cls, facts: DataFrame, keys: Sequence[str], spread_by: str, min_rows: int = 5_000
     ) -> Skew:
-        """Estimate the most frequent values of each key, at most 200, in one narrow job."""
+        """Estimate the most frequent values of each key, at most 2,000, in one narrow job."""
         probe = facts.select(*keys).sample(_PROBE_FRACTION, seed=0)
-        frequent = union_all(
+        frequent = (
             probe.groupBy(key)
             .count()
             .where(F.col("count") >= min_rows * _PROBE_FRACTION)
             .orderBy(F.desc("count"))
             .limit(_MAX_HOT_VALUES)
             for key in keys
-        ).collect()
-        hot = {key: [row[key] for row in frequent if row[key] is not None] for key in keys}
-        return cls(hot, spread_by, 4 * shuffle_width(facts))
-
-    def _is_hot(self, key: str) -> Column:
-        return F.col(key).isin(*self.hot[key])
-
-    def _scatter(self, facts: DataFrame, key: str) -> DataFrame:
-        salt = F.pmod(F.hash(self.spread_by), F.lit(self.salts))
-        crowded = F.col(key).isNull() | self._is_hot(key)
-        return facts.withColumn(_SALT, F.when(crowded, salt).otherwise(0))
-
-    def _replicate(self, dimension: DataFrame, key: str) -> DataFrame:
-        last_salt = F.when(self._is_hot(key), self.salts - 1).otherwise(0)
-        keyed = dimension.where(F.col(key).isNotNull())
-        return keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        )
+        counts = union_all([probe.groupBy().count(), *frequent]).collect()
+        total = max(row["count"] for row in counts)
+        shares = {
+            key: {row[key]: row["count"] / total for row in counts if row[key] is not None}
+            for key in keys
+        }
+        return cls(shares, spread_by)
+
+    def _salt_count(self, key: str, tasks: int) -> Column:
+        """Powers of two, so that a row is tested against a few sets and not every hot value."""
+        most = _SALTS_PER_TASK * tasks
+        values_by_count = defaultdict(list)
+        for value, share in self.shares[key].items():
+            if share * most > 1:
+                values_by_count[2 ** math.ceil(math.log2(share * most))].append(value)
+        hot = (F.when(F.col(key).isin(values), count) for count, values in values_by_count.items())
+        return F.coalesce(F.when(F.col(key).isNull(), most), *hot, F.lit(1))
+
+    def _salted(self, facts: DataFrame, other: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        salts = self._salt_count(key, shuffle_width(facts))
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        return (
+            facts.withColumn(_SALT, F.pmod(F.hash(self.spread_by), salts)),
+            other.where(F.col(key).isNotNull()).withColumn(_SALT, every_salt),
+        )
 
     def join(
         self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left"
@@ -73,8 +86,8 @@ class Skew:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be {how}")
-        scattered = self._scatter(facts, key)
-        return scattered.join(self._replicate(dimension, key), [key, _SALT], how).drop(_SALT)
+        scattered, copies = self._salted(facts, dimension, key)
+        return scattered.join(copies, [key, _SALT], how).drop(_SALT)
 
     def join_as_of(
         self, facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str
@@ -85,14 +98,15 @@ class Skew:
         so the cost is their sum and not, as in a range join, their product.
         """
         carried = [column for column in versions.columns if column not in (key, valid_from)]
-        changes = self._replicate(versions, key).select(
+        scattered, copies = self._salted(facts, versions, key)
+        changes = copies.select(
             key,
             _SALT,
             F.col(valid_from).alias(at),
             F.struct(*carried).alias("_version"),
             F.lit(False).alias("_is_fact"),
         )
-        events = self._scatter(facts, key).withColumn("_is_fact", F.lit(True))
+        events = scattered.withColumn("_is_fact", F.lit(True))
         so_far = (
             Window.partitionBy(key, _SALT)
             .orderBy(at, "_is_fact")

@@ -11,8 +11,9 @@ from salestrata.datasets import DATASETS, INGESTED_AT, SOURCE_FILE, Dataset
 from salestrata.functions.records import csv_fields, field_at
 from salestrata.functions.values import conform
 from salestrata.operators.skew import Skew
+from salestrata.quality.checks import has_columns
 from salestrata.quality.files import schema_verdicts
-from salestrata.quality.gate import require_rows
+from salestrata.quality.gate import enforce, inspect, require_rows
 from salestrata.sources import deliveries
 from salestrata.sources.archive import is_record
 from salestrata.sources.folders import Folder, materialize
@@ -45,6 +46,7 @@ def ingest_csv(
     table, files = warehouse.bronze(dataset.name), deliveries.csv_feed(landing, dataset)
     if infer_schema:
         records = deliveries.read_csv_inferred(files, loaded_at)
+        enforce(inspect(records, table, [has_columns(dataset.columns)]))
     else:
         records = deliveries.read_csv(files, dataset, loaded_at)
     require_rows(records, table)

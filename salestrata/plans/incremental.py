@@ -20,7 +20,7 @@ from salestrata.operators.edits import Merge, merging_newest
 from salestrata.plans import gold
 from salestrata.plans.silver import gate_checks, order_skew, silver_rows
 from salestrata.quality.gate import enforce, inspect
-from salestrata.sources.folders import materialize
+from salestrata.sources.folders import materialized
 from salestrata.sources.histories import bronze_feeds, combined
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
@@ -48,10 +48,10 @@ def _refresh_customer_ltv(
         return
     key = CUSTOMERS.key
     # Once written, the ids have a known size, so Spark broadcasts them if and only if they fit.
-    affected = materialize(touched_ids.dropna().distinct())
-    their_orders = order_skew(orders, [key]).join(orders, affected, key, "left_semi")
-    refreshed = gold.customer_ltv(customers.join(affected, key, "left_semi"), their_orders)
-    table.replace(table.read().join(affected, key, "left_anti").unionByName(refreshed))
+    with materialized(touched_ids.dropna().distinct()) as affected:
+        their_orders = order_skew(orders, [key]).join(orders, affected, key, "left_semi")
+        refreshed = gold.customer_ltv(customers.join(affected, key, "left_semi"), their_orders)
+        table.replace(table.read().join(affected, key, "left_anti").unionByName(refreshed))
 
 
 def apply_batch(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -53,11 +53,18 @@ def build(
     return table
 
 
+def build_all(
+    warehouse: Warehouse, histories: Mapping[Dataset, DataFrame], max_null_pct: float = MAX_NULL_PCT
+) -> None:
+    """Build each table in turn. A failed gate stops the stage and keeps what was stored."""
+    for dataset, history in histories.items():
+        build(warehouse, dataset, history, max_null_pct)
+
+
 def run(
     warehouse: Warehouse,
     max_null_pct: float = MAX_NULL_PCT,
     datasets: Sequence[Dataset] = (ORDERS, CUSTOMERS),
 ) -> None:
-    """Rebuild each table from Bronze. A failed gate stops the stage and keeps what was stored."""
-    for dataset in datasets:
-        build(warehouse, dataset, stored_history(warehouse, dataset), max_null_pct)
+    """Rebuild Silver from the warehouse's own Bronze."""
+    build_all(warehouse, {d: stored_history(warehouse, d) for d in datasets}, max_null_pct)

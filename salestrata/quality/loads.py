@@ -14,6 +14,7 @@ from salestrata.datasets import (
     PRICE_BOUNDS,
     QUANTITY_BOUNDS,
 )
+from salestrata.functions.money import sum_or_zero
 from salestrata.functions.orders import order_date, order_revenue
 from salestrata.functions.sketches import distinct_sketch
 from salestrata.operators.frames import labelled_union
@@ -102,7 +103,6 @@ def repeated_loads(
 def price_drift(
     order_history: DataFrame,
     product_history: DataFrame,
-    skew: Skew,
     factor: float = 2,
     max_mispriced_pct: float = 5,
 ) -> DataFrame:
@@ -118,12 +118,14 @@ def price_drift(
     comparable = (F.least(price, listed) > 0) & (price + listed < float("inf"))
     mispriced = comparable & ((price > listed * factor) | (price < listed / factor))
     compared, off = F.col("compared_rows"), F.col("mispriced_rows")
+    prices = order_history.groupBy(INGESTED_AT, "product_id", "unit_price").count()
     return (
-        skew.join_as_of(order_history, list_prices, "product_id", INGESTED_AT, "listed_at")
+        Skew.measure(order_history, ["product_id"], spread_by="unit_price")
+        .join_as_of(prices, list_prices, "product_id", at=INGESTED_AT, valid_from="listed_at")
         .groupBy(INGESTED_AT)
         .agg(
-            F.count_if(comparable).alias("compared_rows"),
-            F.count_if(mispriced).alias("mispriced_rows"),
+            sum_or_zero(F.when(comparable, F.col("count"))).alias("compared_rows"),
+            sum_or_zero(F.when(mispriced, F.col("count"))).alias("mispriced_rows"),
         )
         .withColumn("mispriced_pct", percentage(off, compared))
         .withColumn("passed", within_pct(off, compared, max_mispriced_pct))

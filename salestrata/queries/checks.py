@@ -27,7 +27,7 @@ from salestrata.plans.screening import promote_under_suite
 from salestrata.quality import checks, files, loads
 from salestrata.quality.checks import Check, evaluate
 from salestrata.quality.gate import VERDICT_SCHEMA
-from salestrata.queries.common import HALF_YEAR_CLOSE, current_values, history, order_skew
+from salestrata.queries.common import HALF_YEAR_CLOSE, current_values, history
 from salestrata.sources.extracts import Extract
 from salestrata.sources.warehouse import Warehouse
 
@@ -155,8 +155,7 @@ def dq_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each order load's prices against the list prices of its time; a load in cents fails."""
-    orders, products = (history(spark, folder, dataset) for dataset in (ORDERS, PRODUCTS))
-    return loads.price_drift(orders, products, order_skew(spark, folder, "product_id"))
+    return loads.price_drift(history(spark, folder, ORDERS), history(spark, folder, PRODUCTS))
 
 
 def dq_suite(spark: SparkSession, folder: str) -> DataFrame:

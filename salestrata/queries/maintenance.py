@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS, ORDERS
+from salestrata.datasets import CUSTOMERS, ORDERS, SOURCE_FILE
 from salestrata.functions.tiers import value_tier
 from salestrata.operators.edits import upsert
 from salestrata.operators.versions import loaded_by
@@ -73,7 +73,7 @@ def backfill_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     table = warehouse.gold(gold.DAILY_SALES)
     earlier = loaded_by(history(spark, folder, ORDERS), LAST_LOAD_BEFORE_BACKFILL)
-    table.replace(gold.daily_sales(silver.current(earlier, ORDERS)))
+    table.replace(gold.daily_sales(silver.current(earlier.drop(SOURCE_FILE), ORDERS)))
     orders = current_values(spark, folder, ORDERS)
     incremental.backfill_daily_sales(warehouse, orders, *BACKFILL_DAYS)
     return table.read()

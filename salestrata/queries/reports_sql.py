@@ -133,14 +133,19 @@ LINKED_ACCOUNTS = f"""
                    AS address
         FROM customer_loads WHERE customer_id IS NOT NULL AND contains(email, '@')
     ),
+    links AS (
+        SELECT customer_id AS high, min(customer_id) OVER (PARTITION BY address) AS low
+        FROM addresses QUALIFY low < high
+    ),
     members AS (
-        WITH RECURSIVE reached(customer_id, other_id) AS (
+        WITH RECURSIVE reached(customer_id, origin) AS (
             SELECT customer_id, customer_id FROM current_customers
+            WHERE customer_id NOT IN (SELECT high FROM links)
             UNION
-            SELECT r.customer_id, b.customer_id FROM reached r
-            JOIN addresses a ON a.customer_id = r.other_id JOIN addresses b USING (address)
+            SELECT low, origin
+            FROM reached JOIN (FROM links UNION SELECT low, high FROM links) ON high = customer_id
         )
-        SELECT customer_id, min(other_id) AS group_id FROM reached GROUP BY 1
+        SELECT customer_id, min(origin) AS group_id FROM reached GROUP BY 1
     )
     SELECT customer_id, group_id, count(*) OVER linked AS group_size,
            (sum(lifetime_value::DECIMAL(30, 2)) OVER linked)::DOUBLE AS group_value

@@ -11,14 +11,13 @@ from salestrata.datasets import (
     AUDIT_SCHEMA,
     CUSTOMERS,
     DATASETS,
-    INGESTED_AT,
     MAX_NULL_PCT,
     ORDERS,
     PRODUCTS,
     Dataset,
 )
-from salestrata.functions.clock import instant
 from salestrata.operators.frames import union_all
+from salestrata.operators.versions import loaded_by
 from salestrata.plans import bronze, gold, incremental, marts, silver
 from salestrata.plans.nightly import NightlyRun
 from salestrata.quality.gate import GateFailure
@@ -159,12 +158,11 @@ def silver_stage_gate(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse, datasets = Warehouse.scratch(spark), (ORDERS, CUSTOMERS)
     tables = [warehouse.silver(dataset.name) for dataset in datasets]
-    early = F.col(INGESTED_AT) <= instant(FIRST_QUARTER_CLOSE)
+    whole = {dataset: history(spark, folder, dataset) for dataset in datasets}
+    early = {dataset: loaded_by(rows, FIRST_QUARTER_CLOSE) for dataset, rows in whole.items()}
     report = []
-    for run_no, (new_loads, max_null_pct) in enumerate([(early, MAX_NULL_PCT), (~early, 0)], 1):
-        for dataset in datasets:
-            warehouse.bronze(dataset.name).append(history(spark, folder, dataset).where(new_loads))
-        failure = refusal(silver.run, warehouse, max_null_pct)
+    for run_no, histories, max_null_pct in ((1, early, MAX_NULL_PCT), (2, whole, 0)):
+        failure = refusal(silver.build_all, warehouse, histories, max_null_pct)
         outcomes = statuses([table.name for table in tables], failure)
         for dataset, table, status in zip(datasets, tables, outcomes):
             rule = F.lit(_first_failed_rule(failure) if status == "failed" else None).cast("string")

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from salestrata.datasets import INGESTED_AT, SOURCE_FILE, Dataset
 from salestrata.functions.records import has_content
+from salestrata.operators.frames import shuffle_width
 from salestrata.sources.deliveries import LABELS, read_lines
 from salestrata.sources.folders import Folder, materialize
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, delivered_at timestamp_ntz, line_text string"
-LINES_PER_PART = 250_000
+# The largest part is about 128 MB of order lines.
+_MIN_PART_LINES, _MAX_PART_LINES = 20_000, 2_500_000
 
 
 def is_header() -> Column:
@@ -55,7 +57,11 @@ def archive_files(landing: Folder) -> DataFrame:
     )
 
 
-def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+def _in_parts(lines: DataFrame, lines_per_part: int | None) -> DataFrame:
+    """Number the parts of each file. By default a part is half of one task's fair share."""
+    if lines_per_part is None:
+        fair = lines.count() // (2 * shuffle_width(lines))
+        lines_per_part = min(max(fair, _MIN_PART_LINES), _MAX_PART_LINES)
     return lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
 
 
@@ -65,7 +71,7 @@ def _write_parts(lines: DataFrame, landing: Folder) -> None:
     ordered.select(*part, "line_text").write.mode("append").partitionBy(*part).text(landing.path)
 
 
-def unpack_lines(lines: DataFrame, landing: Folder, lines_per_part: int = LINES_PER_PART) -> None:
+def unpack_lines(lines: DataFrame, landing: Folder, lines_per_part: int | None = None) -> None:
     """Deliver archived files that have no header to a landing folder again.
 
     A long file is cut into parts, so that no task has to write all of it.
@@ -74,7 +80,7 @@ def unpack_lines(lines: DataFrame, landing: Folder, lines_per_part: int = LINES_
 
 
 def unpack_csv(
-    lines: DataFrame, dataset: Dataset, landing: Folder, lines_per_part: int = LINES_PER_PART
+    lines: DataFrame, dataset: Dataset, landing: Folder, lines_per_part: int | None = None
 ) -> None:
     """Deliver archived CSV files to a landing folder again, in parts that each have the header.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,12 +84,28 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _written(rows: DataFrame, scratch: Folder) -> DataFrame:
+    path = (scratch / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts their lineage in a way that outlives any executor, and tells the optimiser their
     real size.
     """
-    path = (Folder.scratch(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, Folder.scratch(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for jobs that never end: the folder made here goes with the block."""
+    scratch = Folder.scratch(rows.sparkSession)
+    try:
+        yield _written(rows, scratch)
+    finally:
+        files, path = scratch._locate()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)

@@ -133,7 +133,8 @@ class Table:
     def snapshot(self, version: int | None = None) -> Snapshot:
         version = self.version() if version is None else version
         if not self._versions.contains(f"{version:010d}.json"):
-            raise FileNotFoundError(f"{self.name} has no version {version} in {self.home.path}")
+            problem = f"has no version {version}" if version else "was never written"
+            raise FileNotFoundError(f"{self.name} {problem} in {self.home.path}")
         entry = json.loads(self._versions.read_text(f"{version:010d}.json"))
         return Snapshot(self.home, version, StructType.fromJson(entry.pop("schema")), **entry)
 

@@ -65,7 +65,7 @@ def test_a_salted_join_equals_a_plain_one(spark, shuffled_joins, skewed_facts, h
 
     skew = Skew.measure(skewed_facts, ["key"], spread_by="id")
 
-    assert skew.hot == {"key": [7]}
+    assert skew.shares == {"key": {7: pytest.approx(1 / 3, abs=0.05)}}
     assert_same_rows(skew.join(skewed_facts, dimension, "key", how), plain)
 
 
@@ -80,7 +80,7 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, shuffled_joins, skewed_f
 
 def test_a_salted_join_refuses_to_repeat_dimension_rows(skewed_facts):
     with pytest.raises(ValueError):
-        Skew({"key": [7]}, "id", 4).join(skewed_facts, skewed_facts, "key", "full")
+        Skew({"key": {7: 0.3}}, "id").join(skewed_facts, skewed_facts, "key", "full")
 
 
 def test_as_of_join_takes_the_version_in_force(spark):
@@ -92,7 +92,7 @@ def test_as_of_join_takes_the_version_in_force(spark):
         begun = [v for k, since, v in versions if known and k == key and since <= at]
         return begun[-1] if begun else None
 
-    joined = Skew({"key": [1]}, "at", 5).join_as_of(
+    joined = Skew({"key": {1: 0.3}}, "at").join_as_of(
         spark.createDataFrame(facts, "key long, at long"),
         spark.createDataFrame(versions, "key long, since long, v string"),
         "key",

@@ -6,8 +6,7 @@ The old content stays the table's content until the new one is complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,26 +20,28 @@ from salestrata.sources.tables import Snapshot, Table, clustered
 
 @dataclass(frozen=True)
 class Merge:
-    """A merge that is written but not published yet.
+    """A table's states around a merge. There is no ``before`` if the merge creates the table.
 
     ``touched`` holds the merged rows and the stored rows of their keys, which is all that a
     derived table needs to tell which of its own rows are out of date.
     """
 
-    result: Snapshot
+    before: Snapshot | None
+    after: Snapshot
     touched: DataFrame
     partitions: set[str] | None
 
     def rewritten(self) -> DataFrame:
         """The new content of the touched partitions."""
-        return self.result.read(self.partitions)
+        return self.after.read(self.partitions)
 
 
-def _stage_merge(table: Table, batch: DataFrame, key: str, batch_always_wins: bool) -> Merge:
+def stage_merge(table: Table, batch: DataFrame, key: str, batch_always_wins: bool = False) -> Merge:
+    """Write a merge without publishing it, so that its outcome can be checked first."""
     batch = batch.where(F.col(key).isNotNull())
     if not table.exists():
         first = table.stage(newest_rows(batch, [key]))
-        return Merge(first, first.read(), None)
+        return Merge(None, first, first.read(), None)
 
     before = table.snapshot()
     require_same_schema(batch.schema, before.schema)
@@ -56,29 +57,17 @@ def _stage_merge(table: Table, batch: DataFrame, key: str, batch_always_wins: bo
     winners = newest_rows(batch if batch_always_wins else touched, [key])
     untouched = keyed.join(keys, key, "left_anti")
     merged = union_all([clustered(winners, before.partition_by), untouched, unkeyed])
-    return Merge(before.rewrite(partitions, merged), touched, partitions)
+    return Merge(before, before.rewrite(partitions, merged), touched, partitions)
 
 
 def upsert(table: Table, batch: DataFrame, key: str) -> None:
     """Replace or insert the batch's newest row of each key, even over a newer stored row."""
-    table.publish(_stage_merge(table, batch, key, batch_always_wins=True).result)
+    table.publish(stage_merge(table, batch, key, batch_always_wins=True).after)
 
 
 def merge_newest(table: Table, batch: DataFrame, key: str) -> None:
     """Keep the newest row of each key, stored or new. Batches may repeat or come in any order."""
-    table.publish(_stage_merge(table, batch, key, batch_always_wins=False).result)
-
-
-@contextmanager
-def merging_newest(table: Table, batch: DataFrame, key: str) -> Iterator[Merge]:
-    """Like ``merge_newest``, but publish only after the ``with`` block has succeeded.
-
-    Refresh derived tables inside the block. After a crash the table still holds the superseded
-    rows, so repeating the batch finds the same days and customers to refresh.
-    """
-    merge = _stage_merge(table, batch, key, batch_always_wins=False)
-    yield merge
-    table.publish(merge.result)
+    table.publish(stage_merge(table, batch, key).after)
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:

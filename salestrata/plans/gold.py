@@ -10,7 +10,7 @@ from salestrata.functions.money import from_cents, mean_cents, sum_or_zero
 from salestrata.functions.orders import revenue_cents
 from salestrata.quality.checks import not_empty
 from salestrata.quality.gate import promote
-from salestrata.sources.tables import Table
+from salestrata.sources.tables import Table, fingerprint
 from salestrata.sources.warehouse import Warehouse
 
 DAILY_SALES = "daily_sales"
@@ -76,22 +76,26 @@ def in_date_order(days: DataFrame) -> DataFrame:
     return days.repartition(1).sortWithinPartitions("order_date")
 
 
-def build_daily_sales(warehouse: Warehouse, orders: DataFrame) -> Table:
+def build_daily_sales(
+    warehouse: Warehouse, orders: DataFrame, derived_from: str | None = None
+) -> Table:
     """Replace the daily sales table, unless it would be empty."""
     table = warehouse.gold(DAILY_SALES)
-    promote(in_date_order(daily_sales(orders)), table, [not_empty()])
+    promote(in_date_order(daily_sales(orders)), table, [not_empty()], derived_from)
     return table
 
 
-def build_customer_ltv(warehouse: Warehouse, customers: DataFrame, orders: DataFrame) -> Table:
+def build_customer_ltv(
+    warehouse: Warehouse, customers: DataFrame, orders: DataFrame, derived_from: str | None = None
+) -> Table:
     """Replace the customer value table."""
     table = warehouse.gold(CUSTOMER_LTV)
-    table.replace(customer_ltv(customers, orders))
+    table.replace(customer_ltv(customers, orders), derived_from=derived_from)
     return table
 
 
 def run(warehouse: Warehouse) -> None:
     """Rebuild both Gold tables from stored Silver."""
-    orders = warehouse.silver(ORDERS.name).read()
-    build_daily_sales(warehouse, orders)
-    build_customer_ltv(warehouse, warehouse.silver(CUSTOMERS.name).read(), orders)
+    customers, orders = (warehouse.silver(d.name).snapshot() for d in (CUSTOMERS, ORDERS))
+    build_daily_sales(warehouse, orders.read(), fingerprint(orders))
+    build_customer_ltv(warehouse, customers.read(), orders.read(), fingerprint(customers, orders))

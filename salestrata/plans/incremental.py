@@ -2,56 +2,69 @@
 
 Affected days and customers are recomputed from Silver rather than adjusted by differences. That
 keeps distinct counts and last order dates exact when an order moves, and makes it harmless to
-apply a batch twice.
+apply a batch twice. A Gold table that does not match the Silver it starts from, as after a crash
+or a repair by hand, is rebuilt whole instead.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from contextlib import ExitStack
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, ORDERS, Dataset
-from salestrata.operators.edits import Merge, merging_newest
+from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, ORDERS
+from salestrata.operators.edits import Merge, stage_merge
 from salestrata.plans import gold
 from salestrata.plans.silver import gate_checks, order_skew, silver_rows
 from salestrata.quality.gate import enforce, inspect
 from salestrata.sources.folders import materialized
 from salestrata.sources.histories import bronze_feeds, combined
-from salestrata.sources.tables import Table
+from salestrata.sources.tables import Snapshot, Table, fingerprint
 from salestrata.sources.warehouse import Warehouse
 
 
-def _refresh_daily_sales(table: Table, orders: Merge) -> None:
-    """Recompute the days that merged orders arrived on or left. An emptied day disappears."""
-    if not table.exists():
-        table.replace(gold.in_date_order(gold.daily_sales(orders.result.read())))
-        return
-    # One row per date, so the calendar bounds what is broadcast.
-    days = F.broadcast(orders.touched.select(F.col("order_date").alias("day")).distinct())
-    affected = F.col("order_date").eqNullSafe(F.col("day"))
-    refreshed = gold.daily_sales(orders.rewritten().join(days, affected, "left_semi"))
-    kept = table.read().join(days, affected, "left_anti")
-    table.replace(gold.in_date_order(kept.unionByName(refreshed)))
+def _reflects(table: Table, *sources: Snapshot | None) -> bool:
+    """Whether the table was computed from exactly these states."""
+    comparable = table.exists() and None not in sources
+    return comparable and table.snapshot().derived_from == fingerprint(*sources)
 
 
-def _refresh_customer_ltv(
-    table: Table, customers: DataFrame, orders: DataFrame, touched_ids: DataFrame
-) -> None:
+def _refresh_daily_sales(table: Table, orders: Merge) -> None:
+    """Recompute the days that merged orders arrived on or left. An emptied day disappears."""
+    if _reflects(table, orders.before):
+        # One row per date, so the calendar bounds what is broadcast.
+        days = F.broadcast(orders.touched.select(F.col("order_date").alias("day")).distinct())
+        affected = F.col("order_date").eqNullSafe(F.col("day"))
+        refreshed = gold.daily_sales(orders.rewritten().join(days, affected, "left_semi"))
+        rows = table.read().join(days, affected, "left_anti").unionByName(refreshed)
+    else:
+        rows = gold.daily_sales(orders.after.read())
+    table.replace(gold.in_date_order(rows), derived_from=fingerprint(orders.after))
+
+
+def _refresh_customer_ltv(table: Table, customers: Merge, orders: Merge) -> None:
     """Recompute the customers that changed, gained an order or lost one."""
-    if not table.exists():
-        table.replace(gold.customer_ltv(customers, orders))
+    everyone, all_orders = customers.after.read(), orders.after.read()
+    store = partial(table.replace, derived_from=fingerprint(customers.after, orders.after))
+    if not _reflects(table, customers.before, orders.before):
+        store(gold.customer_ltv(everyone, all_orders))
         return
     key = CUSTOMERS.key
+    touched_ids = orders.touched.select(key).union(customers.touched.select(key))
     # Once written, the ids have a known size, so Spark broadcasts them if and only if they fit.
     with materialized(touched_ids.dropna().distinct()) as affected:
-        their_orders = order_skew(orders, [key]).join(orders, affected, key, "left_semi")
-        refreshed = gold.customer_ltv(customers.join(affected, key, "left_semi"), their_orders)
-        table.replace(table.read().join(affected, key, "left_anti").unionByName(refreshed))
+        their_orders = order_skew(all_orders, [key]).join(all_orders, affected, key, "left_semi")
+        refreshed = gold.customer_ltv(everyone.join(affected, key, "left_semi"), their_orders)
+        store(table.read().join(affected, key, "left_anti").unionByName(refreshed))
+
+
+def _unchanged(table: Table) -> Merge:
+    state = table.snapshot()
+    return Merge(state, state, state.read(partitions=()), set())
 
 
 def apply_batch(
@@ -67,30 +80,23 @@ def apply_batch(
     ``create`` are built if they do not exist yet. With ``max_null_pct``, nothing changes unless
     the merged tables pass the Silver gate. After a failure, apply the same rows again.
     """
-
-    def is_kept(name: str) -> bool:
-        return name in create or warehouse.gold(name).exists()
-
-    with ExitStack() as unpublished:
-
-        def merge(dataset: Dataset, rows: DataFrame) -> Merge:
-            table, batch = warehouse.silver(dataset.name), silver_rows(rows, dataset)
-            merged = unpublished.enter_context(merging_newest(table, batch, dataset.key))
-            if max_null_pct is not None:
-                enforce(inspect(merged.result.read(), table, gate_checks(dataset, max_null_pct)))
-            return merged
-
-        orders = merge(ORDERS, order_rows)
-        customers = None if customer_rows is None else merge(CUSTOMERS, customer_rows)
-        if is_kept(gold.DAILY_SALES):
-            _refresh_daily_sales(warehouse.gold(gold.DAILY_SALES), orders)
-        if is_kept(gold.CUSTOMER_LTV):
-            touched_ids = orders.touched.select(CUSTOMERS.key)
-            if customers:
-                touched_ids = touched_ids.union(customers.touched.select(CUSTOMERS.key))
-            everyone = customers.result if customers else warehouse.silver(CUSTOMERS.name)
-            table = warehouse.gold(gold.CUSTOMER_LTV)
-            _refresh_customer_ltv(table, everyone.read(), orders.result.read(), touched_ids)
+    merges = {}
+    for dataset, rows in ((ORDERS, order_rows), (CUSTOMERS, customer_rows)):
+        if rows is None:
+            continue
+        table = warehouse.silver(dataset.name)
+        merge = merges[dataset] = stage_merge(table, silver_rows(rows, dataset), dataset.key)
+        if max_null_pct is not None:
+            enforce(inspect(merge.after.read(), table, gate_checks(dataset, max_null_pct)))
+    for dataset, merge in merges.items():
+        warehouse.silver(dataset.name).publish(merge.after)
+
+    days, values = warehouse.gold(gold.DAILY_SALES), warehouse.gold(gold.CUSTOMER_LTV)
+    if days.exists() or gold.DAILY_SALES in create:
+        _refresh_daily_sales(days, merges[ORDERS])
+    if values.exists() or gold.CUSTOMER_LTV in create:
+        customers = merges.get(CUSTOMERS) or _unchanged(warehouse.silver(CUSTOMERS.name))
+        _refresh_customer_ltv(values, customers, merges[ORDERS])
 
 
 def catch_up(warehouse: Warehouse, max_null_pct: float = MAX_NULL_PCT) -> None:

@@ -91,7 +91,9 @@ def require_rows(rows: DataFrame, table: Table) -> None:
         raise GateFailure(_reported(table, [("not_empty", WHOLE_TABLE, 0.0, False)]))
 
 
-def promote(rows: DataFrame, table: Table, checks: Sequence[Check]) -> list[Verdict]:
+def promote(
+    rows: DataFrame, table: Table, checks: Sequence[Check], derived_from: str | None = None
+) -> list[Verdict]:
     """Replace the table if the rows pass all checks; otherwise raise and leave it untouched.
 
     The rows are computed once for both the checks and the write.
@@ -99,5 +101,5 @@ def promote(rows: DataFrame, table: Table, checks: Sequence[Check]) -> list[Verd
     with cached(rows):
         verdicts = inspect(rows, table, checks)
         enforce(verdicts)
-        table.replace(rows)
+        table.replace(rows, derived_from=derived_from)
     return verdicts

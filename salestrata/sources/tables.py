@@ -12,6 +12,7 @@ Nothing is deleted, so earlier versions stay readable. A table takes one writer
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Collection
@@ -74,7 +75,10 @@ class Receipt:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One complete state of a table, published or about to be."""
+    """One complete state of a table, published or about to be.
+
+    ``derived_from`` is the ``fingerprint`` of the states that it was computed from, if known.
+    """
 
     home: Folder
     version: int
@@ -82,6 +86,7 @@ class Snapshot:
     partition_by: str | None
     folders: list[str]
     receipts: dict[str, str]
+    derived_from: str | None = None
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         wanted = [f for f in self.folders if partitions is None or _label_of(f) in partitions]
@@ -103,7 +108,12 @@ class Snapshot:
         require_same_schema(rows.schema, self.schema)
         kept = [folder for folder in self.folders if _label_of(folder) not in partitions]
         added = _write_folders(self.home, rows.select(*self.schema.names), self.partition_by)
-        return replace(self, version=self.version + 1, folders=kept + added)
+        return replace(self, version=self.version + 1, folders=kept + added, derived_from=None)
+
+
+def fingerprint(*states: Snapshot) -> str:
+    """A short text that changes whenever the content of any of the tables does."""
+    return hashlib.sha256(json.dumps([state.folders for state in states]).encode()).hexdigest()
 
 
 class Table:
@@ -178,16 +188,19 @@ class Table:
             "schema": staged.schema.jsonValue(),
             "partition_by": staged.partition_by,
             "folders": staged.folders,
+            "derived_from": staged.derived_from,
             "receipts": staged.receipts | ({receipt.writer: receipt.write_id} if receipt else {}),
         }
         self._versions.create_text(f"{staged.version:010d}.json", json.dumps(entry))
         if self.sql_name:
             self.register()
 
-    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, receipt: Receipt | None = None, derived_from: str | None = None
+    ) -> None:
         """Replace the whole content. The rows may be derived from the table itself."""
         if not self.has_applied(receipt):
-            self.publish(self.stage(rows), receipt)
+            self.publish(replace(self.stage(rows), derived_from=derived_from), receipt)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add rows of the table's schema, leaving stored files alone; create it on first use."""

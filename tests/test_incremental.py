@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS
+from salestrata.operators.edits import delete_where
 from salestrata.plans import gold, incremental, repairs, silver
 from salestrata.queries import layers_sql, streams_sql
 from salestrata.queries.common import history
@@ -69,11 +70,25 @@ def test_a_batch_can_be_repeated_after_any_failure(spark, warehouse, monkeypatch
     assert_orders_have_moved(warehouse)
 
 
-def test_unaffected_gold_rows_are_not_recomputed(spark, warehouse):
+def test_gold_catches_up_with_a_repair_made_by_hand(spark, warehouse):
     start_shop(spark, warehouse)
+    delete_where(warehouse.silver(ORDERS.name), F.col("order_id") < 3)
+
+    incremental.apply_batch(warehouse, order_rows(spark, order(4, 12, sold=(6, 6))))
+
+    for name in GOLD:
+        assert warehouse.gold(name).read().agg(F.sum("total_orders")).first()[0] == 2
+
+
+@pytest.mark.parametrize("after_full_rebuild", [False, True])
+def test_unaffected_gold_rows_are_not_recomputed(spark, warehouse, after_full_rebuild):
+    start_shop(spark, warehouse)
+    if after_full_rebuild:
+        gold.run(warehouse)
     tables = [warehouse.gold(name) for name in GOLD]
     for table in tables:
-        table.replace(table.read().withColumn("total_orders", F.lit(-1).cast("long")))
+        marked = table.read().withColumn("total_orders", F.lit(-1).cast("long"))
+        table.replace(marked, derived_from=table.snapshot().derived_from)
 
     incremental.apply_batch(warehouse, order_rows(spark, order(4, 12, sold=(1, 6))))
 
@@ -128,9 +143,10 @@ def test_streams_in_scrambled_batches_with_a_crash(
     catch_up()
     land_rows(orders.where(~early).repartition(2), landing / ORDERS.name)
     land_rows(customers.repartition(3), landing / CUSTOMERS.name)
-    break_publishing(monkeypatch, "silver.orders")
-    with pytest.raises(StreamingQueryException):
-        catch_up()
+    for table in ("silver.orders", "gold.customer_ltv"):
+        break_publishing(monkeypatch, table)
+        with pytest.raises(StreamingQueryException):
+            catch_up()
 
     catch_up()
 

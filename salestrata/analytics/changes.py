@@ -17,8 +17,8 @@ from salestrata.operators.versions import (
     change_points,
     in_load_order,
     loaded_by,
-    one_per_load,
     superseded_at,
+    timelines,
 )
 from salestrata.plans.silver import current, silver_rows
 from salestrata.quality.checks import names_where
@@ -69,7 +69,7 @@ def daily_sales_restatement(
     Every version of an order is current for one span of load time. It was in its day's first
     report if that span covers the report's time, so no past state has to be rebuilt per day.
     """
-    versions = one_per_load(order_history.select(*ORDERS.columns, INGESTED_AT), ORDERS.key)
+    versions = timelines(order_history.select(*ORDERS.columns, INGESTED_AT), ORDERS.key)
     reported_at = F.col("order_date").cast("timestamp_ntz") + F.lit(report_delay)
     final = F.col("until").isNull()
     first = (F.col(INGESTED_AT) <= reported_at) & (final | (reported_at < F.col("until")))

@@ -6,7 +6,8 @@ The old content stays the table's content until the new one is complete.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salestrata.operators.frames import union_all
 from salestrata.operators.versions import newest_rows
+from salestrata.sources.folders import materialized
 from salestrata.sources.schemas import require_same_schema
 from salestrata.sources.tables import Snapshot, Table, clustered
 
@@ -36,17 +38,8 @@ class Merge:
         return self.after.read(self.partitions)
 
 
-def stage_merge(table: Table, batch: DataFrame, key: str, batch_always_wins: bool = False) -> Merge:
-    """Write a merge without publishing it, so that its outcome can be checked first."""
-    batch = batch.where(F.col(key).isNotNull())
-    if not table.exists():
-        first = table.stage(newest_rows(batch, [key]))
-        return Merge(None, first, first.read(), None)
-
-    before = table.snapshot()
-    require_same_schema(batch.schema, before.schema)
-    batch = batch.select(*before.schema.names)
-    keys = batch.select(key).distinct()
+def _merged(before: Snapshot, batch: DataFrame, key: str, batch_always_wins: bool) -> Merge:
+    keys = batch.select(key)
     partitions = before.partitions_of(batch.unionByName(before.read().join(keys, key, "left_semi")))
 
     # A small batch is broadcast and the stored rows pass through unshuffled. For a large one, both
@@ -54,20 +47,40 @@ def stage_merge(table: Table, batch: DataFrame, key: str, batch_always_wins: boo
     stored = before.read(partitions)
     keyed, unkeyed = stored.where(F.col(key).isNotNull()), stored.where(F.col(key).isNull())
     touched = batch.unionByName(keyed.join(keys, key, "left_semi"))
-    winners = newest_rows(batch if batch_always_wins else touched, [key])
+    winners = batch if batch_always_wins else newest_rows(touched, [key])
     untouched = keyed.join(keys, key, "left_anti")
     merged = union_all([clustered(winners, before.partition_by), untouched, unkeyed])
     return Merge(before, before.rewrite(partitions, merged), touched, partitions)
 
 
+@contextmanager
+def staged_merge(
+    table: Table, batch: DataFrame, key: str, batch_always_wins: bool = False
+) -> Iterator[Merge]:
+    """Write a merge without publishing it, so that its outcome can be checked first.
+
+    The batch is read once: its newest row per key is kept in scratch space during the block.
+    """
+    if not table.exists():
+        first = table.stage(newest_rows(batch, [key]))
+        yield Merge(None, first, first.read(), None)
+        return
+    before = table.snapshot()
+    require_same_schema(batch.schema, before.schema)
+    with materialized(newest_rows(batch.select(*before.schema.names), [key])) as latest:
+        yield _merged(before, latest, key, batch_always_wins)
+
+
 def upsert(table: Table, batch: DataFrame, key: str) -> None:
     """Replace or insert the batch's newest row of each key, even over a newer stored row."""
-    table.publish(stage_merge(table, batch, key, batch_always_wins=True).after)
+    with staged_merge(table, batch, key, batch_always_wins=True) as merge:
+        table.publish(merge.after)
 
 
 def merge_newest(table: Table, batch: DataFrame, key: str) -> None:
     """Keep the newest row of each key, stored or new. Batches may repeat or come in any order."""
-    table.publish(stage_merge(table, batch, key).after)
+    with staged_merge(table, batch, key) as merge:
+        table.publish(merge.after)
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:

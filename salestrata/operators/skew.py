@@ -21,9 +21,32 @@ from salestrata.operators.frames import shuffle_width, union_all
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
+_MIN_HOT_ROWS = 5_000
 _MAX_HOT_VALUES = 2_000
 
 
+def hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[object, float]]:
+    """The most frequent values of each key, at most 2,000, with their estimated share of the rows.
+
+    This is one narrow job over a probe of the rows. It only guides how work is divided.
+    """
+    probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
+    frequent = (
+        probe.groupBy(key)
+        .count()
+        .where(F.col("count") >= _MIN_HOT_ROWS * _PROBE_FRACTION)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_HOT_VALUES)
+        for key in keys
+    )
+    counts = union_all([probe.groupBy().count(), *frequent]).collect()
+    total = max(row["count"] for row in counts)
+    return {
+        key: {row[key]: row["count"] / total for row in counts if row[key] is not None}
+        for key in keys
+    }
+
+
 @dataclass(frozen=True)
 class Skew:
     """The hot values of a fact table's keys, each with its share of the rows.
@@ -38,26 +61,8 @@ class Skew:
     spread_by: str
 
     @classmethod
-    def measure(
-        cls, facts: DataFrame, keys: Sequence[str], spread_by: str, min_rows: int = 5_000
-    ) -> Skew:
-        """Estimate the most frequent values of each key, at most 2,000, in one narrow job."""
-        probe = facts.select(*keys).sample(_PROBE_FRACTION, seed=0)
-        frequent = (
-            probe.groupBy(key)
-            .count()
-            .where(F.col("count") >= min_rows * _PROBE_FRACTION)
-            .orderBy(F.desc("count"))
-            .limit(_MAX_HOT_VALUES)
-            for key in keys
-        )
-        counts = union_all([probe.groupBy().count(), *frequent]).collect()
-        total = max(row["count"] for row in counts)
-        shares = {
-            key: {row[key]: row["count"] / total for row in counts if row[key] is not None}
-            for key in keys
-        }
-        return cls(shares, spread_by)
+    def measure(cls, facts: DataFrame, keys: Sequence[str], spread_by: str) -> Skew:
+        return cls(hot_values(facts, keys), spread_by)
 
     def _salt_count(self, key: str, tasks: int) -> Column:
         """Powers of two, so that a row is tested against a few sets and not every hot value."""

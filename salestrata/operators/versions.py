@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salestrata.datasets import INGESTED_AT
 from salestrata.functions.clock import instant
+from salestrata.operators.skew import hot_values
 
 
 def top_per_group(
@@ -43,15 +44,24 @@ def loaded_by(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def one_per_load(history: DataFrame, key: str) -> DataFrame:
-    """The winning row of each key within each load.
+    """The winning row of each key within each load."""
+    return newest_rows(history, [key, INGESTED_AT])
+
 
-    However often a key was repeated, it is left with at most one row per load. That is what
-    bounds the per-key windows below.
+def timelines(history: DataFrame, key: str) -> DataFrame:
+    """The rows of ``one_per_load``, partitioned by key so that windows over it need no shuffle.
+
+    Keys with very many rows are first reduced to one row per load, across the cluster. All other
+    rows are shuffled only once.
     """
-    return newest_rows(history, [key, INGESTED_AT])
+    rows = history.where(F.col(key).isNotNull())
+    if hot := list(hot_values(rows, [key])[key]):
+        is_hot = F.col(key).isin(hot)
+        rows = rows.where(~is_hot).union(one_per_load(rows.where(is_hot), key))
+    return one_per_load(rows.repartition(key), key)
 
 
-def in_load_order(key: str):
+def in_load_order(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy(INGESTED_AT)
 
 
@@ -59,7 +69,7 @@ def change_points(history: DataFrame, key: str, attributes: Sequence[str]) -> Da
     """Each key's first row and every later row whose attributes differ from the row before."""
     values = F.struct(*attributes)
     changed = ~values.eqNullSafe(F.lag(values).over(in_load_order(key)))
-    flagged = one_per_load(history, key).withColumn("_changed", changed)
+    flagged = timelines(history, key).withColumn("_changed", changed)
     return flagged.where("_changed").drop("_changed")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, ORDERS
-from salestrata.operators.edits import Merge, stage_merge
+from salestrata.operators.edits import Merge, staged_merge
 from salestrata.plans import gold
 from salestrata.plans.silver import gate_checks, order_skew, silver_rows
 from salestrata.quality.gate import enforce, inspect
@@ -67,6 +68,17 @@ def _unchanged(table: Table) -> Merge:
     return Merge(state, state, state.read(partitions=()), set())
 
 
+def _refresh_gold(
+    warehouse: Warehouse, orders: Merge, customers: Merge | None, create: Collection[str]
+) -> None:
+    days, values = warehouse.gold(gold.DAILY_SALES), warehouse.gold(gold.CUSTOMER_LTV)
+    if days.exists() or gold.DAILY_SALES in create:
+        _refresh_daily_sales(days, orders)
+    if values.exists() or gold.CUSTOMER_LTV in create:
+        customers = customers or _unchanged(warehouse.silver(CUSTOMERS.name))
+        _refresh_customer_ltv(values, customers, orders)
+
+
 def apply_batch(
     warehouse: Warehouse,
     order_rows: DataFrame,
@@ -80,23 +92,18 @@ def apply_batch(
     ``create`` are built if they do not exist yet. With ``max_null_pct``, nothing changes unless
     the merged tables pass the Silver gate. After a failure, apply the same rows again.
     """
-    merges = {}
-    for dataset, rows in ((ORDERS, order_rows), (CUSTOMERS, customer_rows)):
-        if rows is None:
-            continue
-        table = warehouse.silver(dataset.name)
-        merge = merges[dataset] = stage_merge(table, silver_rows(rows, dataset), dataset.key)
-        if max_null_pct is not None:
-            enforce(inspect(merge.after.read(), table, gate_checks(dataset, max_null_pct)))
-    for dataset, merge in merges.items():
-        warehouse.silver(dataset.name).publish(merge.after)
-
-    days, values = warehouse.gold(gold.DAILY_SALES), warehouse.gold(gold.CUSTOMER_LTV)
-    if days.exists() or gold.DAILY_SALES in create:
-        _refresh_daily_sales(days, merges[ORDERS])
-    if values.exists() or gold.CUSTOMER_LTV in create:
-        customers = merges.get(CUSTOMERS) or _unchanged(warehouse.silver(CUSTOMERS.name))
-        _refresh_customer_ltv(values, customers, merges[ORDERS])
+    with ExitStack() as scratch:
+        merges = {}
+        for dataset, rows in ((ORDERS, order_rows), (CUSTOMERS, customer_rows)):
+            if rows is None:
+                continue
+            table, batch = warehouse.silver(dataset.name), silver_rows(rows, dataset)
+            merge = merges[dataset] = scratch.enter_context(staged_merge(table, batch, dataset.key))
+            if max_null_pct is not None:
+                enforce(inspect(merge.after.read(), table, gate_checks(dataset, max_null_pct)))
+        for dataset, merge in merges.items():
+            warehouse.silver(dataset.name).publish(merge.after)
+        _refresh_gold(warehouse, merges[ORDERS], merges.get(CUSTOMERS), create)
 
 
 def catch_up(warehouse: Warehouse, max_null_pct: float = MAX_NULL_PCT) -> None:

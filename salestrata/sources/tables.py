@@ -19,7 +19,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,15 +28,11 @@ from salestrata.sources.folders import Folder
 from salestrata.sources.schemas import require_same_schema
 
 _PARTITION = "_partition"
-_NO_LABEL = "none"
+# Spark's name for the partition of null and empty values. A flat table has only this one.
+_NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FILES_PER_PARTITION = 200
 
 
-def _partition_label(expression: str) -> Column:
-    text = F.expr(expression).cast("string")
-    return F.when(text != "", text).otherwise(_NO_LABEL)
-
-
 def _label_of(folder: str) -> str:
     return unquote(folder.partition(f"/{_PARTITION}=")[2]) or _NO_LABEL
 
@@ -49,7 +45,7 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """
     if partition_by is None or shuffle_width(rows) <= _MAX_FILES_PER_PARTITION:
         return rows
-    labelled = rows.withColumn(_PARTITION, _partition_label(partition_by))
+    labelled = rows.withColumn(_PARTITION, F.expr(partition_by))
     return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
 
 
@@ -60,7 +56,7 @@ def _write_folders(home: Folder, rows: DataFrame, partition_by: str | None) -> l
     if partition_by is None:
         rows.write.parquet(target.path)
         return [name]
-    labelled = rows.withColumn(_PARTITION, _partition_label(partition_by))
+    labelled = rows.withColumn(_PARTITION, F.expr(partition_by))
     labelled.write.partitionBy(_PARTITION).parquet(target.path)
     return [f"{name}/{partition}" for partition in target.names(f"{_PARTITION}=*")]
 
@@ -100,8 +96,9 @@ class Snapshot:
         """The partitions in which the given rows are, or would be, stored."""
         if self.partition_by is None:
             return set() if rows.isEmpty() else {_NO_LABEL}
-        labels = rows.select(_partition_label(self.partition_by)).distinct()
-        return {label for (label,) in labels.collect()}
+        values = rows.select(F.expr(self.partition_by).alias(_PARTITION)).distinct()
+        labels = values.select(F.col(_PARTITION).cast("string")).collect()
+        return {label or _NO_LABEL for (label,) in labels}
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> Snapshot:
         """Write the next state: this one without the named partitions, plus the given rows."""

@@ -18,6 +18,7 @@ from salestrata.sources.folders import Folder, materialize
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, delivered_at timestamp_ntz, line_text string"
 # The largest part is about 128 MB of order lines.
 _MIN_PART_LINES, _MAX_PART_LINES = 20_000, 2_500_000
+_MAX_BROADCAST_FILES = 1_000_000
 
 
 def is_header() -> Column:
@@ -58,11 +59,24 @@ def archive_files(landing: Folder) -> DataFrame:
 
 
 def _in_parts(lines: DataFrame, lines_per_part: int | None) -> DataFrame:
-    """Number the parts of each file. By default a part is half of one task's fair share."""
-    if lines_per_part is None:
-        fair = lines.count() // (2 * shuffle_width(lines))
-        lines_per_part = min(max(fair, _MIN_PART_LINES), _MAX_PART_LINES)
-    return lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    """Cut long files into runs of lines. By default a part is half of one task's fair share."""
+    total = lines.count()
+    fair = min(max(total // (2 * shuffle_width(lines)), _MIN_PART_LINES), _MAX_PART_LINES)
+    lines_per_part = lines_per_part or fair
+    if total <= lines_per_part:
+        return lines.withColumn("part", F.lit(0))
+
+    # Line numbers may have gaps, so a part's span is scaled by how densely the file uses them.
+    spacing = (F.max("line_no") - F.min("line_no") + 1) / F.count("*")
+    long_files = (
+        lines.groupBy("file_name")
+        .agg(F.when(F.count("*") > lines_per_part, spacing * lines_per_part).alias("span"))
+        .dropna()
+    )
+    if total / lines_per_part <= _MAX_BROADCAST_FILES:
+        long_files = F.broadcast(long_files)
+    part = F.zeroifnull(F.floor(F.col("line_no") / F.col("span")))
+    return lines.join(long_files, "file_name", "left").withColumn("part", part).drop("span")
 
 
 def _write_parts(lines: DataFrame, landing: Folder) -> None:
@@ -88,9 +102,10 @@ def unpack_csv(
     its first record for the header.
     """
     text = F.col("line_text")
-    # CSV readers skip lines of nothing but tabs and the like, unless they are quoted.
-    invisible = has_content(text) & text.rlike(r"\A[\x00-\x20]++\z")
-    guarded = F.when(invisible, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
+    # Spark's reader skips a line of only control characters, such as a tab. A closing comma
+    # prevents that and leaves the record the same, since empty and missing fields are both null.
+    ends_in_control = has_content(text) & (F.right(F.rtrim(text), F.lit(1)) < " ")
+    guarded = F.when(ends_in_control, F.concat(text, F.lit(","))).otherwise(text)
     parts = _in_parts(lines, lines_per_part)
 
     own_header = F.max(F.when(is_header() & has_content(text), guarded)).alias("header")

@@ -1,7 +1,7 @@
 """Readers for the files that shops, tills and apps deliver to a landing folder.
 
 A landing folder holds either plain files, whose arrival is their modification time, or labelled
-deliveries, which may come in many parts::
+deliveries, which may come in many parts and whose lines end in a bare line feed::
 
     <folder>/delivered_at=<time>/file_name=<name>/[part=<n>/]<any file>
 
@@ -25,7 +25,14 @@ LABELS = ("delivered_at", "file_name")
 CORRUPT_LINE = "corrupt_line"
 
 # Fields go by position whatever the header says, and a doubled quote is one quote.
-CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "mode": "PERMISSIVE"}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "encoding": "UTF-8",
+    "mode": "PERMISSIVE",
+    "maxColumns": "200000",
+}
 # By default a file stream silently skips a file that is a week older than the newest one seen.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
@@ -51,7 +58,7 @@ def _stamped(
 ) -> DataFrame:
     if landing.last_name("delivered_at=*"):
         labelled = f"{schema}, delivered_at timestamp_ntz, file_name string"
-        rows = reader.schema(labelled).load(landing.path).drop("part")
+        rows = reader.schema(labelled).option("lineSep", "\n").load(landing.path).drop("part")
     else:
         labels = {
             "delivered_at": in_utc(F.col("_metadata.file_modification_time")),

@@ -91,7 +91,7 @@ JSON_LINES = [
     ' {"gift": {"order_id": 1}, "order_id": 3300000009.0, "product_id": [1], "order_ts": 5} ',
     '{"remark": "\\"order_id\\": 5, }", "customer_id": null, "unit_price": {"amount": 2}}',
     '{"order_id": 1, "quantity": 3000000000, "order_ts": "2026-07-03T00:10:00+05:45"}',
-    "{}",
+    "{\r}",
     '{"order_id": 1, "quantity"',
     '{"order_id": 1} trailing',
     '{"order_id": 1}{"order_id": 2}',
@@ -186,6 +186,12 @@ def _deliveries(pick, times):
     }
     names, signups = [name or "" for name in NAMES], TIME_TEXTS + BAD_TIME_TEXTS
     people = records(150, [*INTEGER_TEXTS, *range(15)], names, names, names, signups)
+    people += [
+        csv_line([100 + number, f"{odd}a{odd}b{odd}", odd], style)
+        for number, odd in enumerate("\0\r\x0b\x1a\x85\u2028\ufeff\uffff\\")
+        for style in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
+    ]
+    people += ["\ufeff5,marked", "\0,null first", "6,bare\rreturn", "7,wide" + "," * 30_000]
     goods = records(60, INTEGER_TEXTS, [*names, "long " * 30_000], names, PRICE_TEXTS)
     return {
         "order_csv_lines": archived(orders) + archived({"headless.csv": [clean]}, first_line=7),

@@ -8,7 +8,7 @@ import pytest
 from salestrata.datasets import CUSTOMERS, DATASETS, ORDERS
 from salestrata.functions.clock import instant
 from salestrata.plans import bronze, screening, silver
-from salestrata.sources.archive import ARCHIVE_SCHEMA, archive_files, unpack_csv
+from salestrata.sources.archive import ARCHIVE_SCHEMA, archive_files, unpack_csv, unpack_lines
 from salestrata.sources.deliveries import read_csv, read_json_lines
 from salestrata.sources.histories import stored_history
 from salestrata.sources.samples import SampleShop
@@ -50,9 +50,9 @@ def test_inferred_columns_go_by_name_and_extras_reach_silver(warehouse, landing)
         bronze.ingest_csv(warehouse, ORDERS, landing, infer_schema=True)
 
 
-def test_json_values_fail_alone_and_other_lines_are_kept_whole(landing):
-    Path(landing.path).mkdir()
-    Path(landing.path, "app.jsonl").write_text("\n".join(JSON_LINES))
+def test_json_values_fail_alone_and_other_lines_are_kept_whole(spark, landing):
+    lines = spark.createDataFrame(archived({"app.jsonl": JSON_LINES}), ARCHIVE_SCHEMA)
+    unpack_lines(lines, landing)
     objects = [
         (2**53 + 1, None, None, 2, 100.0, datetime(2026, 7, 3), None),
         (7, None, None, None, NAN, None, None),

@@ -108,7 +108,7 @@ def test_a_failed_gate_keeps_yesterdays_tables(warehouse, both_nights, only_new_
     assert [warehouse.table(name).version() for name in kept] == [1, 1, 1, 1]
 
 
-def test_a_failed_staging_test_skips_only_the_fact(warehouse, both_nights):
+def test_an_undated_order_comes_first_in_gold_and_skips_only_the_fact(warehouse, both_nights):
     deliver(both_nights, ORDERS, ["8,10,100,1,10,pending"], day=6)
 
     with pytest.raises(GateFailure, match=r"stg_daily_sales: not_null\(sales_date\)") as refusal:
@@ -116,5 +116,7 @@ def test_a_failed_staging_test_skips_only_the_fact(warehouse, both_nights):
 
     statuses = [verdict.status for verdict in refusal.value.verdicts]
     assert statuses == ["fail", "pass", "pass", *["skipped"] * 3, *["pass"] * 3]
+    days = [row.order_date for row in warehouse.gold("daily_sales").read().collect()]
+    assert days == [None, *(row[0] for row in FACT)]
     assert warehouse.mart("dim_customers").exists()
     assert not warehouse.mart("fct_daily_sales").exists()

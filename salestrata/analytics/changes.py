@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 from salestrata.datasets import INGESTED_AT, ORDERS, SOURCE_FILE
 from salestrata.functions.clock import instant
 from salestrata.functions.money import from_cents, sum_or_zero, to_cents
-from salestrata.functions.orders import order_date, revenue_cents
+from salestrata.functions.orders import revenue_cents
 from salestrata.functions.tiers import value_tier
 from salestrata.operators.frames import union_all
-from salestrata.operators.versions import (
-    change_points,
-    in_load_order,
-    loaded_by,
-    superseded_at,
-    timelines,
-)
+from salestrata.operators.versions import load_periods, loaded_by, versions
 from salestrata.plans.silver import current, silver_rows
 from salestrata.quality.checks import names_where
 
@@ -29,6 +23,10 @@ NEW_CUSTOMER = "New"
 _CREDIT = "struct<customer_id long, old_cents long, new_cents long>"
 
 
+def _order_versions(order_history: DataFrame) -> DataFrame:
+    return silver_rows(versions(order_history, ORDERS.key, ORDERS.attributes), ORDERS)
+
+
 def _before_and_after(order_history: DataFrame, moment: datetime, how: str) -> DataFrame:
     """Per order its newest row up to a moment (``old``) and its newest since (``new``).
 
@@ -69,15 +67,14 @@ def daily_sales_restatement(
     Every version of an order is current for one span of load time. It was in its day's first
     report if that span covers the report's time, so no past state has to be rebuilt per day.
     """
-    versions = timelines(order_history.select(*ORDERS.columns, INGESTED_AT), ORDERS.key)
+    periods = load_periods(order_history.select(*ORDERS.columns, INGESTED_AT), ORDERS.key)
     reported_at = F.col("order_date").cast("timestamp_ntz") + F.lit(report_delay)
-    final = F.col("until").isNull()
-    first = (F.col(INGESTED_AT) <= reported_at) & (final | (reported_at < F.col("until")))
+    final = F.col("valid_to").isNull()
+    first = (F.col(INGESTED_AT) <= reported_at) & (final | (reported_at < F.col("valid_to")))
     first_cents = sum_or_zero(F.when(first, revenue_cents()))
     final_cents = sum_or_zero(F.when(final, revenue_cents()))
     return (
-        silver_rows(versions, ORDERS)
-        .withColumn("until", superseded_at(ORDERS.key))
+        silver_rows(periods, ORDERS)
         .where(F.col("order_date").isNotNull() & (first | final))
         .groupBy("order_date")
         .agg(
@@ -129,22 +126,24 @@ def reverted_orders(order_history: DataFrame) -> DataFrame:
     The newest load wins, so re-sending an old file silently undoes the corrections made since.
     These are the orders to look at after that has happened.
     """
-    in_order = in_load_order(ORDERS.key)
-    same_values = Window.partitionBy(ORDERS.key, F.struct(*ORDERS.attributes))
-    versions = silver_rows(change_points(order_history, ORDERS.key, ORDERS.attributes), ORDERS)
+    correction = F.col("previous")
+    reversal = F.struct(
+        correction[INGESTED_AT].alias("corrected_at"),
+        F.col(INGESTED_AT).alias("reverted_at"),
+        SOURCE_FILE,
+        (correction["quantity"] * correction["unit_price"]).alias("corrected_revenue"),
+        "revenue",
+    )
     return (
-        versions.select(
-            ORDERS.key,
-            F.min(INGESTED_AT).over(same_values).alias("first_loaded_at"),
-            F.lag(INGESTED_AT).over(in_order).alias("corrected_at"),
-            F.col(INGESTED_AT).alias("reverted_at"),
-            SOURCE_FILE,
-            F.lag("revenue").over(in_order).alias("corrected_revenue"),
-            "revenue",
-            superseded_at(ORDERS.key).alias("until"),
+        _order_versions(order_history)
+        .where("version_no > 1 OR valid_to IS NOT NULL")
+        .groupBy(*ORDERS.columns)
+        .agg(
+            F.min(INGESTED_AT).alias("first_loaded_at"),
+            F.max(F.when(F.col("valid_to").isNull(), reversal)).alias("reversal"),
         )
-        .where("until IS NULL AND first_loaded_at < reverted_at")
-        .drop("until")
+        .select(ORDERS.key, "first_loaded_at", "reversal.*")
+        .where("first_loaded_at < reverted_at")
     )
 
 
@@ -154,13 +153,13 @@ def settling_times(order_history: DataFrame) -> DataFrame:
     ``settled_share`` is the share of orders that no load changed after that many days. It tells
     how far back a nightly backfill has to reach.
     """
-    versions = change_points(order_history.drop(SOURCE_FILE), ORDERS.key, ORDERS.attributes)
     loads = F.array(F.min(INGESTED_AT), F.max(INGESTED_AT)).cast("array<date>")
     in_order = Window.orderBy("days_after_sale")
     settled = F.sum("settled_orders")
     return (
-        versions.groupBy(ORDERS.key)
-        .agg(F.max_by(order_date(), INGESTED_AT).alias("sold"), loads.alias("loads"))
+        _order_versions(order_history.drop(SOURCE_FILE))
+        .groupBy(ORDERS.key)
+        .agg(F.max_by("order_date", INGESTED_AT).alias("sold"), loads.alias("loads"))
         .where(F.col("sold").isNotNull())
         .select("sold", F.posexplode("loads").alias("is_last", "loaded"))
         .groupBy(F.datediff("loaded", "sold").alias("days_after_sale"))

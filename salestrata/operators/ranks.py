@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BANDS_PER_E_FOLD = 1_000
+from salestrata.sources.folders import materialize
+
+_BANDS_PER_E_FOLD = (2**10, 2**25, 2**40)
 _TIE_BUCKETS = 64
 
 
@@ -14,36 +16,39 @@ def _rows_before(window: WindowSpec) -> Column:
     return F.sum("rows").over(so_far) - F.col("rows")
 
 
-def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+def _middle_rows(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the row of counted values in which position ``ceil(n / 2)`` falls."""
+    before = _rows_before(Window.partitionBy(key).orderBy(value))
+    return (
+        counts.withColumn("n", F.sum("rows").over(Window.partitionBy(key)))
+        .withColumn("wanted", F.ceil(F.col("n") / 2) - before)
+        .where(F.col("wanted").between(1, F.col("rows")))
+    )
+
+
+def _pooled_around_median(counts: DataFrame, key: str, value: str, resolution: int) -> DataFrame:
+    """Pool values into bands, except in the band of the median, which therefore stays the same."""
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    banded = counts.withColumn("band", band)
+    bands = banded.groupBy(key, "band").agg(F.min(value).alias(value), F.sum("rows").alias("rows"))
+    middle = _middle_rows(bands, key, value)
+    inside = banded.join(middle, [key, "band"], "left_semi")
+    return inside.unionByName(bands.join(middle, [key, "band"], "left_anti")).drop("band")
+
+
+def lower_medians(rows: DataFrame, key: str, value: str, max_sorted: int = 100_000) -> DataFrame:
     """Per non-null key the ``median`` of its ``n`` finite values: the one at ``ceil(n / 2)``.
 
-    Equal values are counted first, then gathered into bands a thousandth of their size wide. The
-    band totals tell which band holds the median, and only that band's values are sorted.
+    Equal values are counted first, which is usually enough. While some key has more than
+    ``max_sorted`` different values, they are pooled in ever finer bands around the median.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    counts = (
-        rows.where(F.col(key).isNotNull() & (F.abs(value) < float("inf")))
-        .groupBy(key, value)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("band", band)
-    )
-    reaches_median = F.col("wanted").between(1, F.col("rows"))
-    median_bands = (
-        counts.groupBy(key, "band")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("n", F.sum("rows").over(Window.partitionBy(key)))
-        .withColumn("before", _rows_before(Window.partitionBy(key).orderBy("band")))
-        .withColumn("wanted", F.ceil(F.col("n") / 2) - F.col("before"))
-        .where(reaches_median)
-        .select(key, "band", "n", "wanted")
-    )
-    within_band = Window.partitionBy(key, "band").orderBy(value)
-    return (
-        counts.join(median_bands, [key, "band"])
-        .withColumn("wanted", F.col("wanted") - _rows_before(within_band))
-        .where(reaches_median)
-        .select(key, F.col(value).alias("median"), "n")
-    )
+    finite = rows.where(F.col(key).isNotNull() & (F.abs(value) < float("inf")))
+    counts = materialize(finite.groupBy(key, value).agg(F.count("*").alias("rows")))
+    for resolution in _BANDS_PER_E_FOLD:
+        if counts.groupBy(key).count().where(F.col("count") > max_sorted).isEmpty():
+            break
+        counts = materialize(_pooled_around_median(counts, key, value, resolution))
+    return _middle_rows(counts, key, value).select(key, F.col(value).alias("median"), "n")
 
 
 def rank_by_count(rows: DataFrame, key: str, count: str, rank: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.datasets import INGESTED_AT
 from salestrata.functions.clock import instant
 from salestrata.operators.skew import hot_values
+from salestrata.sources.folders import materialize
+
+_SPAN = "_span"
 
 
 def top_per_group(
@@ -48,43 +53,92 @@ def one_per_load(history: DataFrame, key: str) -> DataFrame:
     return newest_rows(history, [key, INGESTED_AT])
 
 
-def timelines(history: DataFrame, key: str) -> DataFrame:
-    """The rows of ``one_per_load``, partitioned by key so that windows over it need no shuffle.
+def _neighbours(attributes: Sequence[str], *group: str) -> dict[str, Column]:
+    in_order = Window.partitionBy(*group).orderBy(INGESTED_AT)
+    return {
+        "version_no": F.row_number().over(in_order),
+        "previous": F.lag(F.struct(*attributes, INGESTED_AT)).over(in_order),
+        "valid_to": F.lead(INGESTED_AT).over(in_order),
+    }
+
 
-    Keys with very many rows are first reduced to one row per load, across the cluster. All other
-    rows are shuffled only once.
+def _in_sequence(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Add each row's number, the values of the row before it and the load time of the next.
+
+    Rows that have a span are put in order within it. What crosses from one span to the next
+    comes from a summary with one row per span, so no task sees all rows of a key.
     """
-    rows = history.where(F.col(key).isNotNull())
-    if hot := list(hot_values(rows, [key])[key]):
-        is_hot = F.col(key).isin(hot)
-        rows = rows.where(~is_hot).union(one_per_load(rows.where(is_hot), key))
-    return one_per_load(rows.repartition(key), key)
+    if _SPAN not in rows.columns:
+        return rows.withColumns(_neighbours(attributes, key))
+    spans = Window.partitionBy(key).orderBy(_SPAN)
+    last_values = F.max_by(F.struct(*attributes, INGESTED_AT), INGESTED_AT)
+    borders = rows.groupBy(key, _SPAN).agg(
+        (F.sum(F.count("*")).over(spans) - F.count("*")).alias("_rows_before"),
+        F.lag(last_values).over(spans).alias("_values_before"),
+        F.lead(F.min(INGESTED_AT)).over(spans).alias("_load_after"),
+    )
+    within = rows.withColumns(_neighbours(attributes, key, _SPAN))
+    return within.join(borders, [key, _SPAN]).select(
+        *rows.columns,
+        (F.col("version_no") + F.col("_rows_before")).cast("int").alias("version_no"),
+        F.coalesce("previous", "_values_before").alias("previous"),
+        F.coalesce("valid_to", "_load_after").alias("valid_to"),
+    )
+
 
+def _along_loads(history: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that uses ``_in_sequence`` to the winning row of each key and load.
 
-def in_load_order(key: str) -> WindowSpec:
-    return Window.partitionBy(key).orderBy(INGESTED_AT)
+    Ordinary keys are shuffled once. A key with very many rows is first reduced to one row per
+    load, and these are cut into spans of load time that different tasks handle.
+    """
+    keyed = history.where(F.col(key).isNotNull())
+    hot = list(hot_values(keyed, [key])[key])
+    is_hot = F.col(key).isin(hot)
+    ordinary = step(one_per_load(keyed.where(~is_hot).repartition(key), key))
+    if not hot:
+        return ordinary
+    ranged = one_per_load(keyed.where(is_hot), key).repartitionByRange(key, INGESTED_AT)
+    # Range borders differ from one evaluation to the next, so the spans are written down.
+    spans = materialize(ranged.withColumn(_SPAN, F.spark_partition_id()))
+    return ordinary.unionByName(step(spans).drop(_SPAN))
 
 
-def change_points(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Each key's first row and every later row whose attributes differ from the row before."""
-    values = F.struct(*attributes)
-    changed = ~values.eqNullSafe(F.lag(values).over(in_load_order(key)))
-    flagged = timelines(history, key).withColumn("_changed", changed)
-    return flagged.where("_changed").drop("_changed")
+def load_periods(history: DataFrame, key: str) -> DataFrame:
+    """The rows of ``one_per_load`` with ``valid_to``: the key's next load, or null for its last."""
+    sequenced = _along_loads(history, key, lambda rows: _in_sequence(rows, key, []))
+    return sequenced.select(*history.columns, "valid_to")
 
 
-def superseded_at(key: str) -> Column:
-    """The load time of the key's next row; null for its last. Needs one row per key and load."""
-    return F.lead(INGESTED_AT).over(in_load_order(key))
+def versions(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Each key's first row and every later row whose attributes differ from the row before.
+
+    Added are ``version_no``, the attributes and load time of the ``previous`` version, and
+    ``valid_to``, the load time of the next.
+    """
+    previous = F.col("previous")
+    differences = (~F.col(column).eqNullSafe(previous[column]) for column in attributes)
+    changed = reduce(or_, differences, previous.isNull())
+
+    def changes(rows: DataFrame) -> DataFrame:
+        starts = _in_sequence(rows, key, attributes).where(changed).select(*rows.columns)
+        return _in_sequence(starts, key, attributes)
+
+    return _along_loads(history, key, changes)
+
+
+def change_points(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The history without the rows that changed nothing."""
+    return versions(history, key, attributes).select(*history.columns)
 
 
 def version_periods(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """A slowly changing dimension: one row per version, valid from its load until the next."""
-    return change_points(history, key, attributes).select(
+    return versions(history, key, attributes).select(
         key,
-        F.row_number().over(in_load_order(key)).alias("version_no"),
+        "version_no",
         *attributes,
         F.col(INGESTED_AT).alias("valid_from"),
-        superseded_at(key).alias("valid_to"),
-        superseded_at(key).isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )

@@ -11,6 +11,7 @@ from salestrata.functions.orders import revenue_cents
 from salestrata.operators.ranks import lower_medians
 from salestrata.operators.skew import Skew
 from salestrata.quality.checks import names_where, outside
+from salestrata.sources.folders import materialize
 
 
 def _known(parent: DataFrame, key: str) -> DataFrame:
@@ -76,20 +77,20 @@ def revenue_reconciliation(orders: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
-def price_outliers(orders: DataFrame, skew: Skew, factor: float = 2) -> DataFrame:
+def price_outliers(orders: DataFrame, factor: float = 2) -> DataFrame:
     """The orders priced more than ``factor`` times above or below their product's median.
 
     Only finite, positive prices count; the others are left to the range checks.
     """
     price, median = F.col("unit_price"), F.col("median_price")
-    priced = orders.select("order_id", "product_id", "unit_price").where(
-        F.col("product_id").isNotNull() & (price > 0) & (price < float("inf"))
-    )
+    usable = F.col("product_id").isNotNull() & (price > 0) & (price < float("inf"))
+    priced = materialize(orders.where(usable).select("order_id", "product_id", "unit_price"))
     usual = lower_medians(priced, "product_id", "unit_price").withColumnsRenamed(
         {"median": "median_price", "n": "product_orders"}
     )
     return (
-        skew.join(priced, usual, "product_id", "inner")
+        Skew.measure(priced, ["product_id"], spread_by="order_id")
+        .join(priced, usual, "product_id", "inner")
         .where((price > median * factor) | (price < median / factor))
         .select(*priced.columns, "median_price", "product_orders")
     )

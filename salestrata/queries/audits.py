@@ -81,5 +81,4 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The orders priced at more than twice, or less than half, their product's median."""
-    skew = order_skew(spark, folder, "product_id")
-    return orders.price_outliers(current_values(spark, folder, ORDERS), skew)
+    return orders.price_outliers(current_values(spark, folder, ORDERS))

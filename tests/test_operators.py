@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, zip_longest
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salestrata.operators.components import connected_components
 from salestrata.operators.cooccurrence import top_partners
 from salestrata.operators.ranks import lower_medians, rank_by_count
-from salestrata.operators.skew import Skew
+from salestrata.operators.skew import Skew, hot_values
 from salestrata.operators.versions import change_points, newest_rows, version_periods
 from tests.awkward import INF, NAN
 from tests.comparing import assert_same_rows
@@ -52,6 +52,20 @@ def test_versions_ignore_repeats_but_not_returns(spark):
     assert_same_rows(change_points(compacted, "id", ["price"]), compacted)
 
 
+def test_versions_of_hot_keys_continue_across_spans(spark, shuffled_joins):
+    runs = {1: 3, 2: 7000}
+    rows = [(k, float(n // run % 2), None, n) for k, run in runs.items() for n in range(15_000)]
+    history = spark.createDataFrame([*rows, (3, None, None, 5)], HISTORY)
+    assert hot_values(history, ["id"])["id"].keys() == {1, 2}
+
+    expected = [(3, 1, None, 5, None, True)]
+    for key, run in runs.items():
+        starts = range(0, 15_000, run)
+        for number, (start, end) in enumerate(zip_longest(starts, starts[1:])):
+            expected.append((key, number + 1, float(number % 2), start, end, end is None))
+    assert_same_rows(version_periods(history, "id", ["price"]), expected)
+
+
 @pytest.fixture
 def skewed_facts(spark):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END").alias("key")
@@ -102,7 +116,8 @@ def test_as_of_join_takes_the_version_in_force(spark):
     assert_same_rows(joined, [(*fact, in_force(*fact)) for fact in facts])
 
 
-def test_lower_medians_are_exact(spark):
+@pytest.mark.parametrize("max_sorted", [100_000, 10])
+def test_lower_medians_are_exact(spark, max_sorted):
     generator = random.Random(0)
     groups = {
         "one": [5.0],
@@ -112,7 +127,8 @@ def test_lower_medians_are_exact(spark):
         "wide": [generator.uniform(-1, 1) * 10.0 ** generator.randint(-99, 99) for _ in range(500)],
     }
     rows = [(key, x) for key, xs in groups.items() for x in (*xs, None, NAN, INF)] + [(None, 1.0)]
-    medians = lower_medians(spark.createDataFrame(rows, "key string, x double"), "key", "x")
+    values = spark.createDataFrame(rows, "key string, x double")
+    medians = lower_medians(values, "key", "x", max_sorted)
     assert_same_rows(medians, [(k, statistics.median_low(xs), len(xs)) for k, xs in groups.items()])
 
 

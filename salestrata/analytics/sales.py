@@ -45,23 +45,22 @@ def sales_by_region_category(
     those rows counts distinct customers at every grain, without multiplying the orders by four.
     """
     categorised = skew.join(orders, products.select("product_id", "category"), "product_id")
+    groups = ["by_category", "category", "region"]
+    by_region, by_category = F.grouping("region") == 0, F.col("by_category")
     buyers = (
         sales_per_customer(categorised, "category")
-        .groupingSets([["customer_id", "category"], ["customer_id"]], "customer_id", "category")
-        .agg(
-            (F.grouping("category") == 0).alias("by_category"),
-            *(F.sum(figure).alias(figure) for figure in ("orders", "priced", "cents")),
-        )
         .join(customers.select("customer_id", "region"), "customer_id", "left")
+        .withColumn("by_category", F.explode(F.lit([True, False])))
+        .withColumn("category", F.when(by_category, F.col("category")))
+        .groupBy("customer_id", *groups)
+        .agg(*(F.sum(figure).alias(figure) for figure in ("orders", "priced", "cents")))
     )
-    by_region, by_category = F.grouping("region") == 0, F.col("by_category")
     grain = (
         F.when(by_region & by_category, "region_category")
         .when(by_region, "region")
         .when(by_category, "category")
         .otherwise("total")
     )
-    groups = ["by_category", "category", "region"]
     report = buyers.groupingSets([groups, groups[:-1]], *groups).agg(
         grain.alias("grain"), *sales_figures()
     )

@@ -92,6 +92,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def known_keys(parent: DataFrame, key: str) -> DataFrame:
+    """Each key once, with ``known`` set to true, so that a left join tells which keys exist."""
+    return parent.select(key).distinct().withColumn("known", F.lit(True))
+
+
 def no_rows_where(name: str, column: str, violation: Column, **figures: Column) -> Check:
     """No row may meet the condition. Observes how many do."""
     violations = F.count_if(violation)
@@ -157,9 +162,9 @@ def has_parent(column: str, parent: DataFrame, parent_key: str | None = None) ->
     """
 
     def rows_per_key(child: DataFrame) -> DataFrame:
-        known = parent.select(F.col(parent_key or column).alias("key"), F.lit(True).alias("known"))
+        known = known_keys(parent.select(F.col(parent_key or column).alias("key")), "key")
         counts = child.groupBy(F.col(column).alias("key")).agg(F.count("*").alias("rows"))
-        return counts.join(known.distinct(), "key", "left")
+        return counts.join(known, "key", "left")
 
     orphans = sum_or_zero(F.when(F.col("known").isNull(), F.col("rows")))
     figures = {

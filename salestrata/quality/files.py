@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from salestrata.datasets import Dataset
 from salestrata.functions.records import csv_fields, has_content
 from salestrata.functions.values import read_as, read_double, read_timestamp
-from salestrata.sources.archive import is_header, is_record
+from salestrata.operators.frames import on_every_core
+from salestrata.sources.archive import headers, is_header, is_record
 
 # The types that a column of text can turn out to have, narrowest first, each with its own bit.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16, "string": 32}
@@ -36,10 +37,10 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
-def _header_names() -> Column:
-    """Aggregates a file's lines to the names in its header; none without one."""
-    header = F.max(F.when(is_header(), F.col("line_text")))
-    return F.coalesce(csv_fields(header), F.array())
+def _header_names(lines: DataFrame) -> DataFrame:
+    """Per file the ``names`` in its header; none without one."""
+    names = F.coalesce(csv_fields(F.col("header")), F.array())
+    return headers(lines).select("file_name", names.alias("names"))
 
 
 def _listed(names: Column) -> Column:
@@ -47,16 +48,16 @@ def _listed(names: Column) -> Column:
 
 
 def _header_fields(lines: DataFrame) -> DataFrame:
-    headers = lines.where(is_header() & has_content(F.col("line_text")))
+    first_lines = lines.where(is_header() & has_content(F.col("line_text")))
     fields = F.posexplode(csv_fields(F.col("line_text"))).alias("position", "column_name")
-    return headers.select("file_name", fields)
+    return first_lines.select("file_name", fields)
 
 
 def _column_profiles(lines: DataFrame) -> DataFrame:
     """Per file and header field: how many values it has and which types fit them all."""
     values = F.posexplode(csv_fields(F.col("line_text"))).alias("position", "value")
     profiles = (
-        lines.where(is_record())
+        on_every_core(lines.where(is_record()))
         .select("file_name", values)
         .where(F.col("value") != "")
         .groupBy("file_name", "position")
@@ -73,8 +74,8 @@ def record_counts(lines: DataFrame) -> DataFrame:
 
 def missing_headers(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file the dataset's column names that its header lacks; it passes if there is none."""
-    missing = _listed(F.array_except(F.lit(dataset.columns), _header_names()))
-    report = lines.groupBy("file_name").agg(missing.alias("missing_columns"))
+    missing = _listed(F.array_except(F.lit(dataset.columns), "names"))
+    report = _header_names(lines).select("file_name", missing.alias("missing_columns"))
     return report.withColumn("passed", F.col("missing_columns") == "")
 
 
@@ -106,7 +107,6 @@ def schema_verdicts(lines: DataFrame, dataset: Dataset) -> DataFrame:
         .groupBy("file_name")
         .agg(F.collect_list("column_name").alias("retyped"))
     )
-    headers = lines.groupBy("file_name").agg(_header_names().alias("names"))
     faults = {
         "missing_columns": _listed(F.array_except(expected, "names")),
         "extra_columns": _listed(F.array_except("names", F.lit([*dataset.columns, ""]))),
@@ -114,7 +114,8 @@ def schema_verdicts(lines: DataFrame, dataset: Dataset) -> DataFrame:
     }
     positions = F.array(*(F.array_position("names", column) - 1 for column in dataset.columns))
     return (
-        headers.join(misfits, "file_name", "left")
+        _header_names(lines)
+        .join(misfits, "file_name", "left")
         .withColumns(faults)
         .withColumn("accepted", F.concat(*faults) == "")
         .select("file_name", *faults, "accepted", positions.cast("array<int>").alias("positions"))
@@ -131,7 +132,7 @@ def unreadable_values(lines: DataFrame, dataset: Dataset) -> DataFrame:
     kind_here = F.get(F.lit(kinds), position)
     lost = (F.when(kind_here == k, read_as(value, k).isNull()) for k in dict.fromkeys(kinds))
     return (
-        lines.where(is_record())
+        on_every_core(lines.where(is_record()))
         .withColumn("fields", csv_fields(F.col("line_text")))
         .withColumn("key", F.get("fields", 0))
         .select("*", F.posexplode("fields").alias("position", "raw_value"))

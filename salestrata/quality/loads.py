@@ -20,7 +20,7 @@ from salestrata.functions.sketches import distinct_sketch
 from salestrata.operators.frames import labelled_union
 from salestrata.operators.skew import Skew
 from salestrata.operators.versions import one_per_load
-from salestrata.quality.checks import names_where, outside, percentage, within_pct
+from salestrata.quality.checks import known_keys, names_where, outside, percentage, within_pct
 
 # The columns that a load must fill, and the counters of their nulls.
 _NULL_COUNTERS = {
@@ -147,7 +147,6 @@ def fault_counts(order_rows: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of faulty rows per load and product, which ``scorecard`` adds up."""
     out_of_range = outside("quantity", QUANTITY_BOUNDS) | outside("unit_price", PRICE_BOUNDS)
     late = F.datediff(F.col(INGESTED_AT).cast("date"), order_date()) > 1
-    known = products.select("product_id", F.lit(True).alias("known")).distinct()
     return (
         order_rows.withColumn("revenue", order_revenue())
         .groupBy(INGESTED_AT, "product_id")
@@ -156,7 +155,7 @@ def fault_counts(order_rows: DataFrame, products: DataFrame) -> DataFrame:
             F.count_if(out_of_range).alias("out_of_range"),
             F.count_if(late).alias("late_rows"),
         )
-        .join(known, "product_id", "left")
+        .join(known_keys(products, "product_id"), "product_id", "left")
         .withColumn("orphan_products", F.when(F.col("known"), 0).otherwise(F.col("total_rows")))
     )
 

@@ -10,20 +10,16 @@ from salestrata.functions.money import from_cents, sum_or_zero
 from salestrata.functions.orders import revenue_cents
 from salestrata.operators.ranks import lower_medians
 from salestrata.operators.skew import Skew
-from salestrata.quality.checks import names_where, outside
+from salestrata.quality.checks import known_keys, names_where, outside
 from salestrata.sources.folders import materialize
 
 
-def _known(parent: DataFrame, key: str) -> DataFrame:
-    return parent.select(key, F.lit(True).alias("known")).distinct()
-
-
 def flag_missing_parents(
     orders: DataFrame, customers: DataFrame, products: DataFrame, skew: Skew
 ) -> DataFrame:
     """Add ``customer_missing`` and ``product_missing``. The parents may repeat their keys."""
     for noun, parent in (("customer", customers), ("product", products)):
-        matched = skew.join(orders, _known(parent, f"{noun}_id"), f"{noun}_id")
+        matched = skew.join(orders, known_keys(parent, f"{noun}_id"), f"{noun}_id")
         orders = matched.withColumn(f"{noun}_missing", F.col("known").isNull()).drop("known")
     return orders
 
@@ -68,7 +64,7 @@ def revenue_reconciliation(orders: DataFrame, customers: DataFrame) -> DataFrame
     return (
         orders.groupBy("order_date", "customer_id")
         .agg(F.sum(revenue_cents()).alias("cents"), F.count("*").alias("orders"))
-        .join(_known(customers, "customer_id"), "customer_id", "left")
+        .join(known_keys(customers, "customer_id"), "customer_id", "left")
         .groupBy("order_date")
         .agg(
             *(from_cents(sum_or_zero(share)).alias(name) for name, share in shares.items()),

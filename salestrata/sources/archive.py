@@ -30,6 +30,15 @@ def is_record() -> Column:
     return (F.col("line_no") > 1) & has_content(F.col("line_text"))
 
 
+def headers(lines: DataFrame, *finer: str) -> DataFrame:
+    """Every file, or every finer group within one, with the file's ``header`` if it has one."""
+    header = F.when(is_header(), F.col("line_text")).alias("header")
+    # Taking the greatest text directly would make Spark sort all lines.
+    seen = lines.select("file_name", *finer, header).distinct()
+    whole_file = Window.partitionBy("file_name")
+    return seen.withColumn("header", F.max("header").over(whole_file)).distinct()
+
+
 def archive_files(landing: Folder) -> DataFrame:
     """The archive of a landing folder's plain files.
 
@@ -81,7 +90,8 @@ def _in_parts(lines: DataFrame, lines_per_part: int | None) -> DataFrame:
 
 def _write_parts(lines: DataFrame, landing: Folder) -> None:
     part = [*LABELS, "part"]
-    ordered = lines.repartition(*part).sortWithinPartitions(*part, "line_no")
+    # An explicit width keeps many small files from being left to one task.
+    ordered = lines.repartition(shuffle_width(lines), *part).sortWithinPartitions(*part, "line_no")
     ordered.select(*part, "line_text").write.mode("append").partitionBy(*part).text(landing.path)
 
 
@@ -101,21 +111,19 @@ def unpack_csv(
     A file whose header is lost or blank gets the standard one; a reader would otherwise mistake
     its first record for the header.
     """
-    text = F.col("line_text")
+    parts = _in_parts(lines, lines_per_part)
+    own, standard = F.col("header"), ",".join(dataset.columns)
+    first_lines = headers(parts, "delivered_at", "part").select(
+        *LABELS,
+        "part",
+        F.lit(1).alias("line_no"),
+        F.when(has_content(own), own).otherwise(standard).alias("line_text"),
+    )
+    all_lines = first_lines.unionByName(parts.where(F.col("line_no") > 1))
+
     # Spark's reader skips a line of only control characters, such as a tab. A closing comma
     # prevents that and leaves the record the same, since empty and missing fields are both null.
+    text = F.col("line_text")
     ends_in_control = has_content(text) & (F.right(F.rtrim(text), F.lit(1)) < " ")
     guarded = F.when(ends_in_control, F.concat(text, F.lit(","))).otherwise(text)
-    parts = _in_parts(lines, lines_per_part)
-
-    own_header = F.max(F.when(is_header() & has_content(text), guarded)).alias("header")
-    file_header = F.max("header").over(Window.partitionBy("file_name"))
-    headers = (
-        parts.groupBy(*LABELS, "part")
-        .agg(own_header)
-        .withColumn("line_text", F.coalesce(file_header, F.lit(",".join(dataset.columns))))
-        .withColumn("line_no", F.lit(1))
-        .drop("header")
-    )
-    body = parts.where(F.col("line_no") > 1).withColumn("line_text", guarded)
-    _write_parts(body.unionByName(headers), landing)
+    _write_parts(all_lines.withColumn("line_text", guarded), landing)

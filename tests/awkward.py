@@ -196,7 +196,10 @@ def _deliveries(pick, times):
     return {
         "order_csv_lines": archived(orders) + archived({"headless.csv": [clean]}, first_line=7),
         "customer_csv_lines": archived({"crm.csv": ["customer_id,name", *people, "77,Short"]}),
-        "product_csv_lines": archived({"goods.csv": [",".join(PRODUCTS.columns), *goods]}),
+        "product_csv_lines": [
+            *archived({"goods.csv": [",".join(PRODUCTS.columns), *goods]}),
+            ("goods.csv", 10**12, LOADS[1], "5,sent at another time"),
+        ],
         "order_json_lines": archived({"app.jsonl": JSON_LINES, "blank.jsonl": ["", " "]}),
     }
 

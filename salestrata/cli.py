@@ -33,7 +33,7 @@ _OPTIONS = {
     "--landing": dict(required=True, help="folder with the delivered files"),
     "--warehouse": dict(required=True, help="root folder of the tables"),
     "--database": dict(help="catalog database in which to name Gold tables and marts"),
-    "--partition-orders-by": dict(choices=_PARTITIONS, default="month"),
+    "--partition-orders-by": dict(choices=_PARTITIONS, help="default: day on a wide cluster"),
     "--loaded-at": dict(type=datetime.fromisoformat, help="default: each file's arrival"),
     "--infer-schema": dict(action="store_true", help="go by header names and infer types"),
     "--max-null-pct": dict(type=float, default=MAX_NULL_PCT, help="limit of the orders gate"),
@@ -71,7 +71,7 @@ def _command(name: str, *options: str):
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    partitions = _PARTITIONS[args.partition_orders_by]
+    partitions = _PARTITIONS.get(args.partition_orders_by)
     return Warehouse(build_session(), args.warehouse, args.database, partitions)
 
 

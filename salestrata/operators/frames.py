@@ -10,19 +10,27 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_DEFAULT_SHUFFLE_WIDTH = 200
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = Lock()
+_FEW_ROWS_PER_CORE = 200_000
 
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_SHUFFLE_WIDTH))
+
+
+def is_wide(spark: SparkSession) -> bool:
+    """Whether the session is set up for large data, with more shuffle tasks than the default."""
+    return int(spark.conf.get(_SHUFFLE_WIDTH)) > _DEFAULT_SHUFFLE_WIDTH
 
 
 def on_every_core(stored: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few pieces to keep the cluster busy with costly per-row work."""
+    """Deal out a small table, which is read in few pieces, ahead of costly per-row work."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores) if stored.count() < cores * _FEW_ROWS_PER_CORE else stored
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -57,7 +57,8 @@ def _column_profiles(lines: DataFrame) -> DataFrame:
     """Per file and header field: how many values it has and which types fit them all."""
     values = F.posexplode(csv_fields(F.col("line_text"))).alias("position", "value")
     profiles = (
-        on_every_core(lines.where(is_record()))
+        on_every_core(lines)
+        .where(is_record())
         .select("file_name", values)
         .where(F.col("value") != "")
         .groupBy("file_name", "position")
@@ -132,7 +133,8 @@ def unreadable_values(lines: DataFrame, dataset: Dataset) -> DataFrame:
     kind_here = F.get(F.lit(kinds), position)
     lost = (F.when(kind_here == k, read_as(value, k).isNull()) for k in dict.fromkeys(kinds))
     return (
-        on_every_core(lines.where(is_record()))
+        on_every_core(lines)
+        .where(is_record())
         .withColumn("fields", csv_fields(F.col("line_text")))
         .withColumn("key", F.get("fields", 0))
         .select("*", F.posexplode("fields").alias("position", "raw_value"))

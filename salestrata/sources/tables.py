@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salestrata.operators.frames import shuffle_width
+from salestrata.operators.frames import is_wide
 from salestrata.sources.folders import Folder
 from salestrata.sources.schemas import require_same_schema
 
 _PARTITION = "_partition"
 # Spark's name for the partition of null and empty values. A flat table has only this one.
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
-_MAX_FILES_PER_PARTITION = 200
 
 
 def _label_of(folder: str) -> str:
@@ -43,7 +42,7 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     Every task writes one file to every partition, which on a wide cluster is millions of tiny
     files. Rebalancing costs a shuffle, and it splits a large partition over many tasks.
     """
-    if partition_by is None or shuffle_width(rows) <= _MAX_FILES_PER_PARTITION:
+    if partition_by is None or not is_wide(rows.sparkSession):
         return rows
     labelled = rows.withColumn(_PARTITION, F.expr(partition_by))
     return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)

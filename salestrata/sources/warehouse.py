@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from salestrata.datasets import ORDERS
+from salestrata.operators.frames import is_wide
 from salestrata.sources.folders import Folder
 from salestrata.sources.tables import Table
 
@@ -17,7 +18,8 @@ class Warehouse:
 
     Gold tables and marts can be queried by name: in ``database`` if one is given, otherwise
     within the session. Silver orders are partitioned by ``order_partitions``, an expression over
-    ``order_date``; merges, updates and deletes rewrite only the partitions that they touch.
+    ``order_date``; merges, updates and deletes rewrite only the partitions that they touch. The
+    default is by day on a wide cluster and by month otherwise.
     """
 
     def __init__(
@@ -25,12 +27,13 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         database: str | None = None,
-        order_partitions: str = BY_ORDER_MONTH,
+        order_partitions: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = database
-        self.order_partitions = order_partitions
+        usual = BY_ORDER_DAY if is_wide(spark) else BY_ORDER_MONTH
+        self.order_partitions = order_partitions or usual
         if database:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 

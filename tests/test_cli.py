@@ -6,6 +6,7 @@ import pytest
 
 from salestrata.cli import main
 from salestrata.datasets import ORDERS
+from salestrata.queries.catalogue import ready_made_jobs
 from tests.comparing import assert_same_rows
 from tests.shop import CORRECTION, deliver, deliver_shop
 
@@ -74,3 +75,8 @@ def test_jobs_read_a_landing_folder_or_a_warehouse(spark, command, warehouse, la
     assert "|    4.csv|      5|   order_id|        x|" in capsys.readouterr().out
     assert main(["query", "orphan_orders", "--data", warehouse.root.path, "--output", output]) == 0
     assert [row.order_id for row in spark.read.parquet(output).collect()] == [3]
+
+
+def test_the_readme_lists_every_ready_made_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    assert [name for name in ready_made_jobs() if f"`{name}`" not in readme] == []

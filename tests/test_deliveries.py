@@ -81,14 +81,16 @@ def test_lines_are_numbered_across_the_pieces_of_a_long_file(landing, configure)
     assert_same_rows(archive_files(landing), expected)
 
 
-def test_a_long_file_is_unpacked_in_parts_with_its_own_header(spark, landing):
+@pytest.mark.parametrize("lines_per_part, part_count", [(20, 5), (None, 1)])
+def test_a_file_is_unpacked_in_order_under_its_header(spark, landing, lines_per_part, part_count):
     records = [str(n) for n in range(95)]
-    lines = spark.createDataFrame(archived({"long.csv": ["Own,Header", *records]}), ARCHIVE_SCHEMA)
+    backwards = archived({"long.csv": ["Own,Header", *records]})[::-1]
+    lines = spark.createDataFrame(backwards, ARCHIVE_SCHEMA).repartition(4)
 
-    unpack_csv(lines, ORDERS, landing, lines_per_part=20)
+    unpack_csv(lines, ORDERS, landing, lines_per_part)
 
     parts = [path.read_text().splitlines() for path in sorted(Path(landing.path).rglob("*.txt"))]
-    assert [part[0] for part in parts] == ["Own,Header"] * 5
+    assert [part[0] for part in parts] == ["Own,Header"] * part_count
     assert [line for part in parts for line in part[1:]] == records
     read = read_csv(landing, ORDERS).select("order_id", "_source_file")
     assert_same_rows(read, [(record, "long.csv") for record in records])

@@ -1,12 +1,14 @@
 """Stored tables: versions, schema enforcement, edits and what a failure leaves behind."""
 
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from salestrata.operators.edits import delete_where, merge_newest, update_where, upsert
-from salestrata.sources.folders import Folder
+from salestrata.sources.folders import Folder, materialized
 from salestrata.sources.schemas import SchemaMismatch
 from salestrata.sources.tables import Receipt, Table
 from tests.comparing import assert_same_rows
@@ -136,3 +138,16 @@ def test_scratch_space_is_inside_the_shared_folder(spark):
     first, second = Folder.scratch(spark), Folder.scratch(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first.path != second.path and Path(first.path).parent == Path(shared)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Folder.scratch(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_rows_kept_for_a_block_are_gone_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        files = [Path(urlparse(name).path) for name in rows.inputFiles()]
+        assert rows.count() == 3 and all(path.exists() for path in files)
+    assert files and not any(path.exists() for path in files)

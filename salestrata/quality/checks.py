@@ -1,7 +1,7 @@
 """Declarative data-quality checks.
 
-A check is a set of aggregate expressions, not an action. ``evaluate`` folds all checks of a table
-into one aggregation, so twenty checks cost one scan and a failing check never hides another.
+A check is a set of aggregate expressions, not an action. ``evaluate`` folds all checks that need
+no join or grouping of their own into one aggregation, and a failing check never hides another.
 """
 
 from __future__ import annotations

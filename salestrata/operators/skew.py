@@ -21,30 +21,24 @@ from salestrata.operators.frames import shuffle_width, union_all
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
-_MIN_HOT_ROWS = 5_000
-_MAX_HOT_VALUES = 2_000
+_MIN_SIGHTINGS = 8
 
 
-def hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[object, float]]:
-    """The most frequent values of each key, at most 2,000, with their estimated share of the rows.
+def hot_values(
+    rows: DataFrame, keys: Sequence[str], task_share: float = 1.0
+) -> dict[str, dict[object, float]]:
+    """The values of each key that alone fill over ``task_share`` of an average shuffle task.
 
-    This is one narrow job over a probe of the rows. It only guides how work is divided.
+    Each comes with its estimated share of the rows. There can be no more of them than tasks over
+    ``task_share``. This is one narrow job over a probe of the rows, in which a value must be seen
+    a few times to rule out chance. It only guides how work is divided.
     """
     probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
-    frequent = (
-        probe.groupBy(key)
-        .count()
-        .where(F.col("count") >= _MIN_HOT_ROWS * _PROBE_FRACTION)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_VALUES)
-        for key in keys
-    )
-    counts = union_all([probe.groupBy().count(), *frequent]).collect()
-    total = max(row["count"] for row in counts)
-    return {
-        key: {row[key]: row["count"] / total for row in counts if row[key] is not None}
-        for key in keys
-    }
+    share = F.try_divide("count", probe.agg(F.count("*")).scalar())
+    counts = union_all(probe.groupBy(key).count() for key in keys).withColumn("share", share)
+    is_hot = F.col("share") > task_share / shuffle_width(rows)
+    hot = counts.where(is_hot & (F.col("count") >= _MIN_SIGHTINGS)).collect()
+    return {key: {row[key]: row["share"] for row in hot if row[key] is not None} for key in keys}
 
 
 @dataclass(frozen=True)
@@ -62,7 +56,7 @@ class Skew:
 
     @classmethod
     def measure(cls, facts: DataFrame, keys: Sequence[str], spread_by: str) -> Skew:
-        return cls(hot_values(facts, keys), spread_by)
+        return cls(hot_values(facts, keys, 1 / _SALTS_PER_TASK), spread_by)
 
     def _salt_count(self, key: str, tasks: int) -> Column:
         """Powers of two, so that a row is tested against a few sets and not every hot value."""
@@ -85,7 +79,7 @@ class Skew:
     def join(
         self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left"
     ) -> DataFrame:
-        """Join facts to a table with one row per key: inner, left, left_semi or left_anti.
+        """Join facts to a table with few rows per key: inner, left, left_semi or left_anti.
 
         Spark still broadcasts the dimension when it finds it small enough.
         """

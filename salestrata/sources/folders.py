@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,11 @@ class Folder:
         files, path = self._locate(pattern)
         return files.globStatus(path) or []
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Spark's default."""
+        files, path = self._locate()
+        return files.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
     def contains(self, name: str) -> bool:
         files, path = self._locate(name)
         return files.exists(path)
@@ -80,8 +86,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salestrata-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _written(rows: DataFrame, scratch: Folder) -> DataFrame:

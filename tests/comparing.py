@@ -11,7 +11,7 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 def run_sql(folder, statement):
     """The columns with their Spark types, and the rows, of a statement over an extract."""
     with duckdb.connect() as connection:
-        for table in Path(folder).glob("*_*.parquet"):
+        for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.read_parquet(str(files)).create_view(table.stem)
         result = connection.sql(statement)

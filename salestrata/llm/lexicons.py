@@ -1,13 +1,13 @@
 """The word lists behind the toxicity features: a fixed English core, and stems learnt from labels.
 
-A stem is the start of a word. One that ends in a space stands for that whole word only.
+A stem stands for all longer words that start with it or, if it ends in a space, for just that word.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.llm.batches import Terms, flags, owners, sliced, split_words
+from salestrata.llm.fitting import log_loss, minimise, sigmoid
 
 # Common English abuse, by kind.
 ABUSE = {
@@ -28,7 +29,7 @@ ABUSE = {
         arse ass asshole bastard bitch bullshit crap damn dick fuck fucked fucker fucking piss
         prick shit shitty wanker
     """.split(),
-    "threats": "choke destroy die hate hurt kill murder punch shoot stab strangle".split(),
+    "threats": "choke destroy hate hurt kill murder punch shoot stab strangle".split(),
 }
 # Ways to address the reader in English, German, French and Spanish.
 SECOND_PERSON = """
@@ -42,9 +43,11 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _EDGE_MARKS = string.punctuation.replace("$", "").replace("@", "") + "¡¿«»‘’“”„…–—"
 _STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 _DISGUISED = rf"\pL[013457@$!*._]+\pL|^[$@]\pL|{_STRETCHED}"
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(4, 10)
 _CANDIDATES = 4096
-_MIN_STEM_GAIN = 1.6
+_MIN_TOXIC_TEXTS = 2
+_LASSO = 1.0
+_MIN_WEIGHT = 0.2
 
 
 @dataclass(frozen=True)
@@ -67,30 +70,46 @@ class Spellings:
         return flags(pc.is_in(self.plain, pa.array(words, self.plain.type)))
 
     def stems(self) -> Iterator[pa.Array]:
-        """For each stem length, every word's stem; null where the word is too short."""
+        """For each stem length, every word's stem; null where it has none."""
         closed = pc.binary_join_element_wise(self.plain.cast(pa.string()), "", " ")
-        sizes = pc.utf8_length(closed)
+        sizes = pc.utf8_length(self.plain).to_numpy()
         for length in _STEM_LENGTHS:
             start = pc.utf8_slice_codeunits(closed, 0, length)
-            yield pc.if_else(pc.greater_equal(sizes, length), start, None)
+            yield pc.if_else((sizes > length) | (sizes == length - 1), start, None)
 
-    def starting_with(self, stems: Sequence[str]) -> np.ndarray:
-        wanted = pa.array(stems, pa.string())
-        return np.any([flags(pc.is_in(starts, wanted)) for starts in self.stems()], axis=0)
+    def weights(self, stems: Mapping[str, float]) -> np.ndarray:
+        """For each word the summed weights of its stems."""
+        known, weights = pa.array(list(stems), pa.string()), np.array([*stems.values(), 0.0])
+        places = (pc.index_in(starts, known).fill_null(-1).to_numpy() for starts in self.stems())
+        return sum(weights[place] for place in places)
 
 
 def _undisguised(word: str) -> str:
     return re.sub(r"(.)\1\1+", r"\1", re.sub(r"[\W\d_]", "", word.translate(_LOOKALIKES)))
 
 
+def _listed(spellings: Spellings) -> np.ndarray:
+    return spellings.among([word for kind in ABUSE.values() for word in kind])
+
+
+def listed_counts(sample: DataFrame) -> pa.Table:
+    """Each text of a bounded labelled sample: ``draw``, ``label`` and its ``listed`` words."""
+
+    def counted(batches):
+        for batch in sliced(batches):
+            words = Terms.of(*split_words(batch["text"]))
+            listed = words.totals(_listed(Spellings.of(words.distinct)))
+            yield batch.drop_columns("text").append_column("listed", pa.array(listed))
+
+    return sample.mapInArrow(counted, "draw long, label int, listed long").toArrow().sort_by("draw")
+
+
 def _stem_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """How often each labelled text uses each stem, and how many listed words it has besides."""
+    """How often each labelled text uses each stem outside the listed words."""
     for batch in sliced(batches):
         words = Terms.of(*split_words(batch["text"]))
         spellings, text_of = Spellings.of(words.distinct), owners(words.offsets)
-        listed = spellings.among([word for kind in ABUSE.values() for word in kind])
-        texts = pa.table(batch).select(["draw", "label"])
-        texts = texts.append_column("listed", [words.totals(listed)])
+        listed, texts = _listed(spellings), pa.table(batch).select(["draw", "label"])
         for stems in spellings.stems():
             coded = stems.dictionary_encode()
             stem_of = np.where(listed, -1, coded.indices.fill_null(-1).to_numpy())[words.codes]
@@ -114,7 +133,7 @@ def candidate_uses(sample: DataFrame) -> pa.Table:
         sample.mapInArrow(tallies, "stem string, label_sum long, label_count long")
         .groupBy("stem")
         .agg(F.sum("label_sum").alias("toxic"), F.sum("label_count").alias("texts"))
-        .where("toxic >= 2 AND 3 * toxic > texts")
+        .where(f"toxic >= {_MIN_TOXIC_TEXTS} AND 3 * toxic > texts")
         .orderBy(F.expr("texts - 2 * toxic"), "stem")
         .limit(_CANDIDATES)
     )
@@ -124,30 +143,33 @@ def candidate_uses(sample: DataFrame) -> pa.Table:
         for uses in _stem_uses(batches):
             yield from uses.filter(pc.is_in(uses["stem"], candidates)).to_batches()
 
-    schema = "draw long, label int, listed long, stem string, uses long"
+    schema = "draw long, label int, stem string, uses long"
     uses = sample.mapInArrow(of_candidates, schema).toArrow()
     return uses.sort_by([("stem", "ascending"), ("draw", "ascending")])
 
 
-def choose_stems(uses: pa.Table, max_stems: int) -> tuple[str, ...]:
-    """Greedily pick stems that explain toxic texts and spare clean ones.
+def weigh_stems(uses: pa.Table, texts: pa.Table) -> dict[str, float]:
+    """The stems that a lasso logistic regression without negative weights finds useful.
 
-    Every hit in a text halves what the next is worth. A text that is explained already therefore
-    lends no support to its harmless words, however often it was copied.
+    ``texts`` has ``draw``, in order, ``label`` and the number of ``listed`` words of every text.
+    The penalty prefers one stem for many texts to the harmless words of a much-copied one. Weights
+    are fitted as squares, which keeps them positive and makes the penalty smooth.
     """
     coded = uses["stem"].combine_chunks().dictionary_encode()
-    stems, stem_of = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    text_of = np.unique(uses["draw"].to_numpy(), return_inverse=True)[1]
-    worth = np.zeros(text_of.max(initial=0) + 1)
-    worth[text_of] = (2 * uses["label"].to_numpy() - 1) * 0.5 ** uses["listed"].to_numpy()
-    left = 0.5 ** uses["uses"].to_numpy()
-    unrelated, chosen = np.ones(len(stems), bool), []
-    while len(chosen) < max_stems:
-        gains = unrelated * np.bincount(stem_of, worth[text_of] * (1 - left), len(stems))
-        if gains.max(initial=0) < _MIN_STEM_GAIN:
-            break
-        best, hits = stems[gains.argmax()], stem_of == gains.argmax()
-        worth[text_of[hits]] *= left[hits]
-        unrelated &= [not (stem.startswith(best) or best.startswith(stem)) for stem in stems]
-        chosen.append(best)
-    return tuple(chosen)
+    stems, stem_of, times = coded.dictionary, coded.indices.to_numpy(), uses["uses"].to_numpy()
+    text_of = np.searchsorted(texts["draw"].to_numpy(), uses["draw"].to_numpy())
+    truth, listed = texts["label"].to_numpy(), texts["listed"].to_numpy()
+
+    def objective(parameters):
+        roots, (per_listed, intercept) = parameters[:-2], parameters[-2:]
+        learnt = np.bincount(text_of, roots[stem_of] ** 2 * times, len(truth))
+        margins = learnt + per_listed * listed + intercept
+        errors, fixed = sigmoid(margins) - truth, parameters[-2:]
+        pulls = np.bincount(stem_of, errors[text_of] * times, len(stems)) + _LASSO
+        loss = log_loss(margins, truth) + _LASSO * roots @ roots + fixed @ fixed / 20
+        return loss, np.append(2 * roots * pulls, [errors @ listed, errors.sum()] + fixed / 10)
+
+    # A root that starts at zero stays there, which rules out stems that these texts barely support.
+    supported = np.bincount(stem_of, truth[text_of], len(stems)) >= _MIN_TOXIC_TEXTS
+    weights = minimise(objective, np.append(0.1 * supported, [0, 0]), steps=200)[:-2] ** 2
+    return {stem: w for stem, w in zip(stems.to_pylist(), weights.tolist()) if w >= _MIN_WEIGHT}

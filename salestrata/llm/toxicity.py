@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,17 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.llm import batches
+from salestrata.llm import batches, lexicons
 from salestrata.llm.batches import Terms, flags, part_sums
 from salestrata.llm.boosting import BoostedTrees
 from salestrata.llm.fitting import IsotonicCurve, SampleBound, labelled_sample
-from salestrata.llm.lexicons import ABUSE, SECOND_PERSON, Spellings, candidate_uses, choose_stems
+from salestrata.llm.lexicons import ABUSE, SECOND_PERSON, Spellings
 
 SAMPLE = SampleBound(documents=20_000, text_bytes=64 << 20)
 
-_FOLDS = 4
+Stems = Mapping[str, float]
+
+_FOLDS = 5
 _NEAR_WORDS = 4
 _BURST_WORDS = 100
+# A listed word counts like a learnt one that multiplies the odds by twenty.
+_LISTED_WEIGHT = 3.0
 
 
 def _nearest(marks: np.ndarray, places: np.ndarray, text_of: np.ndarray) -> np.ndarray:
@@ -33,13 +37,14 @@ def _nearest(marks: np.ndarray, places: np.ndarray, text_of: np.ndarray) -> np.n
     return np.where(text_of[around] == text_of[places], abs(around - places), np.inf).min(axis=0)
 
 
-def toxicity_features(texts: pa.Array, stems: Sequence[str]) -> dict[str, np.ndarray]:
+def toxicity_features(texts: pa.Array, stems: Stems) -> dict[str, np.ndarray]:
     """The named inputs of the trees, one value for each whole text."""
     words = Terms.of(*batches.split_words(texts))
     spellings, text_of = Spellings.of(words.distinct), batches.owners(words.offsets)
-    lexicons = {kind: spellings.among(listed) for kind, listed in ABUSE.items()}
-    lexicons["learnt"] = spellings.starting_with(stems)
-    abusive = np.any(list(lexicons.values()), axis=0)
+    listed = {kind: spellings.among(entries) for kind, entries in ABUSE.items()}
+    learnt = spellings.weights(stems)
+    severity = np.where(np.any(list(listed.values()), axis=0), _LISTED_WEIGHT, learnt)
+    abusive = severity > 0
     addressing = spellings.among(SECOND_PERSON)
 
     hits = np.flatnonzero(abusive[words.codes])
@@ -62,9 +67,12 @@ def toxicity_features(texts: pa.Array, stems: Sequence[str]) -> dict[str, np.nda
 
     return {
         "abuse_count": np.diff(hit_offsets),
-        "abuse_density": rate(abusive),
+        "abuse_weight": words.totals(severity),
+        "abuse_density": rate(severity),
+        "worst_word": peak(severity[words.codes[hits]]),
         "abuse_burst": peak(bursts),
-        **{f"{kind}_density": rate(found) for kind, found in lexicons.items()},
+        **{f"{kind}_density": rate(found) for kind, found in listed.items()},
+        "learnt_density": rate(learnt),
         "second_person_rate": rate(addressing),
         "second_person_proximity": peak(1 / (1 + gaps)),
         "addressed_abuse_count": part_sums(gaps <= _NEAR_WORDS, hit_offsets),
@@ -79,11 +87,11 @@ def toxicity_features(texts: pa.Array, stems: Sequence[str]) -> dict[str, np.nda
     }
 
 
-def _matrix(texts: pa.Array, stems: Sequence[str]) -> np.ndarray:
+def _matrix(texts: pa.Array, stems: Stems) -> np.ndarray:
     return np.column_stack(list(toxicity_features(texts, stems).values()))
 
 
-def _cross_fitted(sample: DataFrame, stems_by_fold: Sequence[Sequence[str]]) -> pa.Table:
+def _cross_fitted(sample: DataFrame, stems_by_fold: Sequence[Stems]) -> pa.Table:
     """The sample with features, each text seen through the stems learnt without its fold."""
 
     def described(rows):
@@ -99,7 +107,7 @@ def _cross_fitted(sample: DataFrame, stems_by_fold: Sequence[Sequence[str]]) ->
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    stems: tuple[str, ...]
+    stems: Stems
     trees: BoostedTrees
     calibration: IsotonicCurve
 
@@ -107,9 +115,7 @@ class ToxicityModel:
         return self.calibration(self.trees.margins(_matrix(texts, self.stems)))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE, max_stems: int = 256
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE) -> ToxicityModel:
     """Learn from at most ``bound`` of the documents that ``labels`` marks 0 (clean) or 1.
 
     The lexicon is learnt from the labels too, so it covers languages that the fixed lists do
@@ -118,10 +124,14 @@ def fit_toxicity(
     document every score is 0.
     """
     sample = labelled_sample(docs, labels, bound)
-    uses = candidate_uses(sample)
-    others = (uses.filter(uses["draw"].to_numpy() % _FOLDS != fold) for fold in range(_FOLDS))
-    rows = _cross_fitted(sample, [choose_stems(part, max_stems) for part in others])
-    width = _matrix(pa.array([""]), ()).shape[1]
+    evidence = lexicons.candidate_uses(sample), lexicons.listed_counts(sample)
+
+    def stems_without(fold):
+        others = (table.filter(table["draw"].to_numpy() % _FOLDS != fold) for table in evidence)
+        return lexicons.weigh_stems(*others)
+
+    rows = _cross_fitted(sample, [stems_without(fold) for fold in range(_FOLDS)])
+    width = _matrix(pa.array([""]), {}).shape[1]
     features = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, width)
     truth, fold_of = rows["label"].to_numpy(), rows["draw"].to_numpy() % _FOLDS
     margins = np.zeros(len(truth))
@@ -129,7 +139,7 @@ def fit_toxicity(
         trees = BoostedTrees.fit(features[~unseen], truth[~unseen])
         margins[unseen] = trees.margins(features[unseen])
     return ToxicityModel(
-        choose_stems(uses, max_stems),
+        lexicons.weigh_stems(*evidence),
         BoostedTrees.fit(features, truth),
         IsotonicCurve.fit(margins, truth),
     )

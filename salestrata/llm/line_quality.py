@@ -25,7 +25,8 @@ from salestrata.llm.fitting import SampleBound, labelled_sample, minimise, sigmo
 SAMPLE = SampleBound(documents=8_000, text_bytes=24 << 20)
 
 _SHORT_WORD = 3
-_RIDGE = 0.02
+# Context is penalised more, or the labels of whole documents would let it outvote the line itself.
+_OWN_RIDGE, _CONTEXT_RIDGE = 0.02, 1.0
 _NUDGE = 1e-6
 _MISLABELLED = 1e-3
 
@@ -144,6 +145,8 @@ def fit_line_quality(
     """
     chains, truth = _labelled_chains(labelled_sample(docs, labels, bound))
     inputs, shares, offsets = chains.with_neighbours(), chains.shares(), chains.offsets
+    ridge = np.full(inputs.shape[1] + 1, _CONTEXT_RIDGE)
+    ridge[: chains.features.shape[1]] = _OWN_RIDGE
 
     def objective(parameters):
         evidence, bonus = inputs @ parameters[:-1], parameters[-1]
@@ -153,10 +156,10 @@ def fit_line_quality(
         slopes = shares * np.repeat((1 - 2 * truth) / fit, np.diff(offsets))
         nudged = forward_backward(evidence + _NUDGE * slopes, bonus, offsets)
         gradient = np.append((nudged[0] - good) @ inputs, np.sum(nudged[1] - agreeing))
-        loss = _RIDGE / 2 * parameters @ parameters - np.log(fit).sum()
-        return loss, gradient / _NUDGE + _RIDGE * parameters
+        loss = ridge @ parameters**2 / 2 - np.log(fit).sum()
+        return loss, gradient / _NUDGE + ridge * parameters
 
-    parameters = minimise(objective, np.zeros(inputs.shape[1] + 1), steps=80)
+    parameters = minimise(objective, np.zeros(len(ridge)), steps=80)
     return LineQualityModel(parameters[:-1], float(parameters[-1]))
 
 

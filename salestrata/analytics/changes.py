@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salestrata.datasets import INGESTED_AT, ORDERS, SOURCE_FILE
 from salestrata.functions.clock import instant
-from salestrata.functions.money import from_cents, sum_or_zero, to_cents
+from salestrata.functions.money import CENTS, from_cents, sum_or_zero, to_cents
 from salestrata.functions.orders import revenue_cents
 from salestrata.functions.tiers import value_tier
 from salestrata.operators.frames import union_all
@@ -20,7 +20,7 @@ from salestrata.quality.checks import names_where
 # A day's sales are first reported with the load at 02:00 on the next day.
 FIRST_REPORT_DELAY = timedelta(days=1, hours=2)
 NEW_CUSTOMER = "New"
-_CREDIT = "struct<customer_id long, old_cents long, new_cents long>"
+_CREDIT = f"struct<customer_id long, old_cents {CENTS}, new_cents {CENTS}>"
 
 
 def _order_versions(order_history: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def tier_migration(
     A customer who was not loaded yet starts from ``New`` and 0, even if their orders were.
     """
     old, latest = F.col("old"), F.coalesce("new", "old")
-    nothing = F.lit(None).cast("long")
+    nothing = F.lit(None)
     credits = F.array(
         F.struct(old["customer_id"], to_cents(old["revenue"]), nothing).cast(_CREDIT),
         F.struct(latest["customer_id"], nothing, to_cents(latest["revenue"])).cast(_CREDIT),

@@ -1,39 +1,54 @@
 """Exact money arithmetic.
 
 Tables hold amounts as doubles, but a sum of doubles depends on the order in which partitions are
-added. Amounts are therefore turned into whole cents, aggregated as 64-bit integers and turned
+added. Amounts are therefore turned into whole cents, aggregated as 38-digit decimals and turned
 back at the end, which gives the same figure on any cluster.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENTS = "decimal(38,0)"
+
+# Up to here a double resolves a hundredth of a cent.
+_FINE_AMOUNTS = 1e11
+# This leaves six of the 38 digits for sums and quotients.
+_MAX_AMOUNT = 1e30
+
 
 def to_cents(amount: Column) -> Column:
-    """Whole cents, halves away from zero; null for NaN, infinities and what exceeds 64 bits.
+    """Whole cents, halves away from zero; null for NaN and infinities.
 
-    Decimal rounding is several times slower than floating-point rounding, so it is kept for the
-    amounts near a half cent, the only ones on which the two can disagree.
+    Decimal rounding is several times slower than floating-point rounding, so it is kept for huge
+    amounts and those near a half cent, the only ones on which the two can disagree. A finite amount
+    too large to be added exactly raises an error; it never drops out of a total.
     """
-    scaled = amount * 100
+    scaled, size = amount * 100, F.abs(amount)
     nearest = F.rint(scaled)
-    near_a_half = F.abs(scaled - nearest) > 0.49
-    cents = F.when(near_a_half, F.rint(F.round(amount, 2) * 100)).otherwise(nearest)
-    return F.when(F.abs(scaled) < 2.0**63, cents.cast("long"))
+    plain = (size < _FINE_AMOUNTS) & (F.abs(scaled - nearest) < 0.49)
+    too_large = F.format_string("the amount %s is too large to be added exactly", amount)
+    return (
+        F.when(plain, nearest.cast("long").cast(CENTS))
+        .when(size < _MAX_AMOUNT, (amount.cast("decimal(33,2)") * 100).cast(CENTS))
+        .when(size < float("inf"), F.raise_error(too_large))
+    )
 
 
 def from_cents(cents: Column) -> Column:
-    """The amount as a double."""
-    return cents / 100
+    """The nearest double to the amount."""
+    return (cents * F.lit(Decimal("0.01"))).cast("double")
 
 
 def mean_cents(total: Column, count: Column) -> Column:
     """``total / count`` in whole cents, halves away from zero; null when nothing was counted."""
-    divisor = F.nullif(count, F.lit(0))
-    whole = F.call_function("div", total, divisor)
-    return whole + F.call_function("div", total % divisor * 2, divisor)
+    total, divisor = total.cast(CENTS), F.nullif(count, F.lit(0))
+    remainder = total % divisor
+    whole = ((total - remainder) / divisor).cast(CENTS)
+    return whole + F.call_function("div", remainder * 2, divisor)
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -47,7 +47,7 @@ def assert_maps(spark, expression, kind, expected):
 
 
 def half_away_from_zero(number):
-    return int(number.quantize(Decimal(1), ROUND_HALF_UP))
+    return int(number.to_integral_value(ROUND_HALF_UP))
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -74,9 +74,17 @@ def test_revenue_is_quantity_times_price(spark):
 
 def test_cents_agree_with_decimal_arithmetic(spark):
     draw = random.Random(0).randint
-    amounts = [1.005, -1.005, 0.125, 2.675, *(draw(-(10**9), 10**9) / 1000 for _ in range(3000))]
+    amounts = [1.005, -1.005, 0.125, 2.675, 1e17, -9.5e29]
+    amounts += [draw(-(10**digits), 10**digits) / 1000 for digits in (9, 15) for _ in range(3000)]
     expected = {amount: half_away_from_zero(Decimal(str(amount)) * 100) for amount in amounts}
-    assert_maps(spark, to_cents, "double", expected | dict.fromkeys([None, NAN, INF, -INF, 1e300]))
+    assert_maps(spark, to_cents, "double", expected | dict.fromkeys([None, NAN, INF, -INF]))
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+def test_an_amount_too_large_to_add_is_an_error(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    with pytest.raises(Exception, match="too large to be added"):
+        spark.range(1, 2).select(to_cents(F.col("id") * 1e300)).collect()
 
 
 def test_mean_is_exact_even_for_huge_counts(spark):

@@ -39,18 +39,21 @@ def json_object(line: Column, text_schema: str) -> Column:
     """The top-level values of a line as text, or null unless the line is exactly one object.
 
     Spark's parser takes numbers through a double, which damages large ids, so they are quoted
-    first. It also ignores whatever follows the first value, so the line is parsed inside an
-    envelope whose closing marker is reached only when nothing trails the object.
+    first. It also ignores whatever follows the first value, so the line is parsed as the start of
+    a list that ends in a marker. The marker is the second item only if exactly one value precedes
+    it, and a line cannot forge it, because it holds the line's own hash.
     """
     quoted = F.regexp_replace(line, _JSON_NUMBER_AFTER_KEY, '$1"$2"')
+    seal = F.xxhash64(line).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), quoted, F.lit('],"closed":true}')),
-        f"items array<struct<{text_schema}>>, closed boolean",
-        _STRICT_JSON,
+        F.concat(F.lit('{"items":['), quoted, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
+        f"items array<struct<{text_schema}, _seal string>>, fault string",
+        _STRICT_JSON | {"columnNameOfCorruptRecord": "fault"},
     )
 
     def only_item(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1), parsed["items"][0])
+        sealed = parsed["fault"].isNull() & (F.get(parsed["items"], 1)["_seal"] == seal)
+        return F.when(sealed, parsed["items"][0].dropFields("_seal"))
 
     # Passing the envelope through a lambda keeps the optimiser from parsing once per field.
     return F.transform(F.array(envelope), only_item)[0]

@@ -3,16 +3,14 @@
 Joining baskets to themselves shuffles the square of every basket, and one basket may hold the
 whole catalogue. The counts are instead computed as a tiled sparse matrix product. Items are hashed
 into blocks and owners into shards; a task multiplies one shard of one pair of blocks and emits
-one array of counts per item. Every group is thereby bounded by the block and shard sizes, and no
-owner or partner is left out.
+one array of counts per item, which Spark adds up. Every group is thereby bounded by the block and
+shard sizes, and no owner or partner is left out.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.frames import shuffle_width
 from salestrata.operators.versions import top_per_group
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
@@ -51,30 +48,6 @@ def _count_tile(baskets: pa.Table) -> pa.Table:
     return pa.table({"item": item_ids, "partner_block": block, "partners": found, "shared": counts})
 
 
-def _best_partners(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Add up the shards of each item and block, which arrive together, and keep the best."""
-    rows = (
-        row
-        for batch in batches
-        for row in zip(
-            batch["item"].to_pylist(),
-            batch["partner_block"].to_pylist(),
-            batch["partners"],
-            batch["shared"],
-        )
-    )
-    for (item, _), shards in groupby(rows, key=lambda row: row[:2]):
-        partners = totals = np.empty(0, np.int64)
-        for _, _, more, shared in shards:
-            partners, slots = np.unique(np.append(partners, more.values), return_inverse=True)
-            totals = np.bincount(slots, np.append(totals, shared.values)).astype(np.int64)
-        others = np.flatnonzero(partners != item)
-        best = others[np.argsort(-totals[others], kind="stable")[:count]]
-        yield pa.record_batch(
-            {"item": np.full(len(best), item), "partner": partners[best], "shared": totals[best]}
-        )
-
-
 def top_partners(
     holdings: DataFrame,
     count: int,
@@ -90,9 +63,7 @@ def top_partners(
     holdings = holdings.toDF("owner", "item")
     rows, items = holdings.agg(F.count("*"), F.approx_count_distinct("item")).first()
     blocks = max(1, math.ceil(items / items_per_block))
-    tasks = shuffle_width(holdings)
-    busy_shards = min(tasks // blocks**2, rows // items_per_block)
-    shards = max(1, busy_shards, math.ceil(rows / blocks / rows_per_shard))
+    shards = max(1, math.ceil(rows / blocks / rows_per_shard))
 
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
     slices = holdings.groupBy("owner", block).agg(F.collect_list("item").alias("items"))
@@ -104,16 +75,19 @@ def top_partners(
     partial = (
         operands.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
         .drop("owner")
-        .repartition(tasks, *tile)
         .groupBy(*tile)
         .applyInArrow(
             _count_tile, "item long, partner_block long, partners array<long>, shared array<long>"
         )
     )
-    best_per_block = (
+    pairs = F.arrays_zip(F.col("partners").alias("partner"), "shared")
+    # Counts travel packed in arrays, and become rows only in the task that adds them up.
+    totals = (
         partial.repartition("item", "partner_block")
-        .sortWithinPartitions("item", "partner_block")
-        .mapInArrow(lambda b: _best_partners(b, count), "item long, partner long, shared long")
+        .select("item", "partner_block", F.inline(pairs))
+        .where(F.col("partner") != F.col("item"))
+        .groupBy("item", "partner_block", "partner")
+        .agg(F.sum("shared").alias("shared"))
+        .drop("partner_block")
     )
-    order = [F.desc("shared"), F.asc("partner")]
-    return top_per_group(best_per_block, ["item"], order, count, "rank")
+    return top_per_group(totals, ["item"], [F.desc("shared"), F.asc("partner")], count, "rank")

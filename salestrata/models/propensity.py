@@ -1,12 +1,14 @@
 """Whether a customer will order again soon, and for how much.
 
 Both models learn by stepping back one horizon: they describe each customer as they were then and
-see what that customer did up to the cutoff. Orders from the cutoff on only ever appear in the
+see what that customer did up to the cutoff. A history too short for that is cut in half instead,
+and the predictions are scaled up to the horizon. Orders from the cutoff on only ever appear in the
 result, as the outcome against which the predictions can be judged.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from salestrata.functions.money import from_cents, sum_or_zero
 from salestrata.functions.orders import revenue_cents
 from salestrata.operators.frames import cached
-from salestrata.sources.folders import materialize
+from salestrata.sources.folders import materialize, materialized
 
 HORIZON_DAYS = 30
 # Older dates count as this old, which keeps a till with a wrong clock from ageing a customer.
@@ -27,16 +29,21 @@ _DECAY_DAYS = 45
 _PRIOR_DAYS, _PRIOR_VISITS, _PRIOR_ORDERS = 15, 0.5, 3
 
 
-def _profiles(orders: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
-    """Every buyer's past and next ``horizon`` days, one horizon before the cutoff and at it."""
-    viewpoints = [cutoff - timedelta(days=horizon), cutoff]
-    days_ago, cents = F.datediff("viewpoint", "order_date"), F.col("cents")
-    upcoming = days_ago.between(1 - horizon, 0)
+@dataclass(frozen=True)
+class _Study:
+    """Customers as they were at the training date and at the cutoff, each with what followed.
+
+    The horizon is ``stretch`` times as long as what followed the training date.
+    """
+
+    training: DataFrame
+    scoring: DataFrame
+    stretch: float
 
-    def past(value: Column) -> Column:
-        return F.when(days_ago > 0, value)
 
-    profiles = materialize(
+def _study(orders: DataFrame, cutoff: date, horizon: int) -> _Study:
+    cents = F.col("cents")
+    visits = (
         orders.dropna(subset=["customer_id", "order_date"])
         .withColumn("cents", revenue_cents())
         .groupBy("customer_id", "order_date")
@@ -46,7 +53,28 @@ def _profiles(orders: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame,
             F.count_if(cents > 0).alias("paid_orders"),
             F.sum(F.when(cents > 0, F.log(cents))).alias("log_cents"),
         )
-        .withColumn("viewpoint", F.explode(F.lit(viewpoints)))
+    )
+    with materialized(visits) as visits:
+        # The median ignores the few orders that a wrong clock puts years in the past.
+        age = F.datediff(F.lit(cutoff), "order_date")
+        step = min(horizon, int(visits.where(age > 0).agg(F.median(age)).first()[0] or horizon))
+        training_date = cutoff - timedelta(days=step)
+        profiles = materialize(_profiles(visits, {training_date: step, cutoff: horizon}))
+    views = (profiles.where(F.col("viewpoint") == day) for day in (training_date, cutoff))
+    return _Study(*views, stretch=horizon / step)
+
+
+def _profiles(visits: DataFrame, outlooks: dict[date, int]) -> DataFrame:
+    """Every buyer's past and next so many days, as seen from each of some dates."""
+    days_ago, cents = F.datediff("viewpoint", "order_date"), F.col("cents")
+    upcoming = days_ago.between(1 - F.col("outlook"), 0)
+    views = F.create_map(*(F.lit(value) for view in outlooks.items() for value in view))
+
+    def past(value: Column) -> Column:
+        return F.when(days_ago > 0, value)
+
+    return (
+        visits.select("*", F.explode(views).alias("viewpoint", "outlook"))
         .groupBy("customer_id", "viewpoint")
         .agg(
             F.count(past(days_ago)).alias("visits"),
@@ -62,8 +90,6 @@ def _profiles(orders: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame,
         )
         .where(F.col("visits") > 0)
     )
-    training, scoring = (profiles.where(F.col("viewpoint") == day) for day in viewpoints)
-    return training, scoring
 
 
 def _activity_features() -> list[Column]:
@@ -98,9 +124,11 @@ def _fit(training: DataFrame, features: list[Column], label: Column, family: str
 
 def repeat_purchase(orders: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """For every buyer before the cutoff, the probability of an order within the horizon."""
-    training, scoring = _profiles(orders, cutoff, horizon)
-    chance = _fit(training, _activity_features(), F.col("bought_again"), "binomial")
-    return scoring.select(
+    study = _study(orders, cutoff, horizon)
+    chance = _fit(study.training, _activity_features(), F.col("bought_again"), "binomial")
+    # Where rates of buying vary exponentially between customers, odds grow in step with time.
+    chance = chance * study.stretch / (chance * study.stretch + (1 - chance))
+    return study.scoring.select(
         "customer_id", "past_orders", "last_order_date", "bought_again", chance.alias("probability")
     )
 
@@ -111,7 +139,8 @@ def future_value(orders: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
     It is the chance of spending anything times the typical spend of those who do. Spend is fitted
     on a log scale, so that a few mispriced orders or one giant account cannot steer the model.
     """
-    training, scoring = _profiles(orders, cutoff, horizon)
+    study = _study(orders, cutoff, horizon)
+    training = study.training
     usual, highest = training.agg(
         F.try_divide(F.sum("log_cents"), F.sum("paid_orders")), F.max("actual_revenue")
     ).first()
@@ -122,7 +151,7 @@ def future_value(orders: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
     chance = _fit(training, activity, spends, "binomial")
     spenders = training.where(spends)
     log_spend = _fit(spenders, [*activity, basket], F.log("actual_revenue"), "gaussian")
-    spend = F.least(F.exp(log_spend), F.lit(max(highest or 0.0, 0.0)))
-    return scoring.select(
+    spend = F.least(F.exp(log_spend), F.lit(max(highest or 0.0, 0.0))) * study.stretch
+    return study.scoring.select(
         "customer_id", "past_revenue", "actual_revenue", (chance * spend).alias("predicted_revenue")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.operators.skew import Skew
-from salestrata.sources.folders import materialize
+from salestrata.sources.folders import Relay
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,7 +42,7 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _flattened(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(_flatten_batches, _EDGE_SCHEMA).distinct())
+    return edges.mapInArrow(_flatten_batches, _EDGE_SCHEMA).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -79,7 +79,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The result has ``node`` and ``component``. A component's least node itself is not listed.
     """
     ends = [F.col(column).cast("long") for column in edges.columns]
-    edges = _flattened(edges.select(*ends).toDF("node", "peer").dropna())
+    store = Relay()
+    edges = store(_flattened(edges.select(*ends).toDF("node", "peer").dropna()))
     while not _only_stars(edges):
-        edges = _flattened(_small_star(_flattened(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = store(_flattened(step(edges)))
     return edges.withColumnRenamed("peer", "component")

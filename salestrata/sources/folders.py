@@ -6,12 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The only folders that the library ever removes: those that this process has made.
+_claimed: set[str] = set()
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
@@ -23,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _locate(self, name: str = ""):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -57,22 +63,70 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. An existing file is an error."""
-        files, path = self._locate(name)
+    def _draft(self, files, text: str):
         _, draft = self._locate(f"draft-{uuid.uuid4().hex}")
         stream = files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if files.exists(path) or not files.rename(draft, path):
+        return draft
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. An existing file is an error."""
+        files, path = self._locate(name)
+        if files.exists(path) or not files.rename(self._draft(files, text), path):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def replace_text(self, name: str, text: str) -> None:
+        """Create or replace a file by a rename, which is one step on HDFS and on a local disk."""
+        files, path = self._locate(name)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        if files.getUri().getScheme() == "file":
+            # Hadoop would keep a checksum in a second file, and two files cannot change at once.
+            plain = hadoop.RawLocalFileSystem()
+            plain.initialize(files.getUri(), files.getConf())
+            if not plain.rename(self._draft(plain, text), path):
+                raise OSError(f"cannot replace {self.path}/{name}")
+            return
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+        context.rename(self._draft(files, text), path, overwrite)
+
+    def move_to(self, target: Folder) -> None:
+        (files, path), (_, destination) = self._locate(), target._locate()
+        if not (files.mkdirs(destination.getParent()) and files.rename(path, destination)):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def claim(self, prefix: str) -> Folder:
+        """A subfolder with a new, unique name, which this process may fill and later discard."""
+        folder = self / f"{prefix}{uuid.uuid4().hex}"
+        _claimed.add(folder.path)
+        return folder
+
+    def discard(self) -> bool:
+        """Remove the folder if this process claimed it, and tell whether it did."""
+        if self.path not in _claimed:
+            return False
+        files, path = self._locate()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+        _claimed.remove(self.path)
+        return True
+
+    @contextmanager
+    def discarded_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception:
+            self.discard()
+            raise
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:
         """A new folder that all executors can reach, removed when the application ends."""
-        folder = cls(spark, _shared_root(spark)) / f"salestrata-{uuid.uuid4().hex}"
+        folder = cls(spark, _shared_root(spark)).claim("salestrata-")
         files, path = folder._locate()
         files.mkdirs(path)
         files.deleteOnExit(path)
@@ -86,7 +140,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _written(rows: DataFrame, scratch: Folder) -> DataFrame:
@@ -111,6 +165,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written(rows, scratch)
     finally:
-        files, path = scratch._locate()
-        files.delete(path, True)
-        files.cancelDeleteOnExit(path)
+        scratch.discard()
+
+
+class Relay:
+    """``materialize`` for the passes of an iteration: storing one pass removes the one before."""
+
+    def __init__(self) -> None:
+        self._held: Folder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        earlier, self._held = self._held, Folder.scratch(rows.sparkSession)
+        stored = _written(rows, self._held)
+        if earlier:
+            earlier.discard()
+        return stored

@@ -1,8 +1,9 @@
-"""Item-to-item product recommendations (Deshpande and Karypis, "Item-Based Top-N", 2004).
+"""Product recommendations from groups of customers with a shared taste.
 
-Each purchase votes for its product's closest companions, by the share of buyers who took both.
-Best sellers get a small vote of their own. That completes the list of anyone whose purchases
-suggest too few products, so a list is short only when the customer owns nearly everything.
+The model is a mixture of multinomials, fitted by classification EM (Celeux and Govaert, 1992):
+each taste has a distribution over all products, and each customer joins the taste under which
+their purchases are likeliest. Every purchase counts and no two products are ever paired. A taste
+ranks the whole catalogue, so a customer's list is exactly its best products that they lack.
 """
 
 from __future__ import annotations
@@ -12,69 +13,130 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.analytics.sales import buyer_counts, companion_products, purchases
-from salestrata.operators.frames import shuffle_width
-from salestrata.operators.ranks import rank_by_count
+from salestrata.analytics.sales import purchases
 from salestrata.operators.skew import Skew
 from salestrata.operators.versions import top_per_group
-from salestrata.sources.folders import materialize
-
-# Votes are whole numbers of this unit, so that their sum does not depend on their order.
-_VOTE_UNIT = 1e-12
-_BEST_SELLER_VOTE = 1e-3
-# Whoever looks up a popularity rank also looks up all better ones, which bounds its share.
+from salestrata.sources.folders import Relay, materialize
+
+TASTES = 64
+PASSES = 6
+
+# Evidence is counted in whole thousandths of a purchase, so that sums do not depend on their order.
+_PURCHASE = 1000
+# A larger basket, such as the guest checkout's, spreads the evidence of this many purchases.
+_FULL_BASKET = 30
+# Every taste starts from this many purchases in the proportions of the whole shop.
+_PRIOR = 1000 * _PURCHASE
+# Whoever looks up a rank also looks up all better ones, which bounds its share.
 _RANK_SHARES = {rank: 1 / max(rank, 10) for rank in range(1, 201)}
 
 
-def _vote(product: Column | str, weight: Column) -> Column:
-    return F.struct(product, weight / _VOTE_UNIT).cast("struct<product_id long, votes long>")
+def _per_taste(value, tastes: int) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(tastes - 1)), value)
 
 
-def train(bought: DataFrame, neighbours: int = 10) -> DataFrame:
-    """The model of stored ``purchases``: each product's popularity ``rank`` and its ``ballot``."""
-    ballots = (
-        companion_products(bought, neighbours)
+def _evidence(baskets: DataFrame, tastes: int) -> DataFrame:
+    """For each product the ``evidence`` that each taste has for it, and that of the whole shop."""
+    found = F.map_from_entries(F.collect_list(F.struct("taste", "weight")))
+    return (
+        baskets.select("taste", "weight", F.explode("products").alias("product_id"))
+        .groupBy("product_id", "taste")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("product_id")
-        .agg(F.collect_list(_vote("other_product_id", F.col("confidence"))).alias("ballot"))
+        .agg(found.alias("found"), F.sum("weight").alias("overall"))
+        .withColumn("evidence", _per_taste(lambda n: F.zeroifnull(F.col("found")[n]), tastes))
+        .drop("found")
+    )
+
+
+def _totals(evidence: DataFrame, tastes: int) -> list[int]:
+    sums = evidence.select(F.posexplode("evidence")).groupBy("pos").sum("col").collect()
+    return [dict(sums).get(taste, 0) for taste in range(tastes)]
+
+
+def _chance(
+    taste: Column, totals: list[int], own: Column | int = 0, basket: Column | int = 0
+) -> Column:
+    """A product's probability under a taste, without ``own`` evidence for a basket of products."""
+    prior = F.col("overall") * (_PRIOR / max(sum(totals), 1))
+    total = F.lit(totals).cast("array<long>")[taste]
+    return (F.col("evidence")[taste] - own + prior) / (total - own * basket + _PRIOR)
+
+
+def _reassigned(baskets: DataFrame, evidence: DataFrame, skew: Skew, tastes: int) -> DataFrame:
+    """Move each basket to its likeliest taste, which it may not vouch for itself."""
+    totals = _totals(evidence, tastes)
+
+    def log_chance(taste: Column) -> Column:
+        own = F.when(taste == F.col("taste"), F.col("weight")).otherwise(0)
+        return (F.log(_chance(taste, totals, own, F.col("size"))) * 1e6).cast("long")
+
+    bought = baskets.withColumn("product_id", F.explode("products")).drop("products")
+    sums = F.array(*(F.sum(F.col("fits")[taste]) for taste in range(tastes)))
+    return (
+        skew.join(bought, evidence, "product_id", "inner")
+        .withColumn("fits", _per_taste(log_chance, tastes))
+        .groupBy("customer_id")
+        .agg(sums.alias("fits"))
+        .withColumn("taste", (F.array_position("fits", F.array_max("fits")) - 1).cast("int"))
+        .join(baskets.drop("taste"), "customer_id")
+        .drop("fits")
     )
-    ranks = rank_by_count(buyer_counts(bought), "product_id", "buyers", "rank")
-    return ranks.join(ballots, "product_id", "left").select("product_id", "rank", "ballot")
 
 
-def recommend(bought: DataFrame, model: DataFrame, count: int = 10) -> DataFrame:
-    """For every buyer the ``count`` products with the most votes that they do not own.
+def train(
+    bought: DataFrame, tastes: int = TASTES, passes: int = PASSES
+) -> tuple[DataFrame, DataFrame]:
+    """Each buyer's ``taste`` and ``products``, and each taste's ``score`` for every product."""
+    skew = Skew.measure(bought, ["product_id"], spread_by="customer_id")
+    weight = F.ceil(_PURCHASE * F.least(F.lit(1), _FULL_BASKET / F.count("*")))
+    next_baskets, next_evidence = Relay(), Relay()
+    baskets = next_baskets(
+        bought.groupBy("customer_id").agg(
+            F.collect_list("product_id").alias("products"),
+            F.count("*").alias("size"),
+            weight.alias("weight"),
+            F.pmod(F.hash("customer_id"), F.lit(tastes)).alias("taste"),
+        )
+    )
+    evidence = next_evidence(_evidence(baskets, tastes))
+    for _ in range(passes):
+        baskets = next_baskets(_reassigned(baskets, evidence, skew, tastes))
+        evidence = next_evidence(_evidence(baskets, tastes))
+    score = _chance(F.col("taste"), _totals(evidence, tastes)).alias("score")
+    each_taste = evidence.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
+    return baskets, each_taste.select("taste", "product_id", score)
 
-    Purchases are shuffled by customer before they multiply into votes. While the stored model is
-    small enough for Spark to broadcast, that is the only shuffle.
+
+def recommend(baskets: DataFrame, scores: DataFrame, count: int = 10) -> DataFrame:
+    """For every buyer the ``count`` best products of their taste that they do not own.
+
+    These lie among the first ``count`` plus as many as they own, so only those are looked up.
     """
-    by_product = Skew.measure(bought, ["product_id"], spread_by="customer_id")
-    by_rank = Skew({"rank": _RANK_SHARES}, spread_by="customer_id")
-    bought = bought.repartition(shuffle_width(bought), "customer_id")
-
-    ballots = by_product.join(bought, model, "product_id")
-    enough = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
-    ranks = bought.groupBy("customer_id").count().select("customer_id", enough)
-    best_sellers = by_rank.join(ranks, model, "rank", "inner")
-    small_vote = F.array(_vote("product_id", _BEST_SELLER_VOTE / F.col("rank")))
+    longest = (baskets.agg(F.max("size")).first()[0] or 0) + count
+    best_first = [F.desc("score"), F.asc("product_id")]
+    ranked = top_per_group(scores, ["taste"], best_first, longest, "rank")
+    offer = F.struct("product_id", "score")
+    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", offer)))
+    offers = materialize(ranked.groupBy("rank").agg(by_taste.alias("offers")))
+    ranks = F.explode(F.sequence(F.lit(1), (F.col("size") + count).cast("int"))).alias("rank")
+    owned = baskets.select("customer_id", F.explode("products").alias("product_id"))
     candidates = (
-        ballots.select("customer_id", F.inline("ballot"))
-        .union(best_sellers.select("customer_id", F.inline(small_vote)))
-        .union(bought.select("customer_id", "product_id", F.lit(None)))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("votes").alias("votes"), F.bool_or(F.col("votes").isNull()).alias("owned"))
-        .where(~F.col("owned"))
-    )
-    best_first = [F.desc("votes"), F.asc("product_id")]
-    return top_per_group(candidates, ["customer_id"], best_first, count, "rec_rank").select(
-        "customer_id", "rec_rank", "product_id", (F.col("votes") * _VOTE_UNIT).alias("score")
+        Skew({"rank": _RANK_SHARES}, spread_by="customer_id")
+        .join(baskets.select("customer_id", "taste", ranks), offers, "rank", "inner")
+        .select("customer_id", "rank", F.col("offers")[F.col("taste")].alias("offer"))
+        .select("customer_id", "rank", "offer.*")
+        .join(owned, ["customer_id", "product_id"], "left_anti")
     )
+    lists = top_per_group(candidates, ["customer_id"], [F.asc("rank")], count, "rec_rank")
+    return lists.select("customer_id", "rec_rank", "product_id", "score")
 
 
 def product_recommendations(
-    orders: DataFrame, products: DataFrame, skew: Skew, cutoff: date
+    orders: DataFrame, products: DataFrame, skew: Skew, cutoff: date, tastes: int = TASTES
 ) -> DataFrame:
     """Train on the orders of known products before a date, and recommend to their buyers."""
     past = orders.where(F.col("order_date") < cutoff)
     known = products.select("product_id").distinct()
     bought = materialize(purchases(skew.join(past, known, "product_id", "left_semi")))
-    return recommend(bought, materialize(train(bought)))
+    return recommend(*train(bought, tastes))

@@ -1,18 +1,19 @@
-"""The command line. It exits with 1 when a quality gate or a test fails."""
+"""The command line. It exits with 1 when a gate or test fails, and with 2 when retries run out."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 
 from salestrata.datasets import CUSTOMERS, DATASETS, MAX_NULL_PCT, ORDERS
 from salestrata.functions.clock import instant, utc_now
-from salestrata.plans import bronze, gold, incremental, marts, repairs, screening, silver
-from salestrata.plans.nightly import NightlyRun
+from salestrata.plans import bronze, gold, incremental, marts, privacy, repairs, screening, silver
+from salestrata.plans.nightly import NightlyRun, RetriesExhausted
 from salestrata.quality.gate import GateFailure, enforce, verdict_history
 from salestrata.queries.catalogue import ready_made_jobs
 from salestrata.session import build_session
@@ -20,7 +21,7 @@ from salestrata.sources.deliveries import stream_csv
 from salestrata.sources.folders import Folder
 from salestrata.sources.histories import stored_history
 from salestrata.sources.samples import SampleShop
-from salestrata.sources.warehouse import BY_ORDER_DAY, BY_ORDER_MONTH, Warehouse
+from salestrata.sources.warehouse import Warehouse
 from salestrata.streaming.jobs import bronze_ingest
 
 log = logging.getLogger(__name__)
@@ -28,14 +29,13 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
-_PARTITIONS = {"month": BY_ORDER_MONTH, "day": BY_ORDER_DAY}
 _OPTIONS = {
     "--landing": dict(required=True, help="folder with the delivered files"),
     "--warehouse": dict(required=True, help="root folder of the tables"),
     "--database": dict(help="catalog database in which to name Gold tables and marts"),
-    "--partition-orders-by": dict(choices=_PARTITIONS, help="default: day on a wide cluster"),
     "--loaded-at": dict(type=datetime.fromisoformat, help="default: each file's arrival"),
     "--infer-schema": dict(action="store_true", help="go by header names and infer types"),
+    "--drop-added-columns": dict(action="store_true", help="load the declared fields only"),
     "--max-null-pct": dict(type=float, default=MAX_NULL_PCT, help="limit of the orders gate"),
     "--run-id": dict(help="resumes the run of that id; default: today's date"),
     "--until": dict(default="marts", help="the last step to run, such as gold"),
@@ -50,15 +50,17 @@ _OPTIONS = {
     "--customers": dict(type=int, default=SampleShop.customers),
     "--products": dict(type=int, default=SampleShop.products),
     "--seed": dict(type=int, default=SampleShop.seed),
-    "--version": dict(type=int, help="default: the newest"),
+    "--inactive-since": dict(type=date.fromisoformat, required=True),
+    "--now": dict(type=datetime.fromisoformat, help="the job's clock; default: the present"),
+    "--then": dict(type=datetime.fromisoformat, help="the past moment that a job looks back to"),
+    "--report-date": dict(type=date.fromisoformat, help="default: yesterday"),
     "--data": dict(required=True, help="an extract, a warehouse or a landing folder"),
     "--output": dict(help="new folder for the whole result as Parquet; default: print a preview"),
     "table": dict(help="layer and name, such as marts.fct_daily_sales"),
-    "version": dict(type=int),
     "job": dict(choices=ready_made_jobs(), metavar="job", help="one of the names from 'jobs'"),
 }
-_WAREHOUSE = ("--warehouse", "--database", "--partition-orders-by")
-_DELIVERIES = ("--landing", "--loaded-at", "--infer-schema")
+_WAREHOUSE = ("--warehouse", "--database")
+_DELIVERIES = ("--landing", "--loaded-at", "--infer-schema", "--drop-added-columns")
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], Sequence[str]]] = {}
 
 
@@ -71,8 +73,7 @@ def _command(name: str, *options: str):
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    partitions = _PARTITIONS.get(args.partition_orders_by)
-    return Warehouse(build_session(), args.warehouse, args.database, partitions)
+    return Warehouse(build_session(), args.warehouse, args.database)
 
 
 def _landing(args: Arguments) -> Folder:
@@ -83,6 +84,10 @@ def _load_time(args: Arguments) -> Column | None:
     return instant(args.loaded_at) if args.loaded_at else None
 
 
+def _reading(args: Arguments) -> dict[str, bool]:
+    return {"infer_schema": args.infer_schema, "keep_added": not args.drop_added_columns}
+
+
 def _present(rows: DataFrame, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -110,9 +115,9 @@ def _run(args: Arguments) -> None:
         run_id=args.run_id or utc_now().date().isoformat(),
         loaded_at=_load_time(args),
         max_null_pct=args.max_null_pct,
-        infer_schema=args.infer_schema,
         only_new_loads=args.only_new_loads,
         retry_delay_seconds=args.retry_delay,
+        **_reading(args),
     )
     log.info("run %s completed: %s", job.run_id, ", ".join(job.run(args.until)) or "nothing new")
 
@@ -120,7 +125,7 @@ def _run(args: Arguments) -> None:
 @_command("bronze", *_WAREHOUSE, *_DELIVERIES)
 def _bronze(args: Arguments) -> None:
     """Append the delivered CSV files to Bronze."""
-    bronze.run(_warehouse(args), _landing(args), _load_time(args), infer_schema=args.infer_schema)
+    bronze.run(_warehouse(args), _landing(args), _load_time(args), **_reading(args))
 
 
 @_command("bronze-json", *_WAREHOUSE, "--landing", "--loaded-at", "--dataset")
@@ -189,16 +194,27 @@ def _compact(args: Arguments) -> None:
     repairs.compact_history(warehouse, dataset, warehouse.bronze(dataset.name).read())
 
 
-@_command("show", "table", *_WAREHOUSE, "--version", "--output")
-def _show(args: Arguments) -> None:
-    """Read a table, as it is or as it was."""
-    _present(_warehouse(args).table(args.table).read(args.version), args)
+@_command("rollback", *_WAREHOUSE, "--max-null-pct")
+def _rollback(args: Arguments) -> None:
+    """Rebuild Silver orders without the loads that have too many nulls, now and in future."""
+    warehouse = _warehouse(args)
+    repairs.roll_back_bad_loads(warehouse, stored_history(warehouse, ORDERS), args.max_null_pct)
 
 
-@_command("restore", "table", "version", *_WAREHOUSE)
-def _restore(args: Arguments) -> None:
-    """Make an earlier version of a table its content again."""
-    _warehouse(args).table(args.table).restore(args.version)
+@_command("erase", *_WAREHOUSE, "--inactive-since")
+def _erase(args: Arguments) -> None:
+    """Erase inactive customers' names and emails, and print the old folders left to delete."""
+    warehouse = _warehouse(args)
+    customers, orders = (warehouse.silver(dataset.name).read() for dataset in (CUSTOMERS, ORDERS))
+    inactive = privacy.inactive_customers(customers, orders, args.inactive_since)
+    for path in privacy.erase_customers(warehouse, inactive):
+        print(path)
+
+
+@_command("show", "table", *_WAREHOUSE, "--output")
+def _show(args: Arguments) -> None:
+    """Read a table."""
+    _present(_warehouse(args).table(args.table).read(), args)
 
 
 @_command("verdicts", *_WAREHOUSE, "--output")
@@ -214,10 +230,16 @@ def _jobs(_: Arguments) -> None:
         print(f"{name:30} {job.__doc__.splitlines()[0]}")
 
 
-@_command("query", "job", "--data", "--output")
+@_command("query", "job", "--data", "--output", "--now", "--then", "--report-date")
 def _query(args: Arguments) -> None:
     """Run a ready-made job. It changes nothing in the folder that it reads."""
-    _present(ready_made_jobs()[args.job](build_session(), args.data), args)
+    job, now = ready_made_jobs()[args.job], args.now or utc_now()
+    report_date = args.report_date or now.date() - timedelta(days=1)
+    dates = {"now": now, "then": args.then, "report_date": report_date}
+    wanted = {name: dates[name] for name in inspect.signature(job).parameters if name in dates}
+    if None in wanted.values():
+        raise SystemExit(f"{args.job} needs --then")
+    _present(job(build_session(), args.data, **wanted), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -237,4 +259,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except GateFailure as failure:
         log.error("stopped: %s", failure)
         return 1
+    except RetriesExhausted as failure:
+        log.error("gave up: %s", failure)
+        return 2
     return 0

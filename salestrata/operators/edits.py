@@ -1,71 +1,82 @@
 """MERGE, UPDATE and DELETE for stored tables.
 
 Each edit first finds the partitions that it touches with a narrow scan, then rewrites only those.
-The old content stays the table's content until the new one is complete.
+A merge shuffles the batch and the stored rows that may share its keys; all others are copied as
+they lie. The old rows stay the table's rows until the new ones are complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.frames import union_all
+from salestrata.operators.membership import possibly_among
 from salestrata.operators.versions import newest_rows
 from salestrata.sources.folders import materialized
 from salestrata.sources.schemas import require_same_schema
-from salestrata.sources.tables import Snapshot, Table, clustered
+from salestrata.sources.tables import Contents, Table, clustered
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A table's states around a merge. There is no ``before`` if the merge creates the table.
+    """A table before and after a merge. There is no ``before`` if the merge creates the table.
 
-    ``touched`` holds the merged rows and the stored rows of their keys, which is all that a
-    derived table needs to tell which of its own rows are out of date.
+    The merge took out the rows in ``removed`` and put in those in ``added``, all of them within
+    ``partitions`` (None for all). ``near_batch`` is true for every row with a key of the batch,
+    and for few others.
     """
 
-    before: Snapshot | None
-    after: Snapshot
-    touched: DataFrame
+    before: Contents | None
+    after: Contents
+    removed: DataFrame
+    added: DataFrame
     partitions: set[str] | None
+    near_batch: Column
+
+    @classmethod
+    def of_nothing(cls, table: Table) -> Merge:
+        stored = table.contents()
+        no_rows = stored.read(partitions=())
+        return cls(stored, stored, no_rows, no_rows, set(), F.lit(False))
 
     def rewritten(self) -> DataFrame:
-        """The new content of the touched partitions."""
+        """The new rows of the touched partitions."""
         return self.after.read(self.partitions)
 
 
-def _merged(before: Snapshot, batch: DataFrame, key: str, batch_always_wins: bool) -> Merge:
-    keys = batch.select(key)
-    partitions = before.partitions_of(batch.unionByName(before.read().join(keys, key, "left_semi")))
+def _merged(before: Contents, batch: DataFrame, key: str, batch_always_wins: bool) -> Merge:
+    keys, near_batch = batch.select(key), possibly_among(batch, key)
+
+    def matched(stored: DataFrame, how: str = "left_semi") -> DataFrame:
+        return stored.where(near_batch).join(keys, key, how)
 
-    # A small batch is broadcast and the stored rows pass through unshuffled. For a large one, both
-    # joins read the same filtered rows and so share one shuffle.
+    partitions = before.partitions_of(batch.unionByName(matched(before.read())))
     stored = before.read(partitions)
-    keyed, unkeyed = stored.where(F.col(key).isNotNull()), stored.where(F.col(key).isNull())
-    touched = batch.unionByName(keyed.join(keys, key, "left_semi"))
-    winners = batch if batch_always_wins else newest_rows(touched, [key])
-    untouched = keyed.join(keys, key, "left_anti")
-    merged = union_all([clustered(winners, before.partition_by), untouched, unkeyed])
-    return Merge(before, before.rewrite(partitions, merged), touched, partitions)
+    removed = matched(stored)
+    added = batch if batch_always_wins else newest_rows(batch.unionByName(removed), [key])
+    moved = clustered(added.unionByName(matched(stored, "left_anti")), before.partition_by)
+    after = before.rewrite(partitions, moved.unionByName(stored.where(~near_batch)))
+    return Merge(before, after, removed, added, partitions, near_batch)
 
 
 @contextmanager
 def staged_merge(
-    table: Table, batch: DataFrame, key: str, batch_always_wins: bool = False
+    table: Table, batch: DataFrame, key: str, batch_always_wins: bool = False, widen: bool = False
 ) -> Iterator[Merge]:
     """Write a merge without publishing it, so that its outcome can be checked first.
 
-    The batch is read once: its newest row per key is kept in scratch space during the block.
+    The batch is read once: its newest row per key is kept in scratch space during the block. It
+    must have the table's columns or, with ``widen``, agree on the shared ones.
     """
     if not table.exists():
         first = table.stage(newest_rows(batch, [key]))
-        yield Merge(None, first, first.read(), None)
+        yield Merge(None, first, first.read(partitions=()), first.read(), None, F.lit(True))
         return
-    before = table.snapshot()
+    before, batch = table.contents().widened_for(batch) if widen else (table.contents(), batch)
     require_same_schema(batch.schema, before.schema)
     with materialized(newest_rows(batch.select(*before.schema.names), [key])) as latest:
         yield _merged(before, latest, key, batch_always_wins)
@@ -83,9 +94,30 @@ def merge_newest(table: Table, batch: DataFrame, key: str) -> None:
         table.publish(merge.after)
 
 
+def mirroring_actions(
+    target: DataFrame, source: DataFrame, key: str, compared: Sequence[str]
+) -> DataFrame:
+    """For each key of two tables of unique keys, the ``action`` that makes target match source.
+
+    An insert or update comes with the source's row, a keep or delete with the target's.
+    """
+    old, new = F.col("old"), F.col("new")
+    differs = F.struct(*(old[c] for c in compared)) != F.struct(*(new[c] for c in compared))
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(differs, "update")
+    shown = F.when(F.col("action").isin("insert", "update"), new).otherwise(old)
+    row = F.struct(*target.columns)
+    return (
+        target.select(key, row.alias("old"))
+        .join(source.select(key, row.alias("new")), key, "full")
+        .withColumn("action", action.otherwise("keep"))
+        .select("action", shown.alias("row"))
+        .select("action", "row.*")
+    )
+
+
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
     """Assign columns where the condition is true. Every expression sees the old values."""
-    before = table.snapshot()
+    before = table.contents()
     changes = {c: F.when(condition, new).otherwise(F.col(c)) for c, new in assignments.items()}
     if partitions := before.partitions_of(before.read().where(condition)):
         table.publish(before.rewrite(partitions, before.read(partitions).withColumns(changes)))
@@ -93,7 +125,7 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
 
 def delete_where(table: Table, condition: Column) -> None:
     """Remove the rows where the condition is true; where it is null they stay."""
-    before = table.snapshot()
+    before = table.contents()
     if partitions := before.partitions_of(before.read().where(condition)):
         kept = before.read(partitions).where(~condition.eqNullSafe(True))
         table.publish(before.rewrite(partitions, kept))

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
-_DEFAULT_SHUFFLE_WIDTH = 200
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = Lock()
-_FEW_ROWS_PER_CORE = 200_000
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -22,15 +21,10 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(_SHUFFLE_WIDTH))
 
 
-def is_wide(spark: SparkSession) -> bool:
-    """Whether the session is set up for large data, with more shuffle tasks than the default."""
-    return int(spark.conf.get(_SHUFFLE_WIDTH)) > _DEFAULT_SHUFFLE_WIDTH
-
-
-def on_every_core(stored: DataFrame) -> DataFrame:
-    """Deal out a small table, which is read in few pieces, ahead of costly per-row work."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.count() < cores * _FEW_ROWS_PER_CORE else stored
+def broadcast_if_few(rows: DataFrame, at_most: float | None = None) -> DataFrame:
+    """Broadcast narrow rows if a known bound on their number, or else a count, allows it."""
+    count = rows.count() if at_most is None else at_most
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salestrata.datasets import INGESTED_AT
 from salestrata.functions.clock import instant
+from salestrata.operators.frames import union_all
 from salestrata.operators.skew import hot_values
 from salestrata.sources.folders import materialize
 
@@ -53,39 +54,65 @@ def one_per_load(history: DataFrame, key: str) -> DataFrame:
     return newest_rows(history, [key, INGESTED_AT])
 
 
-def _neighbours(attributes: Sequence[str], *group: str) -> dict[str, Column]:
-    in_order = Window.partitionBy(*group).orderBy(INGESTED_AT)
-    return {
-        "version_no": F.row_number().over(in_order),
-        "previous": F.lag(F.struct(*attributes, INGESTED_AT)).over(in_order),
-        "valid_to": F.lead(INGESTED_AT).over(in_order),
-    }
-
-
-def _in_sequence(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Add each row's number, the values of the row before it and the load time of the next.
+def _sequenced(
+    rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``number``, the ``previous`` row's values and where the ``following`` begins.
 
     Rows that have a span are put in order within it. What crosses from one span to the next
     comes from a summary with one row per span, so no task sees all rows of a key.
     """
+    group = [key, _SPAN] if _SPAN in rows.columns else [key]
+    in_order, values = Window.partitionBy(*group).orderBy(*order), F.struct(*order, *carried)
+    within = rows.select(
+        "*",
+        F.row_number().over(in_order).cast("long").alias("number"),
+        F.lag(values).over(in_order).alias("previous"),
+        F.lead(order[0]).over(in_order).alias("following"),
+    )
     if _SPAN not in rows.columns:
-        return rows.withColumns(_neighbours(attributes, key))
+        return within
     spans = Window.partitionBy(key).orderBy(_SPAN)
-    last_values = F.max_by(F.struct(*attributes, INGESTED_AT), INGESTED_AT)
-    borders = rows.groupBy(key, _SPAN).agg(
+    borders = rows.groupBy(*group).agg(
         (F.sum(F.count("*")).over(spans) - F.count("*")).alias("_rows_before"),
-        F.lag(last_values).over(spans).alias("_values_before"),
-        F.lead(F.min(INGESTED_AT)).over(spans).alias("_load_after"),
+        F.lag(F.max(values)).over(spans).alias("_values_before"),
+        F.lead(F.min(order[0])).over(spans).alias("_start_after"),
     )
-    within = rows.withColumns(_neighbours(attributes, key, _SPAN))
-    return within.join(borders, [key, _SPAN]).select(
+    return within.join(borders, group).select(
         *rows.columns,
-        (F.col("version_no") + F.col("_rows_before")).cast("int").alias("version_no"),
+        (F.col("number") + F.col("_rows_before")).alias("number"),
         F.coalesce("previous", "_values_before").alias("previous"),
-        F.coalesce("valid_to", "_load_after").alias("valid_to"),
+        F.coalesce("following", "_start_after").alias("following"),
     )
 
 
+def _in_spans(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    # Range borders differ from one evaluation to the next, so the spans are written down.
+    ranged = rows.repartitionByRange(key, *order)
+    return materialize(ranged.withColumn(_SPAN, F.spark_partition_id()))
+
+
+def numbered_per_key(stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``number`` among its key's rows, and the ``previous`` row's order columns.
+
+    Both are null where the key or an order column is. A hot key is numbered by many tasks.
+    """
+    lacking = reduce(or_, (F.col(column).isNull() for column in (key, *order)))
+    complete = stored.where(~lacking)
+    hot = list(hot_values(complete, [key])[key])
+    parts = [complete.where(~F.col(key).isin(hot))]
+    if hot:
+        parts.append(_in_spans(complete.where(F.col(key).isin(hot)), key, order))
+    numbered = (_sequenced(part, key, order).drop(_SPAN, "following") for part in parts)
+    return union_all([*numbered, stored.where(lacking)])
+
+
+def _in_sequence(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    sequenced = _sequenced(rows, key, [INGESTED_AT], attributes)
+    renamed = {"version_no": F.col("number").cast("int"), "valid_to": F.col("following")}
+    return sequenced.withColumns(renamed).drop("number", "following")
+
+
 def _along_loads(history: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that uses ``_in_sequence`` to the winning row of each key and load.
 
@@ -98,9 +125,7 @@ def _along_loads(history: DataFrame, key: str, step: Callable[[DataFrame], DataF
     ordinary = step(one_per_load(keyed.where(~is_hot).repartition(key), key))
     if not hot:
         return ordinary
-    ranged = one_per_load(keyed.where(is_hot), key).repartitionByRange(key, INGESTED_AT)
-    # Range borders differ from one evaluation to the next, so the spans are written down.
-    spans = materialize(ranged.withColumn(_SPAN, F.spark_partition_id()))
+    spans = _in_spans(one_per_load(keyed.where(is_hot), key), key, [INGESTED_AT])
     return ordinary.unionByName(step(spans).drop(_SPAN))
 
 

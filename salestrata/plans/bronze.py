@@ -22,12 +22,12 @@ from salestrata.sources.warehouse import Warehouse
 
 
 def append_records(table: Table, records: DataFrame, receipt: Receipt | None = None) -> None:
-    """Append records, reading their text as typed values only where the table is typed."""
+    """Append records, widening the table by any new columns. Text is typed where the table is."""
     if table.exists():
         text = {column for column, kind in records.dtypes if kind == "string"}
-        stored = (field for field in table.snapshot().schema if field.name in text)
+        stored = (field for field in table.contents().schema if field.name in text)
         records = conform(records, {field.name: field.dataType.simpleString() for field in stored})
-    table.append(records, receipt)
+    table.append(records, receipt, widen=True)
 
 
 def ingest_csv(
@@ -37,18 +37,20 @@ def ingest_csv(
     loaded_at: Column | None = None,
     receipt: Receipt | None = None,
     infer_schema: bool = False,
+    keep_added: bool = True,
 ) -> Table:
     """Append all of the dataset's CSV files in a landing folder, unless they have no record.
 
     Fields go by position and stay text or, with ``infer_schema``, go by header and get inferred
-    types. Every call appends again, except one that repeats the ``receipt`` of the call before.
+    types. Columns that only some files add are kept unless ``keep_added`` is off. Every call
+    appends again, except one that repeats the ``receipt`` of the call before.
     """
     table, files = warehouse.bronze(dataset.name), deliveries.csv_feed(landing, dataset)
     if infer_schema:
         records = deliveries.read_csv_inferred(files, loaded_at)
         enforce(inspect(records, table, [has_columns(dataset.columns)]))
     else:
-        records = deliveries.read_csv(files, dataset, loaded_at)
+        records = deliveries.read_csv(files, dataset, loaded_at, keep_added)
     require_rows(records, table)
     append_records(table, records, receipt)
     return table
@@ -92,8 +94,8 @@ def run(
     landing: Folder,
     loaded_at: Column | None = None,
     datasets: Sequence[Dataset] = DATASETS,
-    infer_schema: bool = False,
+    **reading: bool,
 ) -> None:
     """Load each dataset in turn. The first empty one stops the stage; earlier appends stay."""
     for dataset in datasets:
-        ingest_csv(warehouse, dataset, landing, loaded_at, infer_schema=infer_schema)
+        ingest_csv(warehouse, dataset, landing, loaded_at, **reading)

@@ -63,7 +63,11 @@ def customer_totals(orders: DataFrame) -> DataFrame:
 
 def customer_ltv(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with their lifetime value. Orders of unknown customers count nowhere."""
-    return customers.join(customer_totals(orders), "customer_id", "left").select(
+    return with_totals(customers, customer_totals(orders))
+
+
+def with_totals(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    return customers.join(totals, "customer_id", "left").select(
         *customers.columns,
         from_cents(F.zeroifnull("cents")).alias("lifetime_value"),
         F.zeroifnull("total_orders").alias("total_orders"),
@@ -81,7 +85,7 @@ def build_daily_sales(
 ) -> Table:
     """Replace the daily sales table, unless it would be empty."""
     table = warehouse.gold(DAILY_SALES)
-    promote(in_date_order(daily_sales(orders)), table, [not_empty()], derived_from)
+    promote(in_date_order(daily_sales(orders)), table, [not_empty()], derived_from=derived_from)
     return table
 
 
@@ -96,6 +100,6 @@ def build_customer_ltv(
 
 def run(warehouse: Warehouse) -> None:
     """Rebuild both Gold tables from stored Silver."""
-    customers, orders = (warehouse.silver(d.name).snapshot() for d in (CUSTOMERS, ORDERS))
+    customers, orders = (warehouse.silver(d.name).contents() for d in (CUSTOMERS, ORDERS))
     build_daily_sales(warehouse, orders.read(), fingerprint(orders))
     build_customer_ltv(warehouse, customers.read(), orders.read(), fingerprint(customers, orders))

@@ -1,82 +1,168 @@
-"""Keeping Silver and Gold current without rebuilding them.
+"""Keeping Silver and Gold current at a cost that follows the batch, not the history.
 
-Affected days and customers are recomputed from Silver rather than adjusted by differences. That
-keeps distinct counts and last order dates exact when an order moves, and makes it harmless to
-apply a batch twice. A Gold table that does not match the Silver it starts from, as after a crash
-or a repair by hand, is rebuilt whole instead.
+Silver orders are stored by day, so whatever is kept per day is recomputed from just the days that
+a merge rewrote. A customer's figures are adjusted by what the merge took out and put in. A derived
+table that does not match the Silver it starts from, as after a crash or a repair by hand, is
+rebuilt whole instead. That also makes it harmless to apply a batch twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, ORDERS
+from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, ORDERS, Dataset
+from salestrata.functions.money import sum_or_zero, to_cents
+from salestrata.functions.orders import revenue_cents
 from salestrata.operators.edits import Merge, staged_merge
-from salestrata.plans import gold
-from salestrata.plans.silver import gate_checks, order_skew, silver_rows
+from salestrata.operators.frames import labelled_union, union_all
+from salestrata.operators.membership import possibly_among
+from salestrata.plans import gold, silver
+from salestrata.quality import checks
 from salestrata.quality.gate import enforce, inspect
 from salestrata.sources.folders import materialized
-from salestrata.sources.histories import bronze_feeds, combined
-from salestrata.sources.tables import Snapshot, Table, fingerprint
+from salestrata.sources.histories import bronze_contents, combined, last_loads, trusted
+from salestrata.sources.tables import Contents, Table, fingerprint
 from salestrata.sources.warehouse import Warehouse
 
+DAILY_COUNTS = "daily_order_counts"
 
-def _reflects(table: Table, *sources: Snapshot | None) -> bool:
-    """Whether the table was computed from exactly these states."""
+# Below this a stored double still tells its exact number of cents.
+_EXACT_VALUES = 1e13
+
+
+def _reflects(table: Table, *sources: Contents | None) -> bool:
+    """Whether the table was computed from exactly these rows."""
     comparable = table.exists() and None not in sources
-    return comparable and table.snapshot().derived_from == fingerprint(*sources)
+    return comparable and table.contents().derived_from == fingerprint(*sources)
 
 
-def _refresh_daily_sales(table: Table, orders: Merge) -> None:
-    """Recompute the days that merged orders arrived on or left. An emptied day disappears."""
+def _stage_days(
+    table: Table, orders: Merge, summarise: Callable[[DataFrame], DataFrame]
+) -> Contents:
+    """Stage a table with a row per order date, as of after a merge. An emptied day disappears."""
     if _reflects(table, orders.before):
-        # One row per date, so the calendar bounds what is broadcast.
-        days = F.broadcast(orders.touched.select(F.col("order_date").alias("day")).distinct())
-        affected = F.col("order_date").eqNullSafe(F.col("day"))
-        refreshed = gold.daily_sales(orders.rewritten().join(days, affected, "left_semi"))
-        rows = table.read().join(days, affected, "left_anti").unionByName(refreshed)
+        kept = table.read().where(~orders.after.lies_in(orders.partitions))
+        days = kept.unionByName(summarise(orders.rewritten()))
     else:
-        rows = gold.daily_sales(orders.after.read())
-    table.replace(gold.in_date_order(rows), derived_from=fingerprint(orders.after))
+        days = summarise(orders.after.read())
+    return table.stage(gold.in_date_order(days), derived_from=fingerprint(orders.after))
+
+
+def _changes_per_customer(customers: Merge, orders: Merge) -> DataFrame:
+    """What each affected customer gained or lost. Those who only changed themselves have zeros."""
+    sign, day = F.col("sign"), F.col("order_date")
+    signed = {1: orders.added, -1: orders.removed, 0: customers.added.select(CUSTOMERS.key)}
+    return (
+        labelled_union("sign", {n: rows.drop("sign") for n, rows in signed.items()})
+        .dropna(subset=[CUSTOMERS.key])
+        .groupBy(CUSTOMERS.key)
+        .agg(
+            sum_or_zero(sign * revenue_cents()).alias("more_cents"),
+            F.sum(sign).alias("more_orders"),
+            F.max(F.when(sign > 0, day)).alias("gained_day"),
+            F.max(F.when(sign < 0, day)).alias("lost_day"),
+        )
+    )
+
+
+def _adjusted_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """New ``gold.customer_totals``, and whether they are ``sure`` without a look at all orders.
+
+    They are not for a new customer, whose orders may have come first, nor for one who lost an
+    order of their last day and gained none as late.
+    """
+    last, lost, value = F.col("last_order_date"), F.col("lost_day"), F.col("lifetime_value")
+    date_is_sure = lost.isNull() | (lost < last) | (F.col("gained_day") >= lost)
+    figures = stored.select(CUSTOMERS.key, value, "total_orders", last)
+    return changes.join(figures, CUSTOMERS.key, "left").select(
+        CUSTOMERS.key,
+        (to_cents(value) + F.col("more_cents")).alias("cents"),
+        (F.col("total_orders") + F.col("more_orders")).alias("total_orders"),
+        F.greatest(last, "gained_day").alias("last_order_date"),
+        (date_is_sure & (F.abs(value) < _EXACT_VALUES)).eqNullSafe(True).alias("sure"),
+    )
 
 
 def _refresh_customer_ltv(table: Table, customers: Merge, orders: Merge) -> None:
-    """Recompute the customers that changed, gained an order or lost one."""
+    """Refresh the customers that changed, gained an order or lost one, and copy the others."""
+    key, origin = CUSTOMERS.key, fingerprint(customers.after, orders.after)
     everyone, all_orders = customers.after.read(), orders.after.read()
-    store = partial(table.replace, derived_from=fingerprint(customers.after, orders.after))
     if not _reflects(table, customers.before, orders.before):
-        store(gold.customer_ltv(everyone, all_orders))
+        table.replace(gold.customer_ltv(everyone, all_orders), derived_from=origin)
         return
-    key = CUSTOMERS.key
-    touched_ids = orders.touched.select(key).union(customers.touched.select(key))
-    # Once written, the ids have a known size, so Spark broadcasts them if and only if they fit.
-    with materialized(touched_ids.dropna().distinct()) as affected:
-        their_orders = order_skew(all_orders, [key]).join(all_orders, affected, key, "left_semi")
-        refreshed = gold.customer_ltv(everyone.join(affected, key, "left_semi"), their_orders)
-        store(table.read().join(affected, key, "left_anti").unionByName(refreshed))
-
-
-def _unchanged(table: Table) -> Merge:
-    state = table.snapshot()
-    return Merge(state, state, state.read(partitions=()), set())
+    with ExitStack() as scratch:
+        changes = scratch.enter_context(materialized(_changes_per_customer(customers, orders)))
+        stored, near = table.read(), possibly_among(changes, key)
+        totals = scratch.enter_context(materialized(_adjusted_totals(stored.where(near), changes)))
+        unsure = totals.where(~F.col("sure")).select(key)
+        recounted = gold.customer_totals(all_orders.where(possibly_among(unsure, key)))
+        totals = totals.where("sure").drop("sure").union(recounted.join(unsure, key, "left_semi"))
+        refreshed = gold.with_totals(everyone.where(near).join(changes, key, "left_semi"), totals)
+        others = [stored.where(near).join(changes, key, "left_anti"), stored.where(~near)]
+        table.replace(union_all([refreshed, *others]), derived_from=origin)
 
 
 def _refresh_gold(
-    warehouse: Warehouse, orders: Merge, customers: Merge | None, create: Collection[str]
+    warehouse: Warehouse, merges: Mapping[Dataset, Merge], create: Collection[str]
 ) -> None:
+    def merge_of(dataset: Dataset) -> Merge:
+        return merges.get(dataset) or Merge.of_nothing(warehouse.silver(dataset.name))
+
     days, values = warehouse.gold(gold.DAILY_SALES), warehouse.gold(gold.CUSTOMER_LTV)
-    if days.exists() or gold.DAILY_SALES in create:
-        _refresh_daily_sales(days, orders)
+    orders = merge_of(ORDERS)
+    if (days.exists() or gold.DAILY_SALES in create) and not _reflects(days, orders.after):
+        days.publish(_stage_days(days, orders, gold.daily_sales))
     if values.exists() or gold.CUSTOMER_LTV in create:
-        customers = customers or _unchanged(warehouse.silver(CUSTOMERS.name))
-        _refresh_customer_ltv(values, customers, orders)
+        customers = merge_of(CUSTOMERS)
+        if not _reflects(values, customers.after, orders.after):
+            _refresh_customer_ltv(values, customers, orders)
+
+
+def _gate(warehouse: Warehouse, dataset: Dataset, merge: Merge, max_null_pct: float) -> None:
+    """The Silver gate for a merged table, reading only what the merge touched.
+
+    Null rates come from counts that are kept per day, and only the batch's keys can have become
+    repeated.
+    """
+    table, verdicts = warehouse.silver(dataset.name), []
+    counts = warehouse.audit(DAILY_COUNTS)
+    days = _stage_days(counts, merge, silver.daily_counts) if dataset == ORDERS else None
+    if days:
+        verdicts += inspect(days.read(), table, silver.counted_gate_checks(max_null_pct))
+    touched = merge.rewritten().where(merge.near_batch)
+    enforce(verdicts + inspect(touched, table, [checks.unique(dataset.key)]))
+    if days:
+        counts.publish(days)
+
+
+def _apply(
+    warehouse: Warehouse,
+    batches: Mapping[Dataset, DataFrame],
+    create: Collection[str],
+    max_null_pct: float | None,
+    positions: Mapping[Dataset, dict[str, str]],
+) -> None:
+    with ExitStack() as scratch:
+        merges = {}
+        with ExitStack() as trials:
+            for dataset, rows in batches.items():
+                table = warehouse.silver(dataset.name)
+                batch = silver.silver_rows(trusted(warehouse, dataset, rows), dataset)
+                merge = scratch.enter_context(staged_merge(table, batch, dataset.key, widen=True))
+                trials.enter_context(table.on_trial(merge.after))
+                if max_null_pct is not None:
+                    _gate(warehouse, dataset, merge, max_null_pct)
+                merges[dataset] = merge
+        for dataset, merge in merges.items():
+            position = positions.get(dataset, merge.after.loaded_up_to)
+            warehouse.silver(dataset.name).publish(replace(merge.after, loaded_up_to=position))
+        _refresh_gold(warehouse, merges, create)
 
 
 def apply_batch(
@@ -92,37 +178,23 @@ def apply_batch(
     ``create`` are built if they do not exist yet. With ``max_null_pct``, nothing changes unless
     the merged tables pass the Silver gate. After a failure, apply the same rows again.
     """
-    with ExitStack() as scratch:
-        merges = {}
-        for dataset, rows in ((ORDERS, order_rows), (CUSTOMERS, customer_rows)):
-            if rows is None:
-                continue
-            table, batch = warehouse.silver(dataset.name), silver_rows(rows, dataset)
-            merge = merges[dataset] = scratch.enter_context(staged_merge(table, batch, dataset.key))
-            if max_null_pct is not None:
-                enforce(inspect(merge.after.read(), table, gate_checks(dataset, max_null_pct)))
-        for dataset, merge in merges.items():
-            warehouse.silver(dataset.name).publish(merge.after)
-        _refresh_gold(warehouse, merges[ORDERS], merges.get(CUSTOMERS), create)
+    batches = {ORDERS: order_rows} | ({} if customer_rows is None else {CUSTOMERS: customer_rows})
+    _apply(warehouse, batches, create, max_null_pct, positions={})
 
 
 def catch_up(warehouse: Warehouse, max_null_pct: float = MAX_NULL_PCT) -> None:
-    """Bring Silver and Gold up to date from only the Bronze loads added since the last call."""
-    progress = warehouse.root / "refreshes"
-    last = progress.last_name("*.json")
-    reached = json.loads(progress.read_text(last)) if last else {}
-    feeds = {dataset: bronze_feeds(warehouse, dataset) for dataset in (ORDERS, CUSTOMERS)}
-    latest = {table.name: table.version() for tables in feeds.values() for table in tables}
-    if latest == reached:
-        return
+    """Bring Silver and Gold up to date from only the Bronze loads that Silver has not taken in.
 
-    def new_rows(table: Table) -> DataFrame:
-        return table.added_between(reached.get(table.name, 0), latest[table.name])
-
-    orders, customers = (combined(map(new_rows, feeds[dataset]), dataset) for dataset in feeds)
-    apply_batch(warehouse, orders, customers, (gold.DAILY_SALES, gold.CUSTOMER_LTV), max_null_pct)
-    # Versions only grow, so their sum puts these notes in order.
-    progress.create_text(f"{sum(latest.values()):010d}.json", json.dumps(latest))
+    How far a Silver table has come is published together with its rows, so the two cannot part.
+    """
+    batches, positions = {}, {}
+    for dataset in (ORDERS, CUSTOMERS):
+        table, feeds = warehouse.silver(dataset.name), bronze_contents(warehouse, dataset)
+        reached = table.contents().loaded_up_to if table.exists() else {}
+        if last_loads(feeds) != reached:
+            fresh = (feed.appended_after(reached.get(name)).read() for name, feed in feeds.items())
+            batches[dataset], positions[dataset] = combined(fresh, dataset), last_loads(feeds)
+    _apply(warehouse, batches, (gold.DAILY_SALES, gold.CUSTOMER_LTV), max_null_pct, positions)
 
 
 def backfill_daily_sales(warehouse: Warehouse, orders: DataFrame, first: date, last: date) -> None:

@@ -9,22 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS, PRODUCTS
+from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS, Dataset
 from salestrata.functions.money import from_cents, mean_cents, to_cents
 from salestrata.functions.orders import revenue_cents
 from salestrata.functions.tiers import TIERS, value_tier
+from salestrata.operators.skew import Skew
+from salestrata.operators.versions import numbered_per_key, version_periods
 from salestrata.plans.gold import CUSTOMER_LTV, DAILY_SALES
 from salestrata.quality.checks import Check, not_null
 from salestrata.quality.failures import no_repeated_values, no_unaccepted_values
 from salestrata.quality.gate import Verdict, inspect, skip
 from salestrata.session import side_by_side
-from salestrata.sources.tables import define_view
+from salestrata.sources.tables import Table, define_view
 from salestrata.sources.warehouse import Warehouse
 
 STAGING = "stg_daily_sales"
 FACT = "fct_daily_sales"
 DIMENSION = "dim_customers"
 PRODUCT_DIMENSION = "dim_products"
+ORDER_FACT = "fct_orders"
 MOVING_AVERAGE_ROWS = 7
 
 FACT_SCHEMA = (
@@ -84,6 +87,34 @@ def dim_products(products: DataFrame, orders: DataFrame) -> DataFrame:
     return products.select(*PRODUCTS.columns).join(sales, PRODUCTS.key, "left").fillna(0, figures)
 
 
+def fct_orders(
+    orders: DataFrame, customer_versions: DataFrame, product_versions: DataFrame, skew: Skew
+) -> DataFrame:
+    """Stored orders with the dimension versions of their time and their place for the customer.
+
+    A sale before the first version gets version 1. What needs a date or a known id is null without.
+    """
+    facts = orders.select(*ORDERS.columns, "revenue").drop("unit_price")
+    facts = numbered_per_key(facts, CUSTOMERS.key, ["order_ts", ORDERS.key])
+    for key, versions in ((CUSTOMERS.key, customer_versions), (PRODUCTS.key, product_versions)):
+        since = F.when(F.col("version_no") > 1, F.col("valid_from")).alias("since")
+        numbers = versions.select(key, since, F.col("version_no").alias(f"{key}_version"))
+        facts = skew.join_as_of(facts, numbers, key, at="order_ts", valid_from="since")
+    day = F.col("order_ts").cast("date")
+    return facts.select(
+        ORDERS.key,
+        day.alias("sales_date"),
+        CUSTOMERS.key,
+        F.when(day.isNotNull(), F.col("customer_id_version")).alias("customer_version_no"),
+        PRODUCTS.key,
+        F.when(day.isNotNull(), F.col("product_id_version")).alias("product_version_no"),
+        "quantity",
+        from_cents(revenue_cents()).alias("revenue"),
+        F.col("number").alias("customer_order_no"),
+        F.datediff(day, F.col("previous.order_ts").cast("date")).alias("days_since_previous"),
+    )
+
+
 def _daily_tests() -> list[Check]:
     return [not_null("sales_date"), no_repeated_values("sales_date"), not_null("total_revenue")]
 
@@ -93,12 +124,17 @@ def _dimension_tests() -> list[Check]:
     return [not_null(key), no_repeated_values(key), no_unaccepted_values("ltv_tier", TIERS)]
 
 
+def _staged(warehouse: Warehouse) -> DataFrame:
+    return stg_daily_sales(warehouse.gold(DAILY_SALES).read())
+
+
 def build_staging(warehouse: Warehouse) -> list[Verdict]:
-    """Define and test the staging view, which always shows the newest Gold content."""
-    gold, name = warehouse.gold(DAILY_SALES), warehouse.sql_name(STAGING)
-    gold.register()
-    define_view(warehouse.spark, name, f"SELECT {', '.join(_STAGING_COLUMNS)} FROM {gold.sql_name}")
-    return inspect(warehouse.spark.table(name), warehouse.mart(STAGING), _daily_tests())
+    """Test the staging model and, if names are wanted, define it as a view of the newest Gold."""
+    gold, columns = warehouse.gold(DAILY_SALES), ", ".join(_STAGING_COLUMNS)
+    if name := warehouse.sql_name(STAGING):
+        gold.register()
+        define_view(warehouse.spark, name, f"SELECT {columns} FROM {gold.sql_name}")
+    return inspect(_staged(warehouse), warehouse.mart(STAGING), _daily_tests())
 
 
 def build_fact(warehouse: Warehouse, staged: DataFrame) -> list[Verdict]:
@@ -124,11 +160,30 @@ def build_product_dimension(
     return inspect(table.read(), table, [not_null(PRODUCTS.key), no_repeated_values(PRODUCTS.key)])
 
 
+def versions_table(warehouse: Warehouse, dataset: Dataset) -> Table:
+    return warehouse.mart(f"dim_{dataset.name}_history")
+
+
+def build_versions(warehouse: Warehouse, dataset: Dataset, history: DataFrame) -> Table:
+    """Replace the dimension that has every version of a dataset's rows and when it was valid."""
+    table = versions_table(warehouse, dataset)
+    table.replace(version_periods(history, dataset.key, dataset.attributes))
+    return table
+
+
+def build_order_fact(warehouse: Warehouse, orders: DataFrame, skew: Skew) -> list[Verdict]:
+    """Replace and test the order fact, which refers to the stored customer and product versions."""
+    versions = (versions_table(warehouse, dataset).read() for dataset in (CUSTOMERS, PRODUCTS))
+    table = warehouse.mart(ORDER_FACT)
+    table.replace(fct_orders(orders, *versions, skew))
+    return inspect(table.read(), table, [not_null(ORDERS.key), no_repeated_values(ORDERS.key)])
+
+
 def _daily_models(warehouse: Warehouse) -> list[Verdict]:
     verdicts = build_staging(warehouse)
     if not all(verdict.passed for verdict in verdicts):
         return verdicts + skip(warehouse.mart(FACT), _daily_tests())
-    return verdicts + build_fact(warehouse, warehouse.spark.table(warehouse.sql_name(STAGING)))
+    return verdicts + build_fact(warehouse, _staged(warehouse))
 
 
 def _customer_model(warehouse: Warehouse) -> list[Verdict]:

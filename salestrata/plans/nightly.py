@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from salestrata.datasets import DATASETS, MAX_NULL_PCT
 from salestrata.functions.clock import utc_now
@@ -30,7 +31,8 @@ class NightlyRun:
     """One run of the job, which can be stopped at any point and resumed by any process.
 
     Progress is kept under ``<warehouse>/runs/<run_id>``. Running the same id again skips the
-    finished steps; a new id loads the landing folder again, which only grows Bronze.
+    finished steps; a new id loads the landing folder again, which only grows Bronze. So does the
+    same id after a refusal, once the files have been corrected.
 
     The steps are ``bronze.orders``, ``bronze.customers``, ``bronze.products``, ``silver``, ``gold``
     and ``marts``. With ``only_new_loads``, one step called ``refresh`` merges the new loads into
@@ -43,6 +45,7 @@ class NightlyRun:
     loaded_at: Column | None = None
     max_null_pct: float = MAX_NULL_PCT
     infer_schema: bool = False
+    keep_added: bool = True
     only_new_loads: bool = False
     retries: int = 2
     retry_delay_seconds: float = 0
@@ -53,27 +56,40 @@ class NightlyRun:
         A failed gate or test raises ``GateFailure`` at once, since the same data would fail
         again. Any other error is retried.
         """
-        actions = self._actions()
+        journal = self._journal()
+        actions = self._actions(Receipt("nightly", f"{self.run_id}/{journal.name}"))
         if until not in actions:
             raise ValueError(f"{until} is not one of the steps {', '.join(actions)}")
         steps = list(actions)[: list(actions).index(until) + 1]
-        pending = [step for step in steps if not self._journal.contains(f"{step}.done")]
+        pending = [step for step in steps if not journal.contains(f"{step}.done")]
         for step in pending:
-            self._complete(step, actions[step])
+            self._complete(journal, step, actions[step])
         return pending
 
-    @property
-    def _journal(self) -> Folder:
-        return self.warehouse.root / "runs" / self.run_id
+    def _delivery(self) -> str:
+        """A short text that changes whenever a file in the landing folder does."""
+        reader = self.landing.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stamps = F.xxhash64("path", "length", "modificationTime")
+        return str(reader.load(self.landing.path).agg(F.bit_xor(stamps)).first()[0])
 
-    def _actions(self) -> dict[str, Callable[[], object]]:
+    def _journal(self) -> Folder:
+        """Where this run's steps are noted. Each corrected delivery starts a new folder."""
+        home = self.warehouse.root / "runs" / self.run_id
+        number = max(len(home.names("delivery-*")), 1)
+        journal = home / f"delivery-{number}"
+        refusals = [journal.read_text(name) for name in journal.names("*.refused-*")]
+        corrected = refusals and self._delivery() not in refusals
+        return home / f"delivery-{number + 1}" if corrected else journal
+
+    def _actions(self, receipt: Receipt) -> dict[str, Callable[[], object]]:
         load = partial(
             bronze.ingest_csv,
             self.warehouse,
             landing=self.landing,
             loaded_at=self.loaded_at,
-            receipt=Receipt("nightly", self.run_id),
+            receipt=receipt,
             infer_schema=self.infer_schema,
+            keep_added=self.keep_added,
         )
         actions = {f"bronze.{dataset.name}": partial(load, dataset) for dataset in DATASETS}
         if self.only_new_loads:
@@ -83,24 +99,27 @@ class NightlyRun:
             actions["gold"] = partial(gold.run, self.warehouse)
         return actions | {"marts": lambda: enforce(marts.run(self.warehouse))}
 
-    def _complete(self, step: str, action: Callable[[], object]) -> None:
-        """Attempts are noted before they start, so one that killed its process counts too."""
-        used = len(self._journal.names(f"{step}.attempt-*"))
+    def _complete(self, journal: Folder, step: str, action: Callable[[], object]) -> None:
+        """Attempts are noted before they start, so one that killed its process counts too.
+
+        A refusal is the data's fault and not the step's, so it uses up no retry.
+        """
+        used, refused = (len(journal.names(f"{step}.{kind}-*")) for kind in ("attempt", "refused"))
         error = None
-        for attempt in range(used + 1, self.retries + 2):
+        for attempt in range(used + 1, refused + self.retries + 2):
             if error:
                 time.sleep(self.retry_delay_seconds)
             log.info("run %s: starting %s, attempt %d", self.run_id, step, attempt)
-            self._journal.create_text(f"{step}.attempt-{attempt}", utc_now().isoformat())
+            journal.create_text(f"{step}.attempt-{attempt}", utc_now().isoformat())
             try:
                 action()
-            except GateFailure as failure:
-                self._journal.create_text(f"{step}.refused-{attempt}", str(failure))
+            except GateFailure:
+                journal.create_text(f"{step}.refused-{attempt}", self._delivery())
                 raise
             except Exception as failure:
                 log.exception("run %s: %s failed", self.run_id, step)
                 error = failure
             else:
-                self._journal.create_text(f"{step}.done", utc_now().isoformat())
+                journal.create_text(f"{step}.done", utc_now().isoformat())
                 return
         raise RetriesExhausted(f"run {self.run_id}: no attempts are left for {step}") from error

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.datasets import INGESTED_AT, MAX_NULL_PCT, ORDERS, Dataset
+from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, MAX_VARIANCE_PCT, ORDERS, Dataset
 from salestrata.functions.values import conform
-from salestrata.operators.edits import delete_where, update_where
+from salestrata.operators.edits import delete_where, mirroring_actions, update_where
 from salestrata.operators.versions import change_points
 from salestrata.plans.silver import current
+from salestrata.quality.checks import reconciles_with
+from salestrata.quality.gate import enforce, inspect
 from salestrata.quality.loads import bad_loads
+from salestrata.sources.folders import materialized
+from salestrata.sources.histories import REJECTED_LOADS, trusted
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
 
-REJECTED_LOADS = "rejected_loads"
-_MAX_BROADCAST_LOADS = 1_000_000
+CUSTOMER_SYNC = "customer_sync"
 
 
 def convert_cent_prices(orders: Table, from_price: float = 1000) -> None:
@@ -36,19 +39,33 @@ def roll_back_bad_loads(
     """Rebuild Silver orders as if the loads with too many nulls had never come.
 
     The versions that they overwrote return. The history stays as it is, and the audit layer
-    records which loads were left out and why.
+    records which loads were left out and why. Later rebuilds and refreshes leave them out too.
     """
-    rejected = warehouse.audit(REJECTED_LOADS)
-    rejected.replace(bad_loads(order_history, max_null_pct))
-    load_times = rejected.read().select(INGESTED_AT)
-    if load_times.count() <= _MAX_BROADCAST_LOADS:
-        load_times = F.broadcast(load_times)
-    trusted = order_history.join(load_times, INGESTED_AT, "left_anti")
+    warehouse.audit(REJECTED_LOADS).replace(bad_loads(order_history, max_null_pct))
     orders = warehouse.silver(ORDERS.name)
-    orders.replace(current(trusted.select(*order_history.columns), ORDERS))
+    orders.replace(current(trusted(warehouse, ORDERS, order_history), ORDERS))
     return orders
 
 
+def mirror_customer_export(
+    warehouse: Warehouse, export: DataFrame, max_variance_pct: float = MAX_VARIANCE_PCT
+) -> Table:
+    """Insert, update and delete until Silver customers match a full export of them.
+
+    An export whose size is far from the table's is refused, since it would delete good accounts.
+    Returns the audit table that has the action taken on every customer.
+    """
+    table, actions = warehouse.silver(CUSTOMERS.name), warehouse.audit(CUSTOMER_SYNC)
+    stored, export = table.contents().widened_for(current(export, CUSTOMERS))
+    with materialized(export) as source:
+        enforce(inspect(stored.read(), table, [reconciles_with(source, max_variance_pct)]))
+        key, compared = CUSTOMERS.key, CUSTOMERS.attributes
+        actions.replace(mirroring_actions(stored.read(), source, key, compared))
+    remaining = actions.read().where(F.col("action") != "delete").drop("action")
+    table.replace(remaining, loaded_up_to=stored.loaded_up_to)
+    return actions
+
+
 def compact_history(warehouse: Warehouse, dataset: Dataset, history: DataFrame) -> Table:
     """Store a history in Bronze, typed and without the rows that changed nothing.
 

@@ -23,13 +23,14 @@ from salestrata.datasets import (
     REGIONS,
     Dataset,
 )
-from salestrata.operators.frames import cached
 from salestrata.operators.skew import Skew
-from salestrata.plans.silver import current
+from salestrata.plans.silver import REQUIRED_ORDER_COLUMNS, current
 from salestrata.quality import checks
 from salestrata.quality.gate import GateFailure, Verdict, promote
 from salestrata.quality.orders import with_broken_rules
 from salestrata.session import side_by_side
+from salestrata.sources.histories import trusted
+from salestrata.sources.tables import replace_both
 from salestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def suite(
         return [*general, checks.accepted_values("category", CATEGORIES)]
     return [
         *general,
-        *(checks.null_rate(c, MAX_NULL_PCT) for c in ("order_id", "customer_id", "revenue")),
+        *(checks.null_rate(c, MAX_NULL_PCT) for c in REQUIRED_ORDER_COLUMNS),
         checks.in_range("quantity", QUANTITY_BOUNDS),
         checks.in_range("unit_price", PRICE_BOUNDS),
         checks.positive("quantity"),
@@ -69,7 +70,8 @@ def promote_under_suite(
     """Rebuild the Silver table of each dataset that passes its suite; return all verdicts."""
 
     def attempt(dataset: Dataset) -> list[Verdict]:
-        rows, table = current(histories[dataset], dataset), warehouse.silver(dataset.name)
+        table = warehouse.silver(dataset.name)
+        rows = current(trusted(warehouse, dataset, histories[dataset]), dataset)
         try:
             return promote(rows, table, suite(dataset, histories, now))
         except GateFailure as failure:
@@ -84,7 +86,6 @@ def quarantine(
     warehouse: Warehouse, orders: DataFrame, customers: DataFrame, products: DataFrame, skew: Skew
 ) -> None:
     """Store every order in one of two Silver tables: clean, or quarantined with its reasons."""
-    with cached(with_broken_rules(orders, customers, products, skew)) as judged:
-        clean = F.col("reasons") == ""
-        warehouse.silver(CLEAN_ORDERS).replace(judged.where(clean).drop("reasons"))
-        warehouse.silver(QUARANTINED_ORDERS).replace(judged.where(~clean))
+    judged = with_broken_rules(orders, customers, products, skew)
+    tables = warehouse.silver(CLEAN_ORDERS), warehouse.silver(QUARANTINED_ORDERS)
+    replace_both(judged, F.col("reasons") == "", *tables, "reasons")

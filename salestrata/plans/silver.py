@@ -5,18 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salestrata.datasets import CUSTOMERS, MAX_NULL_PCT, ORDERS, Dataset
+from salestrata.functions.money import sum_or_zero
 from salestrata.functions.orders import order_date, order_revenue
 from salestrata.functions.values import conform
 from salestrata.operators.skew import Skew
 from salestrata.operators.versions import newest_rows
 from salestrata.quality import checks
 from salestrata.quality.gate import promote
-from salestrata.sources.histories import stored_history
+from salestrata.sources.histories import bronze_contents, combined, last_loads, trusted
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
 
+REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "revenue")
+
 
 def silver_rows(history: DataFrame, dataset: Dataset) -> DataFrame:
     """Bronze rows in the shape of Silver, still with all their versions."""
@@ -40,16 +44,38 @@ def gate_checks(dataset: Dataset, max_null_pct: float = MAX_NULL_PCT) -> list[ch
     """What a table must pass to be stored. Orders must also exist and be mostly complete."""
     if dataset != ORDERS:
         return [checks.unique(dataset.key)]
-    complete = [checks.null_rate(c, max_null_pct) for c in ("order_id", "customer_id", "revenue")]
+    complete = [checks.null_rate(c, max_null_pct) for c in REQUIRED_ORDER_COLUMNS]
     return [checks.not_empty(), *complete, checks.unique(dataset.key)]
 
 
+def daily_counts(orders: DataFrame) -> DataFrame:
+    """Per date the number of ``orders``, and of nulls in each column that the gate requires."""
+    nulls = (F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED_ORDER_COLUMNS)
+    return orders.groupBy("order_date").agg(F.count("*").alias("orders"), *nulls)
+
+
+def counted_gate_checks(max_null_pct: float = MAX_NULL_PCT) -> list[checks.Check]:
+    """The orders' ``gate_checks``, but for uniqueness, over their ``daily_counts``."""
+    total = sum_or_zero("orders")
+    return [
+        checks.not_empty(total),
+        *(
+            checks.counted_null_rate(column, sum_or_zero(f"null_{column}"), total, max_null_pct)
+            for column in REQUIRED_ORDER_COLUMNS
+        ),
+    ]
+
+
 def build(
-    warehouse: Warehouse, dataset: Dataset, history: DataFrame, max_null_pct: float = MAX_NULL_PCT
+    warehouse: Warehouse,
+    dataset: Dataset,
+    history: DataFrame,
+    max_null_pct: float = MAX_NULL_PCT,
+    **origin: object,
 ) -> Table:
     """Replace a Silver table with the current rows of a history, if they pass the gate."""
-    table = warehouse.silver(dataset.name)
-    promote(current(history, dataset), table, gate_checks(dataset, max_null_pct))
+    table, rows = warehouse.silver(dataset.name), trusted(warehouse, dataset, history)
+    promote(current(rows, dataset), table, gate_checks(dataset, max_null_pct), **origin)
     return table
 
 
@@ -67,4 +93,7 @@ def run(
     datasets: Sequence[Dataset] = (ORDERS, CUSTOMERS),
 ) -> None:
     """Rebuild Silver from the warehouse's own Bronze."""
-    build_all(warehouse, {d: stored_history(warehouse, d) for d in datasets}, max_null_pct)
+    for dataset in datasets:
+        feeds = bronze_contents(warehouse, dataset)
+        history = combined((feed.read() for feed in feeds.values()), dataset)
+        build(warehouse, dataset, history, max_null_pct, loaded_up_to=last_loads(feeds))

@@ -109,9 +109,10 @@ def no_failures(name: str, column: str, failures: Callable[[DataFrame], DataFram
     return Check(name, column, F.count("*"), F.count("*") == 0, view=failures)
 
 
-def not_empty() -> Check:
-    """The table must have rows. Observes how many."""
-    return Check("not_empty", WHOLE_TABLE, F.count("*"), F.count("*") > 0)
+def not_empty(total: Column | None = None) -> Check:
+    """The table must have rows. Observes how many, which ``total`` can take from a summary."""
+    total = F.count("*") if total is None else total
+    return Check("not_empty", WHOLE_TABLE, total, total > 0)
 
 
 def not_null(column: str) -> Check:
@@ -121,7 +122,11 @@ def not_null(column: str) -> Check:
 
 def null_rate(column: str, max_null_pct: float = 0) -> Check:
     """At most the given percentage may be null. NaN is not null; an empty table fails."""
-    total, nulls = F.count("*"), F.count_if(F.col(column).isNull())
+    return counted_null_rate(column, F.count_if(F.col(column).isNull()), F.count("*"), max_null_pct)
+
+
+def counted_null_rate(column: str, nulls: Column, total: Column, max_null_pct: float) -> Check:
+    """``null_rate`` from aggregates over a summary of the table."""
     passed = (total > 0) & within_pct(nulls, total, max_null_pct)
     figures = {"max_null_pct": F.lit(max_null_pct), "total_rows": total, "null_rows": nulls}
     return Check("null_rate", column, percentage(nulls, total), passed, figures)

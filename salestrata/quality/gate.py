@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from salestrata.functions.clock import utc_now
-from salestrata.operators.frames import cached
 from salestrata.quality.checks import WHOLE_TABLE, Check, evaluate
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
@@ -92,14 +91,16 @@ def require_rows(rows: DataFrame, table: Table) -> None:
 
 
 def promote(
-    rows: DataFrame, table: Table, checks: Sequence[Check], derived_from: str | None = None
+    rows: DataFrame, table: Table, checks: Sequence[Check], **origin: object
 ) -> list[Verdict]:
     """Replace the table if the rows pass all checks; otherwise raise and leave it untouched.
 
-    The rows are computed once for both the checks and the write.
+    The rows are computed once, into a folder that no reader sees. The checks read just the columns
+    that they need from there, and a refusal removes the folder again.
     """
-    with cached(rows):
-        verdicts = inspect(rows, table, checks)
+    staged = table.stage(rows, **origin)
+    with table.on_trial(staged):
+        verdicts = inspect(staged.read(), table, checks)
         enforce(verdicts)
-        table.replace(rows, derived_from=derived_from)
+    table.publish(staged)
     return verdicts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,28 +53,39 @@ def _too_often_null(max_null_pct: float) -> Column:
 
 
 def load_variance(history: DataFrame, max_variance_pct: float = MAX_VARIANCE_PCT) -> DataFrame:
-    """Each load's row count against the previous load's. The first load passes."""
+    """Each load's row count against the previous load's. The first load passes.
+
+    Loads are put in order within their day, and only one row per day is ordered as a whole.
+    """
+    loads = history.groupBy(INGESTED_AT).agg(F.count("*").alias("row_count"))
+    loads = loads.withColumn("day", F.col(INGESTED_AT).cast("date"))
+    closing = F.lag(F.max_by("row_count", INGESTED_AT)).over(Window.orderBy("day"))
+    same_day = F.lag("row_count").over(Window.partitionBy("day").orderBy(INGESTED_AT))
     previous = F.col("previous_rows")
     swing = F.abs(F.col("row_count") - previous)
     return (
-        history.groupBy(INGESTED_AT)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("previous_rows", F.lag("row_count").over(Window.orderBy(INGESTED_AT)))
+        loads.join(loads.groupBy("day").agg(closing.alias("day_before")), "day")
+        .select(INGESTED_AT, "row_count", F.coalesce(same_day, "day_before").alias("previous_rows"))
         .withColumn("variance_pct", percentage(swing, previous))
         .withColumn("passed", previous.isNull() | within_pct(swing, previous, max_variance_pct))
     )
 
 
-def missing_loads(history: DataFrame, every_days: int = 1) -> DataFrame:
-    """The gaps in a feed that is due every so many days, and how many loads each one swallowed."""
+def missing_loads(history: DataFrame, today: date, every_days: int = 1) -> DataFrame:
+    """The gaps up to today in a feed that is due every so many days, and the loads each swallowed.
+
+    A feed that has stopped has a gap without a ``next_load_date``; a load due today is not late
+    yet. A feed that was never loaded has one row of nulls.
+    """
+    day = F.col(INGESTED_AT).cast("date")
+    dates = history.where(day <= today).agg(F.collect_set(day).alias("dates"))
     following = F.lead("last_load_date").over(Window.orderBy("last_load_date"))
-    gap = F.datediff("next_load_date", "last_load_date")
+    gap = F.datediff(F.coalesce("next_load_date", F.lit(today)), "last_load_date")
     return (
-        history.select(F.col(INGESTED_AT).cast("date").alias("last_load_date"))
-        .distinct()
+        dates.select(F.explode_outer("dates").alias("last_load_date"))
         .withColumn("next_load_date", following)
-        .where(gap > every_days)
         .withColumn("missed_loads", F.ceil(gap / every_days) - 1)
+        .where(F.col("last_load_date").isNull() | (gap > every_days))
     )
 
 

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from salestrata.datasets import INGESTED_AT, SOURCE_FILE, Dataset
 from salestrata.functions.records import has_content
-from salestrata.operators.frames import shuffle_width
+from salestrata.operators.frames import broadcast_if_few, shuffle_width
 from salestrata.sources.deliveries import LABELS, read_lines
 from salestrata.sources.folders import Folder, materialize
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, delivered_at timestamp_ntz, line_text string"
 # The largest part is about 128 MB of order lines.
 _MIN_PART_LINES, _MAX_PART_LINES = 20_000, 2_500_000
-_MAX_BROADCAST_FILES = 1_000_000
 
 
 def is_header() -> Column:
@@ -82,8 +81,7 @@ def _in_parts(lines: DataFrame, lines_per_part: int | None) -> DataFrame:
         .agg(F.when(F.count("*") > lines_per_part, spacing * lines_per_part).alias("span"))
         .dropna()
     )
-    if total / lines_per_part <= _MAX_BROADCAST_FILES:
-        long_files = F.broadcast(long_files)
+    long_files = broadcast_if_few(long_files, at_most=total / lines_per_part)
     part = F.zeroifnull(F.floor(F.col("line_no") / F.col("span")))
     return lines.join(long_files, "file_name", "left").withColumn("part", part).drop("span")
 
@@ -104,12 +102,16 @@ def unpack_lines(lines: DataFrame, landing: Folder, lines_per_part: int | None =
 
 
 def unpack_csv(
-    lines: DataFrame, dataset: Dataset, landing: Folder, lines_per_part: int | None = None
+    lines: DataFrame,
+    dataset: Dataset,
+    landing: Folder,
+    lines_per_part: int | None = None,
+    due: Column | None = None,
 ) -> None:
     """Deliver archived CSV files to a landing folder again, in parts that each have the header.
 
     A file whose header is lost or blank gets the standard one; a reader would otherwise mistake
-    its first record for the header.
+    its first record for the header. ``due``, a condition on ``delivered_at``, picks one instalment.
     """
     parts = _in_parts(lines, lines_per_part)
     own, standard = F.col("header"), ",".join(dataset.columns)
@@ -120,6 +122,8 @@ def unpack_csv(
         F.when(has_content(own), own).otherwise(standard).alias("line_text"),
     )
     all_lines = first_lines.unionByName(parts.where(F.col("line_no") > 1))
+    if due is not None:
+        all_lines = all_lines.where(due)
 
     # Spark's reader skips a line of only control characters, such as a tab. A closing comma
     # prevents that and leaves the record the same, since empty and missing fields are both null.

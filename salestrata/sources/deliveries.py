@@ -11,28 +11,38 @@ Every reader stamps its rows with the audit columns. The load time is the arriva
 
 from __future__ import annotations
 
+import re
+import string
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from salestrata.datasets import AUDIT_COLUMNS, INGESTED_AT, SOURCE_FILE, Dataset
 from salestrata.functions.clock import in_utc
-from salestrata.functions.records import has_content, json_object
+from salestrata.functions.records import csv_fields, field_at, has_content, json_object
 from salestrata.functions.values import conform
-from salestrata.sources.folders import Folder
+from salestrata.operators.frames import broadcast_if_few
+from salestrata.sources.folders import Folder, materialize
 
 LABELS = ("delivered_at", "file_name")
 CORRUPT_LINE = "corrupt_line"
 
-# Fields go by position whatever the header says, and a doubled quote is one quote.
+# A doubled quote is one quote.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
-    "maxColumns": "200000",
 }
+# Spark's parser fails a whole load on a line with more fields than it has set room aside for. With
+# a separator that never occurs it only skips headers, and lines are then split without any limit.
+_WHOLE_LINES = CSV_OPTIONS | {"sep": "\ufdd0" * 8, "quote": "\ufdd1"}
+_ASCII_CASES = (string.ascii_uppercase, string.ascii_lowercase)
+# What the library itself calls columns of Bronze and Silver tables.
+_RESERVED_NAMES = ("order_date", "revenue", "lifetime_value", "total_orders", "last_order_date")
 # By default a file stream silently skips a file that is a week older than the newest one seen.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
@@ -55,10 +65,11 @@ def _stamped(
     landing: Folder,
     schema: str,
     loaded_at: Column | None,
+    *metadata: str,
 ) -> DataFrame:
     if landing.last_name("delivered_at=*"):
         labelled = f"{schema}, delivered_at timestamp_ntz, file_name string"
-        rows = reader.schema(labelled).option("lineSep", "\n").load(landing.path).drop("part")
+        rows = reader.schema(labelled).option("lineSep", "\n").load(landing.path)
     else:
         labels = {
             "delivered_at": in_utc(F.col("_metadata.file_modification_time")),
@@ -66,21 +77,80 @@ def _stamped(
         }
         rows = reader.schema(schema).load(landing.path).withColumns(labels)
     load_time = F.col("delivered_at") if loaded_at is None else loaded_at
-    return rows.withColumns({INGESTED_AT: load_time, SOURCE_FILE: F.col("file_name")}).drop(*LABELS)
+    audit = {INGESTED_AT: load_time, SOURCE_FILE: F.col("file_name")}
+    origin = {name: F.col(f"_metadata.{name}") for name in metadata}
+    return rows.withColumns(audit | origin).drop(*LABELS, "part")
+
+
+def _records(lines: DataFrame, dataset: Dataset, *added: Column) -> DataFrame:
+    declared = (field_at(F.col("fields"), n).alias(name) for n, name in enumerate(dataset.columns))
+    split = lines.withColumn("fields", csv_fields(F.col("line")))
+    return split.select(*declared, *added, *AUDIT_COLUMNS)
+
+
+def column_for(header_name: str) -> str:
+    """A safe column name for a name in a header, which ``urllib.parse.unquote`` turns back."""
+
+    def escaped(match: re.Match) -> str:
+        return "".join(f"%{byte:02x}" for byte in match[0].encode())
+
+    unsafe = "^." if header_name in (*_RESERVED_NAMES, CORRUPT_LINE) else "^_|[^a-z0-9_]"
+    return re.sub(unsafe, escaped, header_name)
+
 
+def _added_names(landing: Folder, dataset: Dataset) -> DataFrame:
+    """Each ``file_path`` whose header goes on after the declared fields, with those ``names``."""
+    reader = landing.spark.read.format("text")
+    lines = _stamped(reader, landing, "value string", None, "file_path", "file_block_start")
+    line, declared = F.col("value"), len(dataset.columns)
+    may_add = F.substring_index(line, ",", declared) != line
+    surplus = F.filter(csv_fields(F.col("header")), lambda _, place: place >= declared)
+    names = F.transform(surplus, lambda name: F.translate(F.trim(name), *_ASCII_CASES))
+    return (
+        lines.where((F.col("file_block_start") == 0) & has_content(line))
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by(F.when(may_add, line), "place").alias("header"))
+        .dropna()
+        .select("file_path", names.alias("names"))
+    )
 
-def read_csv(landing: Folder, dataset: Dataset, loaded_at: Column | None = None) -> DataFrame:
-    """One row per record, its fields as text exactly as written; empty or missing ones null."""
-    reader = landing.spark.read.format("csv").options(**CSV_OPTIONS)
-    return _stamped(reader, landing, dataset.text_schema, loaded_at)
+
+def _added_columns(names: Sequence[str], dataset: Dataset) -> list[Column]:
+    def value(name: str) -> Column:
+        place = F.array_position("names", name).cast("int")
+        return F.when(place > 0, field_at(F.col("fields"), len(dataset.columns) + place - 1))
+
+    new = sorted({*names} - {"", *dataset.columns, *AUDIT_COLUMNS})
+    return [value(name).alias(column_for(name)) for name in new]
+
+
+def read_csv(
+    landing: Folder, dataset: Dataset, loaded_at: Column | None = None, keep_added: bool = False
+) -> DataFrame:
+    """One row per record, its fields as text exactly as written; empty or missing ones null.
+
+    The declared fields go by position, whatever the header says. With ``keep_added``, each further
+    name in a header, trimmed and in lower case, becomes a column that is null for other files.
+    """
+    reader = landing.spark.read.format("csv").options(**_WHOLE_LINES)
+    lines = _stamped(reader, landing, "line string", loaded_at, "file_path")
+    if not keep_added:
+        return _records(lines, dataset)
+    layouts = materialize(_added_names(landing, dataset))
+    names = [name for (name,) in layouts.select(F.explode("names")).distinct().collect()]
+    if added := _added_columns(names, dataset):
+        lines = lines.join(broadcast_if_few(layouts), "file_path", "left")
+    return _records(lines, dataset, *added)
 
 
 def read_csv_inferred(landing: Folder, loaded_at: Column | None = None) -> DataFrame:
-    """All columns that the header names, with types inferred from all values in an extra pass.
+    """All columns that the header names, with types inferred from all values in extra passes.
 
     This suits a feed whose layout is not declared. Its files must agree on the header.
     """
-    options = {**CSV_OPTIONS, "enforceSchema": "false", "timeZone": "UTC"}
+    commas = read_lines(landing).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0
+    options = CSV_OPTIONS | {"enforceSchema": "false", "timeZone": "UTC", "maxColumns": commas + 2}
     probe = landing.spark.read.options(**options, inferSchema=True, recursiveFileLookup=True)
     reader = landing.spark.read.format("csv").options(**options)
     return _stamped(reader, landing, probe.csv(landing.path).schema.toDDL(), loaded_at)
@@ -93,9 +163,9 @@ def read_lines(landing: Folder, loaded_at: Column | None = None) -> DataFrame:
 
 def stream_csv(landing: Folder, dataset: Dataset, **source_options: str) -> DataFrame:
     """The rows of ``read_csv`` as a stream that picks up each new file once."""
-    options = CSV_OPTIONS | STREAM_OPTIONS | source_options
+    options = _WHOLE_LINES | STREAM_OPTIONS | source_options
     reader = landing.spark.readStream.format("csv").options(**options)
-    return _stamped(reader, landing, dataset.text_schema, None)
+    return _records(_stamped(reader, landing, "line string", None), dataset)
 
 
 def read_json_lines(

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from salestrata.datasets import Dataset
+from salestrata.datasets import INGESTED_AT, ORDERS, Dataset
 from salestrata.functions.values import conform
-from salestrata.operators.frames import union_all
+from salestrata.operators.frames import broadcast_if_few, union_all
 from salestrata.sources.deliveries import CORRUPT_LINE
-from salestrata.sources.tables import Table
+from salestrata.sources.tables import Contents, Table
 from salestrata.sources.warehouse import Warehouse
 
+REJECTED_LOADS = "rejected_loads"
+
 
 def bronze_feeds(warehouse: Warehouse, dataset: Dataset) -> list[Table]:
     """The Bronze tables behind a Silver table: the CSV feed, the JSON feed or both."""
@@ -20,6 +22,15 @@ def bronze_feeds(warehouse: Warehouse, dataset: Dataset) -> list[Table]:
     return [table for table in tables if table.exists()] or tables[:1]
 
 
+def bronze_contents(warehouse: Warehouse, dataset: Dataset) -> dict[str, Contents]:
+    return {table.name: table.contents() for table in bronze_feeds(warehouse, dataset)}
+
+
+def last_loads(feeds: Mapping[str, Contents]) -> dict[str, str]:
+    """How far a Silver table has come once it takes in all of these feeds."""
+    return {name: contents.folders[-1] for name, contents in feeds.items() if contents.folders}
+
+
 def combined(feeds: Iterable[DataFrame], dataset: Dataset) -> DataFrame:
     """The rows of several Bronze feeds as one typed history."""
     return union_all(conform(rows.drop(CORRUPT_LINE), dataset.types) for rows in feeds)
@@ -28,3 +39,12 @@ def combined(feeds: Iterable[DataFrame], dataset: Dataset) -> DataFrame:
 def stored_history(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """Everything that Bronze holds of a dataset, typed."""
     return combined((table.read() for table in bronze_feeds(warehouse, dataset)), dataset)
+
+
+def trusted(warehouse: Warehouse, dataset: Dataset, history: DataFrame) -> DataFrame:
+    """A history without the order loads that were rolled back in this warehouse."""
+    rejected = warehouse.audit(REJECTED_LOADS)
+    if dataset != ORDERS or not rejected.exists():
+        return history
+    load_times = broadcast_if_few(rejected.read().select(INGESTED_AT))
+    return history.join(load_times, INGESTED_AT, "left_anti").select(*history.columns)

@@ -1,63 +1,51 @@
 """Parquet tables that readers never see half written.
 
 Spark's ``overwrite`` mode deletes a table before it writes the new one, so a failed job loses the
-table and a job cannot read the table it replaces. Here every write goes to a new folder, and a
-small numbered file then says which folders make up the table::
+table and a job cannot read the table it replaces. Here every write is staged in a new folder, and
+published by replacing one small file that names the current folders::
 
-    <table>/data/<write id>/[_partition=<label>/]part-*.parquet
-    <table>/versions/0000000007.json
+    <table>/data/_write=<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/current.json
 
-Nothing is deleted, so earlier versions stay readable. A table takes one writer at a time.
+There is no history of earlier states. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import uuid
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
-from salestrata.operators.frames import is_wide
 from salestrata.sources.folders import Folder
 from salestrata.sources.schemas import require_same_schema
 
-_PARTITION = "_partition"
-# Spark's name for the partition of null and empty values. A flat table has only this one.
+_POINTER = "current.json"
+_WRITE = "_write=w"
+# Spark's name for the partition of nulls. A flat table has only this one.
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _label_of(folder: str) -> str:
-    return unquote(folder.partition(f"/{_PARTITION}=")[2]) or _NO_LABEL
+    return unquote(folder.partition("/")[2].partition("=")[2]) or _NO_LABEL
 
 
-def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring the rows of each partition together if writing them as they are would scatter them.
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
-    Every task writes one file to every partition, which on a wide cluster is millions of tiny
-    files. Rebalancing costs a shuffle, and it splits a large partition over many tasks.
-    """
-    if partition_by is None or not is_wide(rows.sparkSession):
-        return rows
-    labelled = rows.withColumn(_PARTITION, F.expr(partition_by))
-    return labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
 
+def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring the rows of each partition together, splitting a large one over many tasks.
 
-def _write_folders(home: Folder, rows: DataFrame, partition_by: str | None) -> list[str]:
-    """Write rows to a place of their own and name the folders that hold them."""
-    name = f"data/{uuid.uuid4().hex}"
-    target = home / name
-    if partition_by is None:
-        rows.write.parquet(target.path)
-        return [name]
-    labelled = rows.withColumn(_PARTITION, F.expr(partition_by))
-    labelled.write.partitionBy(_PARTITION).parquet(target.path)
-    return [f"{name}/{partition}" for partition in target.names(f"{_PARTITION}=*")]
+    Otherwise every task writes a file to every partition, which is millions of tiny files.
+    """
+    return rows if partition_by is None else rows.hint("rebalance", partition_by)
 
 
 @dataclass(frozen=True)
@@ -69,155 +57,213 @@ class Receipt:
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One complete state of a table, published or about to be.
+class Contents:
+    """The folders that make up a table, published or about to be, and where they came from.
 
-    ``derived_from`` is the ``fingerprint`` of the states that it was computed from, if known.
+    ``derived_from`` is the ``fingerprint`` of the tables that these rows were computed from, and
+    ``loaded_up_to`` the last folder of each append-only table that they take in. ``replaces`` is
+    the fingerprint of what was published when they were staged.
     """
 
-    home: Folder
-    version: int
+    data: Folder
     schema: StructType
     partition_by: str | None
-    folders: list[str]
-    receipts: dict[str, str]
+    folders: list[str] = field(default_factory=list)
+    receipts: dict[str, str] = field(default_factory=dict)
     derived_from: str | None = None
+    loaded_up_to: dict[str, str] = field(default_factory=dict)
+    replaces: str | None = None
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         wanted = [f for f in self.folders if partitions is None or _label_of(f) in partitions]
-        return [(self.home / folder).path for folder in wanted]
+        return [(self.data / folder).path for folder in wanted]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions without opening the others."""
-        return self.home.spark.read.schema(self.schema).parquet(*self.paths(partitions))
+        """All rows, or those of the named partitions. Filters on the partition column prune too."""
+        reader, paths = self.data.spark.read.schema(self.schema), self.paths(partitions)
+        if self.partition_by and paths:
+            reader = reader.option("basePath", self.data.path)
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    def appended_after(self, folder: str | None) -> Contents:
+        """What came after a folder; everything if the table has been replaced since."""
+        first = self.folders.index(folder) + 1 if folder in self.folders else 0
+        return replace(self, folders=self.folders[first:])
+
+    def _label(self) -> Column:
+        value = F.col(self.partition_by) if self.partition_by else F.lit(None)
+        return F.coalesce(value.cast("string"), F.lit(_NO_LABEL))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the given rows are, or would be, stored."""
         if self.partition_by is None:
             return set() if rows.isEmpty() else {_NO_LABEL}
-        values = rows.select(F.expr(self.partition_by).alias(_PARTITION)).distinct()
-        labels = values.select(F.col(_PARTITION).cast("string")).collect()
-        return {label or _NO_LABEL for (label,) in labels}
-
-    def rewrite(self, partitions: Collection[str], rows: DataFrame) -> Snapshot:
-        """Write the next state: this one without the named partitions, plus the given rows."""
+        labels = rows.select(self.partition_by).distinct().select(self._label())
+        return {label for (label,) in labels.collect()}
+
+    def lies_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row that has the partition column belongs to one of the partitions."""
+        return self._label().isin(sorted(partitions))
+
+    def widened_for(self, rows: DataFrame) -> tuple[Contents, DataFrame]:
+        """Give each side the columns that only the other has, as nulls. No file is rewritten."""
+        added = rows.drop(*self.schema.names).schema.toNullable()
+        absent = [column for column in self.schema if column.name not in rows.columns]
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in absent}
+        return replace(self, schema=StructType([*self.schema, *added])), rows.withColumns(nulls)
+
+    def rewrite(self, partitions: Collection[str], rows: DataFrame) -> Contents:
+        """Stage these contents without the named partitions, plus the given rows."""
         require_same_schema(rows.schema, self.schema)
+        target = self.data.claim(_WRITE)
+        with target.discarded_on_failure():
+            ordered = rows.select(*self.schema.names)
+            ordered.write.parquet(target.path, partitionBy=self.partition_by)
+        added = [target.name]
+        if self.partition_by:
+            added = [f"{target.name}/{name}" for name in target.names(f"{self.partition_by}=*")]
         kept = [folder for folder in self.folders if _label_of(folder) not in partitions]
-        added = _write_folders(self.home, rows.select(*self.schema.names), self.partition_by)
-        return replace(self, version=self.version + 1, folders=kept + added, derived_from=None)
+        return replace(self, folders=kept + added, derived_from=None)
 
 
-def fingerprint(*states: Snapshot) -> str:
-    """A short text that changes whenever the content of any of the tables does."""
-    return hashlib.sha256(json.dumps([state.folders for state in states]).encode()).hexdigest()
+def fingerprint(*tables: Contents) -> str:
+    """A short text that changes whenever the rows of any of the tables do."""
+    return hashlib.sha256(json.dumps([table.folders for table in tables]).encode()).hexdigest()
 
 
+@dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by an SQL expression and named in the catalog."""
-
-    def __init__(
-        self,
-        home: Folder,
-        name: str,
-        partition_by: str | None = None,
-        sql_name: str | None = None,
-    ) -> None:
-        self.home = home
-        self.name = name
-        self.partition_by = partition_by
-        self.sql_name = sql_name
-        self._versions = home / "versions"
-
-    def version(self) -> int:
-        """The number of the newest version; 0 for a table that was never written."""
-        newest = self._versions.last_name("*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+    """A stored table, optionally partitioned by a date or integer column and named in SQL."""
+
+    home: Folder
+    name: str
+    partition_by: str | None = None
+    sql_name: str | None = None
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self.home.contains(_POINTER)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        version = self.version() if version is None else version
-        if not self._versions.contains(f"{version:010d}.json"):
-            problem = f"has no version {version}" if version else "was never written"
-            raise FileNotFoundError(f"{self.name} {problem} in {self.home.path}")
-        entry = json.loads(self._versions.read_text(f"{version:010d}.json"))
-        return Snapshot(self.home, version, StructType.fromJson(entry.pop("schema")), **entry)
+    def contents(self) -> Contents:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.name} was never written in {self.home.path}")
+        entry = json.loads(self.home.read_text(_POINTER))
+        contents = Contents(self.home / "data", StructType.fromJson(entry.pop("schema")), **entry)
+        return replace(contents, replaces=fingerprint(contents))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The newest content, or that of an earlier version."""
-        return self.snapshot(version).read()
+    def read(self) -> DataFrame:
+        return self.contents().read()
 
     def read_or_empty(self, schema: str) -> DataFrame:
-        """The content, or no rows of the given schema if the table was never written."""
+        """The rows, or none of the given schema if the table was never written."""
         return self.read() if self.exists() else self.home.spark.read.schema(schema).parquet()
 
-    def added_between(self, earlier: int, later: int) -> DataFrame:
-        """The rows written after one version (0 for the beginning) up to another."""
-        seen = set(self.snapshot(earlier).folders) if earlier else set()
-        snapshot = self.snapshot(later)
-        return replace(snapshot, folders=[f for f in snapshot.folders if f not in seen]).read()
-
-    def expired_paths(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only older versions use, for a retention policy to remove."""
-        if keep_versions < 1:
-            raise ValueError("the newest version must be kept")
-        used = [set(self.snapshot(v).paths()) for v in range(self.version(), 0, -1)]
-        return sorted(set().union(*used[keep_versions:]).difference(*used[:keep_versions]))
-
     def has_applied(self, receipt: Receipt | None) -> bool:
         """Whether the receipt is that of its writer's last write to this table."""
         if receipt is None or not self.exists():
             return False
-        return self.snapshot().receipts.get(receipt.writer) == receipt.write_id
-
-    def stage(self, rows: DataFrame) -> Snapshot:
-        """Write a whole new content that stays invisible until it is published."""
-        version = self.version()
-        receipts = self.snapshot(version).receipts if version else {}
-        folders = _write_folders(self.home, clustered(rows, self.partition_by), self.partition_by)
-        return Snapshot(self.home, version + 1, rows.schema, self.partition_by, folders, receipts)
-
-    def publish(self, staged: Snapshot, receipt: Receipt | None = None) -> None:
-        """Make a staged state the table's content. Fails if another writer got there first."""
+        return self.contents().receipts.get(receipt.writer) == receipt.write_id
+
+    def emptied(self, schema: StructType) -> Contents:
+        """The start of whole new contents. Only the receipts carry over."""
+        column = self.partition_by
+        if column and not isinstance(schema[column].dataType, (DateType, IntegralType)):
+            raise TypeError(f"folder names cannot hold every value of {column}")
+        empty = Contents(self.home / "data", schema, column)
+        if not self.exists():
+            return empty
+        published = self.contents()
+        return replace(empty, receipts=published.receipts, replaces=published.replaces)
+
+    def stage(self, rows: DataFrame, **origin: object) -> Contents:
+        """Write whole new contents that stay invisible until they are published.
+
+        ``origin`` may set their ``derived_from`` and ``loaded_up_to``.
+        """
+        staged = self.emptied(rows.schema).rewrite((), clustered(rows, self.partition_by))
+        return replace(staged, **origin)
+
+    @contextmanager
+    def on_trial(self, staged: Contents) -> Iterator[None]:
+        """Examine staged contents. If the block raises, the folder written for them is removed."""
+        published = self.contents().folders if self.exists() else []
+        try:
+            yield
+        except Exception:
+            for write in {*map(_write_of, staged.folders)} - {*map(_write_of, published)}:
+                (staged.data / write).discard()
+            raise
+
+    def publish(self, staged: Contents, receipt: Receipt | None = None) -> None:
+        """Make staged contents the table's. Fails if another writer has published meanwhile."""
+        if staged.replaces != (self.contents().replaces if self.exists() else None):
+            raise FileExistsError(f"{self.name} has changed since this write began")
         entry = {
             "schema": staged.schema.jsonValue(),
             "partition_by": staged.partition_by,
             "folders": staged.folders,
-            "derived_from": staged.derived_from,
             "receipts": staged.receipts | ({receipt.writer: receipt.write_id} if receipt else {}),
+            "derived_from": staged.derived_from,
+            "loaded_up_to": staged.loaded_up_to,
         }
-        self._versions.create_text(f"{staged.version:010d}.json", json.dumps(entry))
+        self.home.replace_text(_POINTER, json.dumps(entry))
         if self.sql_name:
             self.register()
 
-    def replace(
-        self, rows: DataFrame, receipt: Receipt | None = None, derived_from: str | None = None
-    ) -> None:
-        """Replace the whole content. The rows may be derived from the table itself."""
+    def replace(self, rows: DataFrame, receipt: Receipt | None = None, **origin: object) -> None:
+        """Replace all rows. The new ones may be derived from the table itself."""
         if not self.has_applied(receipt):
-            self.publish(replace(self.stage(rows), derived_from=derived_from), receipt)
+            self.publish(self.stage(rows, **origin), receipt)
+
+    def append(self, rows: DataFrame, receipt: Receipt | None = None, widen: bool = False) -> None:
+        """Add rows, leaving stored files alone; create the table on first use.
 
-    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Add rows of the table's schema, leaving stored files alone; create it on first use."""
+        The rows must have the table's columns or, with ``widen``, agree on the shared ones.
+        """
         if not self.exists():
             self.replace(rows, receipt)
         elif not self.has_applied(receipt):
-            self.publish(self.snapshot().rewrite((), rows), receipt)
+            stored, rows = self.contents().widened_for(rows) if widen else (self.contents(), rows)
+            require_same_schema(rows.schema, stored.schema)
+            self.publish(stored.rewrite((), clustered(rows, stored.partition_by)), receipt)
 
-    def restore(self, version: int) -> None:
-        """Publish an earlier version again, without copying any data."""
-        self.publish(replace(self.snapshot(version), version=self.version() + 1))
+    def unused_folders(self) -> list[Folder]:
+        """The folders of writes that were superseded or never published."""
+        contents = self.contents()
+        used = {*map(_write_of, contents.folders)}
+        return [contents.data / name for name in contents.data.names() if name not in used]
 
     def register(self) -> None:
-        """Point the table's SQL name at its newest content."""
+        """Point the table's SQL name at its current rows."""
         if "." in self.sql_name:
-            scans = [f"SELECT * FROM parquet.`{path}`" for path in self.snapshot().paths()]
+            scans = [f"SELECT * FROM parquet.`{path}`" for path in self.contents().paths()]
             define_view(self.home.spark, self.sql_name, " UNION ALL ".join(scans))
         else:
             self.read().createOrReplaceTempView(self.sql_name)
 
 
+def replace_both(
+    rows: DataFrame, condition: Column, chosen: Table, others: Table, *omit: str
+) -> None:
+    """Divide rows between two unpartitioned tables in one write, by whether a condition is true.
+
+    The chosen rows' table goes without the columns in ``omit``.
+    """
+    both = chosen.home.claim("dividing-")
+    sides = {"true": (chosen, rows.drop(*omit)), "false": (others, rows)}
+    try:
+        marked = rows.withColumn("_chosen", condition.eqNullSafe(True))
+        marked.write.parquet(both.path, partitionBy="_chosen")
+        for side, (table, shape) in sides.items():
+            staged = table.emptied(shape.schema)
+            if both.contains(f"_chosen={side}"):
+                target = staged.data.claim(_WRITE)
+                (both / f"_chosen={side}").move_to(target)
+                staged = replace(staged, folders=[target.name])
+            table.publish(staged)
+    finally:
+        both.discard()
+
+
 def define_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or swap a view: a lasting one if the name has a database, else one for the session."""
     kind = "VIEW" if "." in name else "TEMPORARY VIEW"

@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from salestrata.datasets import ORDERS
-from salestrata.operators.frames import is_wide
 from salestrata.sources.folders import Folder
 from salestrata.sources.tables import Table
 
-BY_ORDER_MONTH = "trunc(order_date, 'month')"
-BY_ORDER_DAY = "order_date"
-
 
 class Warehouse:
-    """The tables under one root folder.
+    """The tables under one root folder. Silver orders are partitioned by their date.
 
-    Gold tables and marts can be queried by name: in ``database`` if one is given, otherwise
-    within the session. Silver orders are partitioned by ``order_partitions``, an expression over
-    ``order_date``; merges, updates and deletes rewrite only the partitions that they touch. The
-    default is by day on a wide cluster and by month otherwise.
+    On request, Gold tables and marts can be queried by name: lastingly in a ``database``, or with
+    ``session_views`` within the session. No job reads through those names, so warehouses that
+    share a session never see each other's data.
     """
 
     def __init__(
@@ -27,23 +22,25 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         database: str | None = None,
-        order_partitions: str | None = None,
+        session_views: bool = False,
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = database
-        usual = BY_ORDER_DAY if is_wide(spark) else BY_ORDER_MONTH
-        self.order_partitions = order_partitions or usual
+        self.session_views = session_views
         if database:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, session_views: bool = False) -> Warehouse:
         """An empty warehouse on shared storage that lasts as long as the application."""
-        return cls(spark, Folder.scratch(spark).path)
+        return cls(spark, Folder.scratch(spark).path, session_views=session_views)
 
-    def sql_name(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.database else name
+    def sql_name(self, name: str) -> str | None:
+        """What to call a table in SQL, or None if no names were asked for."""
+        if self.database:
+            return f"{self.database}.{name}"
+        return name if self.session_views else None
 
     def table(self, full_name: str) -> Table:
         """A table by layer and name, such as ``silver.orders``. It need not exist yet."""
@@ -52,7 +49,7 @@ class Warehouse:
         return Table(
             self.root / layer / name,
             full_name,
-            partition_by=self.order_partitions if full_name == f"silver.{ORDERS.name}" else None,
+            partition_by="order_date" if full_name == f"silver.{ORDERS.name}" else None,
             sql_name=in_sql and self.sql_name(in_sql),
         )
 

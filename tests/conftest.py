@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.default.parallelism", "2")
+        # Without checksum files, the many small tables of the tests are written much faster.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -32,14 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_extract(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_extract():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_extract("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extract():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from salestrata.plans import gold, incremental, repairs, silver
 from salestrata.queries import layers_sql, streams_sql
 from salestrata.queries.common import history
 from salestrata.sources.deliveries import stream_csv
-from salestrata.sources.warehouse import BY_ORDER_DAY, BY_ORDER_MONTH, Warehouse
+from salestrata.sources.warehouse import Warehouse
 from salestrata.streaming import jobs
 from salestrata.streaming.replay import land_rows
 from salestrata.streaming.runner import stream_history
@@ -49,9 +49,7 @@ def assert_orders_have_moved(warehouse):
     )
 
 
-@pytest.mark.parametrize("partitions", [BY_ORDER_MONTH, BY_ORDER_DAY])
-def test_an_order_leaves_its_old_day_and_customer(spark, tmp_path, partitions):
-    warehouse = Warehouse(spark, str(tmp_path), order_partitions=partitions)
+def test_an_order_leaves_its_old_day_and_customer(spark, warehouse):
     start_shop(spark, warehouse)
     for _ in range(2):
         incremental.apply_batch(warehouse, moves(spark))
@@ -88,12 +86,46 @@ def test_unaffected_gold_rows_are_not_recomputed(spark, warehouse, after_full_re
     tables = [warehouse.gold(name) for name in GOLD]
     for table in tables:
         marked = table.read().withColumn("total_orders", F.lit(-1).cast("long"))
-        table.replace(marked, derived_from=table.snapshot().derived_from)
+        table.replace(marked, derived_from=table.contents().derived_from)
 
     incremental.apply_batch(warehouse, order_rows(spark, order(4, 12, sold=(1, 6))))
 
     for table in tables:
-        assert table.read().where("total_orders > 0").count() == 1
+        assert table.read().where("total_orders != -1").count() == 1
+
+
+def shuffled_rows(spark):
+    """How many rows each stage so far has written to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("measured"))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return {n: context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages}
+
+
+def test_a_batch_shuffles_no_more_when_the_history_is_ten_times_as_large(spark, configure):
+    def orders(first, stop, loaded):
+        sold = F.expr("timestamp_ntz'2026-01-01' + make_dt_interval(floor(id / 2000))")
+        values = [F.col("id"), F.expr("id div 7"), *map(F.lit, (100, 1, 10.0)), sold]
+        row = F.struct(*values, F.lit(loaded), F.lit("f")).cast(f"struct<{ORDERS.history_schema}>")
+        return spark.range(first, stop).select(row.alias("row")).select("row.*")
+
+    def cost(history_size):
+        warehouse = Warehouse.scratch(spark)
+        people = customer_rows(spark, *range(history_size // 7))
+        incremental.apply_batch(warehouse, orders(0, history_size, "2026-02-01"), people, GOLD, 5)
+        earlier = shuffled_rows(spark)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "measured")
+        incremental.apply_batch(warehouse, orders(-300, 300, "2026-02-02"), max_null_pct=5)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        stored = [warehouse.silver(dataset.name).read() for dataset in (CUSTOMERS, ORDERS)]
+        assert_same_rows(warehouse.gold(gold.CUSTOMER_LTV).read(), gold.customer_ltv(*stored))
+        return sum(rows for stage, rows in shuffled_rows(spark).items() if stage not in earlier)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    small, large = cost(2_000), cost(20_000)
+    assert 0 < large < 1.2 * small
 
 
 def test_backfill_removes_emptied_days_within_its_range_only(spark, warehouse):

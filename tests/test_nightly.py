@@ -5,11 +5,22 @@ from datetime import date
 import pytest
 
 from salestrata.datasets import CUSTOMERS, ORDERS
+from salestrata.plans import incremental, marts, repairs
 from salestrata.plans.nightly import NightlyRun, RetriesExhausted
 from salestrata.quality.gate import GateFailure
+from salestrata.sources.histories import stored_history
 from salestrata.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.shop import CORRECTION, FIRST_ORDERS, break_publishing, deliver, deliver_shop
+from tests.shop import (
+    CORRECTION,
+    FIRST_ORDERS,
+    break_publishing,
+    customer_rows,
+    deliver,
+    deliver_shop,
+    order,
+    order_rows,
+)
 
 # Both 260.00 and 275.00 come from exact half cents.
 FACT = [
@@ -48,7 +59,7 @@ def test_a_correction_on_the_second_night_wins(warehouse, landing, only_new_load
 
 @pytest.mark.parametrize("database", [None, "shop"])
 def test_names_follow_the_newest_content(spark, tmp_path, landing, database):
-    warehouse = Warehouse(spark, str(tmp_path / "named"), database)
+    warehouse = Warehouse(spark, str(tmp_path / "named"), database, session_views=True)
     NightlyRun(warehouse, deliver_shop(landing), "1").run()
     deliver(landing, ORDERS, CORRECTION, day=5)
     second = NightlyRun(warehouse, landing, "2")
@@ -100,12 +111,60 @@ def test_an_empty_delivery_stops_the_run_after_earlier_appends(warehouse, both_n
 def test_a_failed_gate_keeps_yesterdays_tables(warehouse, both_nights, only_new_loads):
     NightlyRun(warehouse, both_nights, "1", only_new_loads=only_new_loads).run()
     deliver(both_nights, ORDERS, ["8,guest,100,1,10,2026-02-05"], day=6)
+    kept = ("silver.orders", "silver.customers", "gold.daily_sales", "gold.customer_ltv")
+    yesterday = [warehouse.table(name).contents().folders for name in kept]
 
     with pytest.raises(GateFailure, match=r"silver.orders: null_rate\(customer_id\) observed 25"):
         NightlyRun(warehouse, both_nights, "2", only_new_loads=only_new_loads).run()
 
-    kept = ("silver.orders", "silver.customers", "gold.daily_sales", "gold.customer_ltv")
-    assert [warehouse.table(name).version() for name in kept] == [1, 1, 1, 1]
+    assert [warehouse.table(name).contents().folders for name in kept] == yesterday
+    assert warehouse.silver("orders").unused_folders() == []
+
+
+def test_a_corrected_delivery_goes_through_after_any_number_of_refusals(warehouse, landing):
+    job = NightlyRun(warehouse, deliver_shop(landing, ["1,,100,5,100,2026-02-01"], day=3), "1")
+    for _ in range(4):
+        with pytest.raises(GateFailure, match="null_rate"):
+            job.run()
+    assert warehouse.bronze("orders").read().count() == 1
+
+    deliver(deliver_shop(landing), ORDERS, CORRECTION, day=5)
+    job.run()
+
+    assert_marts_are_right(warehouse)
+
+
+@either_way
+def test_a_rolled_back_load_stays_out(warehouse, landing, only_new_loads):
+    first, second = deliver_shop(landing / "1"), deliver_shop(landing / "2", CORRECTION, day=6)
+    deliver(first, ORDERS, ["2,,100,1,,2026-02-01"], day=5)
+    NightlyRun(warehouse, first, "1").run("bronze.products")
+    repairs.roll_back_bad_loads(warehouse, stored_history(warehouse, ORDERS), max_null_pct=50)
+
+    NightlyRun(warehouse, second, "2", only_new_loads=only_new_loads).run()
+
+    assert_marts_are_right(warehouse)
+
+
+def test_a_refresh_makes_up_for_whatever_silver_was_replaced_by(warehouse, both_nights):
+    NightlyRun(warehouse, both_nights, "1", only_new_loads=True).run("refresh")
+    orders = warehouse.silver("orders")
+    orders.replace(orders.read().where("order_id = 1"))
+
+    incremental.catch_up(warehouse)
+
+    assert_same_rows(warehouse.gold("daily_sales").read(), [row[:5] for row in FACT])
+
+
+def test_two_warehouses_in_one_session_do_not_mix(spark):
+    named, other = Warehouse.scratch(spark, session_views=True), Warehouse.scratch(spark)
+    for price, warehouse in ((1.0, named), (2.0, other)):
+        rows = order_rows(spark, order(1, price=price)), customer_rows(spark, 10)
+        incremental.apply_batch(warehouse, *rows, create=("daily_sales", "customer_ltv"))
+        marts.run(warehouse)
+
+    assert spark.table("stg_daily_sales").first().total_revenue == 1.0
+    assert other.mart("fct_daily_sales").read().first().total_revenue == 2.0
 
 
 def test_an_undated_order_comes_first_in_gold_and_skips_only_the_fact(warehouse, both_nights):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salestrata.operators.components import connected_components
 from salestrata.operators.cooccurrence import top_partners
+from salestrata.operators.membership import possibly_among
 from salestrata.operators.ranks import lower_medians, rank_by_count
 from salestrata.operators.skew import Skew, hot_values
 from salestrata.operators.versions import change_points, newest_rows, version_periods
@@ -169,3 +170,11 @@ def test_top_partners_are_exact_under_any_tiling(spark, items_per_block, rows_pe
         for rank, (negated, other) in enumerate(sorted(candidates)[:3], 1)
     ]
     assert_same_rows(found, expected)
+
+
+def test_a_key_filter_misses_nothing_and_passes_little_else(spark):
+    rows = spark.range(-50_000, 50_000).union(spark.sql("SELECT NULL"))
+    near = possibly_among(rows.where("id % 50 = 0 OR id IS NULL"), "id")
+    passed = {row.id for row in rows.where(near).collect()}
+    assert set(range(-50_000, 50_000, 50)) <= passed and len(passed) < 2100
+    assert rows.where(~near).count() == 100_001 - len(passed)

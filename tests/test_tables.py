@@ -1,5 +1,6 @@
 """Stored tables: versions, schema enforcement, edits and what a failure leaves behind."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from salestrata.operators.edits import delete_where, merge_newest, update_where, upsert
 from salestrata.sources.folders import Folder, materialized
 from salestrata.sources.schemas import SchemaMismatch
-from salestrata.sources.tables import Receipt, Table
+from salestrata.sources.tables import Receipt, Table, replace_both
 from tests.comparing import assert_same_rows
 
-SCHEMA = "id long, shelf string, value long, _ingested_at long"
-STORED = [(1, "a", 1, 5), (2, "b:/ %", 2, 5), (3, None, None, 5), (None, "a", 4, 5), (6, "", 6, 5)]
+SCHEMA = "id long, shelf int, value long, _ingested_at long"
+STORED = [(1, 1, 1, 5), (2, -2, 2, 5), (3, None, None, 5), (None, 1, 4, 5), (6, 0, 6, 5)]
 
 
 @pytest.fixture
@@ -37,11 +38,11 @@ def test_a_table_that_was_never_written(warehouse):
 
 
 def test_append_keeps_earlier_files_and_repeats_rows(table, frame):
-    earlier = table.snapshot().paths()
+    earlier = table.contents().folders
     table.append(frame(STORED[0]).select("value", "id", "_ingested_at", "shelf"))
-    assert set(earlier) < set(table.snapshot().paths())
+    assert set(earlier) < set(table.contents().folders)
     assert_same_rows(table.read(), [*STORED, STORED[0]])
-    assert_same_rows(table.added_between(1, 2), [STORED[0]])
+    assert_same_rows(table.contents().appended_after(earlier[-1]).read(), [STORED[0]])
 
 
 def test_a_retried_write_is_recognised_by_its_receipt(table, frame):
@@ -54,19 +55,38 @@ def test_append_refuses_another_schema(table, frame):
     rows = frame(*STORED).drop("shelf").withColumns({"value": F.lit("x"), "coupon": F.lit(1)})
     with pytest.raises(SchemaMismatch, match="missing shelf; extra coupon; retyped value"):
         table.append(rows)
-    assert table.version() == 1
+    assert_same_rows(table.read(), STORED)
+
+
+def test_a_widening_append_rewrites_nothing(table, frame):
+    earlier = table.contents().folders
+    table.append(frame(STORED[0]).drop("value").withColumn("coupon", F.lit("x")), widen=True)
+    assert table.contents().folders[: len(earlier)] == earlier
+    assert_same_rows(table.read(), [*((*row, None) for row in STORED), (1, 1, None, 5, "x")])
 
 
-def test_earlier_versions_stay_readable_and_can_be_restored(table):
+def test_a_table_can_be_replaced_by_rows_of_its_own(table):
     table.replace(table.read().where("id = 1"))
     assert_same_rows(table.read(), STORED[:1])
-    assert_same_rows(table.read(version=1), STORED)
-    assert table.expired_paths() == sorted(table.snapshot(1).paths())
 
-    table.restore(1)
-    assert_same_rows(table.read(), STORED)
-    assert table.expired_paths() == table.snapshot(2).paths()
-    assert table.expired_paths(keep_versions=2) == []
+
+def test_a_filter_on_the_partition_column_prunes_folders(spark, tmp_path, frame, capsys):
+    table = Table(Folder(spark, tmp_path), "shelves", partition_by="shelf")
+    table.replace(frame(*STORED))
+    upsert(table, frame((1, 3, 7, 6)), "id")
+    table.read().where("shelf > 0").explain()
+    assert re.search(r"PartitionFilters: \[.*shelf", capsys.readouterr().out)
+    with pytest.raises(TypeError, match="folder names"):
+        table.replace(frame(*STORED).withColumn("shelf", F.lit("")))
+
+
+@pytest.mark.parametrize("limit", [0, 3])
+def test_rows_are_divided_between_two_tables(warehouse, frame, limit):
+    low, others = warehouse.silver("low"), warehouse.silver("others")
+    replace_both(frame(*STORED), F.col("value") < limit, low, others, "_ingested_at")
+    chosen = [row for row in STORED if row[2] is not None and row[2] < limit]
+    assert_same_rows(low.read(), [row[:3] for row in chosen])
+    assert_same_rows(others.read(), [row for row in STORED if row not in chosen])
 
 
 def test_an_emptied_table_keeps_its_schema(table, frame):
@@ -82,10 +102,10 @@ def test_the_second_of_two_writers_fails(table, frame):
     assert_same_rows(table.read(), STORED[:1])
 
 
-@pytest.mark.parametrize("merge, first", [(upsert, (1, "c", None, 4)), (merge_newest, STORED[0])])
+@pytest.mark.parametrize("merge, first", [(upsert, (1, 3, None, 4)), (merge_newest, STORED[0])])
 def test_merges_move_rows_and_can_be_repeated(table, frame, merge, first):
-    winners = [(3, "a", 3, 6), (5, None, 5, 7)]
-    batch = frame((1, "c", None, 4), *winners, (5, "z", 9, 6), (None, "a", 0, 9))
+    winners = [(3, 1, 3, 6), (5, None, 5, 7)]
+    batch = frame((1, 3, None, 4), *winners, (5, 9, 9, 6), (None, 1, 0, 9))
     for _ in range(2):
         merge(table, batch, "id")
         assert_same_rows(table.read(), [first, STORED[1], *STORED[3:], *winners])
@@ -93,24 +113,24 @@ def test_merges_move_rows_and_can_be_repeated(table, frame, merge, first):
 
 def test_update_sees_old_values_and_skips_null_conditions(table):
     update_where(table, F.col("value") == 2, {"id": F.col("value") * 10, "value": F.col("id") + 1})
-    assert_same_rows(table.read(), [STORED[0], (20, "b:/ %", 3, 5), *STORED[2:]])
+    assert_same_rows(table.read(), [STORED[0], (20, -2, 3, 5), *STORED[2:]])
 
 
 def test_delete_keeps_rows_whose_condition_is_null(table):
     for _ in range(2):
         delete_where(table, F.col("value") > 1)
     assert_same_rows(table.read(), [STORED[0], STORED[2]])
-    assert table.version() == 2
 
 
 def test_edits_leave_other_partitions_alone(spark, tmp_path, frame):
     table = Table(Folder(spark, tmp_path), "shelves", partition_by="shelf")
     table.replace(frame(*STORED))
-    upsert(table, frame((1, "a", 7, 6)), "id")
+    first = table.contents()
+    upsert(table, frame((1, 1, 7, 6)), "id")
     update_where(table, F.col("id") == 1, {"value": F.lit(8)})
     delete_where(table, F.col("value") == 4)
-    replaced = set(table.snapshot(1).paths()) - set(table.snapshot().paths())
-    assert replaced == set(table.snapshot(1).paths({"a"}))
+    replaced = set(first.paths()) - set(table.contents().paths())
+    assert replaced == set(first.paths({"1"}))
 
 
 def test_a_failed_edit_leaves_the_old_content(table, frame):
@@ -127,17 +147,28 @@ def test_a_failed_edit_leaves_the_old_content(table, frame):
         assert_same_rows(table.read(), STORED)
 
 
-def test_a_wide_cluster_does_not_scatter_a_partition_over_many_files(spark, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 1000)
-    table = Table(Folder(spark, tmp_path), "numbers", partition_by="id % 3")
-    table.replace(spark.range(0, 3000, 1, 30))
-    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+@pytest.mark.parametrize("width", [8, 1000])
+def test_orders_get_one_file_per_day_on_any_cluster(spark, warehouse, configure, width):
+    configure("spark.sql.shuffle.partitions", width)
+    day = F.expr("date'2026-01-01' + int(id % 3)").alias("order_date")
+    warehouse.silver("orders").replace(spark.range(0, 3000, 1, 30).select("id", day))
+    folders = sorted(path.parent.name for path in Path(warehouse.root.path).rglob("*.parquet"))
+    assert folders == [f"order_date=2026-01-0{n}" for n in (1, 2, 3)]
+
+
+def test_scratch_space_is_inside_the_shared_folder(spark, tmp_path):
+    session = SimpleNamespace(**vars(spark) | {"conf": {"spark.checkpoint.dir": str(tmp_path)}})
+    session.sparkContext = spark.sparkContext
+    first, second = Folder.scratch(session), Folder.scratch(session)
+    assert first.path != second.path and Path(first.path).parent == tmp_path
 
 
-def test_scratch_space_is_inside_the_shared_folder(spark):
-    first, second = Folder.scratch(spark), Folder.scratch(spark)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first.path != second.path and Path(first.path).parent == Path(shared)
+def test_only_folders_of_its_own_are_ever_removed(spark, tmp_path):
+    given = Folder(spark, tmp_path)
+    own = given.claim("own-")
+    own.create_text("note", "")
+    assert (given.discard(), own.discard()) == (False, True)
+    assert tmp_path.exists() and not any(tmp_path.iterdir())
 
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +65,17 @@ def sales_by_region_category(
     return report.select("grain", "region", "category", *report.drop("grain", *groups).columns)
 
 
+def sales_by(orders: DataFrame, column: str) -> DataFrame:
+    """Orders, revenue, distinct customers and first and last date for each value of a column."""
+    return orders.groupBy(column).agg(
+        F.count("*").alias("total_orders"),
+        from_cents(F.sum(revenue_cents())).alias("total_revenue"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
 def top_products(orders: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The best sellers by revenue in each month and category; ties go to the lower id."""
     monthly = (
@@ -115,32 +124,40 @@ def discounts_by_category(orders: DataFrame, product_history: DataFrame, skew: S
             F.count_if(F.col("paid") < F.col("listed")).alias("discounted_orders"),
             from_cents(listed).alias("list_revenue"),
             from_cents(paid).alias("total_revenue"),
-            ((listed - paid) / listed).alias("discount_rate"),
+            ((listed - paid).cast("double") / listed).alias("discount_rate"),
         )
     )
 
 
-def calendar_daily_sales(daily_sales: DataFrame, first: date, last: date) -> DataFrame:
-    """Gold daily sales on every date of a period, with figures that go by the calendar.
+def calendar_daily_sales(daily_sales: DataFrame, max_closed_days: int = 31) -> DataFrame:
+    """Gold daily sales on every date of the trading period, with figures that go by the calendar.
 
-    A closed day counts as 0 here, whereas the daily fact skips it. So the seven-day average spans
-    exactly one week, and each day can be set against the same weekday a week before.
+    A closed day counts as 0 here, whereas the daily fact skips it. So the average spans one week,
+    or the days there have been so far, and each day is set against the same weekday a week before,
+    if there was one. A gap of over ``max_closed_days`` is not filled but starts a new period, which
+    keeps the dates of a wrong clock as rows of their own. Undated orders form a null date.
     """
-    start = first - timedelta(days=7)
-    days = daily_sales.sparkSession.range((last - start).days + 1)
-    calendar = days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("order_date"))
-    cents, by_date = F.zeroifnull(to_cents(F.col("total_revenue"))), Window.orderBy("order_date")
-    sales = daily_sales.where(F.col("order_date").between(start, last))
+    day, by_date = F.col("order_date"), Window.orderBy("order_date")
+    continues = F.datediff(day, F.lag(day).over(by_date)) <= max_closed_days + 1
+    since = F.when(continues, F.date_add(F.lag(day).over(by_date), 1))
+    in_period = Window.partitionBy("period").orderBy("sales_date")
+
+    def on_sales_days(figure):
+        return F.zeroifnull(F.when(F.col("sales_date").eqNullSafe(day), figure))
+
+    cents = F.col("cents")
     return (
-        calendar.join(sales, "order_date", "left")
+        daily_sales.withColumn("since", since)
+        .withColumn("period", F.count_if(F.col("since").isNull()).over(by_date))
+        .withColumn("sales_date", F.explode_outer(F.sequence(F.coalesce("since", day), day)))
+        .withColumn("cents", on_sales_days(to_cents(F.col("total_revenue"))))
         .select(
-            F.col("order_date").alias("sales_date"),
-            F.zeroifnull("total_orders").alias("total_orders"),
+            "sales_date",
+            on_sales_days(F.col("total_orders")).alias("total_orders"),
             from_cents(cents).alias("total_revenue"),
-            moving_average(cents, by_date).alias("revenue_7d_avg"),
-            from_cents(cents - F.lag(cents, 7).over(by_date)).alias("change_on_week"),
+            moving_average(cents, in_period).alias("revenue_7d_avg"),
+            from_cents(cents - F.lag(cents, 7).over(in_period)).alias("change_on_week"),
         )
-        .where(F.col("sales_date") >= first)
     )
 
 

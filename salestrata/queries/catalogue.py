@@ -22,13 +22,18 @@ AREAS = (
 )
 
 
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``(spark, folder)`` in this package."""
+    """Every public function in this package that needs just ``(spark, folder)``."""
     return {
         name: member
         for area in AREAS
         for name, member in vars(import_module(f"{__package__}.{area}")).items()
         if inspect.isfunction(member)
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters) == ["spark", "folder"]
+        and _required_parameters(member) == ["spark", "folder"]
     }

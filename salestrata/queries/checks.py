@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from salestrata.plans.screening import promote_under_suite
 from salestrata.quality import checks, files, loads
 from salestrata.quality.checks import Check, evaluate
 from salestrata.quality.gate import VERDICT_SCHEMA
-from salestrata.queries.common import HALF_YEAR_CLOSE, current_values, history
+from salestrata.queries.common import HALF_YEAR_CLOSE, current_values, history, last_load_date
 from salestrata.sources.extracts import Extract
 from salestrata.sources.warehouse import Warehouse
 
@@ -124,13 +125,13 @@ def dq_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("column_name", "total_rows", "orphan_rows", "null_key_rows", "passed")
 
 
-def dq_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """The age of each dataset's newest load and business time at the half-year's close."""
+def dq_freshness(spark: SparkSession, folder: str, now: datetime = HALF_YEAR_CLOSE) -> DataFrame:
+    """The age of each dataset's newest load and business time."""
     business_times = {ORDERS: ["order_ts"], CUSTOMERS: ["signup_date"], PRODUCTS: []}
 
     def report(dataset: Dataset) -> DataFrame:
         columns = [INGESTED_AT, *business_times[dataset]]
-        rules = [checks.fresh(column, MAX_AGE_HOURS, HALF_YEAR_CLOSE) for column in columns]
+        rules = [checks.fresh(column, MAX_AGE_HOURS, now) for column in columns]
         return evaluate(history(spark, folder, dataset), rules)
 
     age = F.col("observed").alias("age_hours")
@@ -142,10 +143,16 @@ def dq_load_variance(spark: SparkSession, folder: str) -> DataFrame:
     return _per_dataset(lambda dataset: loads.load_variance(history(spark, folder, dataset)))
 
 
-def dq_missing_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """The nights on which orders or customers, and the weeks in which products, were not loaded."""
+def dq_missing_loads(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
+    """The nights on which orders or customers, and the weeks in which products, were not loaded.
+
+    A feed that has stopped is measured against ``now`` or, without it, the newest load of any feed.
+    """
+    today = now.date() if now else last_load_date(spark, folder, *DATASETS) or date.max
     due_every = {ORDERS: 1, CUSTOMERS: 1, PRODUCTS: 7}
-    return _per_dataset(lambda d: loads.missing_loads(history(spark, folder, d), due_every[d]))
+    return _per_dataset(
+        lambda d: loads.missing_loads(history(spark, folder, d), today, due_every[d])
+    )
 
 
 def dq_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,11 +165,11 @@ def dq_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     return loads.price_drift(history(spark, folder, ORDERS), history(spark, folder, PRODUCTS))
 
 
-def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
+def dq_suite(spark: SparkSession, folder: str, now: datetime = HALF_YEAR_CLOSE) -> DataFrame:
     """All twenty checks as one report. Only a dataset that passes its own reaches Silver."""
     warehouse = Warehouse.scratch(spark)
     histories = {dataset: history(spark, folder, dataset) for dataset in DATASETS}
-    verdicts = promote_under_suite(warehouse, histories, HALF_YEAR_CLOSE)
+    verdicts = promote_under_suite(warehouse, histories, now)
     rows = [(table.removeprefix("silver."), *outcome) for table, *outcome in verdicts]
     return literal_rows(spark, rows, VERDICT_SCHEMA).withColumnRenamed("table_name", "dataset")
 

@@ -122,12 +122,23 @@ LOAD_VARIANCE = for_each_dataset("""
     FROM {noun}_loads GROUP BY _ingested_at
 """)
 
-MISSING_LOADS = for_each_dataset("""
-    SELECT '{name}' AS dataset, day AS last_load_date,
-           lead(day) OVER (ORDER BY day) AS next_load_date,
-           (next_load_date - day - 1) // if(dataset = 'products', 7, 1) AS missed_loads
-    FROM (SELECT DISTINCT _ingested_at::DATE AS day FROM {noun}_loads) QUALIFY missed_loads > 0
-""")
+_LOAD_DATES = for_each_dataset(
+    "SELECT '{name}' AS dataset, _ingested_at::DATE AS day FROM {noun}_loads"
+)
+
+MISSING_LOADS = f"""
+    WITH days AS (SELECT DISTINCT * FROM ({_LOAD_DATES}))
+    (
+        SELECT dataset, day AS last_load_date,
+               lead(day) OVER (PARTITION BY dataset ORDER BY day) AS next_load_date,
+               (coalesce(next_load_date, max(day) OVER ()) - day - 1)
+                   // if(dataset = 'products', 7, 1) AS missed_loads
+        FROM days QUALIFY missed_loads > 0
+    )
+    UNION ALL
+    SELECT name, NULL, NULL, NULL FROM (VALUES ('orders'), ('customers'), ('products')) feeds(name)
+    WHERE name NOT IN (SELECT dataset FROM days)
+"""
 
 REPEATED_LOADS = for_each_dataset("""
     SELECT '{name}' AS dataset, _ingested_at, count(*) AS row_count,

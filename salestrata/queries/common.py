@@ -1,4 +1,4 @@
-"""The reporting dates and the first steps that the ready-made jobs share."""
+"""The default reporting dates and the first steps that the ready-made jobs share."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salestrata.datasets import DATASETS, ORDERS, SOURCE_FILE, Dataset
+from salestrata.datasets import DATASETS, INGESTED_AT, ORDERS, SOURCE_FILE, Dataset
+from salestrata.operators.frames import union_all
 from salestrata.operators.skew import Skew
 from salestrata.plans import silver
 from salestrata.quality.gate import GateFailure
@@ -19,15 +21,16 @@ from salestrata.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# The half-year under report, and the nightly loads that close its periods.
-FIRST_SALES_DAY = date(2026, 1, 1)
-LAST_SALES_DAY = date(2026, 6, 29)
+# The last nightly load of the half-year under report, and those that close its periods.
+LAST_LOAD = datetime(2026, 6, 30, 2)
 FIRST_QUARTER_CLOSE = datetime(2026, 4, 1, 2)
 MAY_CLOSE = datetime(2026, 6, 1, 2)
 HALF_YEAR_CLOSE = datetime(2026, 7, 1, 2)
 # Where the following month's deliveries are divided when they are loaded in two instalments.
 MID_JULY = datetime(2026, 7, 16)
 
+COUPON = "coupon_code"
+
 
 def history(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     return Extract(spark, folder).history(dataset)
@@ -43,6 +46,12 @@ def current_values(spark: SparkSession, folder: str, dataset: Dataset) -> DataFr
     return silver.current(history(spark, folder, dataset).drop(SOURCE_FILE), dataset)
 
 
+def last_load_date(spark: SparkSession, folder: str, *datasets: Dataset) -> date | None:
+    """The date of the newest load of any of the datasets, if there has been one."""
+    loads = union_all(history(spark, folder, dataset).select(INGESTED_AT) for dataset in datasets)
+    return loads.agg(F.max(INGESTED_AT).cast("date")).first()[0]
+
+
 def order_skew(spark: SparkSession, folder: str, *keys: str) -> Skew:
     """Hot keys of the orders, measured on the history so that no deduplication is needed."""
     return silver.order_skew(history(spark, folder, ORDERS), keys)
@@ -55,10 +64,17 @@ def land_csv(spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DAT
     return landing
 
 
-def refusal(job: Callable[..., object], *arguments: object) -> GateFailure | None:
+def with_coupons(orders: DataFrame) -> DataFrame:
+    """Bronze orders with the coupon as the first added column, null if no file has delivered it."""
+    coupon = F.col(COUPON) if COUPON in orders.columns else F.lit(None).cast("string")
+    others = orders.drop(*ORDERS.columns, COUPON).columns
+    return orders.select(*ORDERS.columns, coupon.alias(COUPON), *others)
+
+
+def refusal(job: Callable[..., object], *arguments, **options) -> GateFailure | None:
     """Run a gated job. If a gate stops it, log and return the reason instead of raising it."""
     try:
-        job(*arguments)
+        job(*arguments, **options)
     except GateFailure as failure:
         log.error("stopped by a quality gate: %s", failure)
         return failure

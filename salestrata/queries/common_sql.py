@@ -37,11 +37,27 @@ def newest(source: str, dataset: Dataset, where: str = "true", per_load: bool =
     """
 
 
+def versions(dataset: Dataset, extras: str = "") -> str:
+    values = ", ".join(dataset.attributes)
+    loads = f"(PARTITION BY {dataset.key} ORDER BY _ingested_at)"
+    return f"""
+        WITH starts AS (
+            SELECT *, row({values}) AS content
+            FROM ({newest(f"{noun(dataset)}_loads", dataset, per_load=True)})
+            QUALIFY content IS DISTINCT FROM lag(content) OVER {loads}
+        )
+        SELECT {dataset.key}, (row_number() OVER {loads})::INT AS version_no, {values}, {extras}
+               _ingested_at AS valid_from, lead(_ingested_at) OVER {loads} AS valid_to,
+               valid_to IS NULL AS is_current
+        FROM starts
+    """
+
+
 def priced(orders: str) -> str:
     """Order rows with their date, their revenue and that revenue as an exact ``amount``."""
     return f"""
         SELECT *, order_ts::DATE AS order_date, quantity * unit_price AS revenue,
-               CASE WHEN isfinite(revenue) THEN revenue::VARCHAR::DECIMAL(30, 2) END AS amount
+               CASE WHEN isfinite(revenue) THEN revenue::VARCHAR::DECIMAL(33, 2) END AS amount
         FROM ({orders})
     """
 
@@ -105,16 +121,16 @@ def text_records(dataset: Dataset) -> str:
     """
 
 
-def typed_records(dataset: Dataset) -> str:
+def typed_records(dataset: Dataset, records: str | None = None) -> str:
     values = ", ".join(f"{typed(column, kind)} AS {column}" for column, kind in dataset.fields)
-    return f"SELECT * REPLACE ({values}) FROM ({text_records(dataset)})"
+    return f"SELECT * REPLACE ({values}) FROM ({records or text_records(dataset)})"
 
 
 def layers(orders: str = "order_loads", customers: str = "customer_loads") -> str:
     """A WITH clause that defines Silver, Gold and the marts over the given histories."""
     frame = "(ORDER BY order_date NULLS LAST ROWS 6 PRECEDING)"
     moving_average = mean(
-        f"sum(total_revenue::DECIMAL(30, 2)) OVER {frame}", f"count(total_revenue) OVER {frame}"
+        f"sum(total_revenue::DECIMAL(33, 2)) OVER {frame}", f"count(total_revenue) OVER {frame}"
     )
     return f"""
         WITH current_orders AS ({priced(newest(orders, ORDERS))}),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestrata.datasets import (
+    AUDIT_COLUMNS,
     AUDIT_SCHEMA,
     CUSTOMERS,
     DATASETS,
@@ -17,17 +21,20 @@ from salestrata.datasets import (
 )
 from salestrata.operators.frames import labelled_union
 from salestrata.plans import bronze
-from salestrata.queries.common import history, land_csv, refusal, statuses
-from salestrata.sources.archive import unpack_lines
+from salestrata.queries.common import COUPON, history, land_csv, refusal, statuses, with_coupons
+from salestrata.sources.archive import unpack_csv, unpack_lines
 from salestrata.sources.deliveries import CORRUPT_LINE, json_feed
 from salestrata.sources.extracts import Extract
 from salestrata.sources.folders import Folder
 from salestrata.sources.warehouse import Warehouse
 
+# The night on which the second of two loads of the month's files begins.
+SECOND_LOAD_FROM = date(2026, 7, 29)
+
 
 def _ingested(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    refusal(bronze.ingest_csv, warehouse, dataset, land_csv(spark, folder, [dataset]))
+    warehouse, landing = Warehouse.scratch(spark), land_csv(spark, folder, [dataset])
+    refusal(bronze.ingest_csv, warehouse, dataset, landing, keep_added=False)
     return warehouse.bronze(dataset.name).read_or_empty(f"{dataset.text_schema}, {AUDIT_SCHEMA}")
 
 
@@ -41,12 +48,28 @@ def bronze_ingest_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, folder, CUSTOMERS)
 
 
+def bronze_keep_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze orders after two loads, widened by the columns that only some files deliver."""
+    warehouse, lines = Warehouse.scratch(spark), Extract(spark, folder).csv_lines(ORDERS)
+    early = F.col("delivered_at").cast("date") < SECOND_LOAD_FROM
+    for due in (early, ~early):
+        landing = Folder.scratch(spark)
+        unpack_csv(lines, ORDERS, landing / ORDERS.name, due=due)
+        refusal(bronze.ingest_csv, warehouse, ORDERS, landing)
+    stored = warehouse.bronze(ORDERS.name).read_or_empty(f"{ORDERS.text_schema}, {AUDIT_SCHEMA}")
+    added = stored.drop(*ORDERS.columns, *AUDIT_COLUMNS).columns
+    values = F.array(*(F.concat(F.lit(f"{unquote(name)}="), name) for name in added))
+    listed = F.array_join(F.sort_array(values.cast("array<string>")), ",").alias("extra_values")
+    return with_coupons(stored).select(*ORDERS.columns, COUPON, listed, *AUDIT_COLUMNS)
+
+
 def bronze_append_products(spark: SparkSession, folder: str) -> DataFrame:
     """The typed product history with the newly delivered product files appended to it."""
     warehouse = Warehouse.scratch(spark)
     table = warehouse.bronze(PRODUCTS.name)
     table.append(history(spark, folder, PRODUCTS))
-    refusal(bronze.ingest_csv, warehouse, PRODUCTS, land_csv(spark, folder, [PRODUCTS]))
+    landing = land_csv(spark, folder, [PRODUCTS])
+    refusal(bronze.ingest_csv, warehouse, PRODUCTS, landing, keep_added=False)
     return table.read()
 
 

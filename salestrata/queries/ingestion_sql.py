@@ -1,6 +1,8 @@
 """What the ingestion jobs return, in DuckDB SQL."""
 
-from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS
+from string import ascii_lowercase, ascii_uppercase
+
+from salestrata.datasets import AUDIT_COLUMNS, CUSTOMERS, ORDERS, PRODUCTS
 from salestrata.queries.common_sql import (
     IS_RECORD,
     for_each_dataset,
@@ -84,3 +86,23 @@ SCHEMA_VERDICTS = rf"""
            if(accepted, records, 0) AS appended_rows
     FROM faults
 """
+
+ORDERS_WITH_ADDED_COLUMNS = f"""
+    WITH lines AS ({split_lines(ORDERS)}),
+    headers AS (
+        SELECT file_name, [
+            translate(trim(coalesce(name, ''), ' '), '{ascii_uppercase}', '{ascii_lowercase}')
+            FOR name IN fields[7:]
+        ] AS names
+        FROM lines WHERE line_no = 1
+    )
+    SELECT {", ".join(f"fields[{n}] AS {column}" for n, column in enumerate(ORDERS.columns, 1))},
+           fields[6 + list_position(names, 'coupon_code')] AS coupon_code,
+           coalesce(array_to_string(list_sort([
+               name || '=' || fields[6 + list_position(names, name)]
+               FOR name IN list_distinct(names)
+               IF name NOT IN {("", *ORDERS.columns, *AUDIT_COLUMNS)}
+           ]), ','), '') AS extra_values,
+           delivered_at AS _ingested_at, file_name AS _source_file
+    FROM lines LEFT JOIN headers USING (file_name) WHERE {IS_RECORD}
+"""

@@ -8,7 +8,7 @@ from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS, Dataset
 from salestrata.operators.frames import literal_rows
 from salestrata.plans import gold, marts, silver
 from salestrata.queries.common import current_rows, current_values, history, refusal
-from salestrata.sources.folders import materialize
+from salestrata.sources.folders import materialize, materialized
 from salestrata.sources.warehouse import Warehouse
 
 
@@ -57,7 +57,7 @@ def _store_daily_sales(warehouse: Warehouse, orders: DataFrame) -> None:
 
 def stg_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The tested staging view over stored daily sales, left registered as ``stg_daily_sales``."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, session_views=True)
     _store_daily_sales(warehouse, current_values(spark, folder, ORDERS))
     marts.build_staging(warehouse)
     return spark.table(marts.STAGING)
@@ -65,7 +65,7 @@ def stg_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and tested daily fact, with its seven-row moving average of revenue."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, session_views=True)
     daily = gold.daily_sales(current_values(spark, folder, ORDERS))
     marts.build_fact(warehouse, marts.stg_daily_sales(daily))
     return warehouse.mart(marts.FACT).read()
@@ -73,7 +73,7 @@ def fct_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and tested customer dimension, with lifetime value and tier."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, session_views=True)
     customers, orders = (current_values(spark, folder, d) for d in (CUSTOMERS, ORDERS))
     marts.build_dimension(warehouse, gold.customer_ltv(customers, orders))
     return warehouse.mart(marts.DIMENSION).read()
@@ -81,15 +81,25 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and tested product dimension, with orders, units, revenue and buyers."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, session_views=True)
     products, orders = (current_values(spark, folder, d) for d in (PRODUCTS, ORDERS))
     marts.build_product_dimension(warehouse, products, orders)
     return warehouse.mart(marts.PRODUCT_DIMENSION).read()
 
 
+def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored and tested order fact, tied to the customer and product versions of its time."""
+    warehouse = Warehouse.scratch(spark, session_views=True)
+    for dataset in (CUSTOMERS, PRODUCTS):
+        marts.build_versions(warehouse, dataset, history(spark, folder, dataset))
+    with materialized(current_values(spark, folder, ORDERS)) as orders:
+        marts.build_order_fact(warehouse, orders, silver.order_skew(orders))
+    return warehouse.mart(marts.ORDER_FACT).read()
+
+
 def marts_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store Gold, build all three models in dependency order and report their nine tests."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, session_views=True)
     sold = current_values(spark, folder, ORDERS).select("customer_id", "order_date", "revenue")
     orders = materialize(sold)
     _store_daily_sales(warehouse, orders)

@@ -1,6 +1,7 @@
 """What the Silver, Gold and mart jobs return, in DuckDB SQL."""
 
-from salestrata.queries.common_sql import LAYERS
+from salestrata.datasets import CUSTOMERS, PRODUCTS
+from salestrata.queries.common_sql import LAYERS, versions
 
 CURRENT_ORDERS = f"{LAYERS} SELECT * EXCLUDE (amount) FROM current_orders"
 
@@ -50,3 +51,21 @@ MODEL_TESTS = f"""
            failures
     FROM tests
 """
+
+ORDER_FACT = f"""
+    {LAYERS}
+    SELECT order_id, order_date AS sales_date, o.customer_id, c.version_no AS customer_version_no,
+           o.product_id, p.version_no AS product_version_no, quantity, amount::DOUBLE AS revenue,
+           if(placed, row_number() OVER purchases, NULL) AS customer_order_no,
+           if(placed, order_date - lag(order_date) OVER purchases, NULL)::INT AS days_since_previous
+    FROM (
+        SELECT *, customer_id IS NOT NULL AND order_ts IS NOT NULL AS placed FROM current_orders
+    ) o
+    LEFT JOIN ({versions(CUSTOMERS)}) c ON o.customer_id = c.customer_id
+        AND order_ts >= if(c.version_no = 1, order_ts, c.valid_from)
+        AND order_ts < coalesce(c.valid_to, 'infinity')
+    LEFT JOIN ({versions(PRODUCTS)}) p ON o.product_id = p.product_id
+        AND order_ts >= if(p.version_no = 1, order_ts, p.valid_from)
+        AND order_ts < coalesce(p.valid_to, 'infinity')
+    WINDOW purchases AS (PARTITION BY o.customer_id, placed ORDER BY order_ts, order_id)
+"""

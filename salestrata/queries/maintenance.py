@@ -7,19 +7,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestrata.datasets import CUSTOMERS, ORDERS, SOURCE_FILE
+from salestrata.datasets import AUDIT_COLUMNS, CUSTOMERS, ORDERS, SOURCE_FILE
 from salestrata.functions.tiers import value_tier
 from salestrata.operators.edits import upsert
+from salestrata.operators.frames import labelled_union
 from salestrata.operators.versions import loaded_by
-from salestrata.plans import gold, incremental, repairs, silver
-from salestrata.queries.common import current_rows, current_values, history
+from salestrata.plans import gold, incremental, marts, privacy, repairs, silver
+from salestrata.queries.common import current_rows, current_values, history, land_csv, refusal
+from salestrata.sources.deliveries import read_csv
 from salestrata.sources.extracts import Extract
+from salestrata.sources.folders import materialized
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
 
 # The month to reprocess, and the last load that its stored figures had seen.
 BACKFILL_DAYS = (date(2026, 4, 1), date(2026, 4, 30))
 LAST_LOAD_BEFORE_BACKFILL = datetime(2026, 4, 30, 2)
+INACTIVE_SINCE = datetime(2026, 4, 1)
 
 
 def _stored_orders(spark: SparkSession, folder: str) -> Table:
@@ -49,6 +53,41 @@ def delete_where(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def customer_export_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Make stored customers mirror the delivered exports, and report what became of each."""
+    warehouse = Warehouse.scratch(spark)
+    table = silver.build(warehouse, CUSTOMERS, history(spark, folder, CUSTOMERS))
+    export = read_csv(land_csv(spark, folder, [CUSTOMERS]) / CUSTOMERS.name, CUSTOMERS)
+    if refusal(repairs.mirror_customer_export, warehouse, export):
+        report = table.read().withColumn("action", F.lit("keep"))
+    else:
+        actions = warehouse.audit(repairs.CUSTOMER_SYNC).read()
+        stored = table.read().join(actions.select(CUSTOMERS.key, "action"), CUSTOMERS.key)
+        report = stored.unionByName(actions.where(F.col("action") == "delete"))
+    return report.select(CUSTOMERS.key, "action", *CUSTOMERS.attributes, *AUDIT_COLUMNS)
+
+
+def erase_inactive_customers(
+    spark: SparkSession, folder: str, then: datetime = INACTIVE_SINCE
+) -> DataFrame:
+    """Every stored customer row after erasing the details of those inactive since a date."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.bronze(CUSTOMERS.name).append(history(spark, folder, CUSTOMERS))
+    silver.run(warehouse, datasets=[CUSTOMERS])
+    customers = warehouse.silver(CUSTOMERS.name).read()
+    sold = current_values(spark, folder, ORDERS).select("customer_id", "order_date", "revenue")
+    with materialized(sold) as orders:
+        values = gold.build_customer_ltv(warehouse, customers, orders)
+        marts.build_dimension(warehouse, values.read())
+        inactive = privacy.inactive_customers(customers, orders, then.date())
+        privacy.erase_customers(warehouse, inactive)
+    stored = {
+        table.name.removeprefix("marts.").replace(".", "_"): table.read().select(*CUSTOMERS.columns)
+        for table in privacy.personal_tables(warehouse)
+    }
+    return labelled_union("table_name", stored)
+
+
 def incremental_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stored daily sales after the next batch, with only the affected days recomputed."""
     warehouse, extract = Warehouse.scratch(spark), Extract(spark, folder)

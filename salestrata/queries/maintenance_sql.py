@@ -1,7 +1,15 @@
 """What the maintenance jobs leave in their tables, in DuckDB SQL."""
 
-from salestrata.datasets import ORDERS
-from salestrata.queries.common_sql import LAYERS, layers, newest, priced, sales_figures, tier
+from salestrata.datasets import CUSTOMERS, ORDERS
+from salestrata.queries.common_sql import (
+    LAYERS,
+    layers,
+    newest,
+    priced,
+    sales_figures,
+    tier,
+    typed_records,
+)
 
 _WITH_BATCH = layers("(SELECT * FROM order_loads UNION ALL SELECT * FROM order_batch)")
 
@@ -62,3 +70,41 @@ COMPACTED_HISTORY = f"""
           FROM ({newest("order_loads", ORDERS, per_load=True)}))
     QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY order_id ORDER BY _ingested_at)
 """
+
+_CUSTOMER_DIFFERS = " OR ".join(f"t.{c} IS DISTINCT FROM s.{c}" for c in CUSTOMERS.attributes)
+
+MIRRORED_CUSTOMERS = f"""
+    {LAYERS},
+    exported AS ({newest(f"({typed_records(CUSTOMERS)})", CUSTOMERS)}),
+    compared AS (
+        SELECT coalesce(t.customer_id, s.customer_id) AS customer_id,
+               CASE WHEN abs(count(t.customer_id) OVER () - count(s.customer_id) OVER ()) * 5
+                         > count(s.customer_id) OVER () THEN 'keep'
+                    WHEN t.customer_id IS NULL THEN 'insert'
+                    WHEN s.customer_id IS NULL THEN 'delete'
+                    WHEN {_CUSTOMER_DIFFERS} THEN 'update'
+                    ELSE 'keep' END AS action
+        FROM current_customers t FULL JOIN exported s ON t.customer_id = s.customer_id
+    )
+    SELECT * FROM compared JOIN exported USING (customer_id) WHERE action IN ('insert', 'update')
+    UNION ALL
+    SELECT * FROM compared JOIN current_customers USING (customer_id)
+    WHERE action IN ('keep', 'delete')
+"""
+
+CUSTOMER_ROWS_AFTER_ERASURE = f"""
+    {LAYERS},
+    inactive AS (
+        SELECT customer_id, true AS erased FROM customer_ltv
+        WHERE signup_date < '2026-04-01' AND coalesce(last_order_date < '2026-04-01', true)
+    ),
+    stored_rows AS (
+        SELECT 'bronze_customers' AS table_name, * FROM customer_loads
+        UNION ALL
+        SELECT unnest(['silver_customers', 'gold_customer_ltv', 'dim_customers']), *
+        FROM current_customers
+    )
+    SELECT table_name, customer_id, if(erased, NULL, name) AS name,
+           if(erased, NULL, email) AS email, region, signup_date
+    FROM stored_rows LEFT JOIN inactive USING (customer_id)
+"""

@@ -2,48 +2,47 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salestrata.datasets import ORDERS, PRODUCTS
 from salestrata.models import forecast, propensity, recommendations, segments
-from salestrata.queries.common import (
-    FIRST_SALES_DAY,
-    LAST_SALES_DAY,
-    current_values,
-    history,
-    order_skew,
-)
+from salestrata.queries.common import LAST_LOAD, current_values, history, order_skew
 
-REPORT_DAY = LAST_SALES_DAY + timedelta(days=1)
-# The last thirty days of sales are kept from the models, so that they can be judged on them.
-HOLD_OUT_START = REPORT_DAY - timedelta(days=propensity.HORIZON_DAYS)
+FORECAST_HISTORY_DAYS = 180
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def hold_out_start(now: datetime = LAST_LOAD) -> date:
+    """The last thirty days of sales are kept from the models, which can be judged on them."""
+    return now.date() - timedelta(days=propensity.HORIZON_DAYS)
+
+
+def customer_segments(spark: SparkSession, folder: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Four customer segments learned from recency, frequency and value."""
-    return segments.customer_segments(current_values(spark, folder, ORDERS), REPORT_DAY)
+    return segments.customer_segments(current_values(spark, folder, ORDERS), now.date())
 
 
-def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, folder: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Every product's revenue for the next two weeks, from its trend and weekday pattern."""
-    orders = current_values(spark, folder, ORDERS)
-    return forecast.revenue_forecast(orders, FIRST_SALES_DAY, LAST_SALES_DAY)
+    first, last = (now.date() - timedelta(days=ago) for ago in (FORECAST_HISTORY_DAYS, 1))
+    return forecast.revenue_forecast(current_values(spark, folder, ORDERS), first, last)
 
 
-def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, folder: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Each customer's chance of ordering in the held-out month, beside whether they did."""
-    return propensity.repeat_purchase(current_values(spark, folder, ORDERS), HOLD_OUT_START)
+    return propensity.repeat_purchase(current_values(spark, folder, ORDERS), hold_out_start(now))
 
 
-def future_value_model(spark: SparkSession, folder: str) -> DataFrame:
+def future_value_model(spark: SparkSession, folder: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Each customer's predicted revenue in the held-out month, beside the actual one."""
-    return propensity.future_value(current_values(spark, folder, ORDERS), HOLD_OUT_START)
+    return propensity.future_value(current_values(spark, folder, ORDERS), hold_out_start(now))
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, folder: str, now: datetime = LAST_LOAD
+) -> DataFrame:
     """Ten products for each customer that they had not bought before the held-out month."""
     orders, products = current_values(spark, folder, ORDERS), history(spark, folder, PRODUCTS)
     skew = order_skew(spark, folder, "product_id")
-    return recommendations.product_recommendations(orders, products, skew, HOLD_OUT_START)
+    return recommendations.product_recommendations(orders, products, skew, hold_out_start(now))

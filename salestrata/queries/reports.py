@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salestrata.analytics import customers, estimates, sales
+from salestrata.analytics import customers, estimates, periods, sales
 from salestrata.datasets import CUSTOMERS, DATASETS, ORDERS, PRODUCTS
+from salestrata.operators.frames import labelled_union
 from salestrata.plans.gold import daily_sales
-from salestrata.queries.common import (
-    FIRST_SALES_DAY,
-    LAST_SALES_DAY,
-    current_values,
-    history,
-    order_skew,
-)
+from salestrata.queries.common import current_values, history, last_load_date, order_skew
 from salestrata.sources.warehouse import Warehouse
 
+FIRST_QUARTER_END = date(2026, 3, 31)
+
 
 def sales_by_region_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales by the region each customer had when ordering, not their present one."""
@@ -41,9 +40,19 @@ def discounts_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every day of the half-year, closed or not, with a true weekly average and weekly change."""
-    daily = daily_sales(current_values(spark, folder, ORDERS))
-    return sales.calendar_daily_sales(daily, FIRST_SALES_DAY, LAST_SALES_DAY)
+    """Every day of trading, closed or not, with a true weekly average and weekly change."""
+    return sales.calendar_daily_sales(daily_sales(current_values(spark, folder, ORDERS)))
+
+
+def period_to_date_sales(
+    spark: SparkSession, folder: str, report_date: date = FIRST_QUARTER_END
+) -> DataFrame:
+    """Day, week, month, quarter and year to date, on a given date and on the last one loaded."""
+    orders, loaded = current_values(spark, folder, ORDERS), last_load_date(spark, folder, ORDERS)
+    dates = {"given": report_date} | ({"latest": loaded - timedelta(days=1)} if loaded else {})
+    reports = {source: periods.period_to_date_sales(orders, day) for source, day in dates.items()}
+    report = labelled_union("date_source", reports)
+    return report if loaded else report.limit(0)
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,15 +56,49 @@ CATEGORY_DISCOUNTS = f"""
 
 CALENDAR_DAILY_SALES = f"""
     {LAYERS},
-    calendar AS (SELECT DATE '2026-01-01' + n::INT AS sales_date FROM range(180) AS days(n))
-    SELECT sales_date, count(*) FILTER (order_date = sales_date) AS total_orders,
-           sum(if(order_date = sales_date, spent, 0))::DOUBLE AS total_revenue,
-           {mean("sum(if(order_date > sales_date - 7, spent, 0))", "7")} AS revenue_7d_avg,
-           sum(CASE sales_date - order_date WHEN 0 THEN spent WHEN 7 THEN -spent ELSE 0 END)::DOUBLE
-               AS change_on_week
-    FROM calendar LEFT JOIN (SELECT order_date, coalesce(amount, 0) AS spent FROM current_orders)
-        ON order_date BETWEEN sales_date - 7 AND sales_date
-    GROUP BY 1
+    sold AS (
+        SELECT order_date AS day, count(*) AS orders, coalesce(sum(amount), 0) AS spent
+        FROM current_orders GROUP BY 1
+    ),
+    dates AS (
+        SELECT a.day + unnest(range(b.day - a.day))::INT AS day
+        FROM sold a JOIN sold b ON b.day - a.day BETWEEN 1 AND 32
+        UNION SELECT day FROM sold
+    ),
+    days AS (
+        SELECT d.day, coalesce(orders, 0) AS orders, coalesce(spent, 0) AS spent
+        FROM dates d LEFT JOIN sold s ON d.day IS NOT DISTINCT FROM s.day
+    )
+    SELECT d.day AS sales_date, d.orders AS total_orders, d.spent::DOUBLE AS total_revenue,
+           {mean("sum(w.spent)", "count(*)")} AS revenue_7d_avg,
+           (d.spent - e.spent)::DOUBLE AS change_on_week
+    FROM days d JOIN days w ON d.day - w.day BETWEEN 0 AND 6 OR d.day IS NULL AND w.day IS NULL
+        LEFT JOIN days e ON d.day - e.day = 7
+    GROUP BY d.day, d.orders, d.spent, e.spent
+"""
+
+SALES_TO_DATE = f"""
+    {LAYERS},
+    reports AS (
+        SELECT unnest(['given', 'latest']) AS date_source,
+               unnest([DATE '2026-03-31', newest::DATE - 1]) AS report_date
+        FROM (SELECT max(_ingested_at) AS newest FROM order_loads) WHERE newest IS NOT NULL
+    ),
+    periods AS (
+        SELECT *, date_trunc(period, report_date)::DATE AS period_start,
+               date_trunc(period, period_start - 1)::DATE AS earlier
+        FROM reports, (VALUES ('day'), ('week'), ('month'), ('quarter'), ('year')) kinds(period)
+    )
+    SELECT date_source, period, report_date, period_start,
+           count(*) FILTER (order_date >= period_start) AS total_orders,
+           coalesce(sum(amount) FILTER (order_date >= period_start), 0)::DOUBLE AS total_revenue,
+           count(DISTINCT customer_id) FILTER (order_date >= period_start) AS unique_customers,
+           count(*) FILTER (order_date < period_start) AS previous_orders,
+           coalesce(sum(amount) FILTER (order_date < period_start), 0)::DOUBLE AS previous_revenue,
+           count(DISTINCT customer_id) FILTER (order_date < period_start) AS previous_customers
+    FROM periods LEFT JOIN current_orders ON order_date BETWEEN earlier AND report_date
+        AND (order_date >= period_start OR order_date - earlier <= report_date - period_start)
+    GROUP BY 1, 2, 3, 4
 """
 
 COMPANION_PRODUCTS = f"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestrata.analytics import sales
 from salestrata.datasets import (
     AUDIT_SCHEMA,
     CUSTOMERS,
@@ -16,32 +18,37 @@ from salestrata.datasets import (
     PRODUCTS,
     Dataset,
 )
+from salestrata.functions.clock import instant
 from salestrata.operators.frames import union_all
 from salestrata.operators.versions import loaded_by
-from salestrata.plans import bronze, gold, incremental, marts, silver
+from salestrata.plans import bronze, gold, marts, silver
 from salestrata.plans.nightly import NightlyRun
 from salestrata.quality.gate import GateFailure
 from salestrata.queries.common import (
+    COUPON,
     FIRST_QUARTER_CLOSE,
     MID_JULY,
     history,
     land_csv,
     refusal,
     statuses,
+    with_coupons,
 )
 from salestrata.queries.layers import silver_table
-from salestrata.sources.archive import unpack_csv, unpack_lines
-from salestrata.sources.deliveries import json_feed, read_csv
+from salestrata.sources.archive import is_record, unpack_csv, unpack_lines
+from salestrata.sources.deliveries import json_feed
 from salestrata.sources.extracts import Extract
 from salestrata.sources.folders import Folder
 from salestrata.sources.histories import bronze_feeds, combined
 from salestrata.sources.tables import Table
 from salestrata.sources.warehouse import Warehouse
-from salestrata.streaming.replay import split_at
+
+# These runs have the same columns whatever is delivered, so they load the declared fields only.
+_nightly_run = partial(NightlyRun, keep_added=False)
 
 
 def _first_run(spark: SparkSession, folder: str) -> NightlyRun:
-    return NightlyRun(Warehouse.scratch(spark), land_csv(spark, folder), run_id="1")
+    return _nightly_run(Warehouse.scratch(spark), land_csv(spark, folder), run_id="1")
 
 
 def _stored_rows(table: Table, column: str, **labels: object) -> DataFrame:
@@ -52,8 +59,8 @@ def _stored_rows(table: Table, column: str, **labels: object) -> DataFrame:
 
 
 def _files_to_silver(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    refusal(bronze.ingest_csv, warehouse, dataset, land_csv(spark, folder, [dataset]))
+    warehouse, landing = Warehouse.scratch(spark), land_csv(spark, folder, [dataset])
+    refusal(bronze.ingest_csv, warehouse, dataset, landing, keep_added=False)
     loaded = warehouse.bronze(dataset.name).read_or_empty(f"{dataset.text_schema}, {AUDIT_SCHEMA}")
     return silver_table(warehouse, dataset, loaded)
 
@@ -77,12 +84,21 @@ def all_channels_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales over the CSV orders of shops and tills and the JSON orders of the apps."""
     warehouse, landing = Warehouse.scratch(spark), land_csv(spark, folder, [ORDERS])
     unpack_lines(Extract(spark, folder).json_lines(ORDERS), json_feed(landing, ORDERS))
-    refusal(bronze.ingest_csv, warehouse, ORDERS, landing)
+    refusal(bronze.ingest_csv, warehouse, ORDERS, landing, keep_added=False)
     refusal(bronze.ingest_json, warehouse, ORDERS, landing)
     feeds = (t.read_or_empty(ORDERS.history_schema) for t in bronze_feeds(warehouse, ORDERS))
     return gold.daily_sales(silver_table(warehouse, ORDERS, combined(feeds, ORDERS)))
 
 
+def sales_by_coupon(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per coupon, a column that only some order files have; no rows if a gate fails."""
+    warehouse = Warehouse.scratch(spark)
+    if not refusal(bronze.ingest_csv, warehouse, ORDERS, land_csv(spark, folder, [ORDERS])):
+        refusal(silver.build, warehouse, ORDERS, with_coupons(warehouse.bronze(ORDERS.name).read()))
+    schema = f"{COUPON} string, customer_id long, order_date date, revenue double"
+    return sales.sales_by(warehouse.silver(ORDERS.name).read_or_empty(schema), COUPON)
+
+
 def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job from CSV files up to Gold; the customer values, or no rows if a gate stops it."""
     job = _first_run(spark, folder)
@@ -101,7 +117,7 @@ def nightly_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension of a run that stops inside Bronze and after Silver, and resumes."""
     warehouse, landing = Warehouse.scratch(spark), land_csv(spark, folder)
     for stop in ("bronze.orders", "silver", "marts"):
-        restarted = NightlyRun(Warehouse(spark, warehouse.root.path), landing, run_id="1")
+        restarted = _nightly_run(Warehouse(spark, warehouse.root.path), landing, run_id="1")
         if refusal(restarted.run, stop):
             break
     return warehouse.mart(marts.DIMENSION).read_or_empty(marts.DIMENSION_SCHEMA)
@@ -119,7 +135,7 @@ def nightly_run_repeat(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
     for run_no in (1, 2):
         loaded_at = F.col("delivered_at") + F.lit(timedelta(days=run_no - 1))
-        refusal(NightlyRun(warehouse, landing, str(run_no), loaded_at).run)
+        refusal(_nightly_run(warehouse, landing, str(run_no), loaded_at).run)
         counts += [
             _stored_rows(table, "row_count", run_no=run_no, table_name=name)
             for name, table in tables.items()
@@ -128,22 +144,27 @@ def nightly_run_repeat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension after two runs that each merge only the files new to them.
+    """The customer dimension after two nightly runs that each merge only their new loads.
 
-    It equals that of one full rebuild, without reading any Bronze load twice.
+    It equals that of one full rebuild, and has no rows if a gate stops the second run. A feed's
+    earlier files are delivered again if they were refused or if nothing has come since.
     """
     warehouse, extract = Warehouse.scratch(spark), Extract(spark, folder)
-    datasets = (ORDERS, CUSTOMERS)
-    instalments = [split_at(extract.csv_lines(d), "delivered_at", MID_JULY) for d in datasets]
-    for arrivals in zip(*instalments):
-        landing = Folder.scratch(spark)
-        for dataset, lines in zip(datasets, arrivals):
-            unpack_csv(lines, dataset, landing / dataset.name)
-            warehouse.bronze(dataset.name).append(read_csv(landing / dataset.name, dataset))
-        refused = refusal(incremental.catch_up, warehouse)
-    if not refused:
-        marts.run(warehouse)
-    return warehouse.mart(marts.DIMENSION).read_or_empty(marts.DIMENSION_SCHEMA)
+    early = F.col("delivered_at") <= instant(MID_JULY)
+    first, second = Folder.scratch(spark), Folder.scratch(spark)
+    for dataset in DATASETS:
+        unpack_csv(extract.csv_lines(dataset), dataset, first / dataset.name, due=early)
+    refusal(_nightly_run(warehouse, first, "1", only_new_loads=True).run)
+
+    for dataset in DATASETS:
+        lines, loaded = extract.csv_lines(dataset), warehouse.bronze(dataset.name).exists()
+        continues = loaded and not lines.where(~early & is_record()).isEmpty()
+        unpack_csv(lines, dataset, second / dataset.name, due=~early if continues else None)
+    job = _nightly_run(warehouse, second, "2", only_new_loads=True)
+    if refusal(job.run, "refresh"):
+        return spark.createDataFrame([], marts.DIMENSION_SCHEMA)
+    refusal(job.run)
+    return warehouse.mart(marts.DIMENSION).read()
 
 
 def _first_failed_rule(failure: GateFailure) -> str:

@@ -1,8 +1,14 @@
 """What the whole runs return, in DuckDB SQL."""
 
+from dataclasses import replace
+
 from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS
 from salestrata.queries.common_sql import layers, newest, priced, typed_records
-from salestrata.queries.ingestion_sql import BRONZE_STAGE_REPORT, JSON_ORDERS
+from salestrata.queries.ingestion_sql import (
+    BRONZE_STAGE_REPORT,
+    JSON_ORDERS,
+    ORDERS_WITH_ADDED_COLUMNS,
+)
 
 _RUN = f"""
     {layers(f"({typed_records(ORDERS)})", f"({typed_records(CUSTOMERS)})")},
@@ -33,7 +39,22 @@ _ALL_CHANNELS = f"""
 
 ALL_CHANNELS_DAILY_SALES = layers(f"({_ALL_CHANNELS})") + "SELECT * FROM daily_sales"
 
-REFRESHED_DIMENSION = f"{_RUN} SELECT * FROM dimension WHERE (SELECT orders_pass FROM gates)"
+_ORDERS_WITH_COUPONS = newest(
+    f"({typed_records(ORDERS, ORDERS_WITH_ADDED_COLUMNS)})",
+    replace(ORDERS, fields=(*ORDERS.fields, ("coupon_code", "string"))),
+)
+
+COUPON_SALES = f"""
+    WITH current_orders AS ({priced(_ORDERS_WITH_COUPONS)})
+    SELECT coupon_code, count(*) AS total_orders, sum(amount)::DOUBLE AS total_revenue,
+           count(DISTINCT customer_id) AS unique_customers,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date
+    FROM current_orders
+    WHERE (
+        SELECT least(count(customer_id), count(revenue)) * 100 >= count(*) * 95 FROM current_orders
+    )
+    GROUP BY 1
+"""
 
 DELIVERED_CUSTOMER_LTV = f"{_RUN} SELECT * FROM customer_ltv WHERE (SELECT reaches_gold FROM gates)"
 

@@ -25,6 +25,9 @@ from salestrata.streaming import jobs
 from salestrata.streaming.replay import land_rows, split_at
 from salestrata.streaming.runner import StreamJob, stream_history
 
+# A long backlog is worked off in batches, so that a failure costs only the last of them.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
+
 
 def _replayed(
     spark: SparkSession, folder: str, job: Callable[..., StreamJob], *datasets: Dataset
@@ -35,7 +38,8 @@ def _replayed(
     for arrivals in zip(*instalments):
         for dataset, rows in zip(datasets, arrivals):
             land_rows(rows, landing / dataset.name)
-        job(warehouse, *(stream_history(landing / d.name, d) for d in datasets)).catch_up()
+        streams = (stream_history(landing / d.name, d, **_BATCH_LIMIT) for d in datasets)
+        job(warehouse, *streams).catch_up()
     return warehouse
 
 

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salestrata.analytics import changes
 from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS, Dataset
-from salestrata.operators.versions import loaded_by, version_periods
-from salestrata.plans import silver
+from salestrata.operators.versions import loaded_by
+from salestrata.plans import marts, silver
 from salestrata.queries.common import FIRST_QUARTER_CLOSE, MAY_CLOSE, history
 from salestrata.sources.warehouse import Warehouse
 
 
-def state_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders table as it stood at the close of the first quarter."""
-    return silver.current(loaded_by(history(spark, folder, ORDERS), FIRST_QUARTER_CLOSE), ORDERS)
+def state_as_of(
+    spark: SparkSession, folder: str, then: datetime = FIRST_QUARTER_CLOSE
+) -> DataFrame:
+    """The orders table as it stood at a past load."""
+    return silver.current(loaded_by(history(spark, folder, ORDERS), then), ORDERS)
 
 
-def order_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders inserted or changed from the close of the first quarter to that of May."""
-    return changes.order_changes(history(spark, folder, ORDERS), FIRST_QUARTER_CLOSE, MAY_CLOSE)
+def order_changes(
+    spark: SparkSession,
+    folder: str,
+    then: datetime = FIRST_QUARTER_CLOSE,
+    now: datetime = MAY_CLOSE,
+) -> DataFrame:
+    """The orders inserted or changed between two loads."""
+    return changes.order_changes(history(spark, folder, ORDERS), then, now)
 
 
 def reverted_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +42,8 @@ def order_settling_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_versions(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    table = Warehouse.scratch(spark).mart(f"dim_{dataset.name}_history")
-    table.replace(version_periods(history(spark, folder, dataset), dataset.key, dataset.attributes))
-    return table.read()
+    loaded = history(spark, folder, dataset)
+    return marts.build_versions(Warehouse.scratch(spark), dataset, loaded).read()
 
 
 def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +61,9 @@ def daily_sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return changes.daily_sales_restatement(history(spark, folder, ORDERS))
 
 
-def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers' moves between value tiers since the close of the first quarter."""
+def tier_migration(
+    spark: SparkSession, folder: str, then: datetime = FIRST_QUARTER_CLOSE
+) -> DataFrame:
+    """Customers' moves between value tiers since a past load."""
     orders, customers = (history(spark, folder, dataset) for dataset in (ORDERS, CUSTOMERS))
-    return changes.tier_migration(orders, customers, FIRST_QUARTER_CLOSE)
+    return changes.tier_migration(orders, customers, then)

@@ -1,29 +1,13 @@
 """What the jobs that look back through the load history return, in DuckDB SQL."""
 
-from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS, Dataset
-from salestrata.queries.common_sql import LAYERS, newest, noun, priced, tier
+from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS
+from salestrata.queries.common_sql import LAYERS, newest, priced, tier, versions
 
 
 def _orders_at(moment: str) -> str:
     return priced(newest("order_loads", ORDERS, f"_ingested_at <= {moment}"))
 
 
-def _versions(dataset: Dataset, extras: str = "") -> str:
-    values = ", ".join(dataset.attributes)
-    loads = f"(PARTITION BY {dataset.key} ORDER BY _ingested_at)"
-    return f"""
-        WITH starts AS (
-            SELECT *, row({values}) AS content
-            FROM ({newest(f"{noun(dataset)}_loads", dataset, per_load=True)})
-            QUALIFY content IS DISTINCT FROM lag(content) OVER {loads}
-        )
-        SELECT {dataset.key}, (row_number() OVER {loads})::INT AS version_no, {values}, {extras}
-               _ingested_at AS valid_from, lead(_ingested_at) OVER {loads} AS valid_to,
-               valid_to IS NULL AS is_current
-        FROM starts
-    """
-
-
 _QUARTER_CLOSE = "TIMESTAMP '2026-04-01 02:00:00'"
 _DIFFERENCES = ", ".join(
     f"if(was.{c} IS DISTINCT FROM later.{c}, '{c}', NULL)" for c in ORDERS.attributes
@@ -40,12 +24,12 @@ ORDER_CHANGES = f"""
     WHERE changed_columns IS DISTINCT FROM ''
 """
 
-CUSTOMER_VERSIONS = _versions(CUSTOMERS)
+CUSTOMER_VERSIONS = versions(CUSTOMERS)
 
-PRODUCT_VERSIONS = _versions(PRODUCTS)
+PRODUCT_VERSIONS = versions(PRODUCTS)
 
 REVERTED_ORDERS = f"""
-    WITH versions AS ({_versions(ORDERS, "_source_file, content,")})
+    WITH versions AS ({versions(ORDERS, "_source_file, content,")})
     SELECT order_id, min(same.valid_from) AS first_loaded_at, was.valid_from AS corrected_at,
            latest.valid_from AS reverted_at, latest._source_file,
            was.quantity * was.unit_price AS corrected_revenue,
@@ -60,7 +44,7 @@ SETTLING_TIMES = f"""
     WITH delays AS (
         SELECT (min(valid_from) OVER (PARTITION BY order_id))::DATE - order_ts::DATE AS arrival,
                valid_from::DATE - order_ts::DATE AS settling
-        FROM ({_versions(ORDERS)}) QUALIFY is_current AND order_ts IS NOT NULL
+        FROM ({versions(ORDERS)}) QUALIFY is_current AND order_ts IS NOT NULL
     )
     SELECT days::INT AS days_after_sale, count(*) FILTER (arrival = days) AS arrived_orders,
            count(*) FILTER (settling = days) AS settled_orders,

@@ -97,6 +97,9 @@ JSON_LINES = [
     '{"order_id": 1}{"order_id": 2}',
     '{"order_id": 1},{"order_id": 2}',
     '{"order_id": 1}]',
+    '{"order_id":1}],"x":[',
+    '{"order_id":2}],"closed":true}',
+    '{"order_id":3},{"_seal":"0"}]}',
     '[{"order_id": 1}]',
     "{'order_id': 1}",
     '{"order_id": 01}',
@@ -183,6 +186,8 @@ def _deliveries(pick, times):
         "reordered.csv": [",".join(reversed(ORDERS.columns)), "2026-07-02,4,+3,2,,600"],
         "repeated_name.csv": [f'{header},,"order_id"', f"{clean},x,y"],
         "renamed.csv": [f'Z,"a,b", {header},Z', "x,,1,2,3,4.0,5,2026-07-02"],
+        "added.csv": [f"{header}, Coupon_Code ,É,é,a.b,revenue,coupon_code", clean + ",B,1,2" * 2],
+        "coupons.csv": [f"{header},channel,coupon_code", f"{clean},web", f'7{clean},,"a, b"'],
     }
     names, signups = [name or "" for name in NAMES], TIME_TEXTS + BAD_TIME_TEXTS
     people = records(150, [*INTEGER_TEXTS, *range(15)], names, names, names, signups)
@@ -191,7 +196,7 @@ def _deliveries(pick, times):
         for number, odd in enumerate("\0\r\x0b\x1a\x85\u2028\ufeff\uffff\\")
         for style in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
     ]
-    people += ["\ufeff5,marked", "\0,null first", "6,bare\rreturn", "7,wide" + "," * 30_000]
+    people += ["\ufeff5,marked", "\0,null first", "6,bare\rreturn", "7,wide" + "," * 300_000]
     goods = records(60, INTEGER_TEXTS, [*names, "long " * 30_000], names, PRICE_TEXTS)
     return {
         "order_csv_lines": archived(orders) + archived({"headless.csv": [clean]}, first_line=7),

@@ -28,6 +28,7 @@ EXACT_JOBS = {
     ingestion.bronze_stage: ingestion_sql.BRONZE_STAGE_REPORT,
     ingestion.json_ingest: ingestion_sql.JSON_ORDERS,
     ingestion.schema_enforced_append: ingestion_sql.SCHEMA_VERDICTS,
+    ingestion.bronze_keep_extra_columns: ingestion_sql.ORDERS_WITH_ADDED_COLUMNS,
     layers.silver_orders: layers_sql.CURRENT_ORDERS,
     layers.silver_customers: layers_sql.CURRENT_CUSTOMERS,
     layers.silver_products: layers_sql.CURRENT_PRODUCTS,
@@ -38,6 +39,7 @@ EXACT_JOBS = {
     layers.dim_customers: layers_sql.CUSTOMER_DIMENSION,
     layers.marts_build: layers_sql.MODEL_TESTS,
     layers.dim_products: layers_sql.PRODUCT_DIMENSION,
+    layers.fct_orders: layers_sql.ORDER_FACT,
     runs.files_to_silver_orders: runs_sql.DELIVERED_ORDERS,
     runs.files_to_gold: runs_sql.DELIVERED_CUSTOMER_LTV,
     runs.files_to_marts: runs_sql.DELIVERED_FACT,
@@ -47,7 +49,8 @@ EXACT_JOBS = {
     runs.files_to_silver_customers: runs_sql.DELIVERED_CUSTOMERS,
     runs.files_to_silver_products: runs_sql.DELIVERED_PRODUCTS,
     runs.all_channels_daily_sales: runs_sql.ALL_CHANNELS_DAILY_SALES,
-    runs.nightly_run_incremental: runs_sql.REFRESHED_DIMENSION,
+    runs.sales_by_coupon: runs_sql.COUPON_SALES,
+    runs.nightly_run_incremental: runs_sql.DELIVERED_DIMENSION,
     maintenance.merge_upsert: maintenance_sql.UPSERTED_ORDERS,
     maintenance.update_where: maintenance_sql.REPRICED_ORDERS,
     maintenance.delete_where: maintenance_sql.REMAINING_ORDERS,
@@ -56,6 +59,8 @@ EXACT_JOBS = {
     maintenance.backfill_daily_sales: maintenance_sql.BACKFILLED_DAILY_SALES,
     maintenance.rollback_bad_loads: maintenance_sql.ORDERS_WITHOUT_BAD_LOADS,
     maintenance.bronze_compaction: maintenance_sql.COMPACTED_HISTORY,
+    maintenance.customer_export_sync: maintenance_sql.MIRRORED_CUSTOMERS,
+    maintenance.erase_inactive_customers: maintenance_sql.CUSTOMER_ROWS_AFTER_ERASURE,
     timeline.state_as_of: timeline_sql.PAST_ORDERS,
     timeline.order_changes: timeline_sql.ORDER_CHANGES,
     timeline.customer_versions: timeline_sql.CUSTOMER_VERSIONS,
@@ -99,6 +104,7 @@ EXACT_JOBS = {
     reports.linked_accounts: reports_sql.LINKED_ACCOUNTS,
     reports.discounts_by_category: reports_sql.CATEGORY_DISCOUNTS,
     reports.calendar_daily_sales: reports_sql.CALENDAR_DAILY_SALES,
+    reports.period_to_date_sales: reports_sql.SALES_TO_DATE,
     streams.stream_bronze_ingest: streams_sql.BRONZE_ORDERS,
     streams.stream_silver_upsert: streams_sql.CURRENT_ORDERS,
     streams.stream_daily_sales: streams_sql.DAILY_SALES,

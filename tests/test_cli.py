@@ -7,8 +7,9 @@ import pytest
 from salestrata.cli import main
 from salestrata.datasets import ORDERS
 from salestrata.queries.catalogue import ready_made_jobs
+from salestrata.sources.folders import Folder
 from tests.comparing import assert_same_rows
-from tests.shop import CORRECTION, deliver, deliver_shop
+from tests.shop import CORRECTION, break_publishing, deliver, deliver_shop
 
 
 @pytest.fixture
@@ -30,16 +31,18 @@ def test_each_stage_can_be_started_alone(command, warehouse, landing, capsys):
     assert command("bronze", "--landing", deliver_shop(landing).path) == 0
     assert command("compact") == 0
     assert command("silver", "--with-products") == 0
+    assert command("rollback", "--max-null-pct", "50") == 0
     assert command("gold") == 0
     assert command("backfill", "--first", "2026-02-01", "--last", "2026-02-02") == 0
     assert command("marts") == 0
+    assert command("erase", "--inactive-since", "2026-01-01") == 0
     assert command("show", "marts.fct_daily_sales") == 0
 
     assert "219.99" in capsys.readouterr().out
     assert warehouse.silver("products").read().count() == 2
 
 
-def test_watched_and_json_files_are_merged_and_can_be_undone(command, warehouse, landing):
+def test_watched_and_json_files_are_merged_once(command, warehouse, landing):
     first, later = deliver_shop(landing / "first"), landing / "later"
     deliver(later, ORDERS, CORRECTION, day=5)
     Path(later.path, "orders_json").mkdir()
@@ -50,12 +53,35 @@ def test_watched_and_json_files_are_merged_and_can_be_undone(command, warehouse,
     assert command("bronze", "--landing", first.path) == command("refresh") == 0
     assert command("watch", "--landing", later.path) == 0
     assert command("bronze-json", "--landing", later.path) == 0
-    assert command("refresh") == command("refresh") == 0
+    assert command("refresh") == 0
+    refreshed = values.contents().folders
+    assert command("refresh") == 0
 
-    assert values.version() == 2
+    assert values.contents().folders == refreshed
     assert sorted(row.lifetime_value for row in values.read().collect()) == [5, 19.99, 500]
-    assert command("restore", "gold.customer_ltv", "1") == 0
-    assert sorted(row.lifetime_value for row in values.read().collect()) == [0, 19.99, 200]
+
+
+def test_exhausted_retries_exit_with_two(command, landing, monkeypatch):
+    break_publishing(monkeypatch, "bronze.orders", times=3)
+    assert command("run", "--landing", deliver_shop(landing).path, "--retry-delay", "0") == 2
+
+
+def test_jobs_go_by_the_users_clock(spark, command, warehouse, landing):
+    def result(job, *dates):
+        output = Folder.scratch(spark) / "result"
+        main(["query", job, "--data", warehouse.root.path, "--output", output.path, *dates])
+        return spark.read.parquet(output.path)
+
+    command("bronze", "--landing", deliver_shop(landing).path)
+
+    loads = "column_name = '_ingested_at'"
+    ages = result("dq_freshness", "--now", "2026-02-04T08:00").where(loads)
+    assert_same_rows(ages.select("age_hours", "passed"), [(6.0, True)] * 3)
+    reports = result("period_to_date_sales", "--report-date", "2026-02-02")
+    reports = reports.where("period = 'month'")
+    assert_same_rows(reports.select("date_source", "total_orders"), [("given", 2), ("latest", 3)])
+    with pytest.raises(SystemExit, match="--then"):
+        result("state_as_of")
 
 
 def test_a_failed_gate_exits_with_one_and_stays_on_record(command, landing, capsys):

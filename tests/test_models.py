@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from salestrata.datasets import ORDERS, PRODUCTS
 from salestrata.models import forecast, propensity, recommendations
 from salestrata.queries import predictions
-from salestrata.queries.common import FIRST_SALES_DAY, current_values, history, order_skew
+from salestrata.queries.common import current_values, history, order_skew
 from salestrata.queries.common_sql import LAYERS
-from salestrata.queries.predictions import HOLD_OUT_START
 from tests.awkward import write_extract
 from tests.comparing import assert_same_rows, run_sql
 
+FIRST_SALES_DAY, HOLD_OUT_START = date(2026, 1, 1), date(2026, 5, 31)
 PAST = "order_date < '2026-05-31'"
 HELD_OUT = "order_date BETWEEN '2026-05-31' AND '2026-06-29'"
 
@@ -131,6 +131,23 @@ def test_future_value_beats_past_revenue(spark, request, size):
     assert 0.5 < (spenders.predicted_revenue / spenders.actual_revenue).median() < 2
 
 
+@pytest.mark.parametrize("days", [30, 10])
+def test_a_short_history_is_enough(spark, medium_extract, days):
+    orders = current_values(spark, medium_extract, ORDERS)
+    wrong_clock = F.year("order_date") < 2001
+    recent = orders.where((F.datediff(F.lit(HOLD_OUT_START), "order_date") <= days) | wrong_clock)
+
+    rows = propensity.repeat_purchase(recent, HOLD_OUT_START).toPandas()
+    baseline = area_under_roc(rows.past_orders, rows.bought_again)
+    assert area_under_roc(rows.probability, rows.bought_again) > baseline
+    assert ((rows.probability - rows.bought_again) ** 2).mean() < rows.bought_again.var(ddof=0)
+
+    rows = propensity.future_value(recent, HOLD_OUT_START).toPandas()
+    agreement, spenders = rows.rank().corr().actual_revenue, rows[rows.actual_revenue > 0]
+    assert agreement.predicted_revenue > agreement.past_revenue
+    assert 0.3 < (spenders.predicted_revenue / spenders.actual_revenue).median() < 3
+
+
 def test_held_out_orders_do_not_affect_predictions(spark, small_extract):
     orders = current_values(spark, small_extract, ORDERS)
     products = history(spark, small_extract, PRODUCTS)

@@ -19,7 +19,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One column of a folder's labels, as ``doc_id`` and ``label``."""
-    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(name).alias("label"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return labels.select("doc_id", F.col(name).alias("label"))
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -39,8 +39,9 @@ class Shape:
     def layout(self) -> list[tuple[int, ...]]:
         hidden, classes, members = self.hidden, self.classes, self.class_size
         recurrent = [(3 * hidden, hidden), (3 * hidden, 1), (3 * hidden, hidden)]
-        output = [(classes, hidden), (classes, 1), (classes, members, hidden), (classes, members, 1)]
-        return [(self.symbols, hidden), *recurrent, *output]
+        of_class = [(classes, hidden), (classes, 1)]
+        of_member = [(classes, members, hidden), (classes, members, 1)]
+        return [(self.symbols, hidden), *recurrent, *of_class, *of_member]
 
 
 def _softmax(logits: np.ndarray, targets: np.ndarray, with_slopes: bool) -> np.ndarray:

@@ -52,7 +52,8 @@ def _count_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _in_parts(vector: np.ndarray) -> pa.RecordBatch:
     firsts = np.arange(0, len(vector), _PART_SIZE)
-    return pa.record_batch({"first": firsts, "values": lists(vector, np.append(firsts, len(vector)))})
+    values = lists(vector, np.append(firsts, len(vector)))
+    return pa.record_batch({"first": firsts, "values": values})
 
 
 def _added(parts, size: int) -> np.ndarray:
@@ -70,7 +71,8 @@ def _summed(parts: DataFrame, size: int) -> np.ndarray:
 
     def add(rows):
         total = _added(rows, size)
-        yield _in_parts(total).filter(np.logical_or.reduceat(total != 0, range(0, size, _PART_SIZE)))
+        received = np.logical_or.reduceat(total != 0, range(0, size, _PART_SIZE))
+        yield _in_parts(total).filter(received)
 
     sums = parts.repartition("first").mapInArrow(add, _VECTOR_SCHEMA)
     return _added(sums.toArrow().to_batches(), size)

@@ -52,7 +52,7 @@ _MIN_WEIGHT = 0.2
 
 @dataclass(frozen=True)
 class Spellings:
-    """Words in lower case with their disguises removed: ``1d!ot,`` and ``idiooot`` are ``idiot``."""
+    """Words in lower case and without disguise: ``1d!ot,`` and ``idiooot`` are ``idiot``."""
 
     plain: pa.Array
     disguised: np.ndarray

@@ -96,7 +96,8 @@ def forward_backward(
     for step, unfinished in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[1:-1]):
         lines = ends[:, :unfinished] + step * stride
         belief = evidence[lines] + messages[way, lines]
-        messages[way, lines + stride] = np.logaddexp(belief + bonus, 0) - np.logaddexp(belief, bonus)
+        passed_on = np.logaddexp(belief + bonus, 0) - np.logaddexp(belief, bonus)
+        messages[way, lines + stride] = passed_on
     left, right = evidence + messages[0], np.roll(evidence + messages[1], -1)
     agreeing = sigmoid(bonus + np.logaddexp(left + right, 0) - np.logaddexp(left, right))
     return sigmoid(left + messages[1]), agreeing * batches.window_fits(offsets, 2)

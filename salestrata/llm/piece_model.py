@@ -184,7 +184,8 @@ class PieceModel:
         order = MergeOrder.of(ids, scores, unknown) if algorithm == _BPE else None
         usable = {name: number for name, number in ids.items() if not order or order.forms(number)}
         surfaces = list(map(_surface, names, kinds))
-        spelt = sorted((n for n, kind in enumerate(kinds) if kind == _BYTE), key=surfaces.__getitem__)
+        spelt = [number for number, kind in enumerate(kinds) if kind == _BYTE]
+        spelt.sort(key=surfaces.__getitem__)
         joinable = np.zeros(1 << 16, bool)
         joinable[[a << 8 | b for name in usable for a, b in pairwise(name.encode())]] = True
         return cls(

@@ -32,7 +32,7 @@ def _backpointers(model: PieceModel, points: np.ndarray) -> np.ndarray:
     word, hashes = every_word[:0], np.zeros(0, np.uint64)
     for end, characters in enumerate(points, 1):
         word = np.concatenate([word, every_word])
-        hashes = np.concatenate([hashes, np.ones(n_words, np.uint64)]) * HASH_BASE + characters[word]
+        hashes = np.append(hashes, np.ones(n_words, np.uint64)) * HASH_BASE + characters[word]
         places, known = find(model.keys.hashes, hashes)
         known &= model.keys.last_points[places] == characters[word]
         pieces = np.where(known, model.keys.pieces[places], -1)

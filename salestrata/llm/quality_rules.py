@@ -70,7 +70,7 @@ def text_statistics(texts: pa.Array, words: Terms) -> dict[str, np.ndarray]:
 
 
 def _ngrams(texts: pa.Array, words: Terms) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of n-gram, the buckets of all that lie within a text, and the texts' offsets."""
+    """For each kind of n-gram, the buckets of all that lie within a text, with their offsets."""
 
     def bucketed(hashes, offsets, order):
         buckets = (hashes.astype(np.uint32) * _HASH_FACTOR) >> (32 - _BUCKET_BITS)
@@ -97,7 +97,8 @@ def _scales(offsets: np.ndarray) -> np.ndarray:
 def _sparse_features(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches.sliced(rows, _SLICE_BYTES):
         cells, values = [], []
-        for buckets, offsets in _ngrams(batch["text"], Terms.of(*batches.split_words(batch["text"]))):
+        words = Terms.of(*batches.split_words(batch["text"]))
+        for buckets, offsets in _ngrams(batch["text"], words):
             cells.append(batches.owners(offsets) << _BUCKET_BITS | buckets)
             values.append(np.repeat(_scales(offsets), np.diff(offsets)))
         cells, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
@@ -181,7 +182,8 @@ def fit_ngram_quality(
         np.concatenate([[], *(examples.margins(weights) for examples in trials)]),
         np.concatenate([[], *(examples.labels for examples in trials)]),
     )
-    return NgramQualityModel((slope * weights[:-1]).astype(np.float32), float(slope * weights[-1] + shift))
+    weights = slope * weights
+    return NgramQualityModel(weights[:-1].astype(np.float32), float(weights[-1] + shift))
 
 
 @dataclass(frozen=True)

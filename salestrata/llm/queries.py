@@ -22,7 +22,7 @@ from salestrata.llm.quality_rules import apply_quality_rules, fit_ngram_quality
 from salestrata.llm.simhash import near_copy_groups
 from salestrata.llm.substrings import remove_repeated_passages
 from salestrata.llm.token_files import read_token_files, write_token_files
-from salestrata.llm.toxicity import fit_toxicity, score_toxicity
+from salestrata.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from salestrata.sources.folders import Folder
 
 TOXIC_FROM = 0.5
@@ -57,7 +57,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def standard_mix(docs: DataFrame) -> Mixture:
-    """As many words as there are, from sources weighted 1, 2, 3 in turn, in at most three passes."""
+    """As many words as there are, from sources weighted 1, 2, 3 in turn and read at most thrice."""
     return mix_sources(docs, cycling_weights([1, 2, 3]), budget=1.0, max_epochs=3)
 
 

@@ -145,7 +145,9 @@ def _tokenised(
         encoded = encode(batch["text"])
         offsets = list_offsets(encoded)
         tokens = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id)
-        yield written // file_tokens, pa.concat_arrays([batch["doc_id"]]), np.diff(offsets) + 1, tokens
+        # A copy of the ids lets go of the batch, and with it of the texts.
+        ids = pa.concat_arrays([batch["doc_id"]])
+        yield written // file_tokens, ids, np.diff(offsets) + 1, tokens
         written += len(tokens)
 
 
@@ -190,7 +192,8 @@ def write_token_files(
     parts = entries.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     manifest = entries.join(parts.withColumn("before", before), "part")
-    manifest = manifest.select("name", (F.col("before") + F.col("start")).alias("start"), "n_tokens")
+    start = (F.col("before") + F.col("start")).alias("start")
+    manifest = manifest.select("name", start, "n_tokens")
     manifest.write.parquet((folder / "manifest").path)
 
 
@@ -201,7 +204,8 @@ def _documents(file: TokenFile, start: int) -> Iterator[pa.RecordBatch]:
         tokens = file.tokens.between(offsets[0], offsets[-1]).astype("<u4", copy=False)
         ids = batches.from_bytes(tokens.view(np.uint8), 4 * (offsets - offsets[0]))
         columns = [file.doc_ids[first:stop], start + offsets[:-1], np.diff(offsets)]
-        yield pa.record_batch([*columns, ids.cast(pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+        names = ["doc_id", "start", "n_tokens", "ids"]
+        yield pa.record_batch([*columns, ids.cast(pa.binary())], names)
 
 
 def read_token_files(folder: Folder) -> DataFrame:

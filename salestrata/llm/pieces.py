@@ -21,10 +21,29 @@ from pyspark.sql import functions as F
 from salestrata.llm import batches
 from salestrata.llm.batches import list_offsets, lists, offsets_of
 from salestrata.llm.memo import WordMemo
-from salestrata.llm.piece_model import HASH_BASE, SPACE_MARK, PieceModel, find
+from salestrata.llm.piece_model import HASH_BASE, SPACE_MARK, MergeOrder, PieceModel, find
 
+_CACHE_BITS = 20
 
-def _backpointers(model: PieceModel, points: np.ndarray) -> np.ndarray:
+
+class _Neighbours:
+    """The answers of a ``MergeOrder``, of which a table of fixed size keeps the recent ones."""
+
+    def __init__(self, order: MergeOrder) -> None:
+        self._order = order
+        self._pairs, self._allowed = np.full(1 << _CACHE_BITS, -1), np.zeros(1 << _CACHE_BITS, bool)
+
+    def allowed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        slots = (pairs.view(np.uint64) * HASH_BASE >> 64 - _CACHE_BITS).view(np.int64)
+        allowed, new = self._allowed[slots], np.flatnonzero(self._pairs[slots] != pairs)
+        if len(new):
+            allowed[new] = self._order.allows(left[new], right[new])
+            self._pairs[slots[new]], self._allowed[slots[new]] = pairs[new], allowed[new]
+        return allowed
+
+
+def _backpointers(model: PieceModel, rules: _Neighbours | None, points: np.ndarray) -> np.ndarray:
     """The last piece of the best path to each character. ``points`` has a column per word."""
     length, n_words = points.shape
     best, last = np.zeros((length + 1, n_words)), np.full((length + 1, n_words), model.unknown)
@@ -42,8 +61,8 @@ def _backpointers(model: PieceModel, points: np.ndarray) -> np.ndarray:
         owner, pieces = word[pieces >= 0], pieces[pieces >= 0]
         sizes = model.lengths[pieces]
         scores = best[end - sizes, owner] + model.scores[pieces]
-        if model.merge_order:
-            scores[~model.merge_order.allows(last[end - sizes, owner], pieces)] = -np.inf
+        if rules:
+            scores[~rules.allowed(last[end - sizes, owner], pieces)] = -np.inf
         # The longest piece has the first row, so that it wins a tie.
         table = np.full((sizes.max(), n_words), -np.inf)
         choices = np.full(table.shape, model.unknown, np.int32)
@@ -54,11 +73,10 @@ def _backpointers(model: PieceModel, points: np.ndarray) -> np.ndarray:
     return last[1:]
 
 
-def _best_paths(model: PieceModel, points: np.ndarray) -> np.ndarray:
-    """Each chosen piece at its last character, and -1 elsewhere."""
-    last = _backpointers(model, points)
-    chosen = np.full(points.shape, -1, np.int32)
-    word, end = np.arange(points.shape[1]), np.full(points.shape[1], len(points) - 1)
+def _best_paths(model: PieceModel, last: np.ndarray) -> np.ndarray:
+    """Follow the backpointers: each chosen piece at its last character, and -1 elsewhere."""
+    chosen = np.full(last.shape, -1, np.int32)
+    word, end = np.arange(last.shape[1]), np.full(last.shape[1], len(last) - 1)
     while len(word):
         chosen[end, word] = last[end, word]
         end = end - model.lengths[last[end, word]]
@@ -66,12 +84,12 @@ def _best_paths(model: PieceModel, points: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
+def _encode_words(model: PieceModel, rules: _Neighbours | None, words: pa.Array) -> pa.ListArray:
     points, offsets = batches.code_points(words)
     sizes, chosen = np.diff(offsets), np.empty(len(points), np.int32)
     for size in np.unique(sizes):
         cells = offsets[:-1][sizes == size] + np.arange(size)[:, None]
-        chosen[cells] = _best_paths(model, points[cells])
+        chosen[cells] = _best_paths(model, _backpointers(model, rules, points[cells]))
 
     data, byte_offsets = batches.to_bytes(words)
     leading = data & 0xC0 != 0x80
@@ -96,7 +114,12 @@ class PieceEncoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._normaliser = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
-        self._memo = WordMemo(partial(_encode_words, model))
+        rules = model.merge_order and _Neighbours(model.merge_order)
+        self._memo = WordMemo(partial(_encode_words, model, rules))
+
+    def __reduce__(self):
+        """Only the model travels to a task, which builds its own tables."""
+        return PieceEncoder, (self._model,)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         normalised = pa.array(self._normaliser.normalize(texts.to_pylist()), pa.large_string())

@@ -13,6 +13,7 @@ from salestrata.functions.sketches import distinct_sketch
 from salestrata.operators.frames import labelled_union
 from salestrata.operators.skew import Skew
 from salestrata.plans.gold import customer_ltv
+from salestrata.sources.folders import materialize
 
 # A percentile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 5_000
@@ -52,6 +53,7 @@ def value_percentiles(
 ) -> DataFrame:
     """Per region, percentiles of its customers' order values and of their lifetime values."""
     regions = customers.select("customer_id", "region")
+    orders = materialize(orders.select("order_id", "customer_id", "order_date", "revenue"))
     order_values = skew.join(orders, regions, "customer_id", "inner").select(
         "region", from_cents(revenue_cents()).alias("value")
     )

@@ -30,6 +30,7 @@ from salestrata.quality.checks import Check, evaluate
 from salestrata.quality.gate import VERDICT_SCHEMA
 from salestrata.queries.common import HALF_YEAR_CLOSE, current_values, history, last_load_date
 from salestrata.sources.extracts import Extract
+from salestrata.sources.folders import materialize
 from salestrata.sources.warehouse import Warehouse
 
 _VIOLATIONS = ("total_rows", "violations", "passed")
@@ -121,7 +122,8 @@ def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 def dq_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """How many current orders have no known customer, and how many no known product."""
     rules = [checks.has_parent(d.key, history(spark, folder, d)) for d in (CUSTOMERS, PRODUCTS)]
-    report = evaluate(current_values(spark, folder, ORDERS), rules)
+    keys = materialize(current_values(spark, folder, ORDERS).select(CUSTOMERS.key, PRODUCTS.key))
+    report = evaluate(keys, rules)
     return report.select("column_name", "total_rows", "orphan_rows", "null_key_rows", "passed")
 
 

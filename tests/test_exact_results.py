@@ -1,11 +1,35 @@
 """Every job with one exact result returns what its SQL says, to the last bit."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from salestrata.queries import streams
 from tests.comparing import assert_matches_sql
 from tests.exact_jobs import EXACT_JOBS
 
 
+def compare(spark, job, folder):
+    assert_matches_sql(job(spark.newSession(), folder), folder, EXACT_JOBS[job])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because each keeps only one core busy."""
+    batch, streaming = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    started = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            job, kind = test.callspec.params["job"], test.callspec.params["kind"]
+            pool = streaming if job.__module__ == streams.__name__ else batch
+            folder = request.getfixturevalue(f"{kind}_extract")
+            started[job, kind] = pool.submit(compare, spark, job, folder)
+    yield started
+    for pool in (batch, streaming):
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, extract, job):
-    assert_matches_sql(job(spark, extract), extract, EXACT_JOBS[job])
+@pytest.mark.parametrize("kind", ["small", "awkward", "empty"])
+def test_job_matches_its_sql(comparisons, kind, job):
+    comparisons[job, kind].result()

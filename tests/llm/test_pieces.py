@@ -1,6 +1,8 @@
 """The Viterbi encoder and the decoder against the SentencePiece library."""
 
 import random
+import struct
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -80,6 +82,25 @@ def test_a_unigram_model_gets_a_path_of_the_best_score(path, tmp_path):
         assert sum(map(library.get_score, ids)) >= sum(map(library.get_score, library.encode(text)))
 
 
+def test_a_hand_made_unigram_model_with_unknown_characters(tmp_path):
+    def entry(piece, score, kind=1):
+        body = bytes([0x0A, len(piece.encode())]) + piece.encode()
+        body += b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        return bytes([0x0A, len(body)]) + body
+
+    draw = random.Random(0)
+    longer = ["".join(letters) for size in (2, 3) for letters in product("▁abé", repeat=size)]
+    pieces = (entry(piece, -draw.uniform(1, 9)) for piece in [*"▁ab", *draw.sample(longer, 30)])
+    path = tmp_path / "tiny.model"
+    path.write_bytes(entry("<unk>", 0, kind=2) + b"".join(pieces))
+
+    texts = ["".join(draw.choices("aabbé ?漢", k=draw.randint(0, 12))) for _ in range(500)]
+    encoded = PieceEncoder(PieceModel.load(path))(pa.array(texts)).to_pylist()
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    # Paths with the same pieces in another order tie, and only rounding decides between them.
+    assert list(map(sorted, encoded)) == list(map(sorted, expected))
+
+
 def test_other_kinds_of_model_are_refused(path, tmp_path):
     with pytest.raises(ValueError, match="unigram or BPE"):
         PieceModel.load(retyped(path, tmp_path, 3))

@@ -3,6 +3,9 @@
 Every window is hashed twice. One hash picks the shuffle task and the other, of 64 bits, is
 compared there. Two different windows are thus confused once in 2^64 times the shuffle width, a
 margin that grows with the corpus at no cost in shuffled bytes.
+
+The windows take several times the space of the corpus. They are therefore counted in a few passes,
+each over its own share of the hashes, and a pass frees its shuffle files before the next begins.
 """
 
 from __future__ import annotations
@@ -17,7 +20,10 @@ from pyspark.sql import functions as F
 
 from salestrata.llm import batches
 from salestrata.llm.corpus import row_key, spaced_words, staged
-from salestrata.operators.frames import shuffle_width
+from salestrata.operators.frames import shuffle_width, union_all
+from salestrata.operators.membership import possibly_among
+
+PASSES = 3
 
 _COMPARING_BASE = 0x9E3779B97F4A7C15
 _ROUTING_BASE = 0xD1342543DE82EF95
@@ -38,9 +44,9 @@ def rolling_hashes(tokens: np.ndarray, starts: np.ndarray, width: int, base: int
 
 
 def _windows(
-    rows: Iterator[pa.RecordBatch], width: int, min_count: int, tasks: int
+    rows: Iterator[pa.RecordBatch], width: int, min_count: int, tasks: int, share: int, passes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Hash all windows, and settle on the spot those that a slice of rows proves repeated.
+    """The windows of one pass. Those that a slice of rows proves repeated are settled on the spot.
 
     Settled windows travel without a hash, thinned to those that mark out the same words. So a
     passage found in a third of all documents reaches its task once per slice.
@@ -49,19 +55,20 @@ def _windows(
         words = batches.Terms.of(*batches.split_words(batch["text"]))
         tokens = batches.string_hashes(words.distinct)[words.codes]
         starts = np.flatnonzero(batches.window_fits(words.offsets, width))
+        routes = batches.scrambled(rolling_hashes(tokens, starts, width, _ROUTING_BASE))
+        due = np.flatnonzero(routes % passes == share)
+        starts, routes = starts[due], routes[due]
         text_of = batches.owners(words.offsets)[starts]
         ids = batch["doc_id"].to_numpy()[text_of]
         hashes = rolling_hashes(tokens, starts, width, _COMPARING_BASE).view(np.int64)
-        routes = rolling_hashes(tokens, starts, width, _ROUTING_BASE)
 
         group = pa.array(hashes).dictionary_encode().indices.to_numpy()
         least_id = np.full(len(group), np.iinfo(np.int64).max)
         np.minimum.at(least_id, group, ids)
         frequent = np.bincount(group)[group] >= min_count
         settled = frequent & (ids > least_id[group])
-        marked = np.zeros(len(tokens) + 1, bool)
-        marked[starts[settled]] = True
-        implied = settled & marked[starts - 1] & marked[starts + 1] & (starts % width != 0)
+        stretch, implied = starts[settled] // width, np.zeros(len(starts), bool)
+        implied[np.flatnonzero(settled)[1:-1]] = stretch[:-2] == stretch[2:]
 
         routes = batches.scrambled(routes + (settled * starts).view(np.uint64))
         windows = {
@@ -75,7 +82,22 @@ def _windows(
         yield pa.record_batch(windows).filter(~implied)
 
 
-def repeated_spans(docs: DataFrame, width: int = 50, min_count: int = 2) -> DataFrame:
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the spans of each document that overlap or touch."""
+    reading = Window.partitionBy("doc_id", "digest").orderBy("start")
+    reach = F.max("end").over(reading.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("apart", F.col("start") > reach)
+        .withColumn("span", F.count_if("apart").over(reading))
+        .groupBy("doc_id", "digest", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("span")
+    )
+
+
+def repeated_spans(
+    docs: DataFrame, width: int = 50, min_count: int = 2, passes: int = PASSES
+) -> DataFrame:
     """The maximal runs of words to remove: ``row_key``, ``start`` and ``end`` (from 0, exclusive).
 
     A word is removed when it lies in a window of ``width`` words that occurs at least
@@ -84,25 +106,24 @@ def repeated_spans(docs: DataFrame, width: int = 50, min_count: int = 2) -> Data
     and rows without an id neither lose words nor cause a loss.
     """
     tasks = shuffle_width(docs)
-    texts = docs.select(row_key().alias("row_key"), batches.arrow_text()).select("row_key.*", "text")
-    hashed = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
-        partial(_windows, width=width, min_count=min_count, tasks=tasks), _WINDOW_SCHEMA
-    )
+    texts = docs.select(row_key().alias("key"), batches.arrow_text()).select("key.*", "text")
+    texts = texts.where(F.col("doc_id").isNotNull())
+    windows = partial(_windows, width=width, min_count=min_count, tasks=tasks, passes=passes)
     alike = Window.partitionBy("hash", "task")
-    repeated = (
-        hashed.repartitionById(tasks, "task")
-        .withColumns({"count": F.sum("copies").over(alike), "first_id": F.min("doc_id").over(alike)})
-        .where(f"hash IS NULL OR count >= {min_count} AND doc_id > first_id")
-    )
-    reading = Window.partitionBy("doc_id", "digest").orderBy("start")
-    return (
-        repeated.select("doc_id", "digest", "start")
-        .withColumn("apart", F.col("start") - F.lag("start").over(reading) > width)
-        .withColumn("span", F.count_if("apart").over(reading))
-        .groupBy("doc_id", "digest", "span")
-        .agg(F.min("start").alias("start"), (F.max("start") + width).alias("end"))
-        .select(F.struct("doc_id", "digest").alias("row_key"), "start", "end")
-    )
+    tallies = {"count": F.sum("copies").over(alike), "first_id": F.min("doc_id").over(alike)}
+
+    def spans_of(share: int) -> DataFrame:
+        repeated = (
+            texts.mapInArrow(partial(windows, share=share), _WINDOW_SCHEMA)
+            .repartitionById(tasks, "task")
+            .withColumns(tallies)
+            .where(f"hash IS NULL OR count >= {min_count} AND doc_id > first_id")
+            .select("doc_id", "digest", "start", (F.col("start") + width).alias("end"))
+        )
+        return staged(_merged(repeated))
+
+    spans = _merged(union_all(map(spans_of, range(passes))))
+    return spans.select(F.struct("doc_id", "digest").alias("row_key"), "start", "end")
 
 
 def _without(tokens: Column, spans: Column) -> Column:
@@ -112,16 +133,20 @@ def _without(tokens: Column, spans: Column) -> Column:
     return F.array_join(F.flatten(kept), "")
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 50, min_count: int = 2) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 50, min_count: int = 2, passes: int = PASSES
+) -> DataFrame:
     """Cut the ``repeated_spans`` out of each ``text``, and add ``removed_spans`` and ``n_removed``.
 
     Windows are judged on the input, not on what is left. Every row stays, if need be with an empty
     text. Kept words keep the white space after them, and a text that loses nothing, such as a null
     or a short one, is unchanged. Columns named like the new ones are replaced, and an empty table
-    gives an empty result.
+    gives an empty result. Only the texts that may lose words are shuffled.
     """
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    cuts = staged(repeated_spans(docs, width, min_count).groupBy("row_key").agg(spans))
+    cuts = staged(repeated_spans(docs, width, min_count, passes).groupBy("row_key").agg(spans))
+    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("doc"))
+    near = possibly_among(cuts, "row_key.doc_id")
     text, touched = F.col("doc.text"), F.col("spans").isNotNull()
     removed = F.coalesce("spans", F.array())
     n_removed = F.aggregate(removed, F.lit(0), lambda total, span: total + span.end - span.start)
@@ -133,8 +158,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, min_count: int =
         .withField("n_removed", n_removed.cast("long"))
     )
     return (
-        docs.select(row_key().alias("row_key"), F.struct("*").alias("doc"))
-        .join(cuts, "row_key", "left")
+        union_all([keyed.where(near).join(cuts, "row_key", "left"), keyed.where(~near)])
         .withColumn("tokens", F.when(touched, spaced_words(text)))
         .withColumn("text", shortened)
         .select(doc.alias("doc"))

@@ -26,6 +26,7 @@ from salestrata.llm import batches
 from salestrata.llm.batches import lists, offsets_of, part_sums
 from salestrata.llm.corpus import staged
 from salestrata.llm.gru import END, Network, Shape, Trainer
+from salestrata.operators.skew import Skew
 
 # No word is empty, so the table of counts can list the end token under this name.
 END_TOKEN = ""
@@ -208,9 +209,11 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
     # Exact decimals make the sum independent of the order in which a row's words arrive.
     log_count = F.log10(F.col("count") + 1).cast("decimal(18,15)")
+    unlisted = rows.select("row", F.explode("unlisted").alias("token"))
+    # A word can be unlisted and still hot: when it is very long, or rare only in training.
     rare = (
-        rows.select("row", F.explode("unlisted").alias("token"))
-        .join(model.counts, "token")
+        Skew.measure(unlisted, ["token"], spread_by="row")
+        .join(unlisted, model.counts, "token", "inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(log_count).cast("double").alias("log_rare"))
     )

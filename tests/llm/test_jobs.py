@@ -80,7 +80,7 @@ def test_a_model_loads_where_the_package_is_not_installed(spark, small_extract):
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     clean = {n: prose(n, 80).lower().replace(".", "") for n in range(100)}
     toxic = {n: abusive(n) for n in range(100, 140)}
-    texts = clean | toxic | {200: clean[1], 300: clean[2].upper()}
+    texts = clean | toxic | {200: clean[1], 300: clean[2].replace(" ", "\n").replace("a", "A")}
     docs = frame(spark, [(n, text, "ab"[n % 10 == 0]) for n, text in texts.items()])
     folder = write_folder(tmp_path, docs, [(n, 1, int(n in toxic)) for n in range(130)])
 

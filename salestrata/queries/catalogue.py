@@ -34,6 +34,7 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for area in AREAS
         for name, member in vars(import_module(f"{__package__}.{area}")).items()
         if inspect.isfunction(member)
+        and member.__module__ == f"{__package__}.{area}"
         and not name.startswith("_")
         and _required_parameters(member) == ["spark", "folder"]
     }

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise every read of the orders starts a task for each day, just to list its files.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

@@ -130,15 +130,15 @@ def _gate(warehouse: Warehouse, dataset: Dataset, merge: Merge, max_null_pct: fl
     Null rates come from counts that are kept per day, and only the batch's keys can have become
     repeated.
     """
-    table, verdicts = warehouse.silver(dataset.name), []
-    counts = warehouse.audit(DAILY_COUNTS)
-    days = _stage_days(counts, merge, silver.daily_counts) if dataset == ORDERS else None
-    if days:
-        verdicts += inspect(days.read(), table, silver.counted_gate_checks(max_null_pct))
-    touched = merge.rewritten().where(merge.near_batch)
-    enforce(verdicts + inspect(touched, table, [checks.unique(dataset.key)]))
-    if days:
-        counts.publish(days)
+    table, counts = warehouse.silver(dataset.name), warehouse.audit(DAILY_COUNTS)
+    unique = inspect(merge.rewritten().where(merge.near_batch), table, [checks.unique(dataset.key)])
+    if dataset != ORDERS:
+        enforce(unique)
+        return
+    days = _stage_days(counts, merge, silver.daily_counts)
+    with counts.on_trial(days):
+        enforce(inspect(days.read(), table, silver.counted_gate_checks(max_null_pct)) + unique)
+    counts.publish(days)
 
 
 def _apply(

@@ -68,6 +68,8 @@ class NightlyRun:
 
     def _delivery(self) -> str:
         """A short text that changes whenever a file in the landing folder does."""
+        if not self.landing.names():
+            return ""
         reader = self.landing.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         stamps = F.xxhash64("path", "length", "modificationTime")
         return str(reader.load(self.landing.path).agg(F.bit_xor(stamps)).first()[0])

@@ -41,8 +41,8 @@ CSV_OPTIONS = {
 # a separator that never occurs it only skips headers, and lines are then split without any limit.
 _WHOLE_LINES = CSV_OPTIONS | {"sep": "\ufdd0" * 8, "quote": "\ufdd1"}
 _ASCII_CASES = (string.ascii_uppercase, string.ascii_lowercase)
-# What the library itself calls columns of Bronze and Silver tables.
-_RESERVED_NAMES = ("order_date", "revenue", "lifetime_value", "total_orders", "last_order_date")
+# What the library itself calls the columns that it puts beside delivered ones.
+_RESERVED_NAMES = "order_date revenue cents lifetime_value total_orders last_order_date".split()
 # By default a file stream silently skips a file that is a week older than the newest one seen.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
 

@@ -27,6 +27,7 @@ from salestrata.sources.folders import Folder
 from salestrata.sources.schemas import require_same_schema
 
 _POINTER = "current.json"
+# Spark reads this as a partition column; the letter keeps it from taking an id for a number.
 _WRITE = "_write=w"
 # Spark's name for the partition of nulls. A flat table has only this one.
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
@@ -74,6 +75,9 @@ class Contents:
     loaded_up_to: dict[str, str] = field(default_factory=dict)
     replaces: str | None = None
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*("`" + name.replace("`", "``") + "`" for name in self.schema.names))
+
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         wanted = [f for f in self.folders if partitions is None or _label_of(f) in partitions]
         return [(self.data / folder).path for folder in wanted]
@@ -83,7 +87,7 @@ class Contents:
         reader, paths = self.data.spark.read.schema(self.schema), self.paths(partitions)
         if self.partition_by and paths:
             reader = reader.option("basePath", self.data.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._in_order(reader.parquet(*paths))
 
     def appended_after(self, folder: str | None) -> Contents:
         """What came after a folder; everything if the table has been replaced since."""
@@ -117,8 +121,7 @@ class Contents:
         require_same_schema(rows.schema, self.schema)
         target = self.data.claim(_WRITE)
         with target.discarded_on_failure():
-            ordered = rows.select(*self.schema.names)
-            ordered.write.parquet(target.path, partitionBy=self.partition_by)
+            self._in_order(rows).write.parquet(target.path, partitionBy=self.partition_by)
         added = [target.name]
         if self.partition_by:
             added = [f"{target.name}/{name}" for name in target.names(f"{self.partition_by}=*")]

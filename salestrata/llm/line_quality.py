@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salestrata.llm import batches
 from salestrata.llm.batches import Terms, flags, lists, part_sums
@@ -103,7 +104,7 @@ def forward_backward(
     return sigmoid(left + messages[1]), agreeing * batches.window_fits(offsets, 2)
 
 
-def _labelled_chains(sample: DataFrame) -> tuple[Chains, np.ndarray]:
+def _labelled_chains(sample: DataFrame, max_lines: int) -> tuple[Chains, np.ndarray]:
     def described(rows):
         for batch in batches.sliced(rows):
             chains = Chains.of(batch["text"])
@@ -112,8 +113,9 @@ def _labelled_chains(sample: DataFrame) -> tuple[Chains, np.ndarray]:
             yield batch.drop_columns("text").append_column("lines", values)
 
     rows = sample.mapInArrow(described, "draw long, label int, lines array<double>")
-    rows = rows.where("size(lines) > 0").toArrow().sort_by("draw")
-    values, width = rows["lines"].combine_chunks(), 1 + Chains.of(pa.array([""])).features.shape[1]
+    width = 1 + Chains.of(pa.array([""])).features.shape[1]
+    rows = rows.where(F.size("lines").between(1, max_lines * width)).toArrow().sort_by("draw")
+    values = rows["lines"].combine_chunks()
     table = values.flatten().to_numpy().reshape(-1, width)
     chains = Chains(table[:, 1:], table[:, 0], batches.list_offsets(values) // width)
     return chains, rows["label"].to_numpy()
@@ -138,13 +140,14 @@ class LineQualityModel:
 
 
 def fit_line_quality(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE, max_lines: int = 2_000
 ) -> LineQualityModel:
     """Learn from at most ``bound`` of the documents that ``labels`` marks 0 (bad) or 1.
 
-    Without any labelled document every line is good with probability one half.
+    Texts of over ``max_lines`` lines are scored but not fitted on, since the longest sets the pace
+    of every step. Without any labelled document every line is good with probability one half.
     """
-    chains, truth = _labelled_chains(labelled_sample(docs, labels, bound))
+    chains, truth = _labelled_chains(labelled_sample(docs, labels, bound), max_lines)
     inputs, shares, offsets = chains.with_neighbours(), chains.shares(), chains.offsets
     ridge = np.full(inputs.shape[1] + 1, _CONTEXT_RIDGE)
     ridge[: chains.features.shape[1]] = _OWN_RIDGE

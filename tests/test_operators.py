@@ -13,7 +13,12 @@ from salestrata.operators.cooccurrence import top_partners
 from salestrata.operators.membership import possibly_among
 from salestrata.operators.ranks import lower_medians, rank_by_count
 from salestrata.operators.skew import Skew, hot_values
-from salestrata.operators.versions import change_points, newest_rows, version_periods
+from salestrata.operators.versions import (
+    change_points,
+    newest_rows,
+    numbered_per_key,
+    version_periods,
+)
 from tests.awkward import INF, NAN
 from tests.comparing import assert_same_rows
 
@@ -67,6 +72,18 @@ def test_versions_of_hot_keys_continue_across_spans(spark, shuffled_joins):
     assert_same_rows(version_periods(history, "id", ["price"]), expected)
 
 
+def test_a_hot_key_is_numbered_across_spans(spark, shuffled_joins, skewed_facts):
+    rows = skewed_facts.withColumn("at", F.expr("nullif(id % 1000, 5)"))
+    in_order = "OVER (PARTITION BY key, at IS NULL ORDER BY at, id)"
+    plain = (
+        F.expr(f"if(key + at IS NULL, NULL, {value} {in_order})")
+        for value in ("row_number()", "lag(id)")
+    )
+    assert hot_values(rows, ["key"])["key"].keys() == {7}
+    numbered = numbered_per_key(rows, "key", ["at", "id"])
+    assert_same_rows(numbered.select("id", "number", "previous.id"), rows.select("id", *plain))
+
+
 @pytest.fixture
 def skewed_facts(spark):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END").alias("key")

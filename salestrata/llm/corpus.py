@@ -43,8 +43,9 @@ def spaced_words(text: Column) -> Column:
 
 def row_key(*more: str) -> Column:
     """A join key that tells documents apart even where ids are null or repeat."""
-    digest = F.xxhash64(whole_text(), *more)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+    # The cast makes the type that of a stored key, or a join between the two would shuffle again.
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *more))
+    return key.cast("struct<doc_id long, digest long>")
 
 
 def rejoin(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:

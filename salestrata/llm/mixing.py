@@ -170,10 +170,11 @@ def _segments(packed: DataFrame, drawn: DataFrame, block_words: int) -> DataFram
     block_start = F.col("block") * block_words
     first = F.greatest(start, block_start)
     last = F.least(end, block_start + F.least("allowed", F.lit(block_words)))
+    # Spark would judge the slots by the few rows that they were generated from, and broadcast them.
     return (
         packed.where("size > 0")
         .withColumn("block", F.explode(spanned))
-        .join(drawn, ["source", "block"])
+        .join(drawn.hint("merge"), ["source", "block"])
         .withColumns({"first_word": first - start, "n_words": last - first})
         .where("n_words > 0")
         .drop("allowed", "source_size", "target")

@@ -1,6 +1,7 @@
 """Source mixing: its targets, its blocks and its independence of partitioning."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -104,3 +105,15 @@ def test_permutations_of_any_size_are_bijections(spark):
     images = cells.withColumn("image", permuted(F.col("index"), F.col("size"), F.lit(5))).collect()
     assert_same_rows([(row.size, row.image) for row in images], cells)
     assert sum(row["index"] == row.image for row in images) < 15
+
+
+def test_texts_are_shuffled_once_and_slots_never_broadcast(spark, configure, traceable, capsys):
+    mix = mix_sources(frame(spark, traceable), CYCLE)
+    mix.segments.explain()
+    assert re.search(r"SortMergeJoin \[source#\d+, block", capsys.readouterr().out)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    mix.documents().explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?row_key", plan)) == 2
+    assert not re.search("Python|Arrow|Pandas", plan)

@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from salestrata.llm import addressable_codes, batches
 from salestrata.llm.addressable_codes import WORD, AddressableCodes
@@ -61,13 +62,14 @@ def _sure_boundaries(data: np.ndarray) -> np.ndarray:
 
 
 def _splits_like_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             added["rstrip"] or added["single_word"] or re.search(r"[\s.,]", added["content"])
             for added in definition["added_tokens"]
@@ -88,22 +90,32 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo = WordMemo(self._encode_words) if by_word else None
+        # A byte-level token is spelt with one character per byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.int32) for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, sizes = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
-        return lists(np.array(ids, np.int32), offsets_of(np.array(sizes, np.int64)))
+        """Encode runs of words that cannot merge as one text, and part their tokens by length."""
+        data, offsets = batches.to_bytes(words)
+        apart = ~_sure_boundaries(data)[offsets[:-1]]
+        apart[::_WORDS_PER_CALL] = True
+        runs = batches.from_bytes(data, offsets[np.append(apart, True)])
+        ids = self._encode_texts(runs).flatten().to_numpy()
+        return lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._memo:
             data, offsets = batches.to_bytes(texts)
             return self._memo.encode(data, offsets, _sure_boundaries(data))
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return self._encode_texts(texts)
 
 
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -31,7 +31,7 @@ from salestrata.operators.skew import Skew
 # No word is empty, so the table of counts can list the end token under this name.
 END_TOKEN = ""
 
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 8 << 20
 _MAX_LISTED_BYTES = 64
 _PART_SIZE = 256
 _VECTOR_SCHEMA = "first long, values array<double>"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,16 +61,21 @@ def rejoin(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:
     return keyed.withColumn("copy", copy).where("copy = 1").drop("copy").join(decisions, "row_key")
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Store rows in the shared scratch folder and free the shuffle files that led to them.
 
     Spark would otherwise keep those files, which can be several times the size of the corpus,
     until its next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    usual = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
-    try:
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLES, True):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, usual)

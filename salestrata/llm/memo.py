@@ -15,19 +15,24 @@ _MEMO_BYTES = 48 << 20
 class WordMemo:
     """Remembers the token ids of the words met first, up to a fixed number of bytes."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode_words = encode_words
+    def __init__(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    def encode(
+        self,
+        data: np.ndarray,
+        offsets: np.ndarray,
+        cuts: np.ndarray,
+        encode_words: Callable[[pa.Array], pa.ListArray],
+    ) -> pa.ListArray:
         """The ids of texts given as bytes. ``cuts`` marks the bytes at which a token must begin."""
         begins = np.append(cuts, True)
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, from_bytes(data, bounds)]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, encode_words(coded.dictionary[known:])])
         if coded.dictionary.nbytes + ids.nbytes <= _MEMO_BYTES:
             self._words, self._ids = coded.dictionary, ids
         by_word = ids.take(coded.indices[known:])

@@ -115,7 +115,7 @@ class PieceEncoder:
         self._model = model
         self._normaliser = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
         rules = model.merge_order and _Neighbours(model.merge_order)
-        self._memo = WordMemo(partial(_encode_words, model, rules))
+        self._memo, self._search = WordMemo(), partial(_encode_words, model, rules)
 
     def __reduce__(self):
         """Only the model travels to a task, which builds its own tables."""
@@ -125,7 +125,7 @@ class PieceEncoder:
         normalised = pa.array(self._normaliser.normalize(texts.to_pylist()), pa.large_string())
         data, offsets = batches.to_bytes(pc.replace_substring(normalised, SPACE_MARK, " "))
         joined = self._model.joinable[np.roll(data, 1).astype(np.uint16) << 8 | data]
-        encoded = self._memo.encode(data, offsets, ~joined & (data & 0xC0 != 0x80))
+        encoded = self._memo.encode(data, offsets, ~joined & (data & 0xC0 != 0x80), self._search)
         if self._model.byte_ids is None:
             return _without_repeated_unknowns(self._model, encoded)
         return encoded

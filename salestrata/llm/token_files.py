@@ -31,11 +31,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 from salestrata.llm import addressable_codes, batches
 from salestrata.llm.addressable_codes import WORD, AddressableCodes
 from salestrata.llm.batches import list_offsets, lists, offsets_of
-from salestrata.llm.corpus import staged
+from salestrata.llm.corpus import overridden, staged
 from salestrata.llm.memo import WordMemo
 from salestrata.sources.folders import Folder
 
 _SIGNATURE = b"TOKDAC01"
+_ENTRY_SCHEMA = "part long, name string, start long, n_tokens long"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TASK_BYTES = 128 << 20
 _WORDS_PER_CALL = 256
 _TOKENS_PER_READ = 1 << 18
@@ -89,7 +91,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words) if by_word else None
+        self._memo = WordMemo() if by_word else None
         # A byte-level token is spelt with one character per byte.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -114,7 +116,7 @@ class TextEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._memo:
             data, offsets = batches.to_bytes(texts)
-            return self._memo.encode(data, offsets, _sure_boundaries(data))
+            return self._memo.encode(data, offsets, _sure_boundaries(data), self._encode_words)
         return self._encode_texts(texts)
 
 
@@ -161,6 +163,7 @@ def _tokenised(
         ids = pa.concat_arrays([batch["doc_id"]])
         yield written // file_tokens, ids, np.diff(offsets) + 1, tokens
         written += len(tokens)
+        pa.default_memory_pool().release_unused()
 
 
 def write_token_files(
@@ -196,11 +199,10 @@ def write_token_files(
     # Large tasks meet fewer new words per byte; whole waves of them leave no core idle.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     waves = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (cores * _TASK_BYTES) + 1
-    entries = staged(
-        texts.repartitionByRange(waves * cores, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(write, "part long, name string, start long, n_tokens long")
-    )
+    ordered = texts.repartitionByRange(waves * cores, *order).sortWithinPartitions(*order)
+    # Small batches leave a task's memory to the tokenizer and the words that it remembers.
+    with overridden(docs.sparkSession, _ARROW_BATCH_BYTES, batches.SLICE_BYTES):
+        entries = staged(ordered.mapInArrow(write, _ENTRY_SCHEMA))
     parts = entries.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     manifest = entries.join(parts.withColumn("before", before), "part")

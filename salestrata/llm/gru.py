@@ -14,13 +14,14 @@ from itertools import pairwise
 
 import numpy as np
 
-from salestrata.llm.batches import offsets_of
-from salestrata.llm.fitting import sigmoid
+from salestrata.llm.batches import offsets_of, owners
 
 END = 0
 
 _STEP_TOKENS = 8192
 _MIN_STEPS = 24
+_BITS_PER_NAT = math.log2(math.e)
+_SAFE_BITS = 60
 
 
 @dataclass(frozen=True)
@@ -38,62 +39,78 @@ class Shape:
 
     def layout(self) -> list[tuple[int, ...]]:
         hidden, classes, members = self.hidden, self.classes, self.class_size
-        recurrent = [(3 * hidden, hidden), (3 * hidden, 1), (3 * hidden, hidden)]
-        of_class = [(classes, hidden), (classes, 1)]
-        of_member = [(classes, members, hidden), (classes, members, 1)]
-        return [(self.symbols, hidden), *recurrent, *of_class, *of_member]
+        recurrent = [(3 * hidden, hidden + 1), (3 * hidden, hidden)]
+        output = [(classes, hidden + 1), (classes, members, hidden + 1)]
+        return [(self.symbols, hidden), *recurrent, *output]
 
 
 def _softmax(logits: np.ndarray, targets: np.ndarray, with_slopes: bool) -> np.ndarray:
-    """The log probability of each column's target. Slopes of its negative overwrite the logits."""
-    chosen = targets, np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    margins = logits[chosen]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    """The log probability of each column's target. Slopes of its negative overwrite the logits.
+
+    The logits are in bits, and are shifted only if they come near the limits of a float.
+    """
+    chosen, cells = targets * len(targets) + np.arange(len(targets)), logits.reshape(-1)
+    if logits.max() > _SAFE_BITS or cells[chosen].min() < -_SAFE_BITS:
+        logits -= logits.max(axis=0)
+    margins = cells[chosen]
+    totals = np.exp2(logits, out=logits).sum(axis=0)
     if with_slopes:
         logits *= 1 / totals
-        logits[chosen] -= 1
-    return margins - np.log(totals)
+        cells[chosen] -= 1
+    return margins / _BITS_PER_NAT - np.log(totals)
 
 
 class Network:
-    """Named views of one flat vector of weights, or of their slopes."""
+    """Named views of one flat vector of weights, or of their slopes.
+
+    The last column of ``from_input``, ``to_class`` and ``to_member`` is their bias.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights
         parts = np.split(weights, np.cumsum([math.prod(size) for size in shape.layout()]))
         views = [part.reshape(size) for part, size in zip(parts, shape.layout())]
-        self.embedding, self.from_input, self.gate_bias, self.from_state = views[:4]
-        self.to_class, self.class_bias, self.to_member, self.member_bias = views[4:]
+        self.embedding, self.from_input, self.from_state, self.to_class, self.to_member = views
 
     @classmethod
     def initial(cls, shape: Shape, frequencies: np.ndarray, seed: int = 0) -> Network:
         """A network that predicts the symbols' frequencies, with memories of varied lengths."""
         random = np.random.default_rng(seed)
         network = cls(shape, np.zeros(sum(map(math.prod, shape.layout())), np.float32))
-        for matrix in (network.embedding, network.from_input, network.from_state):
+        for matrix in (network.embedding, network.from_input[:, :-1], network.from_state):
             matrix[:] = random.normal(0, shape.hidden**-0.5, matrix.shape)
-        network.gate_bias[: shape.hidden, 0] = np.linspace(-3, 1, shape.hidden)
-        by_class = np.maximum(frequencies, 1e-3).reshape(shape.classes, shape.class_size, 1)
-        network.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
-        network.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
+        network.from_input[: shape.hidden, -1] = np.linspace(-3, 1, shape.hidden)
+        by_class = np.maximum(frequencies, 1e-3).reshape(shape.classes, shape.class_size)
+        network.to_member[..., -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        network.to_class[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         return network
 
-    def _advance(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def _embedded(self, inputs: np.ndarray) -> np.ndarray:
+        return np.insert(self.embedding, self.shape.hidden, 1, axis=1).take(inputs, axis=0)
+
+    def _advance(self, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state, and what backpropagation needs to know about this step."""
         size = self.shape.hidden
-        embedded = self.embedding.take(inputs, axis=0)
-        driven, recalled = self.from_input @ embedded.T + self.gate_bias, self.from_state @ state
-        gates = sigmoid(driven[: 2 * size] + recalled[: 2 * size])
-        update, reset, memory = gates[:size], gates[size:], recalled[2 * size :]
-        proposal = np.tanh(driven[2 * size :] + reset * memory)
-        change = update * (proposal - state)
-        return state + change, (embedded, state, update, reset, memory, proposal, change)
+        driven, recalled = self.from_input.dot(embedded.T), self.from_state.dot(state)
+        gates, proposal, memory = driven[: 2 * size], driven[2 * size :], recalled[2 * size :]
+        gates += recalled[: 2 * size]
+        gates *= 0.5
+        np.tanh(gates, gates)
+        gates += 1.0
+        gates *= 0.5
+        update, reset = gates[:size], gates[size:]
+        proposal += reset * memory
+        change = np.tanh(proposal, proposal) - state
+        change *= update
+        return state + change, (state, update, reset, memory, proposal, change)
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, slopes: Network | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log probability given a row of ``states``, and the loss's slope in it."""
+        """Each target's log probability given a row of ``states``, and the loss's slope in it.
+
+        A row is a state followed by a 1 for the bias.
+        """
         classes, members = np.divmod(targets, self.shape.class_size)
         order = np.argsort(classes.astype(np.uint16), kind="stable")
         back = np.empty_like(order)
@@ -102,22 +119,21 @@ class Network:
         bounds = pairwise(offsets_of(np.bincount(classes)).tolist())
         groups = [(number, slice(*span)) for number, span in enumerate(bounds) if span[0] < span[1]]
 
-        of_class = self.to_class @ states.T + self.class_bias
+        of_class = (self.to_class * _BITS_PER_NAT) @ states.T
         of_member = np.empty((self.shape.class_size, len(targets)), states.dtype)
+        to_member = self.to_member * _BITS_PER_NAT
         for number, rows in groups:
-            logits = self.to_member[number] @ states[rows].T
-            np.add(logits, self.member_bias[number], out=of_member[:, rows])
+            np.matmul(to_member[number], states[rows].T, out=of_member[:, rows])
         scores = _softmax(of_class, classes[order], slopes is not None)
         scores += _softmax(of_member, members[order], slopes is not None)
         if slopes is None:
             return scores[back], None
 
-        slopes.to_class[:], slopes.class_bias[:, 0] = of_class @ states, of_class.sum(axis=1)
-        in_states = of_class.T @ self.to_class
+        slopes.to_class[:] = of_class @ states
+        in_states = of_class.T @ self.to_class[:, :-1]
         for number, rows in groups:
             slopes.to_member[number] = of_member[:, rows] @ states[rows]
-            slopes.member_bias[number, :, 0] = of_member[:, rows].sum(axis=1)
-            in_states[rows] += of_member[:, rows].T @ self.to_member[number]
+            in_states[rows] += of_member[:, rows].T @ self.to_member[number, :, :-1]
         return scores[back], in_states.take(back, axis=0)
 
     def backpropagate(
@@ -125,29 +141,32 @@ class Network:
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The loss of one window of steps by lanes, its gradient, and the state to carry on."""
         size, slopes = self.shape.hidden, Network(self.shape, np.zeros_like(self.weights))
-        carried = (inputs != END).astype(state.dtype)
-        states, trail = np.empty((*inputs.shape, size), state.dtype), []
-        for step, symbols in enumerate(inputs):
-            state, notes = self._advance(symbols, state * carried[step])
-            states[step] = state.T
+        embedded, carried = self._embedded(inputs), (inputs != END).astype(state.dtype)
+        states, trail = np.ones_like(embedded), []
+        for step in range(len(inputs)):
+            state, notes = self._advance(embedded[step], state * carried[step])
+            states[step, :, :size] = state.T
             trail.append(notes)
-        scores, in_states = self._predict(states.reshape(-1, size), targets.ravel(), slopes)
+        scores, in_states = self._predict(states.reshape(inputs.size, -1), targets.ravel(), slopes)
 
-        in_embedded = np.empty((size, *inputs.shape), state.dtype)
-        in_state = np.zeros_like(state)
+        in_embedded = np.empty((size, *inputs.shape))
+        in_state, in_gates = np.zeros_like(state), np.empty((3 * size, state.shape[1]), state.dtype)
+        in_update, in_reset, in_proposal = np.split(in_gates, 3)
         for step in reversed(range(len(inputs))):
-            embedded, before, update, reset, memory, proposal, change = trail[step]
-            in_state += in_states.reshape(states.shape)[step].T
-            in_kept = in_state * (1 - update)
-            in_proposal = (in_state - in_kept) * (1 - proposal * proposal)
+            before, update, reset, memory, proposal, change = trail[step]
+            in_state += in_states.reshape(*inputs.shape, size)[step].T
+            in_taken = in_state * update
+            in_state -= in_taken
+            np.multiply(in_state, change, in_update)
+            np.multiply(in_taken, 1 - proposal * proposal, in_proposal)
             in_memory = in_proposal * reset
-            in_gates = np.vstack([in_kept * change, in_memory * memory * (1 - reset), in_proposal])
-            slopes.from_input += in_gates @ embedded
-            slopes.gate_bias[:, 0] += in_gates.sum(axis=1)
-            in_embedded[:, step] = self.from_input.T @ in_gates
+            np.multiply(in_memory - in_memory * reset, memory, in_reset)
+            slopes.from_input += in_gates @ embedded[step]
+            in_embedded[:, step] = self.from_input[:, :size].T @ in_gates
             in_gates[2 * size :] = in_memory
             slopes.from_state += in_gates @ before.T
-            in_state = (in_kept + self.from_state.T @ in_gates) * carried[step]
+            in_state += self.from_state.T @ in_gates
+            in_state *= carried[step]
         for column, values in zip(slopes.embedding.T, in_embedded):
             column[:] = np.bincount(inputs.ravel(), values.ravel(), self.shape.symbols)
         return -float(scores.sum()), slopes.weights, state
@@ -165,13 +184,15 @@ class Network:
         state = np.zeros((self.shape.hidden, len(sizes)), self.weights.dtype)
         firsts = np.flatnonzero(np.diff(offsets_of(unfinished)[:-1] // _STEP_TOKENS, prepend=-1))
         for first, stop in pairwise([*firsts, len(unfinished)]):
-            places, states = [], []
-            for step in range(first, stop):
-                places.append(starts[: unfinished[step]] + step)
-                state, _ = self._advance(inputs[places[-1]], state[:, : unfinished[step]])
-                states.append(state.T)
-            places = np.concatenate(places)
-            scores[places], _ = self._predict(np.concatenate(states), symbols[places])
+            bounds = offsets_of(unfinished[first:stop])
+            steps = owners(bounds)
+            places = starts[np.arange(bounds[-1]) - bounds[steps]] + first + steps
+            # Each state takes the place of the input that led to it.
+            rows = self._embedded(inputs[places])
+            for low, high in pairwise(bounds.tolist()):
+                state, _ = self._advance(rows[low:high], state[:, : high - low])
+                rows[low:high, :-1] = state.T
+            scores[places], _ = self._predict(rows, symbols[places])
         return np.add.reduceat(scores, offsets[:-1], dtype=np.float64)
 
 

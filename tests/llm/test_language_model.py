@@ -27,17 +27,19 @@ def plain_log_likelihood(net, symbols):
 
     state, total = np.zeros(3), 0.0
     for before, symbol in zip([END, *symbols], symbols):
-        driven = net.from_input @ net.embedding[before] + net.gate_bias[:, 0]
+        driven = net.from_input @ np.append(net.embedding[before], 1)
         recalled = net.from_state @ state
         update, reset = np.split(1 / (1 + np.exp(-driven[:6] - recalled[:6])), 2)
         state = (1 - update) * state + update * np.tanh(driven[6:] + reset * recalled[6:])
         group, member = divmod(symbol, 4)
-        total += log_share(net.to_class @ state + net.class_bias[:, 0], group)
-        total += log_share(net.to_member[group] @ state + net.member_bias[group, :, 0], member)
+        total += log_share(net.to_class @ np.append(state, 1), group)
+        total += log_share(net.to_member[group] @ np.append(state, 1), member)
     return total
 
 
-def test_states_are_carried_through_whole_documents(network, monkeypatch):
+@pytest.mark.parametrize("sharpness", [1, 80])
+def test_states_are_carried_through_whole_documents(network, monkeypatch, sharpness):
+    network.to_member *= sharpness
     monkeypatch.setattr(gru, "_STEP_TOKENS", 5)
     draw = random.Random(0)
     documents = [[*draw.choices(range(1, 8), k=size), END] for size in (3, 0, 40, 3, 11)]

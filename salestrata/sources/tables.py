@@ -17,6 +17,7 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,13 @@ def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
+@lru_cache(maxsize=8)
+def _scan(spark: SparkSession, schema: str, paths: tuple[str, ...], base: str | None) -> DataFrame:
+    """Written folders never change, so the steps of a run can share one listing of their files."""
+    reader = spark.read.schema(StructType.fromJson(json.loads(schema)))
+    return (reader.option("basePath", base) if base else reader).parquet(*paths)
+
+
 def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Bring the rows of each partition together, splitting a large one over many tasks.
 
@@ -84,10 +92,11 @@ class Contents:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions. Filters on the partition column prune too."""
-        reader, paths = self.data.spark.read.schema(self.schema), self.paths(partitions)
-        if self.partition_by and paths:
-            reader = reader.option("basePath", self.data.path)
-        return self._in_order(reader.parquet(*paths))
+        paths = tuple(self.paths(partitions))
+        base = self.data.path if self.partition_by and paths else None
+        rows = self._in_order(_scan(self.data.spark, self.schema.json(), paths, base))
+        # Columns of its own let each read be joined to another without ambiguity.
+        return rows.toDF(*self.schema.names)
 
     def appended_after(self, folder: str | None) -> Contents:
         """What came after a folder; everything if the table has been replaced since."""

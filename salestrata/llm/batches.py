@@ -148,9 +148,12 @@ def character_counts(strings: pa.Array) -> dict[str, np.ndarray]:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection on 64 bits in which each bit affects all others."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
@@ -160,6 +163,27 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return scrambled(np.add.reduceat(scrambled((places << 8 | data).view(np.uint64)), offsets[:-1]))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, the same in every process, and each text's offsets.
+
+    Words are read where they lie, eight bytes at a time, so no string is copied or looked up.
+    """
+    data, offsets = to_bytes(texts)
+    # A space before each text keeps words apart, and eight at the end make every read safe.
+    spaced = np.insert(data, np.append(offsets, [len(data)] * 7), ord(" "))
+    blank = (spaced == ord(" ")) | ((spaced >= ord("\t")) & (spaced <= ord("\r")))
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    n_reads = (ends - starts + 7) >> 3
+    reads = offsets_of(n_reads)
+    left = np.repeat(ends - starts + 8 * reads[:-1], n_reads) - np.arange(0, 8 * reads[-1], 8)
+    chunks = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)[np.repeat(ends, n_reads) - left]
+    chunks <<= np.maximum(64 - 8 * left, 0).view(np.uint64)
+    chunks += left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = np.diff(offsets_of(scrambled(chunks).view(np.int64))[reads]).view(np.uint64)
+    return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
+
+
 def _filtered(parts: pa.ListArray, keep: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.flatten().filter(keep), offsets_of(flags(keep))[list_offsets(parts)]
 

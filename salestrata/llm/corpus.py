@@ -36,12 +36,13 @@ def whole_text(column: str = "text") -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. In Java's patterns ``\\s`` is exactly ``SPACE``, and is faster."""
+    return F.regexp_extract_all(text, F.lit(r"\S++"), 0)
 
 
 def spaced_words(text: Column) -> Column:
     """Each word with the white space after it, so that a run of them keeps its line breaks."""
-    return F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\S++\s*+"), 0)
 
 
 def row_key(*more: str) -> Column:

@@ -52,13 +52,12 @@ def _windows(
     passage found in a third of all documents reaches its task once per slice.
     """
     for batch in batches.sliced(rows):
-        words = batches.Terms.of(*batches.split_words(batch["text"]))
-        tokens = batches.string_hashes(words.distinct)[words.codes]
-        starts = np.flatnonzero(batches.window_fits(words.offsets, width))
+        tokens, offsets = batches.word_hashes(batch["text"])
+        starts = np.flatnonzero(batches.window_fits(offsets, width))
         routes = batches.scrambled(rolling_hashes(tokens, starts, width, _ROUTING_BASE))
         due = np.flatnonzero(routes % passes == share)
         starts, routes = starts[due], routes[due]
-        text_of = batches.owners(words.offsets)[starts]
+        text_of = batches.owners(offsets)[starts]
         ids = batch["doc_id"].to_numpy()[text_of]
         hashes = rolling_hashes(tokens, starts, width, _COMPARING_BASE).view(np.int64)
 
@@ -77,7 +76,7 @@ def _windows(
             "doc_id": ids,
             "digest": batch["digest"].to_numpy()[text_of],
             "hash": pa.array(hashes, mask=settled),
-            "start": (starts - words.offsets[text_of]).astype(np.int32),
+            "start": (starts - offsets[text_of]).astype(np.int32),
         }
         yield pa.record_batch(windows).filter(~implied)
 

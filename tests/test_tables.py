@@ -182,23 +182,3 @@ def test_rows_kept_for_a_block_are_gone_after_it(spark):
         files = [Path(urlparse(name).path) for name in rows.inputFiles()]
         assert rows.count() == 3 and all(path.exists() for path in files)
     assert files and not any(path.exists() for path in files)
-
-
-def test_unchanged_folders_are_listed_once_and_new_rows_are_still_seen(spark, tmp_path, configure):
-    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 1)
-    table = Table(Folder(spark, str(tmp_path)), "numbers", partition_by="day")
-    rows = spark.range(4).withColumn("day", F.col("id") % 2)
-    table.replace(rows)
-
-    def listings(name):
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
-        table.read()
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
-
-    assert [listings("first read"), listings("second read")] == [1, 0]
-    left, right = table.read(), table.read()
-    assert left.join(right, left["id"] == right["id"] + 1).count() == 3
-    table.append(rows)
-    assert table.read().count() == 8

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.llm.batches import arrow_text
-from salestrata.llm.corpus import staged
+from salestrata.llm.corpus import staged, whole_text
 
 _DRAWS = 1 << 62
 _LARGEST_SHARE = 1 / 64
@@ -55,6 +55,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     return sample.where(F.col("draw") < int(beyond.min(initial=_DRAWS)))
 
 
+def distinct_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """A ``labelled_sample`` in which each text comes once, with the label of most of its ids.
+
+    Texts go by their hash instead of their ids, so copies neither use up the bounds nor fall into
+    different folds. A tie between the labels gives 1.
+    """
+    digest = F.xxhash64(whole_text())
+    votes = labels.groupBy("doc_id").agg(F.max(F.col("label").cast("int") > 0).alias("vote"))
+    verdicts = staged(
+        docs.select("doc_id", digest.alias("digest"))
+        .distinct()
+        .join(votes, "doc_id")
+        .groupBy("digest")
+        .agg((F.avg(F.col("vote").cast("int")) >= 0.5).alias("label"))
+        .withColumnRenamed("digest", "doc_id")
+    )
+    return labelled_sample(docs.select(digest.alias("doc_id"), "text"), verdicts, bound)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * margins) + 0.5
 

@@ -44,7 +44,6 @@ _EDGE_MARKS = string.punctuation.replace("$", "").replace("@", "") + "¡¿«»
 _STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 _DISGUISED = rf"\pL[013457@$!*._]+\pL|^[$@]\pL|{_STRETCHED}"
 _STEM_LENGTHS = range(4, 10)
-_CANDIDATES = 4096
 _MIN_TOXIC_TEXTS = 2
 _LASSO = 1.0
 _MIN_WEIGHT = 0.2
@@ -121,7 +120,7 @@ def _stem_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def candidate_uses(sample: DataFrame) -> pa.Table:
-    """The uses, in a bounded labelled sample, of the stems that lean most towards label 1."""
+    """The uses, in a bounded labelled sample, of every stem that leans towards label 1."""
 
     def tallies(batches):
         for uses in _stem_uses(batches):
@@ -134,8 +133,7 @@ def candidate_uses(sample: DataFrame) -> pa.Table:
         .groupBy("stem")
         .agg(F.sum("label_sum").alias("toxic"), F.sum("label_count").alias("texts"))
         .where(f"toxic >= {_MIN_TOXIC_TEXTS} AND 3 * toxic > texts")
-        .orderBy(F.expr("texts - 2 * toxic"), "stem")
-        .limit(_CANDIDATES)
+        .select("stem")
     )
     candidates = leaning.toArrow()["stem"].combine_chunks().cast(pa.string())
 

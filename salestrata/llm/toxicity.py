@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salestrata.llm import batches, lexicons
 from salestrata.llm.batches import Terms, flags, part_sums
 from salestrata.llm.boosting import BoostedTrees
-from salestrata.llm.fitting import IsotonicCurve, SampleBound, labelled_sample
+from salestrata.llm.fitting import IsotonicCurve, SampleBound, distinct_sample
 from salestrata.llm.lexicons import ABUSE, SECOND_PERSON, Spellings
 
 SAMPLE = SampleBound(documents=20_000, text_bytes=64 << 20)
@@ -120,10 +120,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE
 
     The lexicon is learnt from the labels too, so it covers languages that the fixed lists do
     not. Each step learns from how the one before does on texts it has not seen: the trees from
-    out-of-fold features, the calibration from out-of-fold margins. Without any labelled
-    document every score is 0.
+    out-of-fold features, the calibration from out-of-fold margins. Copies of a text count once.
+    Without any labelled document every score is 0.
     """
-    sample = labelled_sample(docs, labels, bound)
+    sample = distinct_sample(docs, labels, bound)
     evidence = lexicons.candidate_uses(sample), lexicons.listed_counts(sample)
 
     def stems_without(fold):

@@ -7,6 +7,7 @@ from salestrata.llm.boosting import BoostedTrees
 from salestrata.llm.fitting import (
     IsotonicCurve,
     SampleBound,
+    distinct_sample,
     labelled_sample,
     minimise,
     platt_scaling,
@@ -33,6 +34,21 @@ def test_odd_labels_count_once_or_not_at_all(spark):
     assert_same_rows(sample.select("text", "label"), [("b", 1), ("", 0)])
 
 
+@pytest.mark.parametrize("bound", [SampleBound(100, 9999), SampleBound(999, 300)])
+def test_copies_do_not_use_up_the_bounds(spark, bound):
+    numbers = [*range(100), *[7] * 400]
+    docs = numbered(spark, [f"{n:03}" for n in numbers])
+    sample = distinct_sample(docs, labels(spark, [n % 2 for n in numbers]), bound)
+    assert_same_rows(sample.select("text", "label"), [(f"{n:03}", n % 2) for n in range(100)])
+
+
+def test_a_text_has_the_label_of_most_of_its_copies(spark):
+    docs = numbered(spark, ["a", "a", "a", "b", "b", None, "", "c", "d"])
+    marks = labels(spark, [0, 0, 1, 0, 1, 0, 0, None])
+    sample = distinct_sample(docs, marks, SampleBound(10, 999))
+    assert_same_rows(sample.select("text", "label"), [("a", 0), ("b", 1), ("", 0)])
+
+
 def test_the_optimiser_solves_an_ill_conditioned_bowl():
     scales, centre = np.array([1.0, 30.0, 900.0]), np.array([3.0, -2.0, 0.5])
 

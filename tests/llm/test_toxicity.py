@@ -1,12 +1,18 @@
 """Toxicity features and accuracy on unseen texts. All abuse here is made up for the tests."""
 
+from itertools import islice, permutations
+
 import pyarrow as pa
 import pytest
 
+from salestrata.llm.lexicons import candidate_uses
 from salestrata.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, toxicity_features
 from tests.comparing import assert_same_rows
 from tests.llm.texts import abusive, labels, numbered, prose
 
+# Made-up words of four letters, each of which has one stem: itself.
+RARE_WORDS = ["".join(letters) for letters in islice(permutations("bcdfhjpqwx", 4), 5000)]
+
 
 def examples(seeds):
     truth = [int(seed % 5 == 0) for seed in seeds]
@@ -46,6 +52,27 @@ def test_the_stem_is_learnt_and_not_the_words_of_a_much_copied_text(model):
     assert model.stems and all(stem.startswith("grol") for stem in model.stems)
 
 
+def test_every_stem_that_leans_to_toxic_is_a_candidate(spark):
+    shared = " ".join(RARE_WORDS)
+    rows = [(0, 1, f"{shared} idiot"), (1, 1, f"{shared} moron"), (2, 0, prose(1))]
+    uses = candidate_uses(spark.createDataFrame(rows, "draw long, label int, text string"))
+    assert len(uses) == 2 * len(RARE_WORDS)
+    assert set(uses["stem"].to_pylist()) == {f"{word} " for word in RARE_WORDS}
+
+
+def test_copies_of_a_long_toxic_text_do_not_push_out_real_abuse(spark):
+    texts, truth = examples(range(400))
+    copied = " ".join([*RARE_WORDS, "idiot"])
+    once, often = (
+        fit_toxicity(numbered(spark, texts + [copied] * n), labels(spark, truth + [1] * n))
+        for n in (1, 300)
+    )
+    assert often.stems and all(stem.startswith("grol") for stem in often.stems)
+    assert often.stems == once.stems
+    unseen, expected = examples(range(1000, 1200))
+    assert (often.scores(pa.array(unseen)) >= 0.5).tolist() == expected
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(model):
     clean = prose(1, 20_000)
     without, with_abuse = model.scores(pa.array([clean, f"{clean} {abusive(3)}"]))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from salestrata.llm.corpus import rejoin, row_key, spaced_words, staged, whole_text, words
+from salestrata.llm.corpus import rejoin, row_key, staged, whole_text, words
 from salestrata.operators.frames import shuffle_width
 
 # Gives each source its weight. It is applied to the names in a table with one row per source.
@@ -223,24 +223,12 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix in the shape of the input: a row for each time that a document is taken.
 
-        Where a source's last, partial pass draws only some of a document's blocks, each unbroken
-        passage becomes a row, so that the rows hold exactly the words taken.
+        A document comes whole each time the block that holds its first word is drawn. A source's
+        last, partial pass can therefore give more or fewer words than in ``usage`` and ``blocks``,
+        which cut documents to meet the target exactly.
         """
-        reading = Window.partitionBy("row", "epoch").orderBy("first_word")
-        passages = (
-            self.segments.withColumn("gap", F.col("first_word") - _sum_before("n_words", reading))
-            .groupBy("row", "epoch", "gap", "row_key", "size")
-            .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
-        )
-        taken = F.slice(spaced_words(F.col("doc.text")), F.col("first_word") + 1, F.col("n_words"))
-        passage = F.array_join(taken, "")
-        cut = F.col("doc").withField("text", passage)
-        if "n_chars" in self.docs.columns:
-            length = F.length(passage).cast(self.docs.schema["n_chars"].dataType)
-            cut = cut.withField("n_chars", length)
-        doc = F.when(F.col("n_words") == F.col("size"), F.col("doc")).otherwise(cut)
-        rows = rejoin(self.docs, passages, row_key("source"))
-        return rows.select(doc.alias("doc")).select("doc.*")
+        starts = self.segments.where("first_word = 0").select("row_key")
+        return rejoin(self.docs, starts, row_key("source")).select("doc.*")
 
 
 def mix_sources(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salestrata.llm.mixing import cycling_weights, mix_sources, named_weights, permuted
 from tests.comparing import assert_same_rows
-from tests.llm.texts import frame, words_of
+from tests.llm.texts import frame, prose, words_of
 
 CYCLE = cycling_weights([1, 2, 3])
 
@@ -58,17 +58,25 @@ def test_odd_rows_are_documents_like_any_other(docs, rows):
     usage, mixed = mix.usage().collect(), mix.documents()
     assert_targets_are_met(usage, rows)
     assert mixed.dtypes == docs.dtypes
-    assert sum(len(words_of(row.text)) for row in mixed.collect()) == sum(r.taken for r in usage)
+    assert sum(len(block.tokens) for block in mix.blocks().collect()) == sum(r.taken for r in usage)
 
+    times = Counter((row.doc_id, row.text, row.source) for row in mixed.collect())
+    passes = {row.source: row.target / row.source_size for row in usage}
+    assert set(times) <= set(rows)
+    for (doc_id, text, source), copies in Counter(rows).items():
+        due = passes[source] if words_of(text) else 0
+        assert math.floor(due) <= times[doc_id, text, source] / copies <= math.ceil(due)
 
-def test_blocks_and_documents_hold_exactly_the_words_taken(spark, traceable):
+
+def test_blocks_hold_the_words_taken_and_documents_follow_their_first_word(spark, traceable):
     docs = frame(spark, traceable).withColumn("n_chars", F.length("text"))
     mix = mix_sources(docs, CYCLE, block_words=8, shard_blocks=50)
     usage, blocks, mixed = mix.usage().collect(), mix.blocks().collect(), mix.documents().collect()
     assert_targets_are_met(usage, traceable)
 
     drawn = Counter(token for block in blocks for token in block.tokens)
-    assert Counter(word for row in mixed for word in row.text.split()) == drawn
+    started = [row for row in traceable for _ in range(drawn[f"{row[0]}:0"])]
+    assert_same_rows([row[:3] for row in mixed], started)
     assert all(row.n_chars == len(row.text) for row in mixed)
     by_document = Counter(int(token.split(":")[0]) for token in drawn.elements())
     assert all(by_document[row.doc_id] == row.taken for row in usage)
@@ -82,6 +90,13 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(spark, traceable):
     assert len({block.source for block in blocks if block.shard == 0}) >= 4
 
 
+def test_a_thinned_source_gives_whole_documents(spark):
+    rows = [(n, f"  {prose(n, 3000)}\n", "a") for n in range(20)]
+    mixed = mix_sources(frame(spark, rows), CYCLE, budget=0.5).documents().collect()
+    assert 0 < len(mixed) == len(set(mixed)) < len(rows)
+    assert set(map(tuple, mixed)) <= set(rows)
+
+
 def test_only_the_seed_changes_the_draw(spark, configure, traceable):
     def drawn(docs, seed):
         return sorted(mix_sources(docs, CYCLE, block_words=8, seed=seed).usage().collect())

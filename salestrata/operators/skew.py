@@ -22,6 +22,7 @@ _SALT = "_salt"
 _SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
 _MIN_SIGHTINGS = 8
+_KEYS_PER_TASK = 500_000
 
 
 def hot_values(
@@ -41,6 +42,21 @@ def hot_values(
     return {key: {row[key]: row["share"] for row in hot if row[key] is not None} for key in keys}
 
 
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each distinct key, nulls included, with just its number of ``rows``.
+
+    Adding up nearly unique keys before a shuffle saves nothing and fills a task with all that it
+    reads. So only hot keys are, and the others are first dealt to as many tasks as they need.
+    """
+    names = [f"key_{number}" for number in range(len(keys))]
+    keyed, digest = rows.select(*keys).toDF(*names), F.xxhash64(*names)
+    is_hot = digest.isin(*hot_values(keyed.select(digest.alias("digest")), ["digest"])["digest"])
+    tasks = max(shuffle_width(rows), math.ceil(rows.count() / _KEYS_PER_TASK))
+    parts = keyed.where(is_hot), keyed.where(~is_hot).repartition(tasks, *names)
+    sizes = (part.groupBy(*names).agg(F.count("*").alias("rows")) for part in parts)
+    return union_all(sizes).select("rows")
+
+
 @dataclass(frozen=True)
 class Skew:
     """The hot values of a fact table's keys, each with its share of the rows.

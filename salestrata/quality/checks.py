@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from salestrata.functions.clock import hours_between, instant, utc_now
 from salestrata.functions.money import sum_or_zero
 from salestrata.functions.values import as_time
 from salestrata.operators.frames import union_all
+from salestrata.operators.skew import group_sizes
 from salestrata.sources.schemas import schema_drift
 
 WHOLE_TABLE = "*"
@@ -132,16 +134,23 @@ def counted_null_rate(column: str, nulls: Column, total: Column, max_null_pct: f
     return Check("null_rate", column, percentage(nulls, total), passed, figures)
 
 
-def unique(*keys: str) -> Check:
-    """No two rows may share a key; nulls equal each other. Observes the surplus rows."""
-    if len(keys) == 1:
+def unique(*keys: str, apart: bool = False) -> Check:
+    """No two rows may share a key; nulls equal each other. Observes the surplus rows.
+
+    The check shares the scan of the others, which suits one key per table. With several, a task
+    holds a copy of its rows for each. ``apart`` counts a key on its own, in tasks of bounded size.
+    """
+    total, view = F.count("*"), None
+    if apart:
+        distinct, total, view = F.count("*"), sum_or_zero("rows"), partial(group_sizes, keys=keys)
+    elif len(keys) == 1:
         # Counting the bare column needs no shuffle when the rows are partitioned by it.
         distinct = F.count_distinct(keys[0]) + (F.count(keys[0]) < F.count("*")).cast("long")
     else:
         distinct = F.count_distinct(F.struct(*keys))
-    surplus = F.count("*") - distinct
-    figures = {"total_rows": F.count("*"), "distinct_keys": distinct, "duplicates": surplus}
-    return Check("unique", ",".join(keys), surplus, surplus == 0, figures)
+    surplus = total - distinct
+    figures = {"total_rows": total, "distinct_keys": distinct, "duplicates": surplus}
+    return Check("unique", ",".join(keys), surplus, surplus == 0, figures, view)
 
 
 def in_range(column: str, bounds: tuple[float, float]) -> Check:

@@ -70,7 +70,7 @@ def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus rows in each load history, per id and per id and load."""
 
     def report(dataset: Dataset) -> DataFrame:
-        rules = [checks.unique(dataset.key), checks.unique(dataset.key, INGESTED_AT)]
+        rules = [checks.unique(dataset.key, *more, apart=True) for more in ((), (INGESTED_AT,))]
         return evaluate(history(spark, folder, dataset), rules)
 
     key = F.col("column_name").alias("key_columns")

@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql.types import StructType
 
+from salestrata.operators import skew
 from salestrata.quality import checks, failures
 from salestrata.quality.gate import GateFailure, promote, verdict_history
 from tests.awkward import NAN
@@ -112,6 +113,20 @@ def test_single_table_checks_share_one_scan(column, capsys):
     assert capsys.readouterr().out.count("Scan") == 1
 
 
+@pytest.mark.parametrize("nulls", [2, 5000])
+def test_keys_counted_apart_get_more_tasks_as_they_grow(spark, capsys, monkeypatch, nulls):
+    monkeypatch.setattr(skew, "_KEYS_PER_TASK", (nulls + 998) / 19.5)
+    loads = [(n // 4, n % 2) for n in range(996)] + [(None, 1)] * nulls + [(None, None), (1, None)]
+    rules = [checks.unique("x", apart=True), checks.unique("x", "rows", apart=True)]
+    report = checks.evaluate(spark.createDataFrame(loads, "x long, rows long"), rules)
+
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan and plan.count(", 20), REPARTITION_BY_NUM") == 2
+    figures = report.select("column_name", "total_rows", "distinct_keys")
+    assert_same_rows(figures, [("x", len(loads), 250), ("x,rows", len(loads), 501)])
+
+
 def test_the_gate_names_every_failure_and_keeps_the_table(warehouse, column):
     table = warehouse.silver("numbers")
     rules = [checks.positive("x"), checks.not_empty(), checks.unique("x")]

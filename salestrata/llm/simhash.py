@@ -108,8 +108,9 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2, segments: int = 2) -
     probes = distinct.select(own, F.inline(lookups)).where(own.bitwiseXOR(flip) <= own)
     probes = probes.select(bucket(own.bitwiseXOR(flip)), own, (flip != 0).alias("flipped"))
     skew = Skew.measure(probes, ["bucket"], "fingerprint")
+    # Spark would judge both sides by the narrow column they are generated from, and broadcast one.
     return (
-        skew.join(probes, entries, "bucket", "inner")
+        skew.join(probes, entries.hint("merge"), "bucket", "inner")
         .where(F.col("flipped") | (F.col("peer") < own))
         .where(F.bit_count(own.bitwiseXOR(F.col("peer"))).between(1, max_distance))
         .select(F.greatest(own, "peer").alias("fingerprint"), F.least(own, "peer").alias("peer"))

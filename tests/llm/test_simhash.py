@@ -11,6 +11,7 @@ from salestrata.llm import simhash
 from salestrata.llm.simhash import close_pairs, drop_near_copies, near_copy_groups
 from tests.comparing import assert_same_rows
 from tests.llm.texts import frame, invented_words, lowered, words_of
+from tests.plans import executed_plans
 
 
 def signed(value):
@@ -83,3 +84,11 @@ def test_some_lookup_undoes_every_small_difference(max_distance, segments):
     for size in range(max_distance + 1):
         for difference in map(simhash._mask, combinations(range(64), size)):
             assert any((table, difference & table) in lookups for table in tables)
+
+
+def test_dropping_near_copies_never_broadcasts_the_index(spark):
+    rows = [(number, " ".join(invented_words(number, 30)), "a") for number in range(20)]
+    with executed_plans(spark) as plans:
+        assert drop_near_copies(frame(spark, rows)).count() == len(rows)
+    searches = [plan for plan in plans if "bit_count" in plan]
+    assert searches and not any("Broadcast" in plan for plan in searches)

@@ -128,18 +128,21 @@ def near_copy_groups(
     to their group, whose ``component_id`` is null only if no member has one. ``row_key`` names the
     row and ``keeper`` the row that stands for its group. Other columns are ignored, and an empty
     table gives an empty result.
+
+    Every table that is joined here grows with the corpus, so none is broadcast.
     """
     rows = staged(fingerprints(docs, shingle_words))
     preference = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
     distinct = staged(rows.groupBy("fingerprint").agg(F.min(preference).alias("best")))
     links = close_pairs(distinct.select("fingerprint"), max_distance, segments)
     roots = connected_components(links).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
     rooted = staged(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    keepers = rooted.groupBy("root").agg(F.min("best")["row_key"].alias("keeper"))
+    keepers = rooted.groupBy("root").agg(F.min("best")["row_key"].alias("keeper")).hint("merge")
     groups = Skew.measure(rooted, ["root"], "fingerprint").join(rooted, keepers, "root", "inner")
+    groups = groups.select("fingerprint", "keeper").hint("merge")
     skew = Skew.measure(rows, ["fingerprint"], "row_key")
-    return skew.join(rows, groups.select("fingerprint", "keeper"), "fingerprint", "inner").select(
+    return skew.join(rows, groups, "fingerprint", "inner").select(
         "row_key.doc_id",
         "fingerprint",
         F.col("keeper.doc_id").alias("component_id"),

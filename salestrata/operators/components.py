@@ -51,7 +51,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("least"))
-    return Skew.measure(edges, ["node"], "peer").join(edges, least, "node", "inner")
+    # Stored edges can look small enough to broadcast, which would fill the driver pass by pass.
+    return Skew.measure(edges, ["node"], "peer").join(edges, least.hint("merge"), "node", "inner")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -64,6 +64,18 @@ def test_gradual_edits_chain_into_groups(spark):
     assert_same_rows(groups.select("doc_id", "fingerprint", "component_id"), expected)
 
 
+def test_groups_are_found_without_any_broadcast(spark, configure, monkeypatch):
+    # With one link in a batch, the chain has to be flattened by joins.
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    schema = "row_key struct<doc_id long, digest long>, fingerprint long"
+    chain = spark.createDataFrame([((number, 0), 4**number - 1) for number in range(4)], schema)
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: chain)
+    with executed_plans(spark) as plans:
+        groups = near_copy_groups(frame(spark, [])).select("doc_id", "component_id")
+        assert_same_rows(groups, [(number, 0) for number in range(4)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("max_distance, segments", [(0, 2), (2, 2), (3, 2), (4, 3)])
 def test_the_index_finds_every_close_pair(spark, max_distance, segments):
     draw = random.Random(max_distance)

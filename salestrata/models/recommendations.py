@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.analytics.sales import purchases
+from salestrata.operators.frames import shuffle_width
 from salestrata.operators.skew import Skew
 from salestrata.operators.versions import top_per_group
 from salestrata.sources.folders import Relay, materialize
@@ -29,6 +30,11 @@ _FULL_BASKET = 30
 _PRIOR = 1000 * _PURCHASE
 # Whoever looks up a rank also looks up all better ones, which bounds its share.
 _RANK_SHARES = {rank: 1 / max(rank, 10) for rank in range(1, 201)}
+# Every task is sent this many of each taste's best products.
+_SHORTLIST = 1000
+# Up to this many pairs of a product and a taste, about 50 MB, are sent to every task.
+_MAX_BROADCAST_CELLS = 4_000_000
+_BASKETS_PER_TASK = 100_000
 
 
 def _per_taste(value, tastes: int) -> Column:
@@ -64,23 +70,36 @@ def _chance(
 
 
 def _reassigned(baskets: DataFrame, evidence: DataFrame, skew: Skew, tastes: int) -> DataFrame:
-    """Move each basket to its likeliest taste, which it may not vouch for itself."""
+    """Move each basket to its likeliest taste, which it may not vouch for itself.
+
+    A product fits the other tastes equally well in every basket, so that is worked out once per
+    product. Only the fit of the basket's own taste is worked out per purchase.
+    """
     totals = _totals(evidence, tastes)
 
-    def log_chance(taste: Column) -> Column:
-        own = F.when(taste == F.col("taste"), F.col("weight")).otherwise(0)
-        return (F.log(_chance(taste, totals, own, F.col("size"))) * 1e6).cast("long")
+    def log_chance(taste: Column, own: Column | int = 0, basket: Column | int = 0) -> Column:
+        return (F.log(_chance(taste, totals, own, basket)) * 1e6).cast("int")
 
+    fitted = evidence.withColumn("fits", _per_taste(lambda taste: log_chance(taste), tastes))
+    # Left to itself, Spark judges the purchases by their packed baskets and may broadcast them.
+    is_small = evidence.count() * tastes <= _MAX_BROADCAST_CELLS
+    fitted = fitted.hint("broadcast" if is_small else "merge")
+    tasks = max(shuffle_width(baskets), baskets.count() // _BASKETS_PER_TASK)
+    baskets = baskets.repartition(tasks, "customer_id")
     bought = baskets.withColumn("product_id", F.explode("products")).drop("products")
-    sums = F.array(*(F.sum(F.col("fits")[taste]) for taste in range(tastes)))
+
+    own, fits = F.col("taste"), F.col("fits")
+    sums = F.array(*(F.sum(fits[taste]) for taste in range(tastes)))
+    own_fit = F.sum(log_chance(own, F.col("weight"), F.col("size")))
+    fair = F.concat(F.slice(fits, 1, own), F.array("own_fit"), F.slice(fits, own + 2, tastes))
     return (
-        skew.join(bought, evidence, "product_id", "inner")
-        .withColumn("fits", _per_taste(log_chance, tastes))
-        .groupBy("customer_id")
-        .agg(sums.alias("fits"))
-        .withColumn("taste", (F.array_position("fits", F.array_max("fits")) - 1).cast("int"))
-        .join(baskets.drop("taste"), "customer_id")
-        .drop("fits")
+        skew.join(bought, fitted, "product_id", "inner")
+        .groupBy("customer_id", "taste")
+        .agg(sums.alias("fits"), own_fit.alias("own_fit"))
+        .withColumn("fits", fair)
+        .select("customer_id", (F.array_position(fits, F.array_max(fits)) - 1).cast("int"))
+        .toDF("customer_id", "taste")
+        .join(baskets.drop("taste").hint("merge"), "customer_id")
     )
 
 
@@ -108,30 +127,54 @@ def train(
     return baskets, each_taste.select("taste", "product_id", score)
 
 
-def recommend(baskets: DataFrame, scores: DataFrame, count: int = 10) -> DataFrame:
-    """For every buyer the ``count`` best products of their taste that they do not own.
+def _from_shortlists(baskets: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """The lists of buyers who own too little to exhaust a shortlist, made without a shuffle."""
+    best = ranked.where(F.col("rank") <= _SHORTLIST)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
+    shortlists = best.groupBy("taste").agg(in_order.alias("shortlist"))
+    candidates = F.slice("shortlist", 1, (F.col("size") + count).cast("int"))
+    chosen = F.slice(F.array_except(candidates, "products"), 1, count)
+    return (
+        baskets.join(F.broadcast(shortlists), "taste")
+        .select("customer_id", "taste", F.posexplode(chosen).alias("place", "product_id"))
+        .join(F.broadcast(best), ["taste", "product_id"])
+        .select("customer_id", (F.col("place") + 1).alias("rec_rank"), "product_id", "score")
+    )
 
-    These lie among the first ``count`` plus as many as they own, so only those are looked up.
-    """
-    longest = (baskets.agg(F.max("size")).first()[0] or 0) + count
-    best_first = [F.desc("score"), F.asc("product_id")]
-    ranked = top_per_group(scores, ["taste"], best_first, longest, "rank")
+
+def _from_rankings(baskets: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """The lists of buyers who own any number of products, by a join on the ranks they may need."""
     offer = F.struct("product_id", "score")
     by_taste = F.map_from_entries(F.collect_list(F.struct("taste", offer)))
-    offers = materialize(ranked.groupBy("rank").agg(by_taste.alias("offers")))
+    offers = ranked.groupBy("rank").agg(by_taste.alias("offers"))
     ranks = F.explode(F.sequence(F.lit(1), (F.col("size") + count).cast("int"))).alias("rank")
     owned = baskets.select("customer_id", F.explode("products").alias("product_id"))
     candidates = (
         Skew({"rank": _RANK_SHARES}, spread_by="customer_id")
-        .join(baskets.select("customer_id", "taste", ranks), offers, "rank", "inner")
+        .join(baskets.select("customer_id", "taste", ranks), offers.hint("merge"), "rank", "inner")
         .select("customer_id", "rank", F.col("offers")[F.col("taste")].alias("offer"))
         .select("customer_id", "rank", "offer.*")
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .join(owned.hint("merge"), ["customer_id", "product_id"], "left_anti")
     )
     lists = top_per_group(candidates, ["customer_id"], [F.asc("rank")], count, "rec_rank")
     return lists.select("customer_id", "rec_rank", "product_id", "score")
 
 
+def recommend(baskets: DataFrame, scores: DataFrame, count: int = 10) -> DataFrame:
+    """For every buyer the ``count`` best products of their taste that they do not own.
+
+    These lie among the first ``count`` plus as many as they own, so only those are looked up.
+    """
+    longest = (baskets.agg(F.max("size")).first()[0] or 0) + count
+    best_first = [F.desc("score"), F.asc("product_id")]
+    ranked = materialize(top_per_group(scores, ["taste"], best_first, longest, "rank"))
+    is_small = F.col("size") <= _SHORTLIST - count
+    lists = _from_shortlists(baskets.where(is_small), ranked, count)
+    if longest <= _SHORTLIST:
+        return lists
+    return lists.union(_from_rankings(baskets.where(~is_small), ranked, count))
+
+
 def product_recommendations(
     orders: DataFrame, products: DataFrame, skew: Skew, cutoff: date, tastes: int = TASTES
 ) -> DataFrame:

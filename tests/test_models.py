@@ -1,6 +1,7 @@
 """The models against brute force, against a held-out month and on degenerate input."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -15,6 +16,7 @@ from salestrata.queries.common import current_values, history, order_skew
 from salestrata.queries.common_sql import LAYERS
 from tests.awkward import write_extract
 from tests.comparing import assert_same_rows, run_sql
+from tests.plans import executed_plans
 
 FIRST_SALES_DAY, HOLD_OUT_START = date(2026, 1, 1), date(2026, 5, 31)
 PAST = "order_date < '2026-05-31'"
@@ -210,6 +212,26 @@ def test_recommendations_beat_best_sellers(spark, medium_extract):
     assert len(recommended & bought_later) > 1.2 * len(best_sellers & bought_later)
 
 
+@pytest.fixture
+def bought(spark):
+    pairs = {(c, (7 * c + n * n) % 53) for c in range(60) for n in range(c % 25 + 1)}
+    return spark.createDataFrame(sorted(pairs), "customer_id long, product_id long")
+
+
+def test_purchases_are_not_shuffled_to_meet_a_small_catalogue(spark, configure, bought):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with executed_plans(spark) as plans:
+        assert len(recommendations.recommend(*recommendations.train(bought, 4, 1)).collect()) == 600
+    assert plans and not any(re.search(r"hashpartitioning\(.*_salt", plan) for plan in plans)
+
+
+def test_large_catalogues_and_baskets_give_the_same_lists(bought, monkeypatch):
+    expected = recommendations.recommend(*recommendations.train(bought, 4, 2)).collect()
+    monkeypatch.setattr(recommendations, "_MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(recommendations, "_SHORTLIST", 20)
+    assert_same_rows(recommendations.recommend(*recommendations.train(bought, 4, 2)), expected)
+
+
 @pytest.mark.parametrize("customers", [1, 7])
 def test_customers_who_are_all_alike(spark, tmp_path, customers):
     def order(number, customer, month):

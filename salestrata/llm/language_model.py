@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.llm import batches
@@ -34,6 +34,7 @@ END_TOKEN = ""
 _SLICE_BYTES = 8 << 20
 _MAX_LISTED_BYTES = 64
 _PART_SIZE = 256
+_LOG_UNIT = 2.0**27
 _VECTOR_SCHEMA = "first long, values array<double>"
 # Where the stages of training end, in 32nds of the documents. The early ones are short, because
 # copies of a young network drift apart quickly and would no longer average well.
@@ -110,6 +111,10 @@ class Vocabulary:
         has_own = (places >= 0) & (places + 1 < n_own)
         return places, np.where(has_own, places + 1, shared.astype(np.int32))
 
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        """Each word's symbol. Only the head of the list decides it, so the rest is not hashed."""
+        return replace(self, words=self.words[: self.n_symbols]).look_up(words)[1]
+
     def masses(self, counts: DataFrame) -> np.ndarray:
         """For each symbol its tokens' counts, each plus one, and one more if it is shared."""
 
@@ -118,7 +123,7 @@ class Vocabulary:
             for batch in rows:
                 is_word = batches.flags(pc.not_equal(batch["token"], END_TOKEN))
                 symbols = np.full(len(batch), END)
-                symbols[is_word] = self.look_up(batch["token"].filter(is_word))[1]
+                symbols[is_word] = self.symbols(batch["token"].filter(is_word))
                 total += np.bincount(symbols, batch["count"].to_numpy() + 1, self.n_symbols)
             yield _in_parts(total)
 
@@ -137,7 +142,7 @@ def _trained(
         trainer, seen = Trainer(Network(shape, weights.copy()), rate), 0
         for batch in batches.sliced(rows, _SLICE_BYTES):
             words, offsets = _tokens(batch["text"])
-            trainer.learn(np.insert(vocabulary.look_up(words)[1], offsets[1:], END))
+            trainer.learn(np.insert(vocabulary.symbols(words), offsets[1:], END))
             seen += len(words) + len(batch)
         if seen:
             yield _in_parts(seen * np.append(trainer.network.weights.astype(np.float64), 1))
@@ -198,6 +203,13 @@ def _read(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return batches.annotate(docs, measure, f"{totals}, unlisted array<string>", _SLICE_BYTES)
 
 
+def _sum_of_logs(counts: Column) -> Column:
+    """The sum of log10s, taken exactly in two integers so that the order of rows cannot matter."""
+    scaled = F.log10(counts) * _LOG_UNIT
+    high = F.floor(scaled)
+    return (F.sum(high) + F.sum(F.floor((scaled - high) * _LOG_UNIT)) / _LOG_UNIT) / _LOG_UNIT
+
+
 def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -207,15 +219,13 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     rows = _read(docs.select("doc_id", "text"), model).drop("text")
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
-    # Exact decimals make the sum independent of the order in which a row's words arrive.
-    log_count = F.log10(F.col("count") + 1).cast("decimal(18,15)")
     unlisted = rows.select("row", F.explode("unlisted").alias("token"))
     # A word can be unlisted and still hot: when it is very long, or rare only in training.
     rare = (
         Skew.measure(unlisted, ["token"], spread_by="row")
         .join(unlisted, model.counts, "token", "inner")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(log_count).cast("double").alias("log_rare"))
+        .agg(F.count("*").alias("n_rare"), _sum_of_logs(F.col("count") + 1).alias("log_rare"))
     )
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)

@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from salestrata.llm import gru
 from salestrata.llm.gru import END, Network, Shape
-from salestrata.llm.language_model import fit_language_model, score_likelihood
+from salestrata.llm.language_model import Vocabulary, fit_language_model, score_likelihood
 from tests.llm.texts import frame, lowered, numbered, words_of
 
 TINY = Shape(hidden=3, classes=2, class_size=4, window=4)
@@ -112,3 +114,30 @@ def test_word_order_is_learnt(spark):
 
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert fluent.score > fluent.base_score / 3 and jumbled.score < jumbled.base_score
+
+
+def test_symbols_are_found_without_hashing_the_whole_list(monkeypatch):
+    listed = pa.array(f"{number}w" for number in range(1000))
+    vocabulary = Vocabulary(listed, np.arange(1000, 0, -1), TINY.symbols)
+    words = pa.array([*listed.to_pylist(), "unseen"])
+    expected, index_in, hashed = vocabulary.look_up(words)[1], pc.index_in, []
+
+    def watched(values, known):
+        hashed.append(len(known))
+        return index_in(values, known)
+
+    monkeypatch.setattr(pc, "index_in", watched)
+    assert vocabulary.symbols(words).tolist() == expected.tolist()
+    assert hashed == [TINY.symbols]
+
+
+def test_rare_words_are_summed_exactly_and_without_decimals(spark, capsys):
+    words = [f"w{number}" for number in range(40) for _ in range(number)]
+    model = fit_language_model(numbered(spark, [" ".join(words)]), TINY, 0)
+    scored = score_likelihood(numbered(spark, [" ".join(words), " ".join(words[::-1])]), model)
+    scored.explain()
+    assert "decimal" not in capsys.readouterr().out
+
+    logs = math.fsum([math.log10(2), *(count * math.log10(count + 1) for count in range(40))])
+    (score,) = {row.base_score for row in scored.collect()}
+    assert score == pytest.approx(logs - 781 * math.log10(781 + 40 + 1), rel=1e-13)

@@ -8,12 +8,13 @@ they lie. The old rows stay the table's rows until the new ones are complete.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salestrata.operators.frames import shuffled_if_many
 from salestrata.operators.membership import possibly_among
 from salestrata.operators.versions import newest_rows
 from salestrata.sources.folders import materialized
@@ -48,8 +49,10 @@ class Merge:
         return self.after.read(self.partitions)
 
 
-def _merged(before: Contents, batch: DataFrame, key: str, batch_always_wins: bool) -> Merge:
-    keys, near_batch = batch.select(key), possibly_among(batch, key)
+def _merged(
+    before: Contents, batch: DataFrame, key: str, batch_always_wins: bool, scratch: ExitStack
+) -> Merge:
+    keys, near_batch = shuffled_if_many(batch.select(key)), possibly_among(batch, key, scratch)
 
     def matched(stored: DataFrame, how: str = "left_semi") -> DataFrame:
         return stored.where(near_batch).join(keys, key, how)
@@ -78,8 +81,9 @@ def staged_merge(
         return
     before, batch = table.contents().widened_for(batch) if widen else (table.contents(), batch)
     require_same_schema(batch.schema, before.schema)
-    with materialized(newest_rows(batch.select(*before.schema.names), [key])) as latest:
-        yield _merged(before, latest, key, batch_always_wins)
+    newest = newest_rows(batch.select(*before.schema.names), [key])
+    with materialized(newest) as latest, ExitStack() as scratch:
+        yield _merged(before, latest, key, batch_always_wins, scratch)
 
 
 def upsert(table: Table, batch: DataFrame, key: str) -> None:

@@ -27,6 +27,11 @@ def broadcast_if_few(rows: DataFrame, at_most: float | None = None) -> DataFrame
     return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
+def shuffled_if_many(rows: DataFrame) -> DataFrame:
+    """Keep stored rows from being broadcast just because very many of them compress well."""
+    return rows.hint("merge") if rows.count() > _MAX_BROADCAST_ROWS else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salestrata.sources.folders import materialized
+
 _BITS_PER_KEY = 5
 # 32 MB, which stays selective up to some tens of millions of keys.
 _MAX_WORDS = 1 << 22
+_CHUNK_WORDS = 1 << 15
+
 
+def _bits_in_order(place: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(place, "bits")))["bits"]
 
-def possibly_among(stored_keys: DataFrame, key: str) -> Column:
+
+def possibly_among(stored_keys: DataFrame, key: str, scratch: ExitStack | None = None) -> Column:
     """A test that is true for every listed value of ``key`` and for few others; false for null.
 
     It is the keys' range and a Bloom filter of bounded size, with all bits of a key in one word.
     The more keys there are, the more other rows pass, so an exact join must always follow.
+
+    Every job that uses the test builds the filter again. With ``scratch``, a large one is built
+    once and stored until that stack is closed.
     """
     value = F.col(key)
     count, least, greatest = stored_keys.agg(F.count(key), F.min(key), F.max(key)).first()
@@ -31,6 +42,11 @@ def possibly_among(stored_keys: DataFrame, key: str) -> Column:
     marks = stored_keys.select(word.cast("long").alias("word"), bits.alias("bits"))
     blanks = stored_keys.sparkSession.range(words).select("id", F.lit(0))
     filled = marks.union(blanks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    summary = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    if scratch is not None and words > _CHUNK_WORDS:
+        chunks = filled.groupBy(F.floor(F.col("word") / _CHUNK_WORDS).alias("chunk"))
+        stored = materialized(chunks.agg(_bits_in_order("word").alias("bits")))
+        summary = scratch.enter_context(stored).agg(F.flatten(_bits_in_order("chunk"))).scalar()
+    else:
+        summary = filled.agg(_bits_in_order("word")).scalar()
     in_range = value.isNotNull() & value.between(least, greatest)
     return in_range & (F.get(summary, word).bitwiseAND(bits) == bits)

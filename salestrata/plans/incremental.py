@@ -98,7 +98,7 @@ def _refresh_customer_ltv(table: Table, customers: Merge, orders: Merge) -> None
         return
     with ExitStack() as scratch:
         changes = scratch.enter_context(materialized(_changes_per_customer(customers, orders)))
-        stored, near = table.read(), possibly_among(changes, key)
+        stored, near = table.read(), possibly_among(changes, key, scratch)
         totals = scratch.enter_context(materialized(_adjusted_totals(stored.where(near), changes)))
         unsure = totals.where(~F.col("sure")).select(key)
         recounted = gold.customer_totals(all_orders.where(possibly_among(unsure, key)))

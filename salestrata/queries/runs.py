@@ -35,6 +35,7 @@ from salestrata.queries.common import (
     with_coupons,
 )
 from salestrata.queries.layers import silver_table
+from salestrata.session import side_by_side
 from salestrata.sources.archive import is_record, unpack_csv, unpack_lines
 from salestrata.sources.deliveries import json_feed
 from salestrata.sources.extracts import Extract
@@ -152,14 +153,18 @@ def nightly_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, extract = Warehouse.scratch(spark), Extract(spark, folder)
     early = F.col("delivered_at") <= instant(MID_JULY)
     first, second = Folder.scratch(spark), Folder.scratch(spark)
-    for dataset in DATASETS:
+
+    def land_first(dataset: Dataset) -> None:
         unpack_csv(extract.csv_lines(dataset), dataset, first / dataset.name, due=early)
-    refusal(_nightly_run(warehouse, first, "1", only_new_loads=True).run)
 
-    for dataset in DATASETS:
+    def land_second(dataset: Dataset) -> None:
         lines, loaded = extract.csv_lines(dataset), warehouse.bronze(dataset.name).exists()
         continues = loaded and not lines.where(~early & is_record()).isEmpty()
         unpack_csv(lines, dataset, second / dataset.name, due=~early if continues else None)
+
+    side_by_side(spark, land_first, DATASETS)
+    refusal(_nightly_run(warehouse, first, "1", only_new_loads=True).run)
+    side_by_side(spark, land_second, DATASETS)
     job = _nightly_run(warehouse, second, "2", only_new_loads=True)
     if refusal(job.run, "refresh"):
         return spark.createDataFrame([], marts.DIMENSION_SCHEMA)

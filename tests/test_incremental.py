@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from salestrata.datasets import CUSTOMERS, ORDERS, PRODUCTS
-from salestrata.operators.edits import delete_where
+from salestrata.operators.edits import delete_where, staged_merge
 from salestrata.plans import gold, incremental, repairs, silver
 from salestrata.queries import layers_sql, streams_sql
 from salestrata.queries.common import history
@@ -17,6 +17,7 @@ from salestrata.streaming import jobs
 from salestrata.streaming.replay import land_rows
 from salestrata.streaming.runner import stream_history
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.plans import executed_plans
 from tests.shop import break_publishing, customer_rows, deliver, order, order_rows
 
 GOLD = (gold.DAILY_SALES, gold.CUSTOMER_LTV)
@@ -128,6 +129,23 @@ def test_a_batch_shuffles_no_more_when_the_history_is_ten_times_as_large(spark,
     assert 0 < large < 1.2 * small
 
 
+def test_a_large_merge_builds_its_key_filter_once(spark, warehouse, monkeypatch):
+    def loaded(first, stop, time):
+        return spark.range(first, stop).withColumn("_ingested_at", F.lit(time))
+
+    monkeypatch.setattr("salestrata.operators.frames._MAX_BROADCAST_ROWS", 1000)
+    table = warehouse.silver("numbers")
+    table.replace(loaded(0, 30_000, 1))
+    with executed_plans(spark) as plans, staged_merge(table, loaded(100, 70_000, 2), "id") as merge:
+        assert merge.removed.count() == 29_900
+        assert merge.rewritten().where(merge.near_batch).count() == 69_900
+        table.publish(merge.after)
+
+    assert_same_rows(table.read().groupBy("_ingested_at").count(), [(1, 100), (2, 69_900)])
+    assert sum("bit_or" in plan for plan in plans) == 1
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_backfill_removes_emptied_days_within_its_range_only(spark, warehouse):
     start_shop(spark, warehouse)
     loaded = order_rows(spark, order(2, sold=(2, 28)), order(9, sold=(3, 1)))
